@@ -6,11 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelmill.functions.casts import to_number_or
-from reelmill.functions.patterns import match_groups
+from reelmill.functions.patterns import match_groups, matches
 
 # Hours with optional minutes, or minutes alone.
 DURATION = r"([0-9]+)\s*ho?u?r?s?\s*([0-9]*)|([0-9]+)\s*m"
 
+# Ways to write a duration, by precedence, each with a group for the hours and one for the minutes.
+FULL_FORMS = (
+    r"^\s*([0-9]+):([0-9]{2}):[0-9]{2}",
+    r"(?i)([0-9]+(?:\.[0-9]+)?)\s*h[a-z]*[,.]?\s*([0-9]*)",
+    r"(?i)()([0-9]+(?:\.[0-9]+)?)\s*(?:m|\z)",
+)
+
 
 class DurationParts(NamedTuple):
     whole_hours: Column
@@ -33,3 +40,12 @@ def duration_minutes(text: Column | str) -> Column:
     parts = duration_parts(text)
     # Only one side of the pattern can match, so the other adds nothing.
     return parts.whole_hours * 60 + parts.extra_minutes + parts.bare_minutes
+
+
+def full_minutes(text: Column | str) -> Column:
+    """Minutes by a more tolerant reading, which also takes `1.5 hours`, `1:42:10` and `102`; else null."""
+    readings = []
+    for form in FULL_FORMS:
+        hours, minutes = (to_number_or(group, 0.0) for group in match_groups(text, form, 2))
+        readings.append(F.when(matches(text, form), hours * 60 + minutes))
+    return F.coalesce(*readings)

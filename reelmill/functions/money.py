@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelmill.functions.patterns import first_match, matches, replace_all
+from reelmill.functions.patterns import first_match, match_groups, matches, replace_all
 
 # The two ways an amount is written, then the lower end of a range and a citation mark.
 WORD_FORM = r"\$\s*[0-9]+\.?[0-9]*\s*[mb]illi?on"
@@ -11,6 +11,10 @@ GROUPED_FORM = r"\$\s*[0-9]{1,3}(?:[,.][0-9]{3})+(?!\s[mb]illion)"
 RANGE_START = r"\$.*[-—–](?![a-z])"
 CITATION = r"\[[0-9]+\]\s*"
 
+# Any dollar amount, or the upper end of a range: its number, and the first letter of its scale.
+_NUMBER = r"[0-9]+(?:[,.][0-9]+)*"
+FULL_FORM = rf"(?i)\$\s*(?:{_NUMBER}\s*[-—–]\s*\$?\s*)?({_NUMBER})\s*(?:([mb])(?:illi?on|(?![a-z])))?"
+
 
 def collapse_money_range(text: Column | str) -> Column:
     """Reduce a range to its upper end. Any later dash counts: `$5 million (1990–91)` loses its amount."""
@@ -29,5 +33,15 @@ def money_token(text: Column | str) -> Column:
 
 def token_dollars(token: Column | str) -> Column:
     """The value of a `money_token`. A dot is always a decimal point, so `$1.234.567` is null."""
-    scale = F.coalesce(F.when(matches(token, "m"), 1e6), F.when(matches(token, "b"), 1e9), F.lit(1.0))
-    return replace_all(token, "[^0-9.]").try_cast("double") * scale
+    return replace_all(token, "[^0-9.]").try_cast("double") * _scale(token)
+
+
+def full_dollars(text: Column | str) -> Column:
+    """The first amount by a more tolerant reading, which also takes `$500`, `$1.5M` and `$1.234.567`."""
+    number, scale = match_groups(strip_citations(text), FULL_FORM, 2)
+    grouped_by_dots = F.when(matches(number, r"\..*\."), replace_all(number, "[,.]"))
+    return F.coalesce(grouped_by_dots, replace_all(number, ",")).try_cast("double") * _scale(scale)
+
+
+def _scale(text: Column | str) -> Column:
+    return F.coalesce(F.when(matches(text, "m"), 1e6), F.when(matches(text, "b"), 1e9), F.lit(1.0))

@@ -90,6 +90,13 @@ def run_etl(spark: SparkSession, source: str, target: str | None = None) -> Data
     return checked.drop("row_index").fillna(0, ["histogram_total", "stored_ratings"])
 
 
+def etl_load_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Run the job on the source tables, and return the rows loaded and seconds elapsed for each table."""
+    warehouse = Warehouse(spark, target)
+    run_on_tables(spark, source, warehouse)
+    return warehouse.table("load_report").read()
+
+
 def run_etl_from_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Unpack the three archived deliveries, run the job on their files and return `movies_with_ratings`."""
     archives = ("wiki_files", "catalog_files", "rating_files")

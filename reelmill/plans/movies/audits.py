@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.operators import profile
+from reelmill.operators.reconcile import drop_rows_where, fill_zero_from
 from reelmill.plans.catalog.cleaning import clean_catalog
 from reelmill.plans.movies.build import (
     COMPETING_FIGURES,
@@ -63,6 +64,17 @@ def source_agreement(spark: SparkSession, source: str) -> DataFrame:
     return read_matches(spark, source).selectExpr(f"array({measures}) AS measures").selectExpr("inline(measures)")
 
 
+def filled_figures(spark: SparkSession, source: str) -> DataFrame:
+    """The figures of the film table that the catalog gave as 0, with the wiki `value` that replaced each."""
+    filled = (
+        F.struct(F.lit(name), F.expr(f"{catalog} = 0"), fill_zero_from(catalog, wiki))
+        for name, (catalog, wiki) in COMPETING_FIGURES.items()
+    )
+    films = drop_rows_where(read_matches(spark, source), is_false_match())
+    figures = films.select(*_PAIR, F.inline(F.array(*filled)).alias("measure", "was_zero", "value"))
+    return figures.where("was_zero").drop("was_zero")
+
+
 def movie_value_counts(spark: SparkSession, source: str) -> DataFrame:
     """How often each value occurs in each column of the film table, with money in whole dollars."""
     movies = without_source_order(read_movies(spark, source))

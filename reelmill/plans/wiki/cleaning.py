@@ -50,6 +50,12 @@ def surviving_texts(films: DataFrame, **field_of_column: str) -> DataFrame:
     return first_per_film(films.withColumns(texts)).select("record_no", *texts)
 
 
+def surviving_cells(films: DataFrame, *names: str) -> DataFrame:
+    """As `surviving_texts`, but one row per `field` that has a `value_text`."""
+    texts = surviving_texts(films, **{name: name for name in names})
+    return texts.unpivot("record_no", list(names), "field", "value_text").where("value_text IS NOT NULL")
+
+
 def clean_wiki(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store one typed row per film as table `wiki_films`, and return its standard columns.
 

@@ -1,13 +1,13 @@
-"""Checks on the free-text fields: what the parsers cover, what they miss and what they misread."""
+"""Checks on the free-text fields: which formats the parsers cover and which they miss."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions import money
-from reelmill.functions.dates import FULL_FORMS, MONTHS, date_token, token_date
+from reelmill.functions.dates import MONTHS
 from reelmill.functions.json_values import value_text
 from reelmill.functions.patterns import replace_all
-from reelmill.operators.profile import matches_none, pattern_coverage
+from reelmill.operators.profile import matches_none, pattern_coverage, unmatched_rows
 from reelmill.operators.records import record_cells
 from reelmill.plans.wiki.cleaning import surviving_texts, with_typed_columns
 from reelmill.plans.wiki.fields import PARSED_COLUMNS
@@ -61,13 +61,10 @@ def unmatched_formats(spark: SparkSession, source: str) -> DataFrame:
     return _checked_texts(spark, source).select("record_no", cells).where("value_text IS NOT NULL")
 
 
-def release_date_misreads(spark: SparkSession, source: str) -> DataFrame:
-    """The release dates that fuller forms read differently, such as those on days 1 to 9."""
-    texts = surviving_texts(read_admitted(spark, source), value_text="Release date")
-    tokens = texts.withColumns({"default_date": date_token("value_text"), "full_date": date_token("value_text", FULL_FORMS)})
-    dates = F.struct(*(token_date(name).alias(name) for name in ("default_date", "full_date")))
-    # Filters are not pushed below a generator, so the comparison does not parse the dates again.
-    return tokens.select("record_no", "value_text", F.inline(F.array(dates))).where("NOT default_date <=> full_date")
+def irregular_running_times(spark: SparkSession, source: str) -> DataFrame:
+    """The running times that are anything more than a number and the word `minutes`."""
+    texts = surviving_texts(read_admitted(spark, source), value_text="Running time")
+    return unmatched_rows(texts, "value_text", [KNOWN_FORMS["Running time"]["minutes_only"]])
 
 
 def discover_value_formats(spark: SparkSession, source: str) -> DataFrame:

@@ -14,7 +14,8 @@ from reelmill.plans.wiki.formats import text_format
 from reelmill.plans.wiki.records import read_admitted
 from reelmill.runtime import checkpointed, checkpointed_with
 
-SUGGEST_FROM = 0.6
+# No one kind of evidence reaches this score, but any two do.
+SUGGEST_FROM = 0.5
 
 _STANDARD = {key: field for field in fields.COLUMN_FIELDS.values() for key in fields.spellings(field)}
 _FIELD_OF_KEY = f"map({', '.join(sql_string(text) for pair in _STANDARD.items() for text in pair)})"
@@ -68,7 +69,9 @@ def rank_synonyms(films: DataFrame, suggest_from: float = SUGGEST_FROM) -> DataF
         "coalesce(value_overlap, 0) AS value_overlap",
         "greatest(0, 1 - (together + 0.5D) / (expected + 1)) AS exclusiveness",
     )
-    scored = evidence.selectExpr("*", "0.5D * name_similarity + 0.25D * value_overlap + 0.25D * exclusiveness AS score")
+    # Unrelated names often share half their letters, so only a close likeness should weigh much.
+    score = F.expr("0.4D * pow(name_similarity, 2) + 0.3D * value_overlap + 0.3D * exclusiveness")
+    scored = evidence.withColumn("score", score)
     best = keep_first(scored, ["unknown_key"], [F.desc("score"), "standard_field"])
     return best.withColumn("suggested", F.col("score") >= suggest_from)
 

@@ -43,7 +43,14 @@ def keep_histogram(feed: DataFrame, warehouse: Warehouse, every: str | None = No
     """Keep `live_histogram` current. The state is one row per film, and a batch stores the films it changed."""
     counts = star_histogram(feed).withColumnsRenamed(PLAIN_NAMES)
     counts = counts.selectExpr("*", f"{' + '.join(PLAIN_NAMES.values())} AS rating_count")
-    follow(counts, warehouse, "histogram", live_histogram(warehouse).merge, every, "update")
+    histogram = live_histogram(warehouse)
+
+    def store(batch: str, rows: DataFrame) -> None:
+        # A repeated batch must not be skipped: computing its rows is what commits the state.
+        histogram.table.append(batch, rows)
+        histogram.compact_if_due()
+
+    follow(counts, warehouse, "histogram", store, every, "update")
 
 
 def keep_distinct_ratings(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:

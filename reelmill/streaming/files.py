@@ -15,6 +15,10 @@ from reelmill.sources.delivery import Scan, read_lines, unpack_files
 from reelmill.sources.tables import read_table
 from reelmill.streaming.runner import WAVES, follow
 
+_FILE_COUNTS = """
+    file_name string, header_ok boolean, rows_loaded bigint, rows_rejected bigint,
+    first_epoch bigint, last_epoch bigint, batch string"""
+
 
 def keep_ratings_loaded(spark: SparkSession, folder: str, warehouse: Warehouse, every: str | None = None) -> None:
     """Load each new file below `folder` once, under the rules of the batch reader.
@@ -22,7 +26,7 @@ def keep_ratings_loaded(spark: SparkSession, folder: str, warehouse: Warehouse,
     Accepted rows go to table `landed_ratings`, and rejected files and lines to
     `rejected_landed_ratings`. Table `landed_files` has the counts of each file and its `batch`.
     """
-    ratings = warehouse.table("landed_ratings")
+    ratings, files = warehouse.table("landed_ratings"), warehouse.table("landed_files")
 
     def store(batch: str, lines: DataFrame) -> None:
         check = HeaderCheck(lines, F.col("line") == RATING_HEADER)
@@ -31,10 +35,12 @@ def keep_ratings_loaded(spark: SparkSession, folder: str, warehouse: Warehouse,
             spark,
             lambda: measured_load(f"{ratings.name}, {batch}", scan.rows.drop("line_no"), partial(ratings.append, batch)),
             lambda: warehouse.table("rejected_landed_ratings").append(batch, scan.rejected),
-            lambda: warehouse.table("landed_files").append(batch, _file_counts(check, scan, batch)),
+            lambda: files.append(batch, _file_counts(check, scan, batch)),
         )
 
     follow(read_lines(spark.readStream, folder), warehouse, "rating-files", store, every)
+    if not files.exists():
+        files.replace(spark.createDataFrame([], _FILE_COUNTS))
 
 
 def stream_load_rating_files(spark: SparkSession, source: str) -> DataFrame:
