@@ -1 +1,21 @@
 """Scalar functions, `Column -> Column`. All are built-in Spark expressions, and bad input gives null."""
+
+from collections.abc import Callable
+from functools import cache
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def chained(value: Column | str, *steps: Callable[[Column], Column]) -> Column:
+    """Apply `steps` in turn. Each result is computed once, however often the next step refers to it."""
+    boxed = F.array(value)
+    for step in steps:
+        boxed = F.transform(boxed, lambda result: step(result))
+    return F.get(boxed, 0)
+
+
+@cache
+def applied(function: Callable[[str], Column], column: str) -> Column:
+    """`function(column)`, built only once. Each node of an expression is a call to the JVM, and these add up."""
+    return function(column)

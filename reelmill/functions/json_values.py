@@ -9,6 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelmill.functions import chained
+
 RECORD_TYPE = "map<string,variant>"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -77,8 +79,7 @@ def _parse_whole(text: Column | str, data_type: str, finish: Callable[[Column],
         intact = F.map_keys(opened) == F.expr("array('text', 'end of text')")
         return F.when(intact, finish(F.get(F.map_values(opened), 0)))
 
-    # As a lambda argument, the text is parsed once however often it is referred to.
-    return F.get(F.transform(F.array(parsed), content), 0)
+    return chained(parsed, content)
 
 
 def _without_repeated_keys(record: Column) -> Column:

@@ -5,12 +5,14 @@ from collections.abc import Callable, Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.functions import applied
+
 Cast = Callable[[str], Column]
 
 
 def cast_cells(df: DataFrame, casts: Mapping[str, Cast]) -> DataFrame:
     """Type each column; a cell that does not fit becomes null. The schema never depends on the data."""
-    return df.withColumns({name: cast(name) for name, cast in casts.items()})
+    return df.withColumns({name: applied(cast, name) for name, cast in casts.items()})
 
 
 def audit_casts(df: DataFrame, casts: Mapping[str, Cast], order: str, not_null: Collection[str] = ()) -> DataFrame:
@@ -20,7 +22,7 @@ def audit_casts(df: DataFrame, casts: Mapping[str, Cast], order: str, not_null:
     """
     reports = []
     for name, cast in casts.items():
-        bad = F.isnotnull(name) & F.isnull(cast(name))
+        bad = F.isnotnull(name) & F.isnull(applied(cast, name))
         null_count, bad_count = F.count_if(F.isnull(name)), F.count_if(bad)
         bad_position = F.when(bad, F.col(order))
         obstacles = bad_count + null_count if name in not_null else bad_count

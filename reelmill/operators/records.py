@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.functions import applied
 from reelmill.functions.json_values import parse_object, value_kind, value_text
 from reelmill.functions.names import column_name_for, quoted, sql_string
 
@@ -14,7 +15,7 @@ MAX_COLUMNS = 10_000
 def parse_records(df: DataFrame, text: str = "record_json") -> DataFrame:
     """Add `record`, which is null where `text` is not one valid JSON object."""
     # Filters are not pushed below a generator, so they cannot each parse the text again.
-    return df.withColumn("record", F.explode(F.array(parse_object(text))))
+    return df.withColumn("record", F.explode(F.array(applied(parse_object, text))))
 
 
 def first_present(*keys: str) -> Column:
@@ -65,7 +66,8 @@ def merge_synonym_keys(df: DataFrame, synonyms: Mapping[str, Sequence[str]]) ->
 
 def record_cells(df: DataFrame, *keep: str) -> DataFrame:
     """One row per record and key: the columns `keep`, then `field`, `kind` and `value_text`."""
-    cells = df.select(*keep, F.explode("record").alias("field", "value"))
+    # For a plain explode Spark adds a filter on the map's size, which builds the whole map again.
+    cells = df.select(*keep, F.explode_outer("record").alias("field", "value")).where("field IS NOT NULL")
     return cells.withColumns({"kind": value_kind("value"), "value_text": value_text("value")}).drop("value")
 
 

@@ -14,6 +14,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.runtime import estimated_bytes
+
 HOT_KEY_ROWS_SETTING = "spark.reelmill.hotKeyRows"
 BROADCAST_ROWS_SETTING = "spark.reelmill.broadcastRows"
 
@@ -21,6 +23,8 @@ BROADCAST_ROWS_SETTING = "spark.reelmill.broadcastRows"
 MAX_HOT_KEYS = 1_000
 MAX_SLICES = 4_096
 
+_BYTES_PER_KEY = 8
+
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows above which a key is split."""
@@ -55,7 +59,9 @@ class Skew:
 
 
 def find_skew(df: DataFrame, key: str) -> Skew:
-    """Count the rows of each key, reading only that column, and report the hot ones."""
+    """Count the rows of each key, reading only that column, and report the hot ones. Tiny inputs have none."""
+    if estimated_bytes(df.select(key)) < hot_key_rows(df.sparkSession) * _BYTES_PER_KEY:
+        return Skew()
     return skew_from_counts(df.groupBy(key).count(), key, "count")
 
 

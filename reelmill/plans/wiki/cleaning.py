@@ -1,10 +1,12 @@
 """From film records to one typed row per film."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Collection
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.functions import chained
 from reelmill.functions.dates import date_token, token_date
 from reelmill.functions.durations import duration_minutes, duration_parts
 from reelmill.functions.json_values import value_list, value_text
@@ -19,27 +21,27 @@ from reelmill.sinks.warehouse import Warehouse
 CLEAN_COLUMNS = ("record_no", "imdb_id", *fields.COLUMN_FIELDS)
 
 # The steps from a field's JSON value to each typed column.
-_STEPS: dict[str, tuple[Callable[[str], Column], ...]] = {
+_STEPS = {
     **dict.fromkeys(fields.TEXT_COLUMNS, (value_text,)),
-    "box_office": (value_text, lambda text: money_token(collapse_money_range(text)), token_dollars),
-    "budget": (value_text, lambda text: money_token(strip_citations(collapse_money_range(text))), token_dollars),
+    "box_office": (value_text, collapse_money_range, money_token, token_dollars),
+    "budget": (value_text, collapse_money_range, strip_citations, money_token, token_dollars),
     "release_date": (value_text, date_token, token_date),
     "running_time": (value_text, duration_minutes),
     **dict.fromkeys(fields.LIST_COLUMNS, (value_list,)),
 }
 
 
-def with_typed_columns(films: DataFrame, columns: Iterable[str] = fields.COLUMN_FIELDS) -> DataFrame:
-    """Add the named columns of the cleaned table to admitted records."""
-    steps = {name: _STEPS[name] for name in columns}
-    films = films.withColumns({name: standard_field(fields.COLUMN_FIELDS[name]) for name in steps})
-    # One projection per step keeps Spark from repeating a step that the next one uses twice.
-    for depth in range(max(map(len, steps.values()), default=0)):
-        films = films.withColumns({name: chain[depth](name) for name, chain in steps.items() if depth < len(chain)})
-    return films
+@cache
+def typed_column(name: str) -> Column:
+    """One column of the cleaned table, as an expression on an admitted record."""
+    return chained(standard_field(fields.COLUMN_FIELDS[name]), *_STEPS[name])
 
 
-def clean_films(films: DataFrame, columns: Iterable[str] = fields.COLUMN_FIELDS) -> DataFrame:
+def with_typed_columns(films: DataFrame, columns: Collection[str] = fields.COLUMN_FIELDS) -> DataFrame:
+    return films.withColumns({name: typed_column(name) for name in columns})
+
+
+def clean_films(films: DataFrame, columns: Collection[str] = fields.COLUMN_FIELDS) -> DataFrame:
     """One typed row per title id, from admitted records. Only the typed columns are shuffled."""
     return first_per_film(with_typed_columns(films, columns).select("record_no", "imdb_id", *columns))
 

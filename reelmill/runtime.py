@@ -9,6 +9,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+_SPREAD_FROM_BYTES = 128 * 2**10
+_SPREAD_UP_TO_BYTES_PER_CORE = 32 * 2**20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -51,14 +54,27 @@ def staged(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate, which comes from file sizes and costs no job. PySpark does not expose it."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def on_all_cores(df: DataFrame, *keys: str) -> DataFrame:
+    """Partition by `keys` into enough tasks for every core; adaptive execution will not merge them."""
+    spark = df.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(tasks, *keys)
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a small file scan out to all cores before costly per-row work.
+    """Deal a medium-sized scan out to all cores before costly per-row work.
 
-    A small Parquet input is often one row group, hence one task. An input with more splits than
-    there are cores is returned as it is, so large tables are not shuffled for this.
+    Parquet is only split between row groups, so such an input may keep a single core busy. Large
+    inputs have enough row groups and tiny ones too little work; neither is shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() <= cores else scan
+    worthwhile = _SPREAD_FROM_BYTES <= estimated_bytes(scan) <= cores * _SPREAD_UP_TO_BYTES_PER_CORE
+    return scan.repartition(cores, key) if worthwhile else scan
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
