@@ -128,10 +128,12 @@ def _candidates(pages: DataFrame, rows: DataFrame) -> DataFrame:
     """Pairs of `record_no` and `line_no`, with the fewest `rivals` under any key that they share."""
     page_names = pages.selectExpr("record_no", *_FACTS, "explode(names) AS probe")
     row_names = rows.selectExpr("line_no", *_FACTS, "explode(names) AS name")
-    spellings = edit_distance_join(page_names.select("probe").distinct(), row_names.selectExpr("name AS text").distinct(), 1)
+    probes, texts = page_names.select("probe").distinct(), row_names.selectExpr("name AS text").distinct()
+    spellings = edit_distance_join(probes, texts, max_edits=1)
     page_names = join_many_to_one(page_names, spellings.selectExpr("probe", "text AS name"), "probe", "record_no")
 
-    page_keys = checkpointed(_keys(page_names, "record_no", _WITH_TITLE).union(_keys(pages, "record_no", _WITHOUT_TITLE)))
+    page_keys = _keys(page_names, "record_no", _WITH_TITLE).union(_keys(pages, "record_no", _WITHOUT_TITLE))
+    page_keys = checkpointed(page_keys)
     row_keys = _keys(row_names, "line_no", _WITH_TITLE).union(_keys(rows, "line_no", _WITHOUT_TITLE))
     stand_ins = row_keys.groupBy("key").agg(F.expr("min(line_no) AS line_no"), F.expr("count(1) AS rivals"))
     found = join_many_to_one(page_keys, stand_ins.hint("merge"), "key", "record_no")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmill.models import held_out_by
 from reelmill.operators.dedup import top_per_key
-from reelmill.operators.ordering import with_sorted_index
+from reelmill.operators.numbering import with_sorted_index
 from reelmill.operators.overlap import top_overlaps
 from reelmill.operators.skew import join_counted
 from reelmill.plans.ratings.validation import PAIR, latest_ratings

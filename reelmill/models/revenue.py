@@ -22,9 +22,15 @@ def predicted_revenues(catalog: DataFrame) -> DataFrame:
     inputs = _inputs()
     labelled = catalog.withColumn("label", F.expr("IF(revenue > 0, ln(revenue), NULL)"))
     rows = labelled.withColumn("held_out", F.isnotnull("label") & held_out_by("id")).selectExpr(
-        "line_no", "held_out", "revenue", "IF(held_out, NULL, label) AS label", *(f"{sql} AS {name}" for name, sql in inputs.items())
+        "line_no",
+        "held_out",
+        "revenue",
+        "IF(held_out, NULL, label) AS label",
+        *(f"{sql} AS {name}" for name, sql in inputs.items()),
+    )
+    rows, labels = checkpointed_with(
+        rows, low=F.expr("coalesce(min(label), 0)"), high=F.expr("coalesce(max(label), 0)")
     )
-    rows, labels = checkpointed_with(rows, low=F.expr("coalesce(min(label), 0)"), high=F.expr("coalesce(max(label), 0)"))
     rows = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(rows)
 
     wanted = rows.where("label IS NULL")

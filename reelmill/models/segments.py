@@ -36,6 +36,6 @@ def segmented_users(ratings: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         return users.withColumn("segment_no", F.lit(0))
 
     features = array_to_vector(F.array(*SHARES))
-    k_means = KMeans(k=segments, weightCol="count", predictionCol="segment_no", maxIter=50, tol=1e-3, seed=1)
+    k_means = KMeans(k=segments, weightCol="count", predictionCol="segment_no", maxIter=50, tol=5e-3, seed=1)
     model = k_means.fit(profiles.withColumn("features", features))
     return model.transform(users.withColumn("features", features)).drop("features")

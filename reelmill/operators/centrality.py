@@ -68,7 +68,8 @@ def _repeated_neighbours(links: DataFrame) -> DataFrame:
     searched = links.where("team != largest.team").select("team", "node", "twins", "largest")
     partners = searched.toDF("team", "other", "other_twins", "other_largest")
     comparisons = searched.groupBy("team").agg(F.expr("pow(count(1), 2) AS comparisons"))
-    met = join_many_to_one(searched, partners, "team", "node", skew=skew_from_counts(comparisons, "team", "comparisons"))
+    busy_teams = skew_from_counts(comparisons, "team", "comparisons")
+    met = join_many_to_one(searched, partners, "team", "node", skew=busy_teams)
     pairs = (
         met.where("largest < other_largest OR largest = other_largest AND node < other")
         .groupBy("node", "twins", "other", "other_twins", "largest.team")

@@ -29,7 +29,8 @@ def edit_distance_join(probes: DataFrame, texts: DataFrame, max_edits: int, on:
     keyed_texts = _with_keys(texts, "text", max_edits, 0)
     # Spark's size estimate ignores how far the keys multiply the rows, so it must not broadcast.
     candidates = keyed_probes.join(keyed_texts.hint("merge"), ["_key", *on]).drop("_key")
-    return candidates.withColumn("distance", F.levenshtein("probe", "text", max_edits)).where("distance >= 0").distinct()
+    measured = candidates.withColumn("distance", F.levenshtein("probe", "text", max_edits))
+    return measured.where("distance >= 0").distinct()
 
 
 def _with_keys(df: DataFrame, text: str, blanks: int, max_shift: int) -> DataFrame:

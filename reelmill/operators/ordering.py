@@ -1,21 +1,14 @@
-"""Row numbers and running totals that never put a whole table, or a whole group, in one task."""
+"""Working along an order without putting a whole table, or a whole group, in one task."""
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.runtime import checkpointed
-
-BLOCK_BITS = 16
-
 # How a running aggregate within a block combines with that of all earlier blocks.
 _COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "max": "greatest({0}, {1})", "min": "least({0}, {1})"}
 
-# monotonically_increasing_id() holds the position within the partition in its low 33 bits.
-_POSITION_BITS = 33
-
 
 def with_preceding(
     df: DataFrame,
@@ -35,34 +28,6 @@ def with_preceding(
     return _preceding(df.withColumns(levels), list(group_by), list(levels), order_by, totals).drop(*levels)
 
 
-def with_row_index(df: DataFrame, key: str, name: str = "row_index", block_bits: int = BLOCK_BITS) -> DataFrame:
-    """Number the rows from 0 without gaps by `key`, a unique integer that is never null.
-
-    Because the key is unique, a block of 2**block_bits key values cannot hold more rows than
-    that, however the keys are spread. The rows are shuffled once and nothing is stored.
-    """
-    least, greatest = df.selectExpr(f"min({key})", f"max({key})").first()
-    span_bits = (greatest - least).bit_length() if least is not None else 0
-    shifts = range(block_bits, max(span_bits, block_bits + 1), block_bits)
-    blocks = [F.shiftright(key, shift) for shift in reversed(shifts)]
-    counted = with_preceding(df, [], [key], {name: ("sum", "1L")}, blocks)
-    return counted.select(F.expr(f"coalesce({name}, 0) AS {name}"), df["*"])
-
-
-def with_sorted_index(df: DataFrame, order_by: Sequence[str], name: str = "row_index") -> DataFrame:
-    """Number the rows from 0 without gaps in any order, at the price of storing them sorted once.
-
-    Range boundaries are sampled, so the sorted rows are checkpointed before they are counted.
-    One count per partition is collected.
-    """
-    ordered = checkpointed(df.orderBy(*order_by).withColumn("_id", F.monotonically_increasing_id()))
-    partition = f"int(shiftright(_id, {_POSITION_BITS}))"
-    sizes = dict(ordered.groupBy(F.expr(partition)).count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
-    index = f"array({', '.join(f'{start}L' for start in starts)})[{partition}] + _id % {1 << _POSITION_BITS}"
-    return ordered.selectExpr(f"{index} AS {name}", "*").drop("_id")
-
-
 def split_in_order(df: DataFrame, position: Column, parts: int) -> list[DataFrame]:
     """Cut the rows into `parts` consecutive stretches of about equal size, by a number that is never null."""
     if parts == 1:
@@ -74,7 +39,11 @@ def split_in_order(df: DataFrame, position: Column, parts: int) -> list[DataFram
 
 
 def _preceding(
-    df: DataFrame, group_by: list[str], levels: list[str], order_by: Sequence[str], totals: Mapping[str, tuple[str, str]]
+    df: DataFrame,
+    group_by: list[str],
+    levels: list[str],
+    order_by: Sequence[str],
+    totals: Mapping[str, tuple[str, str]],
 ) -> DataFrame:
     keys = group_by + levels
     partition = f"PARTITION BY {', '.join(keys)}" if keys else ""

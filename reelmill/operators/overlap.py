@@ -62,7 +62,8 @@ def top_overlaps(
     counts = lists.repartitionById(tiles, "tile").groupBy("tile").applyInArrow(_tile_counter(top, min_shared), _COUNTS)
 
     pairs = counts.groupBy("item", "other", "size", "other_size").agg(F.expr("sum(counted) + max(marked) AS shared"))
-    scored = pairs.where(f"shared >= {min_shared}").selectExpr("*", "shared / (size + other_size - shared) AS similarity")
+    similarity = F.expr("shared / (size + other_size - shared)")
+    scored = pairs.where(f"shared >= {min_shared}").withColumn("similarity", similarity)
     return top_per_key(scored, ["item"], [F.desc("similarity"), "other"], top)
 
 

@@ -45,9 +45,14 @@ def only_keys(keys: Sequence[str]) -> Column:
     return F.expr(f"map_filter(record, (key, value) -> {_key_in(keys)})")
 
 
+def except_keys(keys: Sequence[str]) -> Column:
+    """The record without `keys`."""
+    return F.expr(f"map_filter(record, (key, value) -> NOT {_key_in(keys)})")
+
+
 def with_fields(df: DataFrame, values: Mapping[str, Column], without: Sequence[str] = ()) -> DataFrame:
     """Set record keys to variant values and remove the keys `without`. SQL null makes a key absent."""
-    others = F.expr(f"map_filter(record, (key, value) -> NOT {_key_in([*values, *without])})")
+    others = except_keys([*values, *without])
     given = F.map_from_arrays(F.array(*map(F.lit, values)), F.array(*values.values()))
     return df.withColumn("record", F.map_concat(others, F.map_filter(given, lambda _, value: F.isnotnull(value))))
 
@@ -71,17 +76,31 @@ def record_cells(df: DataFrame, *keep: str) -> DataFrame:
     return cells.withColumns({"kind": value_kind("value"), "value_text": value_text("value")}).drop("value")
 
 
-def collect_fields(fields: DataFrame, max_columns: int = MAX_COLUMNS) -> list[str]:
-    """The sorted values of `field`, to become columns. Fails if no table could be that wide."""
-    found = sorted(row.field for row in fields.select("field").take(max_columns + 1))
-    if len(found) > max_columns:
-        raise ValueError(f"The records have more than {max_columns} different keys; keep them as one row per cell")
-    return found
+def field_density(df: DataFrame, rows: int, also: DataFrame | None = None, sparse_percent: int = 90) -> DataFrame:
+    """For each `field` of the `rows` records, or of the records `also`: in how many it is absent or null.
+
+    A field is `kept` when that is less than `sparse_percent` of them.
+    """
+    cells = df.selectExpr("explode_outer(record) AS (field, value)").selectExpr("field", "NOT is_variant_null(value)")
+    if also is not None:
+        cells = cells.union(also.selectExpr("explode(map_keys(record))", "false"))
+    counts = (
+        cells.toDF("field", "filled")
+        .where("field IS NOT NULL")
+        .groupBy("field")
+        .agg(F.expr(f"{rows}L AS row_count"), F.expr(f"{rows} - count_if(filled) AS null_count"))
+    )
+    return counts.selectExpr("*", f"100 * null_count < {sparse_percent} * row_count AS kept")
+
+
+def kept_fields(density: DataFrame) -> list[str]:
+    """The fields that are not sparse. There are at most ten times as many as a record has on average."""
+    return _collect_fields(density.where("kept"), MAX_COLUMNS)
 
 
 def record_keys(df: DataFrame, max_columns: int = MAX_COLUMNS) -> list[str]:
     """Every key of any record, sorted."""
-    return collect_fields(df.selectExpr("explode(map_keys(record)) AS field").distinct(), max_columns)
+    return _collect_fields(df.selectExpr("explode(map_keys(record)) AS field").distinct(), max_columns)
 
 
 def records_to_table(df: DataFrame, keys: Sequence[str] | None = None, as_text: bool = True) -> DataFrame:
@@ -97,6 +116,14 @@ def records_to_table(df: DataFrame, keys: Sequence[str] | None = None, as_text:
     return cells.selectExpr(*others, *(f"record[{sql_string(key)}] AS {quoted(column_name_for(key))}" for key in keys))
 
 
+def _collect_fields(fields: DataFrame, max_columns: int) -> list[str]:
+    """The sorted values of `field`, to become columns. Fails if no table could be that wide."""
+    found = sorted(row.field for row in fields.select("field").take(max_columns + 1))
+    if len(found) > max_columns:
+        raise ValueError(f"The records have more than {max_columns} different keys; keep them as one row per cell")
+    return found
+
+
 def _value_json(value: Column) -> Column:
     return F.when(~F.is_variant_null(value), F.to_json(value))
 

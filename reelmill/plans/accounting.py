@@ -22,7 +22,8 @@ def etl_row_funnel(spark: SparkSession, source: str) -> DataFrame:
     `null_id_pairs` is how many false pairs a join would add if it matched missing ids to each other.
     """
     catalog, ratings = read_table(spark, source, "film_catalog"), read_table(spark, source, "ratings")
-    dated = with_typed_columns(read_admitted(spark, source), ["release_date"]).select("record_no", "imdb_id", "release_date")
+    typed = with_typed_columns(read_admitted(spark, source), ["release_date"])
+    dated = typed.select("record_no", "imdb_id", "release_date")
     films = checkpointed(first_with_totals(dated, ["imdb_id"], ["record_no"], copies=F.count("*")))
 
     pairs = matched(films, cleaned(catalog), match_nulls=True).withColumn("conflict", is_false_match())

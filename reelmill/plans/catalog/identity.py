@@ -32,7 +32,8 @@ def identity_clusters(catalog: DataFrame) -> DataFrame:
         .groupBy("line_no")
         .agg(F.expr("min(first_row) AS a"), F.expr("max(first_row) AS b"))
     )
-    placed = join_many_to_one(ends.selectExpr("line_no", "a AS node"), connected_components(ends), "node", "line_no", "left")
+    roots = connected_components(ends)
+    placed = join_many_to_one(ends.selectExpr("line_no", "a AS node"), roots, "node", "line_no", "left")
     rows = checkpointed(placed.selectExpr("line_no", "coalesce(root, node) AS cluster_line_no"))
     sizes = rows.groupBy("cluster_line_no").agg(F.expr("count(1) AS cluster_size"))
     return join_many_to_one(rows, sizes, "cluster_line_no", "line_no")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.operators.ordering import with_row_index
+from reelmill.operators.numbering import with_row_index
 from reelmill.runtime import checkpointed
 from reelmill.sources.tables import CATALOG_COLUMNS, read_table
 

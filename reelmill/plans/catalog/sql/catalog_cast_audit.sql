@@ -5,7 +5,8 @@ WITH audited AS (
         line_no,
         unnest(['budget', 'id', 'popularity', 'release_date']) AS column_name,
         unnest([raw.budget, raw.id, raw.popularity, raw.release_date]) AS cell,
-        unnest([typed.budget IS NULL, typed.id IS NULL, typed.popularity IS NULL, typed.release_date IS NULL]) AS untyped
+        unnest([typed.budget IS NULL, typed.id IS NULL, typed.popularity IS NULL, typed.release_date IS NULL])
+            AS untyped
     FROM film_catalog AS raw
     JOIN clean_catalog AS typed USING (line_no)
 )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.names import quoted
-from reelmill.operators.ordering import with_sorted_index
+from reelmill.operators.numbering import with_split_index
 from reelmill.operators.reconcile import left_enrich
 from reelmill.plans.catalog.cleaning import cleaned
 from reelmill.plans.deliveries import RATING_CASTS, accepted_rows, read_catalog_files, read_rating_files
@@ -32,7 +32,8 @@ from reelmill.sources.tables import check_table, read_table
 
 def run_on_tables(spark: SparkSession, source: str, destination: Warehouse | Database) -> list[Load]:
     """Run the job on the source tables. Nothing is written unless all three have their columns."""
-    concurrently(spark, *(partial(check_table, spark, source, name) for name in ("wiki_records", "film_catalog", "ratings")))
+    needed = ("wiki_records", "film_catalog", "ratings")
+    concurrently(spark, *(partial(check_table, spark, source, name) for name in needed))
     catalog, ratings = read_table(spark, source, "film_catalog"), read_table(spark, source, "ratings")
     return _replace_tables(read_records(spark, source), catalog, ratings, as_stored, destination)
 
@@ -62,7 +63,7 @@ def run_on_files(
 
     def ratings() -> DataFrame:
         lines = accepted_rows(read_rating_files(spark, ratings_folder), destination, "rating_files")
-        numbered = with_sorted_index(lines.drop("file_name"), ["line_no"])
+        numbered = with_split_index(lines.drop("file_name"), "split", "position")
         return numbered.selectExpr("row_index", "row_index AS line_no", *RATING_CASTS)
 
     return _replace_tables(*concurrently(spark, records, catalog, ratings), with_rated_at, destination)
@@ -77,7 +78,8 @@ def run_etl(spark: SparkSession, source: str, target: str | None = None) -> Data
     run_on_tables(spark, source, warehouse)
 
     movies, rated, ratings = (warehouse.table(name).read() for name in ("movies", "movies_with_ratings", "ratings"))
-    counted = rated.selectExpr("kaggle_id AS movie_id", f"{' + '.join(map(quoted, STAR_COLUMNS))} AS counted", "0 AS stored")
+    all_levels = " + ".join(map(quoted, STAR_COLUMNS))
+    counted = rated.selectExpr("kaggle_id AS movie_id", f"{all_levels} AS counted", "0 AS stored")
     totals = (
         counted.union(ratings.selectExpr("movie_id", "0", "1"))
         .groupBy("movie_id")

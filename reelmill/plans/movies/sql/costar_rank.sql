@@ -4,7 +4,7 @@ WITH RECURSIVE neighbours AS (
     JOIN film_credits AS b USING (imdb_id, credit)
     WHERE credit = 'starring' AND a.person != b.person
 ), scores AS (
-    SELECT 0 AS iteration, person, count(*) AS costar_count, 1 / count(*) OVER () AS share, 1 / count(*) OVER () AS score
+    SELECT 0 AS iteration, person, count(*) AS costar_count, 1 / count(*) OVER () AS share, share AS score
     FROM neighbours
     GROUP BY person
     UNION ALL

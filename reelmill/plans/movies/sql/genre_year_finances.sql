@@ -1,10 +1,15 @@
 WITH films AS (
-    SELECT name AS genre, year(release_date)::INTEGER AS release_year, budget, revenue, budget > 0 AND revenue > 0 AS known
+    SELECT
+        name AS genre,
+        year(release_date)::INTEGER AS release_year,
+        budget,
+        revenue,
+        budget > 0 AND revenue > 0 AS known
     FROM distinct_films
     LEFT JOIN (SELECT * FROM catalog_list_entries WHERE list_name = 'genres' AND entry_no = 1) USING (line_no)
 )
 SELECT
-    CASE grouping(genre, release_year) WHEN 0 THEN 'genre_year' WHEN 1 THEN 'genre' WHEN 2 THEN 'year' ELSE 'all' END AS grain,
+    ['genre_year', 'genre', 'year', 'all'][grouping(genre, release_year) + 1] AS grain,
     genre,
     release_year,
     count(*) AS film_count,

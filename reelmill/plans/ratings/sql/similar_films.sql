@@ -1,7 +1,11 @@
 WITH audiences AS (
     SELECT user_id, movie_id, count(*) OVER (PARTITION BY movie_id) AS size FROM latest_ratings
 ), pairs AS (
-    SELECT a.movie_id, b.movie_id AS other_movie_id, count(*) AS shared_raters, count(*) / (a.size + b.size - count(*)) AS similarity
+    SELECT
+        a.movie_id,
+        b.movie_id AS other_movie_id,
+        count(*) AS shared_raters,
+        count(*) / (a.size + b.size - count(*)) AS similarity
     FROM audiences AS a
     JOIN audiences AS b USING (user_id)
     WHERE a.movie_id != b.movie_id

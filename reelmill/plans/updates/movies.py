@@ -39,7 +39,9 @@ class CurrentMovies:
 
     def __init__(self, warehouse: Warehouse):
         self.movies = MergedTable(
-            warehouse.table("current_movies"), ["kaggle_id"], lambda rows: keep_last(rows, ["kaggle_id"], ["refresh_no"])
+            warehouse.table("current_movies"),
+            ["kaggle_id"],
+            lambda rows: keep_last(rows, ["kaggle_id"], ["refresh_no"]),
         )
         self.changes = warehouse.table("movie_changes")
 
@@ -53,11 +55,11 @@ class CurrentMovies:
 
     def refresh(self, films: DataFrame) -> DataFrame:
         """Make the table hold exactly `films`. Returns each old or new film with its `outcome`."""
-        refresh_no = len(self.movies.table.parts(with_compacted=True)) + 1
+        refresh_no = self.movies.table.read().selectExpr("coalesce(max(refresh_no), 0) + 1").first()[0]
         compared = checkpointed(_compare(self.read(), films).selectExpr(f"{refresh_no} AS refresh_no", "*"))
         changed = compared.where("outcome != 'unchanged'")
         self.changes.append(f"refresh-{refresh_no}", _change_list(changed))
-        self.movies.merge(f"refresh-{refresh_no}", changed)
+        self.movies.put(f"refresh-{refresh_no}", changed)
         return compared
 
 

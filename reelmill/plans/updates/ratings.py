@@ -99,4 +99,5 @@ def refresh_rating_histogram(spark: SparkSession, source: str, target: str | Non
 
 def _signed_counts(rows: DataFrame) -> DataFrame:
     levels = (f"sum(IF(rating = {level}D, sign, 0)) AS {PLAIN_NAMES[name]}" for name, level in STAR_COLUMNS.items())
-    return rows.groupBy("movie_id").agg(*map(F.expr, levels), F.expr("sum(IF(first_epoch IS NULL, sign, 0)) AS new_raters"))
+    new_raters = "sum(IF(first_epoch IS NULL, sign, 0)) AS new_raters"
+    return rows.groupBy("movie_id").agg(*map(F.expr, [*levels, new_raters]))

@@ -2,4 +2,4 @@
 SELECT *, row_number() OVER (PARTITION BY id ORDER BY exported_at DESC NULLS LAST, update_no DESC) AS age
 FROM typed_exports
 WHERE id IS NOT NULL
-    AND (line_no IN (SELECT min(line_no) FROM clean_catalog GROUP BY id) OR line_no IS NULL AND adult IN ('True', 'False'))
+    AND if(line_no IS NULL, adult IN ('True', 'False'), line_no IN (SELECT min(line_no) FROM clean_catalog GROUP BY id))

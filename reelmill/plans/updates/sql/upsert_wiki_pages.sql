@@ -8,6 +8,10 @@ WITH named AS (
 ), latest AS (
     SELECT DISTINCT ON (url) * FROM named WHERE scrape = 'later' ORDER BY scraped_at DESC, record_no DESC
 )
-SELECT url, earliest.record_no, latest.record_no AS update_no, coalesce(latest.record_json, earliest.record_json) AS record_json
+SELECT
+    url,
+    earliest.record_no,
+    latest.record_no AS update_no,
+    coalesce(latest.record_json, earliest.record_json) AS record_json
 FROM earliest
 FULL JOIN latest USING (url)

@@ -11,11 +11,11 @@ from reelmill.functions.dates import date_token, token_date
 from reelmill.functions.durations import duration_minutes, duration_parts
 from reelmill.functions.json_values import value_list, value_text
 from reelmill.functions.money import collapse_money_range, money_token, strip_citations, token_dollars
-from reelmill.operators.records import records_to_table
+from reelmill.operators.records import except_keys, field_density, kept_fields, records_to_table
 from reelmill.plans.wiki import fields
-from reelmill.plans.wiki.profiling import field_density, kept_fields, store_column_names
-from reelmill.plans.wiki.records import first_per_film, normalised, read_admitted, standard_field
-from reelmill.runtime import checkpointed, concurrently
+from reelmill.plans.wiki.profiling import store_column_names
+from reelmill.plans.wiki.records import first_per_film, read_admitted, standard_field, with_alternate_titles_folded
+from reelmill.runtime import checkpointed_with, concurrently
 from reelmill.sinks.warehouse import Warehouse
 
 CLEAN_COLUMNS = ("record_no", "imdb_id", *fields.COLUMN_FIELDS)
@@ -64,11 +64,12 @@ def clean_wiki(spark: SparkSession, source: str, target: str | None = None) -> D
     The table also has a column of JSON values for each further field that is not too sparse;
     table `wiki_films_columns` says which column holds which.
     """
-    films = checkpointed(normalised(read_admitted(spark, source)).select("record_no", "imdb_id", "record"))
-    survivors = first_per_film(films)
-    standard = {"imdb_id", *fields.COLUMN_FIELDS.values()}
-    further = [field for field in kept_fields(field_density(films)) if field not in standard]
-    table = records_to_table(with_typed_columns(survivors), further, as_text=False)
+    standard_keys = ["imdb_id", *(key for field in fields.COLUMN_FIELDS.values() for key in fields.spellings(field))]
+    typed = with_typed_columns(read_admitted(spark, source))
+    films = first_per_film(typed.select(*CLEAN_COLUMNS, except_keys(standard_keys).alias("record")))
+    films, size = checkpointed_with(with_alternate_titles_folded(films), rows=F.count("*"))
+    further = kept_fields(field_density(films, size["rows"]))
+    table = records_to_table(films, further, as_text=False)
 
     warehouse = Warehouse(spark, target)
     stored, _ = concurrently(
@@ -94,4 +95,5 @@ def parse_release_dates(spark: SparkSession, source: str) -> DataFrame:
 def parse_running_times(spark: SparkSession, source: str) -> DataFrame:
     """Each film's running time in minutes, beside the parts that it was computed from."""
     texts = surviving_texts(read_admitted(spark, source), text="Running time")
-    return texts.withColumns({**duration_parts("text")._asdict(), "running_time": duration_minutes("text")}).drop("text")
+    parts = texts.withColumns(duration_parts("text")._asdict())
+    return parts.withColumn("running_time", duration_minutes("text")).drop("text")

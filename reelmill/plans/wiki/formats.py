@@ -86,7 +86,7 @@ def unread_formats(films: DataFrame) -> DataFrame:
     those texts have `is_update` set, which tells a new format from an old one.
     """
     unread = (
-        F.when(F.expr(f"{name} = 0" if name == "running_time" else f"{name} IS NULL"), value_text(standard_field(field)))
+        F.when(F.col(name) == 0 if name == "running_time" else F.isnull(name), value_text(standard_field(field)))
         for name, field in PARSED_COLUMNS.items()
     )
     cells = F.explode(F.map_from_arrays(F.lit(list(PARSED_COLUMNS.values())), F.array(*unread))).alias("field", "text")

@@ -7,40 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.names import column_name_for, quoted, sql_string
-from reelmill.operators.ordering import with_sorted_index
-from reelmill.operators.records import collect_fields, record_keys, records_to_table, with_fields
+from reelmill.operators.numbering import with_sorted_index
+from reelmill.operators.records import field_density, kept_fields, record_keys, records_to_table, with_fields
 from reelmill.plans.wiki.fields import LINK_KEY
 from reelmill.plans.wiki.records import first_per_film, merge_synonym_fields, normalised, read_admitted
 from reelmill.runtime import checkpointed, checkpointed_with, concurrently
 from reelmill.sinks.warehouse import Warehouse
 
-SPARSE_PERCENT = 90
-
-
-def field_density(films: DataFrame, sparse_percent: int = SPARSE_PERCENT) -> DataFrame:
-    """Per field of any normalised record, and for `imdb_id`: its nulls among the first records.
-
-    A field is `kept` when fewer than `sparse_percent` of those records lack a value for it.
-    """
-    filled = "map_keys(map_filter(record, (key, value) -> key != 'imdb_id' AND NOT is_variant_null(value)))"
-    survivors = first_per_film(films.selectExpr("record_no", "imdb_id", f"{filled} AS filled"))
-    # Every first record gives one row for imdb_id, so that field also counts the records.
-    counted = survivors.selectExpr("imdb_id", "explode(array_append(filled, 'imdb_id')) AS field").selectExpr(
-        "field", "field != 'imdb_id' OR imdb_id IS NOT NULL AS filled", "true AS surviving"
-    )
-    seen = films.selectExpr("explode(map_keys(record)) AS field", "false AS filled", "false AS surviving")
-    counts, totals = checkpointed_with(
-        counted.union(seen).groupBy("field").agg(F.expr("count_if(filled) AS filled"), F.expr("count_if(surviving) AS rows")),
-        rows=F.expr("coalesce(max(rows), 0)"),
-    )
-    nulls = counts.selectExpr("field", f"{totals['rows']}L AS row_count", f"{totals['rows']} - filled AS null_count")
-    return nulls.selectExpr("*", f"100 * null_count < {sparse_percent} * row_count AS kept")
-
-
-def kept_fields(density: DataFrame) -> list[str]:
-    """The fields that are not sparse. They are few: at most ten times as many as a record has on average."""
-    return collect_fields(density.where("kept"))
-
 
 def store_column_names(warehouse: Warehouse, table: str, keys: Sequence[str]) -> DataFrame:
     """Store, as `<table>_columns`, which column of a wide table holds which record key."""
@@ -54,10 +27,12 @@ def prune_sparse_fields(spark: SparkSession, source: str, target: str | None = N
 
     Table `wiki_pruned` holds JSON values; `wiki_pruned_columns` names the field of each column.
     """
-    films = checkpointed(normalised(read_admitted(spark, source)).select("record_no", "imdb_id", "record"))
-    density = field_density(films)
+    films = normalised(read_admitted(spark, source))
+    title_id = F.expr("coalesce(CAST(imdb_id AS variant), parse_json('null'))")
+    survivors = with_fields(first_per_film(films), {"imdb_id": title_id}).select("record_no", "record")
+    survivors, size = checkpointed_with(survivors, rows=F.count("*"))
+    density = checkpointed(field_density(survivors, size["rows"], also=films))
     kept = kept_fields(density)
-    survivors = with_fields(first_per_film(films), {"imdb_id": F.col("imdb_id").cast("variant")}).drop("imdb_id")
     warehouse = Warehouse(spark, target)
     concurrently(
         spark,

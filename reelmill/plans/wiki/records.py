@@ -56,10 +56,13 @@ def rejected(records: DataFrame) -> DataFrame:
     return with_verdict(records).where("verdict != 'admitted'").drop("record")
 
 
+def with_alternate_titles_folded(films: DataFrame) -> DataFrame:
+    return fold_keys_to_map(films, fields.ALTERNATE_TITLE_KEYS, fields.ALTERNATE_TITLES)
+
+
 def normalised(films: DataFrame) -> DataFrame:
     """Fold the alternate titles of each record into one field and merge its synonyms."""
-    folded = fold_keys_to_map(films, fields.ALTERNATE_TITLE_KEYS, fields.ALTERNATE_TITLES)
-    return merge_synonym_keys(folded, fields.SYNONYMS)
+    return merge_synonym_keys(with_alternate_titles_folded(films), fields.SYNONYMS)
 
 
 def standard_field(name: str) -> Column:

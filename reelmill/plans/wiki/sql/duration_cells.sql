@@ -3,7 +3,8 @@ SELECT
     scrape,
     record_no,
     value_text,
-    regexp_extract(value_text, '(\d+)[\s\pZ]*ho?u?r?s?[\s\pZ]*(\d*)|(\d+)[\s\pZ]*m', ['hours', 'extra', 'bare']) AS found,
+    regexp_extract(value_text, '(\d+)[\s\pZ]*ho?u?r?s?[\s\pZ]*(\d*)|(\d+)[\s\pZ]*m', ['hours', 'extra', 'bare'])
+        AS found,
     coalesce(try_cast(found['hours'] AS DOUBLE), 0) AS whole_hours,
     coalesce(try_cast(found['extra'] AS DOUBLE), 0) AS extra_minutes,
     coalesce(try_cast(found['bare'] AS DOUBLE), 0) AS bare_minutes,

@@ -1,5 +1,5 @@
 -- Every scraped record. Its page is null unless the text is a JSON object.
-SELECT *, CASE WHEN json_valid(record_json) THEN CASE WHEN json_type(record_json) = 'OBJECT' THEN record_json END END AS page
+SELECT *, if(json_type(if(json_valid(record_json), record_json, NULL)) = 'OBJECT', record_json, NULL) AS page
 FROM (
     SELECT 'first' AS scrape, record_no, NULL::TIMESTAMP AS scraped_at, record_json FROM wiki_records
     UNION ALL

@@ -5,7 +5,9 @@ WITH counts AS (
 )
 SELECT
     *,
-    old_count / (SELECT nullif(count(*), 0) FROM page_verdicts WHERE verdict = 'admitted' AND scrape = 'first') AS old_share,
-    new_count / (SELECT nullif(count(*), 0) FROM page_verdicts WHERE verdict = 'admitted' AND scrape = 'later') AS new_share,
+    old_count / (SELECT nullif(count(*), 0) FROM page_verdicts WHERE verdict = 'admitted' AND scrape = 'first')
+        AS old_share,
+    new_count / (SELECT nullif(count(*), 0) FROM page_verdicts WHERE verdict = 'admitted' AND scrape = 'later')
+        AS new_share,
     CASE WHEN old_count = 0 THEN 'added' WHEN new_count = 0 THEN 'gone' ELSE 'both' END AS drift
 FROM counts

@@ -82,7 +82,7 @@ def _plain_spellings(field: str) -> str:
 
 def _value_overlap(films: DataFrame) -> DataFrame:
     """Per unknown key and standard field: the share of the key's values that the field also holds."""
-    cells = films.selectExpr("explode(record) AS (key, cell)").select("key", F.explode(value_list("cell")).alias("text"))
+    cells = films.selectExpr("explode(record) AS (key, cell)").withColumn("text", F.explode(value_list("cell")))
     texts = cells.groupBy("key", "text").count()
     values = texts.groupBy("key", F.xxhash64(text_format("text")).alias("value")).agg(F.expr("sum(count) AS seen"))
     values = checkpointed(values)

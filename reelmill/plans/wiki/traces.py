@@ -52,7 +52,8 @@ def overruled_synonyms(spark: SparkSession, source: str) -> DataFrame:
 
 def money_steps(films: DataFrame) -> DataFrame:
     """Each money text of each film after every step: `collapsed`, then `uncited`, then its `token`."""
-    collapsed = surviving_cells(films, "Box office", "Budget").withColumn("collapsed", collapse_money_range("value_text"))
+    texts = surviving_cells(films, "Box office", "Budget")
+    collapsed = texts.withColumn("collapsed", collapse_money_range("value_text"))
     uncited = F.when(F.col("field") == "Budget", strip_citations("collapsed")).otherwise(F.col("collapsed"))
     return collapsed.withColumn("uncited", uncited).withColumn("token", money_token("uncited"))
 
@@ -65,7 +66,8 @@ def collapsed_ranges(spark: SparkSession, source: str) -> DataFrame:
 
 def cited_budgets(spark: SparkSession, source: str) -> DataFrame:
     """The budget texts with citation marks, before and after these are removed."""
-    return money_steps(read_admitted(spark, source)).where("uncited != collapsed").select("record_no", "collapsed", "uncited")
+    steps = money_steps(read_admitted(spark, source))
+    return steps.where("uncited != collapsed").select("record_no", "collapsed", "uncited")
 
 
 def money_tokens(spark: SparkSession, source: str) -> DataFrame:

@@ -38,8 +38,12 @@ class MergedTable:
     def merge(self, batch: str, rows: DataFrame) -> None:
         """Take in a named batch. A name that was merged before is skipped, so retries count once."""
         if not self.has_merged(batch):
-            self.table.append(batch, self.combine(rows))
-            self.compact_if_due()
+            self.put(batch, self.combine(rows))
+
+    def put(self, batch: str, combined: DataFrame) -> None:
+        """Take in rows that are combined already, in place of any uncompacted batch of that name."""
+        self.table.append(batch, combined)
+        self.compact_if_due()
 
     def compact(self) -> None:
         """Write the combined table back, so that reading it is a plain scan again."""

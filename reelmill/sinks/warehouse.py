@@ -74,7 +74,8 @@ class Table:
 
     def parts(self, with_compacted: bool = False) -> set[str]:
         """The names of the parts appended since the table was last written whole."""
-        return {write.label for write in self._current({_REPLACEMENT} if with_compacted else _WHOLE_TABLE)} - _WHOLE_TABLE
+        writes = self._current({_REPLACEMENT} if with_compacted else _WHOLE_TABLE)
+        return {write.label for write in writes} - _WHOLE_TABLE
 
     def superseded_folders(self) -> list[str]:
         """Earlier writes that are no longer part of the table, for a retention policy to expire."""

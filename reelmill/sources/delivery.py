@@ -3,16 +3,19 @@
 Spark's file sources pass over files of zero bytes and files whose name starts with `_` or `.`.
 """
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from reelmill.runtime import scratch_folder, spread
+from reelmill.runtime import scratch_folder, session_settings, spread
 from reelmill.sources.tables import read_table
 
 _UNPACKED_PATH = r"/delivered_as=([^/]*)\.d/[^/]*$"
+_LISTING_LOCK = threading.RLock()
 
 
 class Scan(NamedTuple):
@@ -52,12 +55,27 @@ def delivered_name(path: str) -> Column:
     return F.coalesce(F.when(F.rlike(path, F.lit(_UNPACKED_PATH)), unpacked), own)
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """List subfolders in one task per core. By default Spark starts a task for each subfolder."""
+    tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    with _LISTING_LOCK, session_settings(spark, tasks):
+        yield
+
+
+def open_files(spark: SparkSession, folder: str, file_format: str, streaming: bool = False, **options) -> DataFrame:
+    """Open all files below `folder`, once or as a stream."""
+    reader = spark.readStream if streaming else spark.read
+    with batched_listing(spark):
+        return reader.load(folder, file_format, recursiveFileLookup=True, **options)
+
+
+def read_lines(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """Each LF- or CRLF-ended `line` below `folder`, with its file's `path` and its `split_start`.
 
     A large file is split among tasks.
     """
-    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
+    return open_files(spark, folder, "text", streaming, lineSep="\n").selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS split_start",
         r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",

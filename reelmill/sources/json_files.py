@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.json_values import parse_object_array
 from reelmill.operators.records import parse_records
-from reelmill.sources.delivery import Scan, delivered_name, read_lines, rejections
+from reelmill.sources.delivery import Scan, delivered_name, open_files, read_lines, rejections
 
 
 def read_json_arrays(spark: SparkSession, folder: str) -> Scan:
@@ -18,7 +18,7 @@ def read_json_arrays(spark: SparkSession, folder: str) -> Scan:
     `element_no` is the position in the array, from 0; an element that is no object has a null
     `record`. A task holds one whole file in memory, so deliver very large scrapes as JSON Lines.
     """
-    bodies = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    bodies = open_files(spark, folder, "text", wholetext=True)
     files = bodies.select(
         F.col("_metadata.file_path").alias("path"),
         delivered_name("_metadata.file_path").alias("file_name"),
@@ -35,7 +35,7 @@ def read_json_arrays(spark: SparkSession, folder: str) -> Scan:
 
 def read_json_lines(spark: SparkSession, folder: str) -> Scan:
     """Read files of any size that hold one JSON object per line, rejecting other non-empty lines."""
-    lines = read_lines(spark.read, folder).withColumns(
+    lines = read_lines(spark, folder).withColumns(
         {"position": F.monotonically_increasing_id(), "file_name": delivered_name("path")}
     )
     parsed = parse_records(lines.where("line != ''"), "line")

@@ -22,7 +22,7 @@ from reelmill.runtime import concurrently, staged
 from reelmill.sinks.merged import MergedTable, summed_table
 from reelmill.sinks.warehouse import Warehouse
 from reelmill.sources.tables import read_table
-from reelmill.streaming.runner import follow, replay
+from reelmill.streaming.runner import await_all, replay, start
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 SESSION_GAP_SECONDS = 1_800
@@ -43,14 +43,8 @@ def keep_histogram(feed: DataFrame, warehouse: Warehouse, every: str | None = No
     """Keep `live_histogram` current. The state is one row per film, and a batch stores the films it changed."""
     counts = star_histogram(feed).withColumnsRenamed(PLAIN_NAMES)
     counts = counts.selectExpr("*", f"{' + '.join(PLAIN_NAMES.values())} AS rating_count")
-    histogram = live_histogram(warehouse)
-
-    def store(batch: str, rows: DataFrame) -> None:
-        # A repeated batch must not be skipped: computing its rows is what commits the state.
-        histogram.table.append(batch, rows)
-        histogram.compact_if_due()
-
-    follow(counts, warehouse, "histogram", store, every, "update")
+    # Unlike `merge`, `put` never skips a repeated batch; computing its rows is what commits the state.
+    await_all(start(counts, warehouse, "histogram", live_histogram(warehouse).put, every, "update"))
 
 
 def keep_distinct_ratings(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
@@ -65,10 +59,9 @@ def keep_distinct_ratings(feed: DataFrame, warehouse: Warehouse, every: str | No
         F.expr("min(batch_time) = max(batch_time) AS is_new")
     )
     new = with_rated_at(seen.where("is_new").drop("is_new"))
-    concurrently(
-        feed.sparkSession,
-        lambda: follow(new, warehouse, "distinct", warehouse.table("distinct_ratings").append, every, "update"),
-        lambda: follow(invalid(feed), warehouse, "rejected", warehouse.table("rejected_live_feed").append, every),
+    await_all(
+        start(new, warehouse, "distinct", warehouse.table("distinct_ratings").append, every, "update"),
+        start(invalid(feed), warehouse, "rejected", warehouse.table("rejected_live_feed").append, every),
     )
 
 
@@ -89,7 +82,7 @@ def keep_daily_totals(feed: DataFrame, warehouse: Warehouse, every: str | None =
             lambda: warehouse.table("late_ratings").append(batch, rows.where(is_late())),
         )
 
-    follow(valid(feed), warehouse, "daily", store, every)
+    await_all(start(valid(feed), warehouse, "daily", store, every))
 
 
 def rating_sessions(warehouse: Warehouse) -> MergedTable:
@@ -108,9 +101,13 @@ def rating_sessions(warehouse: Warehouse) -> MergedTable:
 def keep_sessions(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
     """Add the valid ratings that came in time to `rating_sessions`. Sittings still open are stored too."""
     moments = valid(feed).where(~is_late()).selectExpr(
-        "user_id", "epoch_seconds AS first_epoch", "epoch_seconds AS last_epoch", "1L AS rating_count", "rating AS stars"
+        "user_id",
+        "epoch_seconds AS first_epoch",
+        "epoch_seconds AS last_epoch",
+        "1L AS rating_count",
+        "rating AS stars",
     )
-    follow(moments, warehouse, "sessions", rating_sessions(warehouse).merge, every)
+    await_all(start(moments, warehouse, "sessions", rating_sessions(warehouse).merge, every))
 
 
 def keep_enriched(feed: DataFrame, warehouse: Warehouse, films: DataFrame, every: str | None = None) -> None:
@@ -131,7 +128,7 @@ def keep_enriched(feed: DataFrame, warehouse: Warehouse, films: DataFrame, every
         enriched = left_enrich(rows, details, "movie_id", "kaggle_id", delivery)
         warehouse.table("enriched_ratings").append(batch, enriched.withColumn("verdict", verdict).drop("release_date"))
 
-    follow(valid(feed), warehouse, "enriched", store, every)
+    await_all(start(valid(feed), warehouse, "enriched", store, every))
 
 
 def stream_rating_histogram(spark: SparkSession, source: str) -> DataFrame:

@@ -11,9 +11,9 @@ from reelmill.runtime import concurrently, scratch_folder
 from reelmill.sinks.metrics import measured_load
 from reelmill.sinks.warehouse import Warehouse
 from reelmill.sources.csv_files import HeaderCheck, parse_typed_lines
-from reelmill.sources.delivery import Scan, read_lines, unpack_files
+from reelmill.sources.delivery import Scan, batched_listing, read_lines, unpack_files
 from reelmill.sources.tables import read_table
-from reelmill.streaming.runner import WAVES, follow
+from reelmill.streaming.runner import WAVES, await_all, start
 
 _FILE_COUNTS = """
     file_name string, header_ok boolean, rows_loaded bigint, rows_rejected bigint,
@@ -31,14 +31,17 @@ def keep_ratings_loaded(spark: SparkSession, folder: str, warehouse: Warehouse,
     def store(batch: str, lines: DataFrame) -> None:
         check = HeaderCheck(lines, F.col("line") == RATING_HEADER)
         scan = parse_typed_lines(lines, check, RATING_HEADER, RATING_CASTS)
+        rows = scan.rows.select("file_name", *RATING_CASTS)
         concurrently(
             spark,
-            lambda: measured_load(f"{ratings.name}, {batch}", scan.rows.drop("line_no"), partial(ratings.append, batch)),
+            lambda: measured_load(f"{ratings.name}, {batch}", rows, partial(ratings.append, batch)),
             lambda: warehouse.table("rejected_landed_ratings").append(batch, scan.rejected),
             lambda: files.append(batch, _file_counts(check, scan, batch)),
         )
 
-    follow(read_lines(spark.readStream, folder), warehouse, "rating-files", store, every)
+    with batched_listing(spark):
+        query = start(read_lines(spark, folder, streaming=True), warehouse, "rating-files", store, every)
+    await_all(query)
     if not files.exists():
         files.replace(spark.createDataFrame([], _FILE_COUNTS))
 

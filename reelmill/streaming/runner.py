@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from reelmill.operators.ordering import split_in_order
@@ -17,28 +18,37 @@ def read_landing_folder(spark: SparkSession, folder: str, schema: StructType | s
     return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
-def follow(
+def start(
     stream: DataFrame,
     warehouse: Warehouse,
     job: str,
     store: Callable[[str, DataFrame], object],
     every: str | None = None,
     output_mode: str = "append",
-) -> None:
+) -> StreamingQuery:
     """Call `store` with the name and rows of each batch. After a failure a batch comes again, under its name."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = (
+    return (
         stream.writeStream.foreachBatch(lambda rows, number: store(f"batch-{number}", rows))
         .trigger(**trigger)
         .start(outputMode=output_mode, checkpointLocation=f"{warehouse.root}/_progress/{job}")
     )
+
+
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until the queries have ended. If one fails, the others are stopped and its error is raised."""
+    running = list(queries)
     try:
-        query.awaitTermination()
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
-        query.stop()
+        for query in running:
+            query.stop()
 
 
-def replay(rows: DataFrame, arrival: Column, job: Callable[[DataFrame, Warehouse], None], waves: int = WAVES) -> Warehouse:
+def replay(
+    rows: DataFrame, arrival: Column, job: Callable[[DataFrame, Warehouse], None], waves: int = WAVES
+) -> Warehouse:
     """Backfill a new warehouse from stored rows: they land in waves, and `job` is restarted for each."""
     spark = rows.sparkSession
     warehouse, landing = Warehouse(spark), scratch_folder(spark, "landing")

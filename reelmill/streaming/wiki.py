@@ -12,7 +12,7 @@ from reelmill.runtime import concurrently, spread
 from reelmill.sinks.merged import MergedTable
 from reelmill.sinks.warehouse import Warehouse
 from reelmill.sources.tables import read_table
-from reelmill.streaming.runner import follow, replay
+from reelmill.streaming.runner import await_all, replay, start
 
 
 def live_films(warehouse: Warehouse) -> MergedTable:
@@ -36,7 +36,7 @@ def keep_films(pages: DataFrame, warehouse: Warehouse, every: str | None = None)
             lambda: warehouse.table("rejected_live_wiki_records").append(batch, rejected(records)),
         )
 
-    follow(pages, warehouse, "films", store, every)
+    await_all(start(pages, warehouse, "films", store, every))
 
 
 def stream_clean_wiki(spark: SparkSession, source: str) -> DataFrame:

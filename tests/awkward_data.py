@@ -18,13 +18,15 @@ MONEY = [
     "$1.234 million", "$8.2 million", "$1.5M", ["$4", "million"], [], "", None, 2500000,
 ]
 DATES = [
-    "July 11, 1990", "July\u00a011,\u00a01997", "July 4, 1991", "1990-07-11", "1999x07y11", "1990-07-04", "11 July 1990",
+    "July 11, 1990", "July 11, 1997", "July 4, 1991", "11 July 1990",
+    "1990-07-11", "1999x07y11", "1990-07-04",
     "july 11, 1990", "February 30, 1990", "1990-19-39", "0000", "9999", "0001", "1996", "January 10, 1996", "TBA",
     "1989 (festival) July 11, 1990", ["May 18, 2018", "(", "2018-05-18", ")"], "", None, 1991,
 ]
 DURATIONS = [
     "102 minutes", "102 minutes\n", "1 hour 42 minutes", "1h 30m", "2 hours", "1 hour, 42 minutes", "1.5 hours",
-    "90–95 minutes", "102 Minutes", "0 min", "1:42:10", "unknown", "minutes", ["95 minutes", "110 minutes"], "", None, 88,
+    "90–95 minutes", "102 Minutes", "0 min", "1:42:10", "unknown", "minutes",
+    ["95 minutes", "110 minutes"], "", None, 88,
 ]
 TITLES = [
     "Untitled", "untitled (film)", "Untitle (1990 film)", "Un-titled!", "Untitled (film) ", "Émile", "Emile", "A", "ab",
@@ -34,8 +36,9 @@ PEOPLE = ["Ada", " Ada ", "ada", "Bo", "Cy, Jr.", "Dée", "", " ", "\tTab", *(f"
 ODD_KEYS = ["directed by", "Budget ", "imdb_id", "record_no", "a.b", "`tick`", "it's", "back\\slash", "${x}", "", "😀"]
 BROKEN_JSON = ["", "{", "[]", "{}", "null", "7", '{"Director": "A", "imdb_link": "tt0000001"} x', "{'Director': 'A'}"]
 GENRES = [
-    "[{'id': 1, 'name': 'Drama'}, {'id': 2, 'name': \"Children's\"}, {'id': 1, 'name': 'Drama'}]", "[{'name': 'Drama'}]",
-    "[{'name': '', 'id': 007}]", "[{'id': 3, 'name': None}]", "[{'iso_639_1': '', 'name': 'a\\'}]", "[{}]", "[]", "", None,
+    "[{'id': 1, 'name': 'Drama'}, {'id': 2, 'name': \"Children's\"}, {'id': 1, 'name': 'Drama'}]",
+    "[{'name': '', 'id': 007}]", "[{'id': 3, 'name': None}]", "[{'iso_639_1': '', 'name': 'a\\'}]",
+    "[{'name': 'Drama'}]", "[{}]", "[]", "", None,
     "{'iso_3166_1': 'XA', 'name': 'Two\nlines'}",
 ]
 FILM_IDS = [*range(1, 25), -3, 0, 2**62 + 1, 2**62 + 2]
@@ -90,7 +93,8 @@ def _title_id(rng):
 
 
 def _page(rng):
-    link = _mostly(rng, [f"https://titles.example/{_title_id(rng)}/"], [None, "", "TT0000001", ["tt0000001"], "tt00000021"])
+    odd_links = [None, "", "TT0000001", ["tt0000001"], "tt00000021"]
+    link = _mostly(rng, [f"https://titles.example/{_title_id(rng)}/"], odd_links)
     url = _mostly(rng, [f"https://wiki.example/{_skewed(rng, range(150))}"], [None, "", 5, ["x"]], 0.95)
     page = {"url": url, "imdb_link": link, "title": rng.choice(TITLES), "Director": "Ada"}
     pools = {"Box office": MONEY, "Budget": MONEY, "Release date": DATES, "Running time": DURATIONS}
@@ -169,15 +173,18 @@ def _catalog_file(rng):
     text = io.StringIO()
     line_end = rng.choice(["\n", "\r\n"])
     writer = csv.writer(text, lineterminator=line_end, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
-    writer.writerow(_mostly(rng, [CATALOG_COLUMNS], [CATALOG_COLUMNS[:-1], (*CATALOG_COLUMNS, ""), CATALOG_COLUMNS[::-1]]))
+    wrong_headers = [CATALOG_COLUMNS[:-1], (*CATALOG_COLUMNS, ""), CATALOG_COLUMNS[::-1]]
+    writer.writerow(_mostly(rng, [CATALOG_COLUMNS], wrong_headers))
     for _ in range(rng.randrange(20)):
         cells = _catalog_records(rng)[0]
-        writer.writerow(_mostly(rng, [cells], [(), ("  ",), cells[:5], cells[:9], (*cells, ""), (*cells, "", "x")], 0.7))
+        ragged = [(), ("  ",), cells[:5], cells[:9], (*cells, ""), (*cells, "", "x")]
+        writer.writerow(_mostly(rng, [cells], ragged, 0.7))
     return text.getvalue().removesuffix(rng.choice(["", line_end]))
 
 
 def _rating_file(rng):
-    odd_lines = ["", " ", "1,2", ",,,", "1,2,3,4,", "1,2,good,4", "1.0,2,3,4", " 1 ,+2,.5e1,-4", '"1",2,3,4', RATING_HEADER]
+    odd_lines = ["", " ", "1,2", ",,,", "1,2,3,4,", "1,2,good,4", "1.0,2,3,4", " 1 ,+2,.5e1,-4", '"1",2,3,4']
+    odd_lines.append(RATING_HEADER)
     lines = [_mostly(rng, [RATING_HEADER], ["", "user,item,stars,time", RATING_HEADER + " "])]
     for _ in range(rng.randrange(80)):
         lines.append(_mostly(rng, [",".join("" if value is None else str(value) for value in _rating(rng))], odd_lines))

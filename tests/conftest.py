@@ -5,11 +5,12 @@ from pathlib import Path
 import pytest
 
 from reelmill.operators.skew import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
+from reelmill.runtime import session_settings
 from reelmill.session import build_session
 from reelmill.sinks.database import Database
 from reelmill.sinks.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
-from tests.support import session_settings, write_source
+from tests.support import write_source
 
 
 @pytest.fixture(scope="session")

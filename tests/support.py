@@ -1,7 +1,6 @@
 """Building small inputs and comparing results."""
 
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -56,13 +55,9 @@ def spec_rows(source, name, select="*"):
     return run_sql(source, f"SELECT {select} FROM ({spec_sql(name)})")[1]
 
 
-def rows_of(df):
-    return [tuple(row) for row in df.collect()]
-
-
 def assert_same_rows(actual, expected):
     """Compare as multisets, allowing floats to differ in their last digits."""
-    actual, expected = (sorted(rows if isinstance(rows, list) else rows_of(rows), key=_sort_key) for rows in (actual, expected))
+    actual, expected = _sorted_rows(actual), _sorted_rows(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected)
@@ -72,19 +67,8 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def session_settings(spark, settings):
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def _sorted_rows(rows):
+    return sorted(map(tuple, rows if isinstance(rows, list) else rows.collect()), key=_sort_key)
 
 
 def _sort_key(row):

@@ -10,12 +10,13 @@ import re
 import pytest
 
 from reelmill.plans import deliveries, etl
+from reelmill.runtime import session_settings
 from reelmill.sinks.warehouse import Warehouse
 from reelmill.sources.csv_files import MISSING_VALUE_TOKENS, read_text_csv
 from reelmill.sources.json_files import read_json_lines
 from reelmill.sources.tables import CATALOG_COLUMNS
 from reelmill.streaming.files import keep_ratings_loaded, stream_load_rating_files
-from tests.support import assert_same_rows, run_sql, session_settings, spec_rows, write_source
+from tests.support import assert_same_rows, run_sql, spec_rows, write_source
 
 KINDS = {str: "string", list: "list", int: "number", bool: "boolean", dict: "object", type(None): "null"}
 
@@ -154,11 +155,11 @@ def test_a_large_ratings_file_is_split_and_keeps_its_order(spark, tmp_path):
     (tmp_path / "late header.csv").write_text("\n".join(["x", *[deliveries.RATING_HEADER] * 1_000]))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "1"}):
         scan = deliveries.read_rating_files(spark, str(tmp_path))
-        rows = sorted(scan.rows.select("line_no", "user_id").collect())
+        rows = sorted(scan.rows.select("split", "position", "user_id").collect())
         assert_same_rows(scan.rejected, [("late header.csv", "wrong_header", None)])
     assert [row.user_id for row in rows] == list(range(5_000))
-    assert {row.line_no.file_name for row in rows} == {"a b+ü%.csv"}
-    assert len({row.line_no.split_start for row in rows}) > 10
+    assert {row.split.file_name for row in rows} == {"a b+ü%.csv"}
+    assert len({row.split for row in rows}) > 10
 
 
 def test_ragged_records_are_told_apart_throughout_a_large_file(spark, tmp_path):
@@ -194,5 +195,6 @@ def test_each_landed_file_loads_once_across_restarts(spark, tmp_path):
     warehouse = Warehouse(spark, target)
     names = ["first.csv", "sent again.csv"]
     assert_same_rows(warehouse.table("landed_ratings").read(), [(name, 1, 2, 3.5, 4) for name in names])
-    assert_same_rows(warehouse.table("rejected_landed_ratings").read(), [(name, "malformed_line", "oops") for name in names])
-    assert_same_rows(warehouse.table("landed_files").read().select("batch", "rows_loaded"), [("batch-0", 1), ("batch-1", 1)])
+    rejected, files = warehouse.table("rejected_landed_ratings").read(), warehouse.table("landed_files").read()
+    assert_same_rows(rejected, [(name, "malformed_line", "oops") for name in names])
+    assert_same_rows(files.select("batch", "rows_loaded"), [("batch-0", 1), ("batch-1", 1)])

@@ -37,7 +37,8 @@ def test_field_cardinality(spark, source):
 
 def assert_rater_estimates(rows, source):
     raters = defaultdict(list)
-    for user, film, year in spec_rows(source, "valid_ratings", "user_id, movie_id, year(make_timestamp(epoch_seconds * 1000000))"):
+    columns = "user_id, movie_id, year(make_timestamp(epoch_seconds * 1000000))"
+    for user, film, year in spec_rows(source, "valid_ratings", columns):
         for group in (("film_year", film, year), ("film", film, None), ("year", None, year), ("all", None, None)):
             raters[group].append(user)
     assert_same_rows([row[:4] for row in rows], [(*group, len(users)) for group, users in raters.items()])
@@ -53,7 +54,8 @@ def test_repeating_rows_changes_no_rater_estimate(spark, crowd, tmp_path):
     twice = write_source(tmp_path / "twice", ratings=[(-1 - row[0], *row[1:]) for row in reversed(crowd)] + crowd)
     estimates = approx_distinct_raters(spark, once).collect()
     assert_rater_estimates(estimates, once)
-    assert_same_rows(approx_distinct_raters(spark, twice).drop("rating_count"), [(*row[:3], row[4]) for row in estimates])
+    repeated = approx_distinct_raters(spark, twice).drop("rating_count")
+    assert_same_rows(repeated, [(*row[:3], row.rater_estimate) for row in estimates])
 
 
 def test_measure_quantiles(spark, source):
@@ -99,4 +101,5 @@ def test_no_input_gives_no_rows(spark, empty_source, job):
 
 
 def test_empty_columns_have_no_distinct_values(spark, empty_source):
-    assert_same_rows(approx_field_cardinality(spark, empty_source), [("film_catalog", name, 0, 0) for name in CATALOG_COLUMNS])
+    expected = [("film_catalog", name, 0, 0) for name in CATALOG_COLUMNS]
+    assert_same_rows(approx_field_cardinality(spark, empty_source), expected)

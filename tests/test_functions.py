@@ -113,9 +113,17 @@ def test_tolerant_durations(spark):
 @pytest.mark.parametrize(
     ("cast", "good", "bad"),
     [
-        (casts.to_integer, {" +007 ": 7, str(-(2**63)): -(2**63)}, ["1.5", "1.0", "1,204", str(2**63), "\t1", "1\n", "١"]),
+        (
+            casts.to_integer,
+            {" +007 ": 7, str(-(2**63)): -(2**63)},
+            ["1.5", "1.0", "1,204", str(2**63), "\t1", "1\n", "١"],
+        ),
         (casts.to_decimal, {"5.": 5, ".5": 0.5, " -3e-06": -3e-06}, ["NaN", "inf", "1e999", "1d", "6,5", ".", "0x1p3"]),
-        (casts.to_iso_date, {" 0001-01-01": date(1, 1, 1)}, ["0000-01-01", "2003-02-30", "1990", "1990-7-1", "1990-07-11 x"]),
+        (
+            casts.to_iso_date,
+            {" 0001-01-01": date(1, 1, 1)},
+            ["0000-01-01", "2003-02-30", "1990", "1990-7-1", "1990-07-11 x"],
+        ),
     ],
 )
 def test_strict_casts(spark, cast, good, bad):
@@ -136,7 +144,8 @@ def test_epoch_times_are_utc(spark):
 
 
 def test_titles(spark):
-    assert_gives(spark, titles.title_id, {"/tt12345678/": "tt1234567", "tt123 tt7654321": "tt7654321", "TT1234567": None})
+    ids = {"/tt12345678/": "tt1234567", "tt123 tt7654321": "tt7654321", "TT1234567": None}
+    assert_gives(spark, titles.title_id, ids)
     assert_gives(spark, titles.normalised_title, {"L'Été 2 (1999 film)": "lété2", "A (film) ": "afilm", "?!": None})
 
 
@@ -171,8 +180,9 @@ def test_json_value_views(spark):
 
 
 def test_a_repeated_key_keeps_its_last_value(spark):
-    assert_gives(spark, lambda text: F.to_json(json_values.parse_object(text)), {'{"a":1,"b":2,"a":3}': '{"a":3,"b":2}'})
-    assert_gives(spark, lambda text: F.to_json(json_values.parse_object_array(text)), {'[1,{"a":1,"a":3}]': '[null,{"a":3}]'})
+    objects, arrays = {'{"a":1,"b":2,"a":3}': '{"a":3,"b":2}'}, {'[1,{"a":1,"a":3}]': '[null,{"a":3}]'}
+    assert_gives(spark, lambda text: F.to_json(json_values.parse_object(text)), objects)
+    assert_gives(spark, lambda text: F.to_json(json_values.parse_object_array(text)), arrays)
 
 
 def test_damaged_json_is_judged_as_python_judges_it(spark):
@@ -201,4 +211,5 @@ def test_any_text_survives_as_a_literal_and_as_a_name(spark):
     texts = ["it's", "back\\slash", "${spark.master}", "a.b", "`tick`", "é\n"]
     assert list(spark.range(1).selectExpr(*map(names.sql_string, texts)).first()) == texts
     assert spark.range(1).toDF("a.`b`").select(names.quoted("a.`b`")).columns == ["a.`b`"]
-    assert len({names.column_name_for(key).lower() for key in ["Release Date", "Release date", "Release date ", ""]}) == 4
+    keys = ["Release Date", "Release date", "Release date ", ""]
+    assert len({names.column_name_for(key).lower() for key in keys}) == len(keys)

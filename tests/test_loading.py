@@ -73,7 +73,8 @@ def test_every_chunk_is_kept_and_none_is_too_large(spark, awkward_source, tmp_pa
 
 def test_a_stopped_load_resumes_without_repeating_recorded_chunks(spark, awkward_source, tmp_path):
     def new_run():
-        return ResumableLoad(read_table(spark, awkward_source, "ratings"), Warehouse(spark, str(tmp_path), chunk_rows=400))
+        warehouse = Warehouse(spark, str(tmp_path), chunk_rows=400)
+        return ResumableLoad(read_table(spark, awkward_source, "ratings"), warehouse)
 
     stopped = new_run()
     first, second, third = stopped.pending_steps()

@@ -67,7 +67,7 @@ def test_recommendations(spark, source, is_sample):
         assert scores == sorted(scores, reverse=True) and all(map(math.isfinite, scores))
     if is_sample:
         chart = sorted(raters, key=lambda film: (-raters[film], film))
-        popular = {user: [film for film in chart[: len(rated) + 10] if film not in rated][:10] for user, rated in seen.items()}
+        popular = {user: [film for film in chart if film not in rated][:10] for user, rated in seen.items()}
         hits = sum(any(row.movie_id == film for row in lists[user]) for user, film, _ in held_out)
         assert hits > sum(film in popular.get(user, ()) for user, film, _ in held_out)
 
@@ -93,7 +93,7 @@ def test_imputed_revenues_beat_the_mean(spark):
 
 
 def test_predicted_genres(spark, source, is_sample):
-    entries = spec_rows(source, "catalog_list_entries", "line_no, nullif(name, ''), list_name = 'genres' AND entry_no = 1")
+    entries = spec_rows(source, "catalog_list_entries", "line_no, name, list_name = 'genres' AND entry_no = 1")
     labels = {line: name for line, name, is_main in entries if is_main and name}
     catalog = spec_rows(source, "clean_catalog", "line_no, id % 5 = 0 IS TRUE")
     training = Counter(labels[line] for line, fifth in catalog if line in labels and not fifth)

@@ -3,15 +3,17 @@
 import random
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from reelmill.operators import ordering, overlap, pivot, profile, reconcile, records, skew
+from reelmill.operators import numbering, ordering, overlap, pivot, profile, reconcile, records, skew
 from reelmill.operators.centrality import comembership_rank
 from reelmill.operators.components import connected_components
 from reelmill.operators.fuzzy import edit_distance_join
 from reelmill.operators.intervals import merge_intervals
-from tests.support import assert_same_rows, frame, physical_plan, session_settings
+from reelmill.runtime import session_settings
+from tests.support import arrow_table, assert_same_rows, frame, physical_plan
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -37,17 +39,47 @@ def test_only_a_side_counted_as_small_is_broadcast(spark):
 
 
 @pytest.mark.parametrize("keys", [range(-40, 200, 3), [-(2**63), -1, 0, 5, 2**40, 2**63 - 1], [7], []])
-def test_row_index_is_dense_for_any_keys(spark, keys):
+def test_blockwise_index_is_dense_for_any_keys(spark, keys):
     rows = frame(spark, "key bigint", [(key,) for key in keys]).repartition(3)
-    block_bits = 3 if isinstance(keys, range) else ordering.BLOCK_BITS
-    assert_same_rows(ordering.with_row_index(rows, "key", block_bits=block_bits), list(enumerate(keys)))
+    block_bits = 3 if isinstance(keys, range) else numbering.BLOCK_BITS
+    assert_same_rows(numbering.with_blockwise_index(rows, "key", block_bits=block_bits), list(enumerate(keys)))
+
+
+@pytest.mark.parametrize(
+    ("files", "shuffled"),
+    [
+        ([range(900, 1_500, 2), range(-5, 300), []], False),
+        ([[*range(250), 251, 250, *range(252, 300)]], True),
+        ([range(0, 600, 2), range(1, 600, 2)], True),
+        ([[*range(100), *range(200, 300)], range(100, 200)], True),
+    ],
+    ids=["in order", "two rows swapped", "interleaved files", "one file inside another"],
+)
+def test_row_index_shuffles_only_files_that_are_out_of_order(spark, tmp_path, files, shuffled):
+    for number, keys in enumerate(files):
+        pq.write_table(arrow_table("key bigint", list(zip(keys))), tmp_path / f"{number}.parquet", row_group_size=50)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "1"}):
+        scan = spark.read.parquet(str(tmp_path))
+        for condition in ("true", "key BETWEEN 70 AND 1000", "key % 7 != 0"):
+            rows = scan.where(condition)
+            expected = list(enumerate(sorted(row.key for row in rows.collect())))
+            assert_same_rows(numbering.with_row_index(rows, "key"), expected)
+        assert ("hashpartitioning" in physical_plan(numbering.with_row_index(scan, "key"))) == shuffled
+
+
+@pytest.mark.parametrize("partition_by", ["split", "position"])
+def test_split_index_follows_the_order_of_the_splits(spark, partition_by):
+    rows = sorted((split, 1_000 * number + 3 * line) for number, split in enumerate("bZaé") for line in range(30))
+    scattered = frame(spark, "split string, position bigint", rows).repartition(3, partition_by)
+    expected = [(index, *row) for index, row in enumerate(rows)]
+    assert_same_rows(numbering.with_split_index(scattered, "split", "position"), expected)
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_sorted_index_runs_on_across_partitions(spark):
     words = sorted({f"{letter}{number}" for letter in "aZé😀\uffff" for number in range(40)})
     rows = frame(spark, "word string", [(word,) for word in words]).repartition(5)
-    assert_same_rows(ordering.with_sorted_index(rows, ["word"]), list(enumerate(words)))
+    assert_same_rows(numbering.with_sorted_index(rows, ["word"]), list(enumerate(words)))
 
 
 def test_running_totals_in_blocks_equal_one_window(spark):
@@ -55,7 +87,8 @@ def test_running_totals_in_blocks_equal_one_window(spark):
     rows = [(rng.choice("aab"), at, rng.choice([None, None, *range(9)])) for at in rng.sample(range(-300, 300), 150)]
     totals = {name: (name, "value") for name in ("sum", "min", "max")}
     blocks = [F.shiftright("at", 6), F.shiftright("at", 3)]
-    result = ordering.with_preceding(frame(spark, "g string, at bigint, value bigint", rows), ["g"], ["at"], totals, blocks)
+    table = frame(spark, "g string, at bigint, value bigint", rows)
+    result = ordering.with_preceding(table, ["g"], ["at"], totals, blocks)
 
     expected = []
     for group, at, _ in rows:

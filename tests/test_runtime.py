@@ -8,9 +8,9 @@ import pytest
 from reelmill.plans.catalog.cleaning import clean_catalog
 from reelmill.plans.movies.audits import date_conflicts
 from reelmill.plans.movies.build import read_movies, with_star_counts
-from reelmill.runtime import scratch_folder, shared_folder
+from reelmill.runtime import scratch_folder, session_settings, shared_folder
 from reelmill.sources.tables import read_table
-from tests.support import physical_plan, session_settings
+from tests.support import physical_plan
 
 
 def test_scratch_data_goes_to_the_shared_folder(spark):
@@ -26,7 +26,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 @pytest.fixture
 def plan_of(spark):
-    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000", "spark.sql.debug.maxToStringFields": "99"}):
+    unabridged = {"spark.sql.maxMetadataStringLength": "1000", "spark.sql.debug.maxToStringFields": "99"}
+    with session_settings(spark, unabridged):
         yield physical_plan
 
 

@@ -33,7 +33,8 @@ def test_exactly_ninety_percent_null_is_dropped(spark, tmp_path, warehouse):
 
 
 def test_the_wide_table_holds_every_cell(spark, source, warehouse):
-    cells = [row[1:] for row in spec_rows(source, "film_cells", "scrape, record_no, field, value_text") if row[0] == "first"]
+    scraped = spec_rows(source, "film_cells", "scrape, record_no, field, value_text")
+    cells = [row[1:] for row in scraped if row[0] == "first"]
     report = records_to_wide_table(spark, source, warehouse.root).collect()
     column_of = dict(warehouse.table("wiki_wide_columns").read().collect())
     assert len({name.lower() for name in column_of.values()}) == len({field for _, field, _ in cells})
@@ -43,7 +44,8 @@ def test_the_wide_table_holds_every_cell(spark, source, warehouse):
     filled = [cell for cell in cells if cell[2] is not None]
     assert_same_rows([cell for cell in stored if cell[2] is not None], filled)
     texts = {field: [text for _, other, text in filled if other == field] for field in column_of}
-    assert_same_rows(report, [(field, column_of[field], len(found), len("".join(found))) for field, found in texts.items()])
+    measured = [(field, column_of[field], len(found), len("".join(found))) for field, found in texts.items()]
+    assert_same_rows(report, measured)
 
 
 def test_rejected_records_are_quarantined_with_their_text(spark, awkward_source, warehouse):
@@ -69,7 +71,8 @@ def test_new_spellings_are_suggested_and_other_keys_are_not(spark, sample_source
 
 
 def test_a_synonym_with_an_unrelated_name_is_found_by_its_values(spark, tmp_path):
-    pages = [{"Box office" if number % 4 else "Gross": f"${number} million", "Budget": "$1 million"} for number in range(80)]
+    keys = ["Box office", "Box office", "Box office", "Gross"] * 20
+    pages = [{key: f"${number} million", "Budget": "$1 million"} for number, key in enumerate(keys)]
     [row] = suggest_field_synonyms(spark, source_of_films(tmp_path, pages)).collect()
     assert (row.unknown_key, row.standard_field, row.value_overlap) == ("Gross", "Box office", 1)
     assert row.exclusiveness > 0.9 and row.suggested
