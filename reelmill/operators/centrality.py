@@ -9,8 +9,8 @@ group costs no more than its memberships even when it occurs several times.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.skew import Clustered, Skew, clustered, hot_key_rows, join_many_to_one, skew_from_counts
-from reelmill.runtime import checkpointed, checkpointed_with
+from reelmill.operators.skew import Skew, clustered, hot_key_rows, join_many_to_one, skew_from_counts
+from reelmill.runtime import checkpointed, checkpointed_with, shuffles_sized_for
 
 ITERATIONS_PER_CHECKPOINT = 4
 
@@ -22,22 +22,29 @@ def comembership_rank(memberships: DataFrame, iterations: int, damping: float) -
     teams = memberships.groupBy("team").agg(F.expr("count(1) AS team_size")).where("team_size > 1")
     memberships = checkpointed(join_many_to_one(memberships, teams, "team", "member", skew=skew))
     members, totals = checkpointed_with(_members(memberships), members=F.count("*"))
-    start = 1 / max(totals["members"], 1)
-
     links = checkpointed(join_many_to_one(memberships, _nodes(members), "member", "team", skew=skew))
     to_hubs, from_hubs = _hub_links(links, _repeated_neighbours(links))
-    with clustered(checkpointed(from_hubs), "hub", "node", skew) as incoming:
-        hub_sizes = to_hubs.groupBy("hub").agg(F.expr("sum(weight) AS value"))
-        degrees = checkpointed(_weighted_sums(incoming, hub_sizes, "node").toDF("node", "neighbours"))
-        shares = join_many_to_one(to_hubs, degrees, "node", "hub", skew=skew)
-        shares = checkpointed(shares.selectExpr("node", "hub", "weight / neighbours AS weight"))
-        with clustered(shares, "node", "hub", skew) as outgoing:
-            scores = degrees.select("node", F.lit(start).alias("value"))
-            for iteration in range(1, iterations + 1):
-                received = _weighted_sums(incoming, _weighted_sums(outgoing, scores, "hub"), "node")
-                scores = received.selectExpr("node", f"{(1 - damping) * start!r}D + {damping!r}D * value AS value")
-                if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
-                    scores = checkpointed(scores)
+    from_hubs = checkpointed(from_hubs)
+
+    hub_sizes = to_hubs.groupBy("hub").agg(F.expr("sum(weight) AS value"))
+    degrees = _weighted_sums(join_many_to_one(from_hubs, hub_sizes, "hub", "node", skew=skew), "node")
+    degrees = checkpointed(degrees.toDF("node", "neighbours"))
+    shares = join_many_to_one(to_hubs, degrees, "node", "hub", skew=skew)
+    shares = checkpointed(shares.selectExpr("node", "hub", "weight / neighbours AS weight"))
+
+    start = 1 / max(totals["members"], 1)
+    scores = degrees.select("node", F.lit(start).alias("value"))
+    with (
+        shuffles_sized_for(memberships.sparkSession, size["rows"]),
+        clustered(shares, "node", "hub", skew) as outgoing,
+        clustered(from_hubs, "hub", "node", skew) as incoming,
+    ):
+        for iteration in range(1, iterations + 1):
+            hub_totals = _weighted_sums(outgoing.join(scores), "hub")
+            received = _weighted_sums(incoming.join(hub_totals), "node")
+            scores = received.selectExpr("node", f"{(1 - damping) * start!r}D + {damping!r}D * value AS value")
+            if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
+                scores = checkpointed(scores)
 
     ranked = join_many_to_one(members, degrees.join(scores, "node"), "node", "member", skew=skew)
     return ranked.selectExpr("member", "neighbours", "value AS score")
@@ -98,5 +105,5 @@ def _hub_links(links: DataFrame, repeated: DataFrame) -> tuple[DataFrame, DataFr
     return to_hubs, from_hubs
 
 
-def _weighted_sums(links: Clustered, values: DataFrame, by: str) -> DataFrame:
-    return links.join(values).groupBy(by).agg(F.expr("sum(weight * value) AS value"))
+def _weighted_sums(valued_links: DataFrame, by: str) -> DataFrame:
+    return valued_links.groupBy(by).agg(F.expr("sum(weight * value) AS value"))

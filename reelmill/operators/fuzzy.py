@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.runtime import on_all_cores
+from reelmill.runtime import full_parallelism
 
 SEGMENTS = 8
 
@@ -35,7 +35,7 @@ def edit_distance_join(probes: DataFrame, texts: DataFrame, max_edits: int, on:
 
 def _with_keys(df: DataFrame, text: str, blanks: int, max_shift: int) -> DataFrame:
     """One row per choice of blanked segments and of how much longer each has become."""
-    choices = on_all_cores(df.where(f"{text} IS NOT NULL"), text)
+    choices = df.where(f"{text} IS NOT NULL").repartition(full_parallelism(df.sparkSession), text)
     previous, shift_left = "-1", str(max_shift)
     for blank in range(blanks):
         segments = f"sequence({previous} + 1, {SEGMENTS - blanks + blank})"

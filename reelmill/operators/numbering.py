@@ -1,7 +1,5 @@
 """Numbering the rows of a whole table from 0 without gaps, and without sorting it in one task."""
 
-from itertools import accumulate
-
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -15,9 +13,6 @@ BLOCK_BITS = 16
 # 250 TB in splits of 128 MB. It bounds the split summaries collected and the file offsets broadcast.
 MAX_SPLITS = 2_000_000
 
-# monotonically_increasing_id() holds the position within the partition in its low 33 bits.
-_POSITION_BITS = 33
-
 
 def with_row_index(df: DataFrame, key: str, name: str = "row_index") -> DataFrame:
     """Number the rows by `key`, a unique integer that is never null.
@@ -71,12 +66,14 @@ def with_sorted_index(df: DataFrame, order_by: list[str], name: str = "row_index
     Range boundaries are sampled, so the sorted rows are checkpointed before they are counted.
     One count per partition is collected.
     """
-    ordered = checkpointed(df.orderBy(*order_by).withColumn("_id", F.monotonically_increasing_id()))
-    partition = f"int(shiftright(_id, {_POSITION_BITS}))"
-    sizes = dict(ordered.groupBy(F.expr(partition)).count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
-    index = f"array({', '.join(f'{start}L' for start in starts)})[{partition}] + _id % {1 << _POSITION_BITS}"
-    return ordered.selectExpr(f"{index} AS {name}", "*").drop("_id")
+    marks = {"_partition": F.spark_partition_id().cast("bigint"), "_place": F.monotonically_increasing_id()}
+    placed = checkpointed(df.orderBy(*order_by).withColumns(marks))
+    partitions = placed.groupBy("_partition").agg(F.min("_place"), F.count("*")).collect()
+    offsets, rows_before = {}, 0
+    for partition, first_place, rows in sorted(partitions):
+        offsets[partition] = rows_before - first_place
+        rows_before += rows
+    return _add_offsets(placed, "_partition", offsets, name)
 
 
 def _add_offsets(placed: DataFrame, unit: str, offsets: dict[int, int], name: str) -> DataFrame:

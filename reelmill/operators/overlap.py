@@ -15,12 +15,12 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.dedup import top_per_key
-from reelmill.operators.skew import Skew, join_counted, skew_from_counts
-from reelmill.runtime import checkpointed_with
+from reelmill.operators.skew import Skew, join_counted, join_many_to_one, skew_from_counts
+from reelmill.runtime import checkpointed_with, full_parallelism
 
 TILE_ENTRIES = 4_000_000
 HEAVY_MEMBER_ITEMS = 1_000
@@ -57,9 +57,10 @@ def top_overlaps(
 
     tiles = max(memberships.sparkSession.sparkContext.defaultParallelism, math.ceil(work / tile_entries))
     members_per_tile = math.ceil(tile_entries * totals["entries"] / work)
-    entries = _tiled_entries(memberships, marked, tiles, members_per_tile)
-    lists = _lists_per_tile(entries, long_lists, tiles)
-    counts = lists.repartitionById(tiles, "tile").groupBy("tile").applyInArrow(_tile_counter(top, min_shared), _COUNTS)
+    entries = _tiled_entries(memberships, min_shared, marked, tiles, members_per_tile)
+    tasks = min(tiles, full_parallelism(memberships.sparkSession))
+    lists = _lists_per_tile(entries, long_lists).repartitionById(tasks, "tile")
+    counts = lists.groupBy("tile").applyInArrow(_tile_counter(top, min_shared), _COUNTS)
 
     pairs = counts.groupBy("item", "other", "size", "other_size").agg(F.expr("sum(counted) + max(marked) AS shared"))
     similarity = F.expr("shared / (size + other_size - shared)")
@@ -67,30 +68,36 @@ def top_overlaps(
     return top_per_key(scored, ["item"], [F.desc("similarity"), "other"], top)
 
 
-def _tiled_entries(memberships: DataFrame, marked: list[int], tiles: int, members_per_tile: int) -> DataFrame:
+def _tiled_entries(
+    memberships: DataFrame, min_size: int, marked: list[int], tiles: int, members_per_tile: int
+) -> DataFrame:
     """The memberships of unmarked members, each with its item's size and bits and the tile that counts it."""
     bit = " + ".join([f"IF(member = {member}, {1 << number}, 0)" for number, member in enumerate(marked)] or ["0"])
-    items, counted = checkpointed_with(
-        memberships.groupBy("item").agg(F.expr("count(1) AS size"), F.expr(f"tinyint(bit_or({bit})) AS bits")),
-        items=F.count("*"),
-    )
+    items = memberships.groupBy("item").agg(F.expr("count(1) AS size"), F.expr(f"tinyint(bit_or({bit})) AS bits"))
+    items, counted = checkpointed_with(items.where(f"size >= {min_size}"), items=F.count("*"))
     entries = join_counted(memberships.where(f"{bit} = 0"), items, counted["items"], "item", "member")
     share = f"pmod(hash(member), ceil(size / {members_per_tile}))"
     return entries.selectExpr("*", f"int(pmod(hash(item) + {share}, {tiles})) AS tile")
 
 
-def _lists_per_tile(entries: DataFrame, long_lists: Skew, tiles: int) -> DataFrame:
-    """Each member's entries as parallel arrays, copied to every tile that counts one of them."""
-    own_tiles = F.expr("array_distinct(owners)")
-    keys = ["member"]
-    if long_lists:
-        keys.append(long_lists.slice_of("member", "item"))
-        own_tiles = F.when(long_lists.is_hot("member"), F.expr(f"sequence(0, {tiles - 1})")).otherwise(own_tiles)
-    lists = entries.groupBy(*keys).agg(F.expr("collect_list(struct(item, size, bits, tile)) AS list"))
-    arrays = lists.selectExpr(
+def _lists_per_tile(entries: DataFrame, long_lists: Skew) -> DataFrame:
+    """Each member's entries, copied to every tile that counts one of them."""
+    own_tiles = F.explode(F.array_distinct("owners"))
+    if not long_lists:
+        return _as_lists(entries).withColumn("tile", own_tiles)
+    is_long = long_lists.is_hot("member")
+    slices = _as_lists(entries.where(is_long), long_lists.slice_of("member", "item"))
+    wanted = entries.where(is_long).select("member", "tile").distinct()
+    sliced = join_many_to_one(wanted, slices, "member", "tile", skew=long_lists)
+    return _as_lists(entries.where(~is_long)).withColumn("tile", own_tiles).unionByName(sliced)
+
+
+def _as_lists(entries: DataFrame, *slice_by: Column) -> DataFrame:
+    """One row of parallel arrays per member, or per slice of one."""
+    lists = entries.groupBy("member", *slice_by).agg(F.expr("collect_list(struct(item, size, bits, tile)) AS list"))
+    return lists.selectExpr(
         "member", "list.item AS items", "list.size AS sizes", "list.bits AS bits", "list.tile AS owners"
     )
-    return arrays.withColumn("tile", F.explode(own_tiles))
 
 
 def _tile_counter(top: int, min_shared: int) -> Callable[[pa.Table], pa.Table]:
@@ -102,31 +109,32 @@ def _tile_counter(top: int, min_shared: int) -> Callable[[pa.Table], pa.Table]:
         items, sizes, bits, owners = (column.flatten().to_numpy() for column in lists)
         members = np.repeat(tile["member"].to_numpy(), lists[0].value_lengths().to_numpy())
 
-        own = np.flatnonzero(owners == tile["tile"][0].as_py())
-        own = own[np.argsort(items[own], kind="stable")]
-        encoded = pa.array(items).dictionary_encode()
-        codes = encoded.indices.to_numpy()
-        entry_of_code = np.empty(len(encoded.dictionary), np.int64)
-        entry_of_code[codes] = np.arange(len(codes))
-
-        found = [np.empty((6, 0), np.int64)]
-        for audience in np.split(own, np.flatnonzero(np.diff(codes[own])) + 1) if len(own) else ():
-            this = audience[0]
-            starts = np.searchsorted(members, members[audience], "left")
-            lengths = np.searchsorted(members, members[audience], "right") - starts
+        # From here on, an item is known by the position of one of its entries.
+        codes = pa.array(items).dictionary_encode().indices.to_numpy()
+        position_of_code = np.empty_like(codes)
+        position_of_code[codes] = np.arange(len(codes))
+        item_at = position_of_code[codes]
+
+        def overlaps(this: int, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+            """Count the items in the given stretches of entries, which are the lists of `this` item's members."""
             listed = np.repeat(starts - lengths.cumsum() + lengths, lengths) + np.arange(lengths.sum())
-            other_codes, counted = np.unique(codes[listed], return_counts=True)
-            others = entry_of_code[other_codes]
+            others, counted = np.unique(item_at[listed], return_counts=True)
             marked = np.bitwise_count(bits[others] & bits[this])
-            keep = np.flatnonzero(other_codes != codes[this])
-            whole_audience = len(audience) + int(bits[this]).bit_count() == sizes[this]
-            if whole_audience:
+            keep = np.flatnonzero(others != this)
+            has_whole_audience = len(starts) + int(bits[this]).bit_count() == sizes[this]
+            if has_whole_audience:
                 keep = keep[counted[keep] + marked[keep] >= min_shared]
                 shared = counted[keep] + marked[keep]
                 similarity = shared / (sizes[this] + sizes[others[keep]] - shared)
                 keep = keep[np.lexsort((items[others[keep]], -similarity))[:top]]
-            row = (items[this], items[others[keep]], sizes[this], sizes[others[keep]], counted[keep], marked[keep])
-            found.append(np.array(np.broadcast_arrays(*row), np.int64))
+            others, these = others[keep], np.full(len(keep), this)
+            return np.array([items[these], items[others], sizes[these], sizes[others], counted[keep], marked[keep]])
+
+        own = np.flatnonzero(owners == tile["tile"][0].as_py())
+        starts, ends = (np.searchsorted(members, members[own], side) for side in ("left", "right"))
+        by_item = np.argsort(item_at[own], kind="stable")
+        audiences = np.split(by_item, np.flatnonzero(np.diff(item_at[own][by_item])) + 1)
+        found = [overlaps(item_at[own[rows[0]]], starts[rows], ends[rows] - starts[rows]) for rows in audiences]
         return pa.table(list(np.hstack(found)), ["item", "other", "size", "other_size", "counted", "marked"])
 
     return count_overlaps

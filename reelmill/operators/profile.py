@@ -18,7 +18,7 @@ def null_profile(df: DataFrame) -> DataFrame:
         empty = f"count_if({column} = '')" if isinstance(data_type, StringType) else "0L"
         return f"count(1) AS row_count, count_if({column} IS NULL OR {nan}) AS null_count, {empty} AS empty_count"
 
-    return per_column(df, measures).selectExpr("*", "try_divide(null_count, row_count) AS null_share")
+    return _per_column(df, measures).selectExpr("*", "try_divide(null_count, row_count) AS null_share")
 
 
 def constant_columns(df: DataFrame) -> DataFrame:
@@ -34,16 +34,7 @@ def constant_columns(df: DataFrame) -> DataFrame:
             f"count(1) - count({column}) AS null_count"
         )
 
-    return per_column(df, measures)
-
-
-def per_column(df: DataFrame, measures: Callable[[str, DataType], str]) -> DataFrame:
-    """One row per column: `column_name` and the named SQL aggregates that `measures` gives for it."""
-    rows = (
-        f"struct({sql_string(field.name)} AS column_name, {measures(quoted(field.name), field.dataType)})"
-        for field in df.schema
-    )
-    return df.selectExpr(f"array({', '.join(rows)}) AS columns").selectExpr("inline(columns)")
+    return _per_column(df, measures)
 
 
 def value_counts(df: DataFrame) -> DataFrame:
@@ -96,3 +87,12 @@ def domain_violations(df: DataFrame, column: str, allowed: Sequence[str]) -> Dat
 def blank_rows(df: DataFrame, column: str) -> DataFrame:
     """The rows whose `column` is null or the empty string."""
     return df.where(f"{quoted(column)} IS NULL OR {quoted(column)} = ''")
+
+
+def _per_column(df: DataFrame, measures: Callable[[str, DataType], str]) -> DataFrame:
+    """One row per column: `column_name` and the named SQL aggregates that `measures` gives for it."""
+    rows = (
+        f"struct({sql_string(field.name)} AS column_name, {measures(quoted(field.name), field.dataType)})"
+        for field in df.schema
+    )
+    return df.selectExpr(f"array({', '.join(rows)}) AS columns").selectExpr("inline(columns)")

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.operators.profile import null_profile, per_column
+from reelmill.operators.profile import null_profile
 from reelmill.plans.catalog.cleaning import clean_catalog
 from reelmill.plans.ratings.estimates import SKETCH_BITS
 from reelmill.plans.wiki.cleaning import clean_films
 from reelmill.plans.wiki.records import merge_synonym_fields, read_admitted
-from reelmill.sources.tables import read_table
+from reelmill.sources.tables import CATALOG_COLUMNS, read_table
 
 PERCENTS = (1, 25, 50, 75, 99)
 QUANTILE_ACCURACY = 2_000
@@ -25,16 +25,16 @@ def source_null_profile(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_field_cardinality(spark: SparkSession, source: str) -> DataFrame:
     """Estimated distinct values per scraped field and catalog column, to find keys and near-constants."""
-
-    def measures(text: str) -> list[str]:
-        # The sketch would skip the empty string, which is a value here.
-        sketch = f"theta_sketch_agg(concat('=', {text}), {SKETCH_BITS})"
-        return [f"count({text}) AS value_count", f"theta_sketch_estimate({sketch}) AS distinct_estimate"]
-
-    wiki = merge_synonym_fields(spark, source).groupBy("field").agg(*map(F.expr, measures("value_text")))
-    columns = read_table(spark, source, "film_catalog").drop("line_no")
-    catalog = per_column(columns, lambda column, _: ", ".join(measures(column)))
-    return wiki.selectExpr("'wiki_records' AS table_name", "*").union(catalog.selectExpr("'film_catalog'", "*"))
+    wiki = merge_synonym_fields(spark, source).selectExpr("'wiki_records' AS table_name", "field", "value_text")
+    catalog = read_table(spark, source, "film_catalog").unpivot([], list(CATALOG_COLUMNS), "field", "value_text")
+    # A null cell for each column gives it a row even when the catalog is empty.
+    blanks = spark.range(1).select(F.explode(F.lit(list(CATALOG_COLUMNS))), F.lit(None))
+    cells = wiki.union(catalog.union(blanks).selectExpr("'film_catalog'", "*"))
+    # The sketch would skip the empty string, which is a value here.
+    sketch = f"theta_sketch_agg(concat('=', value_text), {SKETCH_BITS})"
+    return cells.groupBy("table_name", "field").agg(
+        F.expr("count(value_text) AS value_count"), F.expr(f"theta_sketch_estimate({sketch}) AS distinct_estimate")
+    )
 
 
 def approx_measure_quantiles(spark: SparkSession, source: str) -> DataFrame:

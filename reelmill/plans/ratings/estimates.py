@@ -16,6 +16,7 @@ SKETCH_BITS = 14
 # separates this from both the share that must be found (0.2%) and the one that must not (0.1%).
 REPORTED_SHARE = 0.0015
 TRACKED_FILMS = 20_000
+MERGE_LANES = 1_000
 
 
 def approx_distinct_raters(spark: SparkSession, source: str) -> DataFrame:
@@ -39,9 +40,15 @@ def approx_distinct_raters(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_most_rated_films(spark: SparkSession, source: str) -> DataFrame:
     """The films that hold a large share of all ratings, from one pass that shuffles only sketches."""
-    top = f"approx_top_k(movie_id, {math.ceil(2 / REPORTED_SHARE)}, {TRACKED_FILMS})"
-    summary = read_table(spark, source, "ratings").where("movie_id IS NOT NULL").selectExpr(
-        f"{top} AS films", "count(1) AS total_rows"
+    rated = read_table(spark, source, "ratings").where("movie_id IS NOT NULL")
+    # Every input task makes a sketch. They are merged in two steps, so that no task receives them all.
+    merged = (
+        rated.withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+        .groupBy("lane")
+        .agg(F.expr(f"approx_top_k_accumulate(movie_id, {TRACKED_FILMS}) AS sketch"), F.expr("count(1) AS ratings"))
     )
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_FILMS}), {math.ceil(2 / REPORTED_SHARE)})"
+    # Grouped by a constant, no ratings give no row instead of an empty sketch.
+    summary = merged.groupBy(F.lit("all")).agg(F.expr(f"{top} AS films"), F.expr("sum(ratings) AS total_rows"))
     films = summary.selectExpr("inline(films) AS (movie_id, count_estimate)", "total_rows")
     return films.where(f"count_estimate >= {REPORTED_SHARE}D * total_rows")

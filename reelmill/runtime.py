@@ -1,15 +1,18 @@
-"""What jobs need from the cluster: a shared folder, reliable lineage cuts and concurrent actions."""
+"""What jobs need from the cluster: a shared folder, reliable lineage cuts and a fitting parallelism."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_ROWS_PER_PARTITION = 500_000
 _SPREAD_FROM_BYTES = 128 * 2**10
 _SPREAD_UP_TO_BYTES_PER_CORE = 32 * 2**20
 
@@ -60,11 +63,9 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def on_all_cores(df: DataFrame, *keys: str) -> DataFrame:
-    """Partition by `keys` into enough tasks for every core; adaptive execution will not merge them."""
-    spark = df.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(tasks, *keys)
+def full_parallelism(spark: SparkSession) -> int:
+    """The number of tasks for a stage whose work is far greater than its input suggests."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
@@ -94,6 +95,17 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def shuffles_sized_for(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Use no more shuffle partitions in a block than `rows` need, but one for each core.
+
+    A session's number suits its largest table. Adaptive execution merges the surplus, except for
+    cached partitionings and stream state, which pay for it in every iteration or batch.
+    """
+    needed = max(spark.sparkContext.defaultParallelism, math.ceil(rows / _ROWS_PER_PARTITION))
+    surplus = needed < int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    return session_settings(spark, {_SHUFFLE_PARTITIONS: str(needed)} if surplus else {})
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side. Waits for all, then raises the first failure."""
     with ThreadPoolExecutor(len(actions)) as pool:

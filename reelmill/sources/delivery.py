@@ -70,12 +70,12 @@ def open_files(spark: SparkSession, folder: str, file_format: str, streaming: bo
         return reader.load(folder, file_format, recursiveFileLookup=True, **options)
 
 
-def read_lines(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, streaming: bool = False, **options) -> DataFrame:
     """Each LF- or CRLF-ended `line` below `folder`, with its file's `path` and its `split_start`.
 
     A large file is split among tasks.
     """
-    return open_files(spark, folder, "text", streaming, lineSep="\n").selectExpr(
+    return open_files(spark, folder, "text", streaming, lineSep="\n", **options).selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS split_start",
         r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",

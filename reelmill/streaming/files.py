@@ -20,7 +20,9 @@ _FILE_COUNTS = """
     first_epoch bigint, last_epoch bigint, batch string"""
 
 
-def keep_ratings_loaded(spark: SparkSession, folder: str, warehouse: Warehouse, every: str | None = None) -> None:
+def keep_ratings_loaded(
+    spark: SparkSession, folder: str, warehouse: Warehouse, every: str | None = None, files_per_batch: int = 10_000
+) -> None:
     """Load each new file below `folder` once, under the rules of the batch reader.
 
     Accepted rows go to table `landed_ratings`, and rejected files and lines to
@@ -39,8 +41,10 @@ def keep_ratings_loaded(spark: SparkSession, folder: str, warehouse: Warehouse,
             lambda: files.append(batch, _file_counts(check, scan, batch)),
         )
 
+    arriving = read_lines(spark, folder, streaming=True, maxFilesPerTrigger=files_per_batch)
+    # A query copies the session's settings when it starts.
     with batched_listing(spark):
-        query = start(read_lines(spark, folder, streaming=True), warehouse, "rating-files", store, every)
+        query = start(arriving, warehouse, "rating-files", store, every)
     await_all(query)
     if not files.exists():
         files.replace(spark.createDataFrame([], _FILE_COUNTS))

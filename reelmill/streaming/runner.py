@@ -7,15 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from reelmill.operators.ordering import split_in_order
-from reelmill.runtime import scratch_folder
+from reelmill.runtime import scratch_folder, shuffles_sized_for
 from reelmill.sinks.warehouse import Warehouse
 
 WAVES = 2
 
 
-def read_landing_folder(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The Parquet files that arrive anywhere below `folder`, as a stream."""
-    return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+def read_landing_folder(spark: SparkSession, folder: str, schema: StructType | str, **options) -> DataFrame:
+    """The Parquet files that arrive anywhere below `folder`, as a stream. `maxFilesPerTrigger` bounds a batch."""
+    return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True, **options)
 
 
 def start(
@@ -52,7 +52,8 @@ def replay(
     """Backfill a new warehouse from stored rows: they land in waves, and `job` is restarted for each."""
     spark = rows.sparkSession
     warehouse, landing = Warehouse(spark), scratch_folder(spark, "landing")
-    for number, wave in enumerate(split_in_order(rows, arrival, waves)):
-        wave.write.parquet(f"{landing}/wave-{number}")
-        job(read_landing_folder(spark, landing, rows.schema), warehouse)
+    with shuffles_sized_for(spark, rows.count()):
+        for number, wave in enumerate(split_in_order(rows, arrival, waves)):
+            wave.write.parquet(f"{landing}/wave-{number}")
+            job(read_landing_folder(spark, landing, rows.schema), warehouse)
     return warehouse
