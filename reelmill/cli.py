@@ -14,13 +14,17 @@ from reelmill.plans import etl
 from reelmill.session import build_session
 from reelmill.sinks.database import Database
 from reelmill.sinks.warehouse import Warehouse
+from reelmill.sources.tables import SourceError
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("reelmill").setLevel(logging.INFO)
-    args.run(build_session(args.master), args)
+    try:
+        args.run(build_session(args.master), args)
+    except SourceError as error:
+        raise SystemExit(f"reelmill: {error}") from error
 
 
 def _parser() -> argparse.ArgumentParser:

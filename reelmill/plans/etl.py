@@ -27,7 +27,7 @@ from reelmill.sinks.metrics import Load, load_report, measured_load
 from reelmill.sinks.warehouse import Warehouse
 from reelmill.sources.delivery import unpack_table
 from reelmill.sources.json_files import read_json_arrays, read_json_lines
-from reelmill.sources.tables import check_table, read_table
+from reelmill.sources.tables import SourceError, check_table, read_table
 
 
 def run_on_tables(spark: SparkSession, source: str, destination: Warehouse | Database) -> list[Load]:
@@ -45,10 +45,13 @@ def run_on_files(
     ratings_folder: str,
     destination: Warehouse | Database,
     json_lines: bool = False,
+    allow_empty: bool = False,
 ) -> list[Load]:
     """Run the job on folders of JSON and CSV files, whose input order is file name, then position.
 
-    What cannot be read, and pages that are not films, go to tables named `rejected_*`.
+    What cannot be read, and pages that are not films, go to tables named `rejected_*`. A folder
+    without one readable record is more likely a mistake than the truth, so unless `allow_empty`
+    is set it stops the job before the three tables are replaced.
     """
 
     def records() -> DataFrame:
@@ -66,7 +69,11 @@ def run_on_files(
         numbered = with_split_index(lines.drop("file_name"), "split", "position")
         return numbered.selectExpr("row_index", "row_index AS line_no", *RATING_CASTS)
 
-    return _replace_tables(*concurrently(spark, records, catalog, ratings), with_rated_at, destination)
+    inputs = concurrently(spark, records, catalog, ratings)
+    for folder, rows in zip((wiki_folder, catalog_folder, ratings_folder), inputs):
+        if not allow_empty and rows.isEmpty():
+            raise SourceError(f"No readable record in {folder}; see the tables named rejected_*")
+    return _replace_tables(*inputs, with_rated_at, destination)
 
 
 def run_etl(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -104,7 +111,7 @@ def run_etl_from_files(spark: SparkSession, source: str, target: str | None = No
     archives = ("wiki_files", "catalog_files", "rating_files")
     folders = concurrently(spark, *(partial(unpack_table, spark, source, name) for name in archives))
     warehouse = Warehouse(spark, target)
-    run_on_files(spark, *folders, warehouse)
+    run_on_files(spark, *folders, warehouse, allow_empty=True)
     return warehouse.table("movies_with_ratings").read().withColumnsRenamed(PLAIN_NAMES)
 
 

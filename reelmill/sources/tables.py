@@ -45,8 +45,8 @@ SCHEMAS = {
 }
 
 
-class SourceSchemaError(ValueError):
-    """A source lacks an expected column, or holds it with another type."""
+class SourceError(ValueError):
+    """A source is not what the job expects, so loading it would do harm."""
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -59,4 +59,4 @@ def check_table(spark: SparkSession, source: str, name: str) -> None:
     found = spark.read.parquet(f"{source}/{name}.parquet").dtypes
     missing = [" ".join(column) for column in read_table(spark, source, name).dtypes if column not in found]
     if missing:
-        raise SourceSchemaError(f"Source {name} lacks the columns: {', '.join(missing)}")
+        raise SourceError(f"Source {name} lacks the columns: {', '.join(missing)}")

@@ -75,9 +75,9 @@ def _skewed(rng, values):
 
 def _numbered(rng, rows):
     """Give the rows increasing numbers with small and enormous gaps, then shuffle them."""
-    number, numbered = -(2**61), []
+    number, numbered = -(2**56), []
     for row in rows:
-        number += _mostly(rng, [1, 1, 2, 7], [2**16, 2**33, 2**62 // len(rows) * 25], 0.9)
+        number += _mostly(rng, [1, 1, 2, 7], [2**16, 2**33, 2**63 // len(rows)], 0.9)
         numbered.append((number, *row))
     return rng.sample(numbered, len(numbered))
 

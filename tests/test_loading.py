@@ -7,13 +7,14 @@ import pytest
 
 from reelmill import cli
 from reelmill.plans import etl
+from reelmill.plans.deliveries import RATING_HEADER
 from reelmill.plans.ratings.histogram import rating_histogram
 from reelmill.plans.ratings.loading import ResumableLoad, as_stored, load_ratings_resumably
 from reelmill.plans.ratings.validation import validate_ratings
 from reelmill.sinks.metrics import IncompleteLoadError
 from reelmill.sinks.warehouse import Table, Warehouse
-from reelmill.sources.tables import SourceSchemaError, read_table
-from tests.support import assert_same_rows, spec_rows, write_source
+from reelmill.sources.tables import CATALOG_COLUMNS, SourceError, read_table
+from tests.support import assert_same_rows, catalog_cells, spec_rows, write_source
 
 SPEC_OF_TABLE = {"movies": "build_movies", "movies_with_ratings": "movies_with_ratings", "ratings": "load_ratings"}
 
@@ -44,7 +45,7 @@ def test_a_rerun_completes_a_failed_run_and_leaves_nothing_old(spark, awkward_so
 def test_a_source_without_a_column_stops_the_job_before_any_write(spark, tmp_path):
     source = write_source(tmp_path / "source")
     pq.write_table(pq.read_table(f"{source}/ratings.parquet").drop_columns("rating"), f"{source}/ratings.parquet")
-    with pytest.raises(SourceSchemaError, match="ratings lacks the columns: rating double"):
+    with pytest.raises(SourceError, match="ratings lacks the columns: rating double"):
         etl.run_etl(spark, source, str(tmp_path / "target"))
     assert not (tmp_path / "target").exists()
 
@@ -56,6 +57,27 @@ def test_the_command_line_loads_a_database(spark, awkward_source, database, monk
         assert database.table(name).read().count() == len(spec_rows(awkward_source, spec))
 
 
+def test_swapped_folders_do_not_empty_the_tables(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    record = catalog_cells(id="7", imdb_id="tt0000007")
+    files = {
+        "pages": '{"Director": "Ada", "imdb_link": "tt0000007"}',
+        "export": "\n".join(",".join(cell or "" for cell in line) for line in (CATALOG_COLUMNS, record)),
+        "stars": f"{RATING_HEADER}\n1,7,5.0,0",
+    }
+    for name, body in files.items():
+        (tmp_path / name).write_text(body)
+
+    def run(catalog, ratings):
+        folders = f"--wiki={tmp_path}/pages", f"--catalog={tmp_path}/{catalog}", f"--ratings={tmp_path}/{ratings}"
+        cli.main(["etl-files", "--json-lines", *folders, "--target", warehouse.root])
+
+    run("export", "stars")
+    with pytest.raises(SystemExit, match="No readable record"):
+        run("stars", "export")
+    assert_same_rows(warehouse.table("movies_with_ratings").read().select("kaggle_id", "`rating_5.0`"), [(7, 1)])
+
+
 def test_the_command_line_runs_a_job_by_name(spark, awkward_source, warehouse, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     cli.main(["job", "plans.catalog.cleaning.clean_catalog", "--source", awkward_source, "--target", warehouse.root])
