@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.entries import first_entry_name
 from reelmill.models import held_out_by
-from reelmill.plans.catalog.cleaning import clean_catalog
-from reelmill.runtime import checkpointed, spread
+from reelmill.plans.catalog.cleaning import cleaned, read_spread_catalog
+from reelmill.runtime import checkpointed
 
 # These bound the model, which every task holds, at 50 MB. Genres beyond the commonest are typing errors.
 VOCABULARY_SIZE = 65_536
@@ -17,7 +17,7 @@ MAX_GENRES = 100
 
 def predict_missing_genres(spark: SparkSession, source: str) -> DataFrame:
     """A predicted main genre for each catalog row that has none, and for the held-out rows."""
-    return predicted_genres(spread(clean_catalog(spark, source), "line_no"))
+    return predicted_genres(cleaned(read_spread_catalog(spark, source)))
 
 
 def predicted_genres(catalog: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from reelmill.operators.dedup import keep_first
 from reelmill.operators.fuzzy import edit_distance_join
 from reelmill.operators.records import first_present
 from reelmill.operators.skew import join_many_to_one
-from reelmill.plans.catalog.cleaning import clean_catalog
+from reelmill.plans.catalog.cleaning import cleaned, read_spread_catalog
 from reelmill.plans.wiki.cleaning import with_typed_columns
 from reelmill.plans.wiki.records import read_admitted
 from reelmill.runtime import checkpointed, checkpointed_with, concurrently, staged
@@ -40,7 +40,7 @@ _WITHOUT_TITLE = [facts for size in (3, 4) for facts in combinations(_FACTS, siz
 
 def learn_record_links(spark: SparkSession, source: str) -> DataFrame:
     """The catalog row, if any, for each film page whose title id is unknown to the catalog or held out."""
-    return learned_links(read_admitted(spark, source), clean_catalog(spark, source))
+    return learned_links(read_admitted(spark, source), cleaned(read_spread_catalog(spark, source)))
 
 
 def learned_links(films: DataFrame, catalog: DataFrame, link_from: float = LINK_FROM) -> DataFrame:

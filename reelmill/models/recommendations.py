@@ -8,7 +8,7 @@ from reelmill.operators.dedup import top_per_key
 from reelmill.operators.numbering import with_sorted_index
 from reelmill.operators.overlap import top_overlaps
 from reelmill.operators.skew import join_counted
-from reelmill.plans.ratings.validation import PAIR, latest_ratings
+from reelmill.plans.ratings.validation import PAIR, read_current
 from reelmill.runtime import checkpointed_with, concurrently, staged
 from reelmill.sinks.warehouse import Warehouse
 
@@ -24,7 +24,7 @@ _PLACES_PER_ROW = 10_000
 
 def recommend_films(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store table `recommendations`: ten unrated films for every user, learnt without the held-out ratings."""
-    training = staged(latest_ratings(spark, source).where(~held_out_by("line_no")).select(*PAIR))
+    training = staged(read_current(spark, source).where(~held_out_by("line_no")).select(*PAIR))
     return Warehouse(spark, target).store("recommendations", recommend(training))
 
 

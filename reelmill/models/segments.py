@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.plans.ratings.validation import STAR_LEVELS, latest_ratings
+from reelmill.plans.ratings.validation import STAR_LEVELS, read_current
 from reelmill.runtime import checkpointed_with, staged
 from reelmill.sinks.warehouse import Warehouse
 
@@ -15,7 +15,7 @@ SHARES = {f"share_{level}".replace(".", "_"): level for level in STAR_LEVELS}
 
 def rater_segments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Each user's segment. Table `rater_segments` holds the size and mean profile of each segment."""
-    users = segmented_users(latest_ratings(spark, source))
+    users = segmented_users(read_current(spark, source))
     centres = users.groupBy("segment_no").agg(
         F.expr("count(1) AS user_count"), *(F.expr(f"avg({share}) AS {share}") for share in SHARES)
     )
@@ -36,6 +36,8 @@ def segmented_users(ratings: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         return users.withColumn("segment_no", F.lit(0))
 
     features = array_to_vector(F.array(*SHARES))
-    k_means = KMeans(k=segments, weightCol="count", predictionCol="segment_no", maxIter=50, tol=5e-3, seed=1)
+    # The block solver fails when there are fewer distinct starting centres than segments.
+    k_means = KMeans(k=segments, solver="row", maxIter=50, tol=5e-3, seed=1)
+    k_means.setParams(weightCol="count", predictionCol="segment_no")
     model = k_means.fit(profiles.withColumn("features", features))
     return model.transform(users.withColumn("features", features)).drop("features")

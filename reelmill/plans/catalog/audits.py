@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.casting import audit_casts, cast_whole_columns
 from reelmill.operators.profile import domain_violations
-from reelmill.plans.catalog.cleaning import ADULT_FLAGS, CASTS, clean_catalog, general_audience
+from reelmill.plans.catalog.cleaning import ADULT_FLAGS, CASTS, cleaned, general_audience, read_spread_catalog
 from reelmill.sinks.warehouse import Warehouse
 from reelmill.sources.tables import read_table
 
@@ -22,7 +22,7 @@ def catalog_cast_audit(spark: SparkSession, source: str, target: str | None = No
 
     Stores the rows as `catalog_strictly_typed` and the report as `catalog_cast_audit`.
     """
-    rows = general_audience(read_table(spark, source, "film_catalog"))
+    rows = general_audience(read_spread_catalog(spark, source))
     warehouse = Warehouse(spark, target)
     audit = warehouse.store("catalog_cast_audit", audit_casts(rows, AUDITED_CASTS, "line_no", not_null=["budget"]))
     warehouse.table("catalog_strictly_typed").replace(cast_whole_columns(rows, AUDITED_CASTS, audit))
@@ -31,8 +31,9 @@ def catalog_cast_audit(spark: SparkSession, source: str, target: str | None = No
 
 def catalog_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """The film ids that the catalog holds more than once, and the columns in which their rows disagree."""
+    rows = cleaned(read_spread_catalog(spark, source)).where("id IS NOT NULL")
     # The plot is most of a row's bytes and only has to be compared, so its digest is shuffled instead.
-    rows = clean_catalog(spark, source).where("id IS NOT NULL").withColumn("overview", F.sha2("overview", 256))
+    rows = rows.withColumn("overview", F.sha2("overview", 256))
     compared = sorted(set(rows.columns) - {"id", "line_no"})
     versions = rows.groupBy("id", *compared).agg(F.expr("count(1) AS copies"), F.expr("min(line_no) AS line_no"))
     differing = ", ".join(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.casts import to_decimal, to_integer, to_iso_date
 from reelmill.functions.entries import entries, entry_code, entry_name
 from reelmill.operators.casting import cast_cells
+from reelmill.runtime import spread
 from reelmill.sources.tables import read_table
 
 ADULT_FLAGS = ("True", "False")
@@ -34,6 +35,11 @@ def cleaned(catalog: DataFrame) -> DataFrame:
     return cast_cells(general_audience(catalog), CASTS)
 
 
+def read_spread_catalog(spark: SparkSession, source: str) -> DataFrame:
+    """The raw catalog, on all cores, for jobs that do a lot of work on each row."""
+    return spread(read_table(spark, source, "film_catalog"), "line_no")
+
+
 def clean_catalog(spark: SparkSession, source: str) -> DataFrame:
     """The catalog without adult and junk rows, typed. Repeated records stay."""
     return cleaned(read_table(spark, source, "film_catalog"))
@@ -41,7 +47,7 @@ def clean_catalog(spark: SparkSession, source: str) -> DataFrame:
 
 def catalog_list_entries(spark: SparkSession, source: str) -> DataFrame:
     """The genres, companies, countries, languages and collection of each catalog row, one entry per row."""
-    cells = clean_catalog(spark, source).unpivot("line_no", list(LIST_CELLS), "list_name", "cell")
+    cells = cleaned(read_spread_catalog(spark, source)).unpivot("line_no", list(LIST_CELLS), "list_name", "cell")
     found = cells.select("line_no", "list_name", F.posexplode(entries("cell")).alias("entry_no", "entry"))
     parts = {"entry_no": F.expr("entry_no + 1"), "code": entry_code("entry"), "name": entry_name("entry")}
     return found.withColumns(parts).drop("entry")

@@ -91,7 +91,7 @@ def _agreement(measure: str, catalog: str, wiki: str) -> str:
     both = f"{catalog} > 0 AND {wiki} > 0"
     x, y = f"IF({both}, double({catalog}), NULL)", f"IF({both}, {wiki}, NULL)"
     # corr() raises on a constant side in ANSI mode.
-    correlation = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
+    correlation = f"nanvl(try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y})), NULL)"
     return f"""struct(
         '{measure}' AS measure,
         count_if({catalog} IS NULL) AS catalog_null,

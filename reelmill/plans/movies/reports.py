@@ -7,7 +7,7 @@ from reelmill.functions.entries import entries, entry_name, first_entry_name
 from reelmill.operators.dedup import top_per_key
 from reelmill.plans.movies.build import distinct_films, read_movies
 from reelmill.plans.ratings.histogram import star_statistics
-from reelmill.plans.ratings.validation import latest_ratings
+from reelmill.plans.ratings.validation import read_current
 
 MIN_RATERS = 20
 TOP_FILMS = 10
@@ -50,4 +50,4 @@ def genre_year_finances(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _current_statistics(spark: SparkSession, source: str) -> DataFrame:
-    return star_statistics(latest_ratings(spark, source)).withColumnRenamed("movie_id", "kaggle_id")
+    return star_statistics(read_current(spark, source)).withColumnRenamed("movie_id", "kaggle_id")

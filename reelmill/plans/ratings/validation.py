@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.operators.dedup import last_with_totals
+from reelmill.operators.dedup import keep_last, last_with_totals
 from reelmill.runtime import concurrently
 from reelmill.sinks.metrics import IncompleteLoadError, measured_load
 from reelmill.sinks.warehouse import Warehouse
@@ -14,6 +14,7 @@ ON_SCALE = f"rating IN ({', '.join(f'{level}D' for level in STAR_LEVELS)})"
 END_OF_2099 = 4_102_444_799
 
 PAIR = ("user_id", "movie_id")
+_RECENCY = ("epoch_seconds", "line_no")
 
 # What a valid rating must meet, in order, each under the reason given when it does not.
 REQUIREMENTS = {
@@ -38,16 +39,20 @@ def invalid(ratings: DataFrame) -> DataFrame:
 
 
 def current(ratings: DataFrame) -> DataFrame:
-    """Each user's latest valid rating of each film, and how many valid ones there were."""
-    columns = valid(ratings).select(*PAIR, "rating", "epoch_seconds", "line_no")
-    return last_with_totals(columns, PAIR, ["epoch_seconds", "line_no"], version_count=F.count("*"))
+    """Each user's latest valid rating of each film; of two in the same second, the later line."""
+    return keep_last(valid(ratings), PAIR, _RECENCY)
 
 
-def latest_ratings(spark: SparkSession, source: str) -> DataFrame:
-    """Each user's current rating of each film; of two in the same second, the later line."""
+def read_current(spark: SparkSession, source: str) -> DataFrame:
     return current(read_table(spark, source, "ratings"))
 
 
+def latest_ratings(spark: SparkSession, source: str) -> DataFrame:
+    """The `current` ratings, each with the number of valid ratings that its user gave its film."""
+    ratings = valid(read_table(spark, source, "ratings")).select(*PAIR, "rating", *_RECENCY)
+    return last_with_totals(ratings, PAIR, _RECENCY, version_count=F.count("*"))
+
+
 def validate_ratings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Split the ratings into the tables `valid_ratings` and `rejected_ratings`, and return the latter."""
     ratings = read_table(spark, source, "ratings")

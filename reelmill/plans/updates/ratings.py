@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.times import since_epoch
 from reelmill.operators.dedup import last_with_totals
 from reelmill.plans.ratings.histogram import PLAIN_NAMES, STAR_COLUMNS
-from reelmill.plans.ratings.validation import PAIR, invalid, latest_ratings, valid
+from reelmill.plans.ratings.validation import PAIR, invalid, read_current, valid
 from reelmill.plans.updates.batches import named_batches
 from reelmill.runtime import concurrently, staged
 from reelmill.sinks.merged import MergedTable, summed_table
@@ -75,7 +75,7 @@ def upsert_ratings(spark: SparkSession, source: str, target: str | None = None)
     table, feed = current_ratings_table(warehouse), read_table(spark, source, "rating_feed")
     concurrently(
         spark,
-        lambda: table.start(starting_rows(latest_ratings(spark, source))),
+        lambda: table.start(starting_rows(read_current(spark, source))),
         lambda: warehouse.table("rejected_feed").replace(invalid(feed)),
     )
     for name, batch in named_batches(feed, since_epoch("arrived_at", "SECOND"), redeliver=True):
@@ -90,7 +90,7 @@ def upsert_ratings(spark: SparkSession, source: str, target: str | None = None)
 def refresh_rating_histogram(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the histogram of current ratings and bring it up to date with the feed, batch by batch."""
     histogram = CurrentHistogram(Warehouse(spark, target))
-    histogram.start(latest_ratings(spark, source))
+    histogram.start(read_current(spark, source))
     feed = read_table(spark, source, "rating_feed")
     for name, batch in named_batches(feed, since_epoch("arrived_at", "SECOND"), redeliver=True):
         histogram.merge(name, batch)

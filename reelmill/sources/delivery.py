@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelmill.runtime import scratch_folder, session_settings, spread
 from reelmill.sources.tables import read_table
 
-_UNPACKED_PATH = r"/delivered_as=([^/]*)\.d/[^/]*$"
+_UNPACKED_PATH = r"/name_3=x(\w*)/name_2=x(\w*)/name_1=x(\w*)/[^/]*$"
 _LISTING_LOCK = threading.RLock()
 
 
@@ -34,11 +34,17 @@ def unpack_files(archive: DataFrame, folder: str) -> str:
     """Write each `body` of an archive table to a file of its own below the new `folder`.
 
     The executors write through Spark's committer, which survives retries on any file system but
-    chooses the file names. So each file gets a subfolder that carries its escaped `file_name`.
+    chooses the file names. So each file gets a subfolder that spells its `file_name` in hex, over
+    three levels because the name of one folder is too short for that.
     """
-    # The suffix makes even the empty name a valid partition value.
-    named = spread(archive, "file_name").selectExpr("concat(url_encode(file_name), '.d') AS delivered_as", "body")
-    named.write.partitionBy("delivered_as").text(folder)
+    # The x makes even an empty piece a valid partition value.
+    named = spread(archive, "file_name").selectExpr(
+        "'x' || substr(hex(file_name), 401) AS name_3",
+        "'x' || substr(hex(file_name), 201, 200) AS name_2",
+        "'x' || substr(hex(file_name), 1, 200) AS name_1",
+        "body",
+    )
+    named.write.partitionBy("name_3", "name_2", "name_1").text(folder)
     return folder
 
 
@@ -49,8 +55,7 @@ def unpack_table(spark: SparkSession, source: str, name: str) -> str:
 
 def delivered_name(path: str) -> Column:
     """The name that the file at the URI `path` was delivered under: its own, unless it was unpacked."""
-    # The name was escaped three times: by `unpack_files`, as a partition value and as part of a URI.
-    unpacked = F.url_decode(F.url_decode(F.url_decode(F.regexp_extract(path, _UNPACKED_PATH, 1))))
+    unpacked = F.unhex(F.regexp_replace(path, f".*{_UNPACKED_PATH}", "$3$2$1")).cast("string")
     own = F.url_decode(F.regexp_replace(F.substring_index(path, "/", -1), r"\+", "%2B"))
     return F.coalesce(F.when(F.rlike(path, F.lit(_UNPACKED_PATH)), unpacked), own)
 

@@ -83,7 +83,7 @@ def _numbered(rng, rows):
 
 
 def _named(rng, bodies):
-    names = ["", "_hidden", ".dot", "a b+c%20.gz", "sub/dir", "x=*?[1]:", "Ünï", "007", "7", "A", "a"]
+    names = ["", "_hidden", ".dot", "a b+c%20.gz", "sub/dir", "x=*?[1]:", "Ünï" * 51, "007", "7", "A", "a"]
     names += [f"file-{number}" for number in range(len(bodies))]
     return list(zip(names, rng.sample(["", "\n", *bodies], len(bodies) + 2)))
 

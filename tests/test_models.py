@@ -143,6 +143,13 @@ def test_rater_segments(spark, source, is_sample, warehouse):
         assert own.sum() <= 0.5 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+def test_fewer_profiles_than_segments(spark, tmp_path):
+    ratings = [(user, user, 1, stars, 1) for user, stars in enumerate([1.0, 1.0, 3.0, 5.0])]
+    users = rater_segments(spark, write_source(tmp_path, ratings=ratings))
+    segments = [row.segment_no for row in sorted(users.collect())]
+    assert segments[0] == segments[1] and len(set(segments)) == 3
+
+
 @pytest.mark.parametrize("model", MODELS)
 def test_no_input_gives_no_rows(spark, empty_source, model):
     assert model(spark, empty_source).collect() == []
