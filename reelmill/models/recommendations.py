@@ -7,9 +7,9 @@ from reelmill.models import held_out_by
 from reelmill.operators.dedup import top_per_key
 from reelmill.operators.numbering import with_sorted_index
 from reelmill.operators.overlap import top_overlaps
-from reelmill.operators.skew import join_counted
+from reelmill.operators.skew import find_skew, join_counted
 from reelmill.plans.ratings.validation import PAIR, read_current
-from reelmill.runtime import checkpointed_with, concurrently, staged
+from reelmill.runtime import checkpointed_with, concurrently, full_parallelism, staged
 from reelmill.sinks.warehouse import Warehouse
 
 NEIGHBOURS = 5
@@ -35,36 +35,44 @@ def recommend(rated: DataFrame, count: int = 10) -> DataFrame:
     rated them, and popular films get a vote from everyone. Users and films are never crossed:
     the work is a fixed multiple of the number of ratings.
     """
-    votes = concurrently(rated.sparkSession, lambda: _neighbour_votes(rated), lambda: _popularity_votes(rated, count))
+    spark = rated.sparkSession
+    neighbours, chart, hot_users = concurrently(
+        spark, lambda: _neighbours(rated), lambda: _chart(rated), lambda: find_skew(rated, "user_id")
+    )
+    if not hot_users:
+        # Votes outnumber ratings severalfold. Cast in their user's partition, they need no shuffle.
+        rated = rated.repartition(full_parallelism(spark), "user_id")
+    related = join_counted(rated, *neighbours, "movie_id", "user_id").select("user_id", "other", "score")
+    popular = join_counted(_chart_places(rated, count), *chart, "place", "user_id").select(*PAIR, "score")
     vetoes = rated.selectExpr(*PAIR, "double('-infinity') AS score")
-    scored = vetoes.union(votes[0]).union(votes[1]).groupBy(*PAIR).agg(F.expr("sum(score) AS score"))
+    scored = vetoes.union(related).union(popular).groupBy(*PAIR).agg(F.expr("sum(score) AS score"))
     best = top_per_key(scored.where("score > 0"), ["user_id"], [F.desc("score"), "movie_id"], count)
     return best.select("user_id", "rank_no", "movie_id", "score")
 
 
-def _neighbour_votes(rated: DataFrame) -> DataFrame:
+def _neighbours(rated: DataFrame) -> tuple[DataFrame, int]:
+    """The `score` that each film gives each `other` film near it, and the number of such rows."""
     overlaps = top_overlaps(rated.selectExpr("movie_id AS item", "user_id AS member"), NEIGHBOURS, MIN_SHARED_RATERS)
-    neighbours, size = checkpointed_with(
-        overlaps.selectExpr("item AS movie_id", "other", f"shared / (size + {AUDIENCE_PRIOR}) AS score"),
-        rows=F.count("*"),
-    )
-    return join_counted(rated, neighbours, size["rows"], "movie_id", "user_id").select("user_id", "other", "score")
+    scores = overlaps.selectExpr("item AS movie_id", "other", f"shared / (size + {AUDIENCE_PRIOR}) AS score")
+    scores, size = checkpointed_with(scores, rows=F.count("*"))
+    return scores, size["rows"]
 
 
-def _popularity_votes(rated: DataFrame, count: int) -> DataFrame:
-    """Votes for the `n + count` most rated films, of which a user with `n` ratings cannot have seen all."""
+def _chart(rated: DataFrame) -> tuple[DataFrame, int]:
+    """Each film's `place` by popularity and its `score` for that, and the number of films."""
     audiences, totals = checkpointed_with(
-        rated.groupBy("movie_id").agg(F.expr("-count(1) AS fewer_raters")),
-        films=F.count("*"),
-        ratings=F.expr("coalesce(-sum(fewer_raters), 1)"),
-    )
-    chart = with_sorted_index(audiences, ["fewer_raters", "movie_id"], "place").selectExpr(
-        "place", "movie_id", f"-fewer_raters * {POPULARITY_WEIGHT} / {totals['ratings']} AS score"
+        rated.groupBy("movie_id").count(), films=F.count("*"), ratings=F.expr("coalesce(sum(count), 1)")
     )
-    places = (
+    places = with_sorted_index(audiences, [F.desc("count"), "movie_id"], "place")
+    score = f"count * {POPULARITY_WEIGHT} / {totals['ratings']} AS score"
+    return places.selectExpr("place", "movie_id", score), totals["films"]
+
+
+def _chart_places(rated: DataFrame, count: int) -> DataFrame:
+    """The first `n + count` places for each user, who with `n` ratings cannot have seen more than `n` of them."""
+    return (
         rated.groupBy("user_id")
         .agg(F.expr(f"count(1) + {count - 1} AS last"))
         .selectExpr("*", f"explode(sequence(0L, last, {_PLACES_PER_ROW})) AS first")
         .selectExpr("user_id", f"explode(sequence(first, least(first + {_PLACES_PER_ROW - 1}, last))) AS place")
     )
-    return join_counted(places, chart, totals["films"], "place", "user_id").select(*PAIR, "score")

@@ -1,9 +1,9 @@
-"""PageRank over "shares a group with", computed on the memberships instead of on the edges they imply.
+"""PageRank over "shares a team with", computed on the memberships instead of on the edges they imply.
 
-A group of `n` implies `n * n` edges. Here the sum over a member's neighbours is the sum of its
-groups' totals, less what that counts too often: the member itself, and neighbours with whom it
-shares more than one group. Members with exactly the same groups are one weighted node, so a huge
-group costs no more than its memberships even when it occurs several times.
+A team of `n` implies `n * n` edges. Here the sum over a member's neighbours is the sum of its
+teams' totals, less what that counts too often: the member itself, and neighbours with whom it
+shares more than one team. Members with exactly the same teams are one weighted node, so a huge
+team costs no more than its memberships even when it occurs several times.
 """
 
 from pyspark.sql import DataFrame
@@ -16,13 +16,14 @@ ITERATIONS_PER_CHECKPOINT = 4
 
 
 def comembership_rank(memberships: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """For distinct (`team`, `member`) strings: each `member` with a neighbour, its `neighbours` and `score`."""
+    """For distinct pairs of `team` and `member`: each `member` with a neighbour, its `neighbours` and `score`."""
+    spark = memberships.sparkSession
     memberships, size = checkpointed_with(memberships, rows=F.count("*"))
-    skew = Skew() if size["rows"] <= hot_key_rows(memberships.sparkSession) else None
-    teams = memberships.groupBy("team").agg(F.expr("count(1) AS team_size")).where("team_size > 1")
-    memberships = checkpointed(join_many_to_one(memberships, teams, "team", "member", skew=skew))
+    skew = Skew() if size["rows"] <= hot_key_rows(spark) else None
+    memberships = checkpointed(_in_numbered_teams(memberships, skew))
     members, totals = checkpointed_with(_members(memberships), members=F.count("*"))
-    links = checkpointed(join_many_to_one(memberships, _nodes(members), "member", "team", skew=skew))
+    nodes = checkpointed(_nodes(members))
+    links = checkpointed(join_many_to_one(memberships, nodes.drop("teams"), "member", "team", skew=skew).drop("member"))
     to_hubs, from_hubs = _hub_links(links, _repeated_neighbours(links))
     from_hubs = checkpointed(from_hubs)
 
@@ -35,7 +36,7 @@ def comembership_rank(memberships: DataFrame, iterations: int, damping: float) -
     start = 1 / max(totals["members"], 1)
     scores = degrees.select("node", F.lit(start).alias("value"))
     with (
-        shuffles_sized_for(memberships.sparkSession, size["rows"]),
+        shuffles_sized_for(spark, size["rows"]),
         clustered(shares, "node", "hub", skew) as outgoing,
         clustered(from_hubs, "hub", "node", skew) as incoming,
     ):
@@ -46,24 +47,35 @@ def comembership_rank(memberships: DataFrame, iterations: int, damping: float) -
             if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 scores = checkpointed(scores)
 
-    ranked = join_many_to_one(members, degrees.join(scores, "node"), "node", "member", skew=skew)
-    return ranked.selectExpr("member", "neighbours", "value AS score")
+    ranked = nodes.select("teams", "node").join(degrees, "node").join(scores, "node")
+    return join_many_to_one(members, ranked, "teams", "member", skew=skew).selectExpr(
+        "member", "neighbours", "value AS score"
+    )
+
+
+def _in_numbered_teams(memberships: DataFrame, skew: Skew | None) -> DataFrame:
+    """The memberships of teams of two or more, with `team_size`. Teams become numbers below 0."""
+    teams = memberships.groupBy("team").agg(F.expr("count(1) AS team_size")).where("team_size > 1")
+    teams = checkpointed(teams.selectExpr("*", "-1 - monotonically_increasing_id() AS number"))
+    numbered = join_many_to_one(memberships, teams, "team", "member", skew=skew)
+    return numbered.selectExpr("number AS team", "team_size", "member")
 
 
 def _members(memberships: DataFrame) -> DataFrame:
-    """Each member's largest team, and its `node`: a 128-bit digest of its set of teams."""
+    """Each member's largest team, and a 128-bit digest of its set of `teams`."""
     return memberships.groupBy("member").agg(
-        F.expr("concat_ws('-', hex(bit_xor(xxhash64(1, team))), hex(bit_xor(xxhash64(2, team)))) AS node"),
+        F.expr("concat_ws('-', hex(bit_xor(xxhash64(1, team))), hex(bit_xor(xxhash64(2, team)))) AS teams"),
         F.expr("count(1) AS team_count"),
         F.expr("max(struct(team_size, team)) AS largest"),
     )
 
 
 def _nodes(members: DataFrame) -> DataFrame:
-    """One `member` to stand for each node, and the number of `twins` that it stands for."""
-    return members.groupBy("node", "team_count", "largest").agg(
+    """A `node` number from 0 up for each set of teams, one `member` to stand for it, and its number of `twins`."""
+    nodes = members.groupBy("teams", "team_count", "largest").agg(
         F.expr("min(member) AS member"), F.expr("count(1) AS twins")
     )
+    return nodes.withColumn("node", F.monotonically_increasing_id())
 
 
 def _repeated_neighbours(links: DataFrame) -> DataFrame:
@@ -76,7 +88,8 @@ def _repeated_neighbours(links: DataFrame) -> DataFrame:
     partners = searched.toDF("team", "other", "other_twins", "other_largest")
     comparisons = searched.groupBy("team").agg(F.expr("pow(count(1), 2) AS comparisons"))
     busy_teams = skew_from_counts(comparisons, "team", "comparisons")
-    met = join_many_to_one(searched, partners, "team", "node", skew=busy_teams)
+    # A broadcast would leave the slices of a busy team in the task that read them.
+    met = join_many_to_one(searched, partners.hint("merge"), "team", "node", skew=busy_teams)
     pairs = (
         met.where("largest < other_largest OR largest = other_largest AND node < other")
         .groupBy("node", "twins", "other", "other_twins", "largest.team")
@@ -94,12 +107,11 @@ def _hub_links(links: DataFrame, repeated: DataFrame) -> tuple[DataFrame, DataFr
 
     Every team is a hub. So is every node, to carry its own value to where it must be subtracted.
     """
-    team_hub, own_hub = "concat('team ', team) AS hub", "node AS hub"
     nodes = links.where("team = largest.team")
-    to_hubs = links.selectExpr("node", team_hub, "twins AS weight").union(nodes.selectExpr("node", own_hub, "1"))
+    to_hubs = links.selectExpr("node", "team AS hub", "twins AS weight").union(nodes.selectExpr("node", "node", "1"))
     from_hubs = (
-        links.selectExpr(team_hub, "node", "1L AS weight")
-        .union(nodes.selectExpr(own_hub, "node", "-(twins * (team_count - 1) + 1)"))
+        links.selectExpr("team AS hub", "node", "1L AS weight")
+        .union(nodes.selectExpr("node", "node", "-(twins * (team_count - 1) + 1)"))
         .union(repeated.selectExpr("stack(2, other, node, -other_twins * surplus, node, other, -twins * surplus)"))
     )
     return to_hubs, from_hubs

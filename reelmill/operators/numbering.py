@@ -2,7 +2,7 @@
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.ordering import with_preceding
@@ -60,7 +60,7 @@ def with_blockwise_index(df: DataFrame, key: str, name: str = "row_index", block
     return counted.select(F.expr(f"coalesce({name}, 0) AS {name}"), df["*"])
 
 
-def with_sorted_index(df: DataFrame, order_by: list[str], name: str = "row_index") -> DataFrame:
+def with_sorted_index(df: DataFrame, order_by: list[Column | str], name: str = "row_index") -> DataFrame:
     """Number the rows by columns of any type, at the price of storing them sorted once.
 
     Range boundaries are sampled, so the sorted rows are checkpointed before they are counted.

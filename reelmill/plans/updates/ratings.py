@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.times import since_epoch
 from reelmill.operators.dedup import last_with_totals
-from reelmill.plans.ratings.histogram import PLAIN_NAMES, STAR_COLUMNS
+from reelmill.plans.ratings.histogram import PLAIN_NAMES, STAR_COLUMNS, star_histogram
 from reelmill.plans.ratings.validation import PAIR, invalid, read_current, valid
 from reelmill.plans.updates.batches import named_batches
-from reelmill.runtime import concurrently, staged
+from reelmill.runtime import concurrently
 from reelmill.sinks.merged import MergedTable, summed_table
 from reelmill.sinks.warehouse import Warehouse
 from reelmill.sources.tables import read_table
 
 _RATING = (*PAIR, "rating", "epoch_seconds")
+_PRECEDENCE = ("epoch_seconds", "arrived_at", "rating")
 
 
 def starting_rows(latest: DataFrame) -> DataFrame:
@@ -30,8 +31,8 @@ def feed_rows(feed: DataFrame) -> DataFrame:
 
 def newest(rows: DataFrame) -> DataFrame:
     """Per user and film the latest rating, then the latest arrival, then the most stars."""
-    order = ["epoch_seconds", "arrived_at", "rating"]
-    return last_with_totals(rows, PAIR, order, first_rating=F.max("first_rating"), first_epoch=F.max("first_epoch"))
+    started_with = {name: F.max(name) for name in ("first_rating", "first_epoch")}
+    return last_with_totals(rows, PAIR, _PRECEDENCE, **started_with)
 
 
 def current_ratings_table(warehouse: Warehouse) -> MergedTable:
@@ -47,10 +48,11 @@ class CurrentHistogram:
 
     def start(self, latest: DataFrame) -> None:
         self.ratings.start(starting_rows(latest))
-        self.counts.start(_signed_counts(self.ratings.read().selectExpr("*", "1 AS sign")))
+        counts = star_histogram(self.ratings.read()).withColumnsRenamed(PLAIN_NAMES)
+        self.counts.start(counts.selectExpr("*", "0L AS new_raters"))
 
     def merge(self, batch: str, feed: DataFrame) -> None:
-        """Take back the counts of the pairs that a batch mentions, and add those of their winners.
+        """Add a count for each new pair in a batch, and move one for each rating that it changes.
 
         The ratings are written last and mark the batch as done. After a stop in between, merging
         the batch again replaces the counts that it left.
@@ -58,10 +60,7 @@ class CurrentHistogram:
         if self.ratings.has_merged(batch):
             return
         arrivals = feed_rows(feed)
-        before = staged(self.ratings.lookup(arrivals))
-        after = newest(before.unionByName(arrivals))
-        change = _signed_counts(after.selectExpr("*", "1 AS sign").unionByName(before.selectExpr("*", "-1 AS sign")))
-        self.counts.table.append(batch, change)
+        self.counts.table.append(batch, _count_changes(self.ratings.lookup(arrivals), arrivals))
         self.ratings.merge(batch, arrivals)
         self.counts.compact_if_due()
 
@@ -97,7 +96,13 @@ def refresh_rating_histogram(spark: SparkSession, source: str, target: str | Non
     return histogram.counts.read()
 
 
-def _signed_counts(rows: DataFrame) -> DataFrame:
-    levels = (f"sum(IF(rating = {level}D, sign, 0)) AS {PLAIN_NAMES[name]}" for name, level in STAR_COLUMNS.items())
-    new_raters = "sum(IF(first_epoch IS NULL, sign, 0)) AS new_raters"
-    return rows.groupBy("movie_id").agg(*map(F.expr, [*levels, new_raters]))
+def _count_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """How much each film's counts change when `arrivals` meet the `stored` rows of their pairs."""
+    rivals = stored.selectExpr("*", "rating AS old").unionByName(arrivals, allowMissingColumns=True)
+    winners = last_with_totals(rivals.select(*PAIR, *_PRECEDENCE, "old"), PAIR, _PRECEDENCE, old=F.max("old"))
+    levels = (
+        F.expr(f"count_if(rating = {level}D) - count_if(old = {level}D) AS {PLAIN_NAMES[name]}")
+        for name, level in STAR_COLUMNS.items()
+    )
+    changed = winners.where("NOT rating <=> old")
+    return changed.groupBy("movie_id").agg(*levels, F.expr("count_if(old IS NULL) AS new_raters"))
