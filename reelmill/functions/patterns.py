@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # \s covers all Unicode white space, such as the no-break space, and only a line feed ends a line.
+# \d would then cover the digits of all scripts, which do not cast, so patterns spell out [0-9].
 _FLAGS = "(?Ud)"
 
 

@@ -17,7 +17,7 @@ from reelmill.sinks.warehouse import Table
 from reelmill.sources.tables import read_table
 from reelmill.specs import spec_sql
 from reelmill.streaming import feed, wiki
-from reelmill.streaming.runner import replay
+from reelmill.streaming.runner import await_all, read_landing_folder, replay, start
 from tests.support import assert_same_rows, run_sql, spec_rows
 
 
@@ -122,3 +122,16 @@ def test_delivering_the_whole_feed_again_adds_no_rating(spark, awkward_source):
     assert_has_columns_of_spec(warehouse.table("distinct_ratings").read(), awkward_source, "stream_dedup_ratings")
     invalid_rows = once.count() - len(spec_rows(awkward_source, "valid_feed"))
     assert warehouse.table("rejected_live_feed").read().count() == 2 * invalid_rows
+
+
+def test_when_one_running_query_fails_the_others_stop(spark, warehouse, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/landing/first")
+    stream = read_landing_folder(spark, f"{tmp_path}/landing", "id bigint")
+
+    def fail(*_):
+        raise OSError("made-up failure")
+
+    healthy = start(stream, warehouse, "healthy", warehouse.table("copy").append, every="1 second")
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        await_all(healthy, start(stream, warehouse, "failing", fail, every="1 second"))
+    assert not spark.streams.active

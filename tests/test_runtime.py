@@ -8,7 +8,7 @@ import pytest
 from reelmill.plans.catalog.cleaning import clean_catalog
 from reelmill.plans.movies.audits import date_conflicts
 from reelmill.plans.movies.build import read_movies, with_star_counts
-from reelmill.runtime import scratch_folder, session_settings, shared_folder
+from reelmill.runtime import scratch_folder, session_settings, shared_folder, shuffles_sized_for
 from reelmill.sources.tables import read_table
 from tests.support import physical_plan
 
@@ -24,6 +24,15 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
+@pytest.mark.parametrize(("rows", "partitions"), [(10, "4"), (10**7, "20"), (10**12, "200")])
+def test_shuffles_are_narrowed_only_for_the_block(spark, rows, partitions):
+    setting = "spark.sql.shuffle.partitions"
+    with session_settings(spark, {setting: "200"}):
+        with shuffles_sized_for(spark, rows):
+            assert spark.conf.get(setting) == partitions
+        assert spark.conf.get(setting) == "200"
+
+
 @pytest.fixture
 def plan_of(spark):
     unabridged = {"spark.sql.maxMetadataStringLength": "1000", "spark.sql.debug.maxToStringFields": "99"}
