@@ -28,7 +28,7 @@ _BYTES_PER_KEY = 8
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows above which a key is split."""
-    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, "50000"))
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, "20000"))
 
 
 def fits_broadcast(spark: SparkSession, rows: int) -> bool:

@@ -21,7 +21,7 @@ from reelmill.plans.ratings.histogram import PLAIN_NAMES, STAR_COLUMNS
 from reelmill.plans.ratings.loading import as_stored, with_rated_at
 from reelmill.plans.wiki.cleaning import clean_films
 from reelmill.plans.wiki.records import admitted, read_records, rejected
-from reelmill.runtime import concurrently, staged
+from reelmill.runtime import concurrently, spread, staged
 from reelmill.sinks.database import Database
 from reelmill.sinks.metrics import Load, load_report, measured_load
 from reelmill.sinks.warehouse import Warehouse
@@ -59,7 +59,7 @@ def run_on_files(
         pages = accepted_rows(read(spark, wiki_folder), destination, "wiki_files")
         not_films = rejected(pages.select("file_name", "record", F.to_json("record").alias("record_json")))
         destination.table("rejected_wiki_records").replace(not_films)
-        return pages
+        return spread(pages, "record_no")
 
     def catalog() -> DataFrame:
         return staged(accepted_rows(read_catalog_files(spark, catalog_folder), destination, "catalog_files"))

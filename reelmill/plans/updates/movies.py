@@ -1,17 +1,25 @@
-"""Bringing the stored film table up to date after both sources have changed."""
+"""Bringing the stored film table up to date after both sources have changed.
+
+A film depends only on the pages and catalog rows with its title id. So only the title ids that an
+update leads to, or away from, are built again, and only the films that differ are written.
+"""
+
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.operators.dedup import keep_last
 from reelmill.operators.records import parse_records
+from reelmill.operators.skew import join_many_to_one
 from reelmill.plans.catalog.cleaning import clean_catalog
 from reelmill.plans.movies.build import MOVIE_COLUMNS, matched, reconciled, without_source_order
 from reelmill.plans.updates.catalog import newest_versions, starting_versions, update_versions
-from reelmill.plans.updates.pages import newest_pages, rescraped_pages, starting_pages, with_url
+from reelmill.plans.updates.pages import identified, newest_pages, rescraped_pages, starting_pages
 from reelmill.plans.wiki.cleaning import clean_films
 from reelmill.plans.wiki.records import admitted, read_records
-from reelmill.runtime import checkpointed, concurrently
+from reelmill.runtime import concurrently, spread, staged
 from reelmill.sinks.merged import MergedTable
 from reelmill.sinks.warehouse import Warehouse
 from reelmill.sources.tables import read_table
@@ -19,69 +27,91 @@ from reelmill.sources.tables import read_table
 _REPORTED = ("imdb_id", "title", "wikipedia_url", "runtime", "budget", "revenue", "release_date", "starring")
 
 
-def films_of(pages: DataFrame, catalog: DataFrame) -> DataFrame:
+class FilmSources(NamedTuple):
+    """Rows of the page store and of the stored catalog: their content, or updates to it."""
+
+    pages: DataFrame
+    catalog: DataFrame
+
+
+def films_of(sources: FilmSources) -> DataFrame:
     """The film table for one scrape per page and one version per film id, so `kaggle_id` is unique.
 
     Among pages with the same title id, those of the first scrape come before those found later.
     """
     place_in_line = F.expr("struct(record_no IS NULL AS is_new, coalesce(record_no, update_no) AS number)")
-    wiki = clean_films(admitted(parse_records(pages.withColumn("record_no", place_in_line))))
-    listed = catalog.where("NOT removed").selectExpr("*", "id AS line_no")
-    return without_source_order(reconciled(matched(wiki, listed)))
+    records = parse_records(spread(sources.pages, "url").withColumn("record_no", place_in_line))
+    listed = sources.catalog.where("NOT removed").selectExpr("*", "id AS line_no")
+    return without_source_order(reconciled(matched(clean_films(admitted(records)), listed)))
 
 
-class CurrentMovies:
-    """Table `current_movies`, and table `movie_changes` with what each refresh did to it.
+def rebuilt_films(stored: FilmSources, updates: FilmSources) -> tuple[DataFrame, DataFrame]:
+    """The title ids that `updates` may affect, and the films that these have afterwards."""
+    rescraped = stored.pages.join(updates.pages.select("url").distinct(), "url", "left_semi")
+    reexported = stored.catalog.join(updates.catalog.select("id").distinct(), "id", "left_semi")
+    mentions = (rows.select("imdb_id") for rows in (rescraped, reexported, *updates))
+    title_ids = staged(reduce(DataFrame.union, mentions).dropna().distinct())
 
-    One edited page can change which page stands for a title id, so a refresh compares all films
-    and not only those with an update. It writes only the films that differ.
-    """
+    pages = join_many_to_one(stored.pages, title_ids, "imdb_id", "url").union(rescraped).union(updates.pages)
+    catalog = join_many_to_one(stored.catalog, title_ids, "imdb_id", "id").union(updates.catalog)
+    return title_ids, films_of(FilmSources(newest_pages(pages), newest_versions(catalog)))
+
+
+class CurrentMovies:
+    """Table `current_movies`, and table `movie_changes` with what each refresh did to it."""
 
     def __init__(self, warehouse: Warehouse):
-        self.movies = MergedTable(
-            warehouse.table("current_movies"),
-            ["kaggle_id"],
-            lambda rows: keep_last(rows, ["kaggle_id"], ["refresh_no"]),
-        )
+        newest = partial(keep_last, keys=["kaggle_id"], order=["refresh_no"])
+        self.movies = MergedTable(warehouse.table("current_movies"), ["kaggle_id"], newest)
         self.changes = warehouse.table("movie_changes")
 
     def start(self, films: DataFrame) -> None:
-        rows = films.selectExpr("0 AS refresh_no", "'inserted' AS outcome", "*")
-        self.movies.start(rows)
+        self.movies.start(films.selectExpr("0 AS refresh_no", "'inserted' AS outcome", "*"))
         self.changes.replace(_change_list(self.movies.read()))
 
     def read(self) -> DataFrame:
         return self.movies.read().where("outcome != 'deleted'").drop("refresh_no", "outcome")
 
-    def refresh(self, films: DataFrame) -> DataFrame:
-        """Make the table hold exactly `films`. Returns each old or new film with its `outcome`."""
+    def refresh(self, title_ids: DataFrame, films: DataFrame) -> DataFrame:
+        """Make `films` the only ones with these `title_ids`. Returns every old or new film with its `outcome`."""
         refresh_no = self.movies.table.read().selectExpr("coalesce(max(refresh_no), 0) + 1").first()[0]
-        compared = checkpointed(_compare(self.read(), films).selectExpr(f"{refresh_no} AS refresh_no", "*"))
-        changed = compared.where("outcome != 'unchanged'")
-        self.changes.append(f"refresh-{refresh_no}", _change_list(changed))
-        self.movies.put(f"refresh-{refresh_no}", changed)
-        return compared
+        affected = title_ids.withColumn("affected", F.lit(True))
+        old = join_many_to_one(self.read(), affected, "imdb_id", "kaggle_id", "left")
+        compared = staged(_compare(old.where("affected").drop("affected"), films))
+
+        written = compared.where("differs").selectExpr(f"{refresh_no} AS refresh_no", "outcome", *MOVIE_COLUMNS)
+        self.changes.append(f"refresh-{refresh_no}", _change_list(written))
+        self.movies.put(f"refresh-{refresh_no}", written)
+        unaffected = old.where("affected IS NULL").selectExpr("'unchanged'", *MOVIE_COLUMNS)
+        return compared.drop("differs").union(unaffected)
 
 
 def refresh_movies(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the films of the first delivery, refresh them with all updates, and report each film's outcome."""
-    pages = checkpointed(starting_pages(with_url(read_records(spark, source))))
-    catalog = starting_versions(clean_catalog(spark, source))
-    new_pages = newest_pages(pages.union(rescraped_pages(with_url(read_records(spark, source, "wiki_updates")))))
-    new_catalog = newest_versions(catalog.union(update_versions(read_table(spark, source, "catalog_updates"))))
-
+    stored, updates = read_film_sources(spark, source)
     table = CurrentMovies(Warehouse(spark, target))
-    _, new_films = concurrently(
-        spark, lambda: table.start(films_of(pages, catalog)), lambda: checkpointed(films_of(new_pages, new_catalog))
+    _, rebuilt = concurrently(spark, lambda: table.start(films_of(stored)), lambda: rebuilt_films(stored, updates))
+    return table.refresh(*rebuilt).select("kaggle_id", "outcome", *_REPORTED)
+
+
+def read_film_sources(spark: SparkSession, source: str) -> tuple[FilmSources, FilmSources]:
+    """The starting pages and catalog, and all updates to them."""
+    rows = (
+        starting_pages(identified(read_records(spark, source))),
+        starting_versions(clean_catalog(spark, source)),
+        rescraped_pages(identified(read_records(spark, source, "wiki_updates"))),
+        update_versions(read_table(spark, source, "catalog_updates")),
     )
-    return table.refresh(new_films).select("kaggle_id", "outcome", *_REPORTED)
+    saved = concurrently(spark, *(partial(staged, table) for table in rows))
+    return FilmSources(*saved[:2]), FilmSources(*saved[2:])
 
 
 def _compare(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Each film's `outcome` and its new values, or its last ones if deleted. Cents are no change."""
-    both = old.selectExpr("kaggle_id", "struct(*) AS old").join(
-        new.selectExpr("kaggle_id", "struct(*) AS new"), "kaggle_id", "full"
-    )
+    """Each film's `outcome` and its new values, or its last ones if deleted.
+
+    A film whose money moves by mere cents `differs`, but is not reported as updated.
+    """
+    old, new = old.selectExpr("kaggle_id", "struct(*) AS old"), new.selectExpr("kaggle_id", "struct(*) AS new")
     same = " AND ".join(
         f"round(old.{name}) <=> round(new.{name})" if name in ("budget", "revenue") else f"old.{name} <=> new.{name}"
         for name in MOVIE_COLUMNS
@@ -91,8 +121,9 @@ def _compare(old: DataFrame, new: DataFrame) -> DataFrame:
              WHEN new IS NULL THEN 'deleted'
              WHEN {same} THEN 'unchanged'
              ELSE 'updated' END AS outcome"""
-    return both.selectExpr(outcome, "coalesce(new, old) AS film").select("outcome", "film.*")
+    both = old.join(new, "kaggle_id", "full").withColumn("film", F.coalesce("new", "old"))
+    return both.selectExpr("NOT old <=> new AS differs", outcome, "film.*")
 
 
 def _change_list(rows: DataFrame) -> DataFrame:
-    return rows.select("refresh_no", "kaggle_id", "outcome")
+    return rows.where("outcome != 'unchanged'").select("refresh_no", "kaggle_id", "outcome")

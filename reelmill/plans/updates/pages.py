@@ -7,29 +7,30 @@ from reelmill.functions.json_values import value_string
 from reelmill.operators.dedup import keep_first, last_with_totals
 from reelmill.operators.records import first_present
 from reelmill.plans.updates.batches import named_batches
-from reelmill.plans.wiki.records import read_records
+from reelmill.plans.wiki.records import linked_title_id, read_records
 from reelmill.runtime import checkpointed, concurrently
 from reelmill.sinks.merged import MergedTable
 from reelmill.sinks.warehouse import Warehouse
 
+_STORED_COLUMNS = ("url", "record_no", "update_no", "scraped_at", "imdb_id", "record_json")
 
-def with_url(records: DataFrame) -> DataFrame:
-    """Replace the parsed `record` by its `url`, which is null unless it is a non-empty string."""
-    return records.withColumn("url", F.nullif(value_string(first_present("url")), F.lit(""))).drop("record")
+
+def identified(records: DataFrame) -> DataFrame:
+    """Replace the parsed `record` by its `imdb_id` and its `url`, which is null unless it is a non-empty string."""
+    url = F.nullif(value_string(first_present("url")), F.lit(""))
+    return records.withColumns({"url": url, "imdb_id": linked_title_id()}).drop("record")
 
 
 def starting_pages(first_scrape: DataFrame) -> DataFrame:
     """The earliest record of each page, as rows of the store."""
     first = keep_first(first_scrape.where("url IS NOT NULL"), ["url"], ["record_no"])
-    return first.selectExpr(
-        "url", "record_no", "bigint(NULL) AS update_no", "CAST(NULL AS timestamp_ntz) AS scraped_at", "record_json"
-    )
+    not_updated = {"update_no": F.lit(None).cast("bigint"), "scraped_at": F.lit(None).cast("timestamp_ntz")}
+    return first.withColumns(not_updated).select(*_STORED_COLUMNS)
 
 
 def rescraped_pages(updates: DataFrame) -> DataFrame:
     """Later scrapes as rows of the store."""
-    named = updates.where("url IS NOT NULL")
-    return named.selectExpr("url", "bigint(NULL) AS record_no", "update_no", "scraped_at", "record_json")
+    return updates.where("url IS NOT NULL").withColumn("record_no", F.lit(None).cast("bigint")).select(*_STORED_COLUMNS)
 
 
 def newest_pages(pages: DataFrame) -> DataFrame:
@@ -50,8 +51,8 @@ def upsert_wiki_pages(spark: SparkSession, source: str, target: str | None = Non
     table = page_table(warehouse)
     first, updates = concurrently(
         spark,
-        lambda: checkpointed(with_url(read_records(spark, source))),
-        lambda: checkpointed(with_url(read_records(spark, source, "wiki_updates"))),
+        lambda: checkpointed(identified(read_records(spark, source))),
+        lambda: checkpointed(identified(read_records(spark, source, "wiki_updates"))),
     )
     nameless = first.unionByName(updates, allowMissingColumns=True).where("url IS NULL").drop("url")
     concurrently(
@@ -61,4 +62,4 @@ def upsert_wiki_pages(spark: SparkSession, source: str, target: str | None = Non
     )
     for name, batch in named_batches(rescraped_pages(updates), F.col("update_no")):
         table.merge(name, batch)
-    return table.read().drop("scraped_at")
+    return table.read().drop("scraped_at", "imdb_id")

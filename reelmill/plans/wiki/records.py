@@ -36,7 +36,12 @@ def read_admitted(spark: SparkSession, source: str, table: str = "wiki_records")
 def admitted(records: DataFrame) -> DataFrame:
     """The records that describe a film, with the `imdb_id` of their link."""
     films = filter_by_keys(records, fields.DIRECTOR_KEYS, [fields.LINK_KEY], [fields.SERIES_KEY])
-    return films.withColumn("imdb_id", title_id(value_string(first_present(fields.LINK_KEY))))
+    return films.withColumn("imdb_id", linked_title_id())
+
+
+def linked_title_id() -> Column:
+    """The title id in the record's link, if that is a string."""
+    return title_id(value_string(first_present(fields.LINK_KEY)))
 
 
 def with_verdict(records: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Updates and streams: batching, order, redelivery and failures must not change the outcome."""
 
+import json
+from datetime import datetime
 from functools import partial
 
 import pytest
@@ -18,7 +20,7 @@ from reelmill.sources.tables import read_table
 from reelmill.specs import spec_sql
 from reelmill.streaming import feed, wiki
 from reelmill.streaming.runner import await_all, read_landing_folder, replay, start
-from tests.support import assert_same_rows, run_sql, spec_rows
+from tests.support import assert_same_rows, catalog_cells, run_sql, spec_rows, write_source
 
 
 def assert_has_columns_of_spec(result, source, name):
@@ -43,8 +45,8 @@ def test_catalog_updates_may_arrive_newest_first(spark, awkward_source, warehous
 
 def test_scrapes_may_arrive_newest_first(spark, awkward_source, warehouse):
     table = pages.page_table(warehouse)
-    table.start(pages.starting_pages(pages.with_url(read_records(spark, awkward_source))))
-    updates = pages.rescraped_pages(pages.with_url(read_records(spark, awkward_source, "wiki_updates")))
+    table.start(pages.starting_pages(pages.identified(read_records(spark, awkward_source))))
+    updates = pages.rescraped_pages(pages.identified(read_records(spark, awkward_source, "wiki_updates")))
     for name, batch in backwards(updates, F.day("scraped_at")):
         table.merge(name, batch)
         table.compact()
@@ -75,10 +77,29 @@ def test_a_refresh_stores_the_new_films_and_a_second_changes_nothing(spark, samp
     changes = report.where("outcome != 'unchanged'").select("kaggle_id", "outcome")
     assert {row.outcome for row in changes.collect()} == {"inserted", "updated", "deleted"}
 
-    assert {row.outcome for row in table.refresh(table.read()).collect()} == {"unchanged"}
+    again = table.refresh(*movies.rebuilt_films(*movies.read_film_sources(spark, sample_source)))
+    assert {row.outcome for row in again.collect()} == {"unchanged"}
     assert_same_rows(table.changes.read().where("refresh_no > 0").drop("refresh_no"), changes)
 
 
+def test_a_refresh_reaches_films_that_no_update_names(spark, warehouse, tmp_path):
+    def page(url, number, budget):
+        return json.dumps({"url": url, "Director": "Ada", "imdb_link": f"tt000000{number}", "Budget": budget})
+
+    first = [page("a", 1, "$1,000"), page("b", 1, "$2,000"), page("c", 3, "$1.234"), page("d", 4, "$4,000")]
+    later = [page("a", 2, "$1,000"), page("c", 3, "$1.235")]
+    source = write_source(
+        tmp_path / "source",
+        wiki_records=list(enumerate(first)),
+        wiki_updates=[(number, datetime(2024, 1, 1), text) for number, text in enumerate(later)],
+        film_catalog=[(n, *catalog_cells(id=str(n), imdb_id=f"tt000000{n}", budget="0")) for n in range(1, 5)],
+    )
+    report = movies.refresh_movies(spark, source, warehouse.root).select("kaggle_id", "outcome")
+    assert_same_rows(report, [(1, "updated"), (2, "inserted"), (3, "unchanged"), (4, "unchanged")])
+    stored = movies.CurrentMovies(warehouse).read().select("kaggle_id", "wikipedia_url", "budget")
+    assert_same_rows(stored, [(1, "b", 2000.0), (2, "a", 1000.0), (3, "c", 1.235), (4, "d", 4000.0)])
+
+
 STREAMS = {
     "stream_clean_wiki": (wiki.keep_films, lambda warehouse: wiki.live_films(warehouse).read()),
     "stream_rating_histogram": (feed.keep_histogram, lambda warehouse: feed.live_histogram(warehouse).read()),
