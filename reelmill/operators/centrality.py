@@ -2,8 +2,11 @@
 
 A team of `n` implies `n * n` edges. Here the sum over a member's neighbours is the sum of its
 teams' totals, less what that counts too often: the member itself, and neighbours with whom it
-shares more than one team. Members with exactly the same teams are one weighted node, so a huge
-team costs no more than its memberships even when it occurs several times.
+shares more than one team. Only those repeats are listed, and huge teams do not add to them:
+
+* Members with exactly the same teams are one weighted node, however often a team is copied.
+* The few giant teams are regrouped into pools, one for each combination of them. A member belongs
+  to one pool and draws on every pool that has a giant in common with it, so none is met twice.
 """
 
 from pyspark.sql import DataFrame
@@ -13,14 +16,21 @@ from reelmill.operators.skew import Skew, clustered, hot_key_rows, join_many_to_
 from reelmill.runtime import checkpointed, checkpointed_with, shuffles_sized_for
 
 ITERATIONS_PER_CHECKPOINT = 4
+GIANT_SIZE = 1_000
+MAX_GIANTS = 6
+
+# Nodes are numbered from 0 up. A pool is minus the bits of its giants, and teams lie below the pools.
+_POOLS = 2**MAX_GIANTS - 1
 
 
-def comembership_rank(memberships: DataFrame, iterations: int, damping: float) -> DataFrame:
+def comembership_rank(
+    memberships: DataFrame, iterations: int, damping: float, giant_size: int = GIANT_SIZE
+) -> DataFrame:
     """For distinct pairs of `team` and `member`: each `member` with a neighbour, its `neighbours` and `score`."""
     spark = memberships.sparkSession
     memberships, size = checkpointed_with(memberships, rows=F.count("*"))
     skew = Skew() if size["rows"] <= hot_key_rows(spark) else None
-    memberships = checkpointed(_in_numbered_teams(memberships, skew))
+    memberships = checkpointed(_in_teams_and_pools(memberships, giant_size, skew))
     members, totals = checkpointed_with(_members(memberships), members=F.count("*"))
     nodes = checkpointed(_nodes(members))
     links = checkpointed(join_many_to_one(memberships, nodes.drop("teams"), "member", "team", skew=skew).drop("member"))
@@ -53,12 +63,19 @@ def comembership_rank(memberships: DataFrame, iterations: int, damping: float) -
     )
 
 
-def _in_numbered_teams(memberships: DataFrame, skew: Skew | None) -> DataFrame:
-    """The memberships of teams of two or more, with `team_size`. Teams become numbers below 0."""
+def _in_teams_and_pools(memberships: DataFrame, giant_size: int, skew: Skew | None) -> DataFrame:
+    """The memberships of teams of two or more, by team number and with `team_size`. A pool counts as largest."""
     teams = memberships.groupBy("team").agg(F.expr("count(1) AS team_size")).where("team_size > 1")
-    teams = checkpointed(teams.selectExpr("*", "-1 - monotonically_increasing_id() AS number"))
+    teams = checkpointed(teams.selectExpr("*", f"{-_POOLS - 1} - monotonically_increasing_id() AS number"))
     numbered = join_many_to_one(memberships, teams, "team", "member", skew=skew)
-    return numbered.selectExpr("number AS team", "team_size", "member")
+    numbered = numbered.selectExpr("member", "number AS team", "team_size")
+
+    giants = [row.number for row in teams.where(f"team_size > {giant_size}").sort(F.desc("team_size")).take(MAX_GIANTS)]
+    if not giants:
+        return numbered
+    bit = " + ".join(f"IF(team = {giant}, {1 << place}, 0)" for place, giant in enumerate(giants))
+    pools = numbered.where(f"{bit} > 0").groupBy("member").agg(F.expr(f"-bit_or({bit})"), F.lit(2**63 - 1))
+    return numbered.where(f"{bit} = 0").union(pools)
 
 
 def _members(memberships: DataFrame) -> DataFrame:
@@ -71,13 +88,19 @@ def _members(memberships: DataFrame) -> DataFrame:
 
 
 def _nodes(members: DataFrame) -> DataFrame:
-    """A `node` number from 0 up for each set of teams, one `member` to stand for it, and its number of `twins`."""
+    """A `node` number for each set of teams, one `member` to stand for it, and its number of `twins`."""
     nodes = members.groupBy("teams", "team_count", "largest").agg(
         F.expr("min(member) AS member"), F.expr("count(1) AS twins")
     )
     return nodes.withColumn("node", F.monotonically_increasing_id())
 
 
+def _drawn_on(links: DataFrame) -> DataFrame:
+    """The teams and pools whose members are a node's neighbours: its own, and the pools that overlap its pool."""
+    overlapping = f"filter(sequence(-{_POOLS}L, -1L), pool -> (-pool & -team) != 0)"
+    return links.selectExpr("node", f"explode(IF(team >= -{_POOLS}, {overlapping}, array(team))) AS team")
+
+
 def _repeated_neighbours(links: DataFrame) -> DataFrame:
     """Each pair of nodes that share several teams, once, with the `surplus` beyond the first team.
 
@@ -95,7 +118,7 @@ def _repeated_neighbours(links: DataFrame) -> DataFrame:
         .groupBy("node", "twins", "other", "other_twins", "largest.team")
         .count()
     )
-    also_there = links.selectExpr("node AS other", "team", "1 AS in_largest")
+    also_there = _drawn_on(links).selectExpr("node AS other", "team", "1 AS in_largest")
     surplus = pairs.join(also_there, ["other", "team"], "left").selectExpr(
         "node", "twins", "other", "other_twins", "count + coalesce(in_largest, 0) - 1 AS surplus"
     )
@@ -105,12 +128,13 @@ def _repeated_neighbours(links: DataFrame) -> DataFrame:
 def _hub_links(links: DataFrame, repeated: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Weighted links from nodes to hubs and back, which together sum over each node's neighbours.
 
-    Every team is a hub. So is every node, to carry its own value to where it must be subtracted.
+    Every team and pool is a hub. So is every node, to carry its own value to where it must be subtracted.
     """
     nodes = links.where("team = largest.team")
     to_hubs = links.selectExpr("node", "team AS hub", "twins AS weight").union(nodes.selectExpr("node", "node", "1"))
     from_hubs = (
-        links.selectExpr("team AS hub", "node", "1L AS weight")
+        _drawn_on(links)
+        .selectExpr("team AS hub", "node", "1L AS weight")
         .union(nodes.selectExpr("node", "node", "-(twins * (team_count - 1) + 1)"))
         .union(repeated.selectExpr("stack(2, other, node, -other_twins * surplus, node, other, -twins * surplus)"))
     )

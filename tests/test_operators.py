@@ -162,11 +162,12 @@ def test_top_overlaps_are_exact(spark, limits):
     assert_same_rows(found.select("item", "rank_no", "other", "shared", "similarity"), expected)
 
 
-def test_rank_counts_each_neighbour_once(spark):
+@pytest.mark.parametrize("giant_size", [1_000, 10, 1], ids=["no giants", "a few giants", "too many giants"])
+def test_rank_counts_each_neighbour_once(spark, giant_size):
     rng = random.Random(5)
     crowd = [f"extra {number}" for number in range(60)]
     regulars = [f"regular {number}" for number in range(15)]
-    teams = [crowd, crowd, crowd[20:] + regulars[:3], ["alone"], ["x", "y"]]
+    teams = [crowd, crowd, crowd[20:] + regulars[:3], regulars[2:14], ["alone"], ["x", "y"]]
     teams += [rng.sample(regulars + crowd[:3], rng.randrange(1, 6)) for _ in range(25)]
     neighbours = defaultdict(set)
     for team in filter(lambda team: len(team) > 1, teams):
@@ -178,7 +179,7 @@ def test_rank_counts_each_neighbour_once(spark):
         shares = {member: score / len(neighbours[member]) for member, score in scores.items()}
         scores = {member: 0.15 / len(scores) + 0.85 * sum(map(shares.get, near)) for member, near in neighbours.items()}
     rows = [(str(number), member) for number, team in enumerate(teams) for member in team]
-    ranked = comembership_rank(frame(spark, "team string, member string", rows), iterations=3, damping=0.85)
+    ranked = comembership_rank(frame(spark, "team string, member string", rows), 3, 0.85, giant_size)
     assert_same_rows(ranked, [(member, len(neighbours[member]), score) for member, score in scores.items()])
 
 
