@@ -18,6 +18,7 @@ from reelmill.sources.tables import SourceError
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that `argv` names."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("reelmill").setLevel(logging.INFO)

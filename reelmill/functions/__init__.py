@@ -11,6 +11,7 @@ def chained(value: Column | str, *steps: Callable[[Column], Column]) -> Column:
     """Apply `steps` in turn. Each result is computed once, however often the next step refers to it."""
     boxed = F.array(value)
     for step in steps:
+        # Given a step with an optional second parameter, `transform` would pass it the index.
         boxed = F.transform(boxed, lambda result: step(result))
     return F.get(boxed, 0)
 

@@ -31,4 +31,5 @@ def to_number_or(text: Column | str, default: float) -> Column:
 
 def _cast_if(text: Column | str, form: str, data_type: str) -> Column:
     """Cast text that has the given form, ignoring spaces around it."""
-    return F.regexp_extract(text, rf"\A *({form}) *\z", 1).try_cast(data_type)
+    # Other text must reach the cast as null: a failing try_cast costs an exception.
+    return F.get(F.regexp_extract_all(text, F.lit(rf"\A *({form}) *\z"), 1), 0).try_cast(data_type)

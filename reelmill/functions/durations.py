@@ -20,6 +20,8 @@ FULL_FORMS = (
 
 
 class DurationParts(NamedTuple):
+    """Hours and the minutes after them, or minutes that stand alone."""
+
     whole_hours: Column
     extra_minutes: Column
     bare_minutes: Column

@@ -14,7 +14,7 @@ from itertools import combinations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.entries import first_entry_name
@@ -56,9 +56,8 @@ def learned_links(films: DataFrame, catalog: DataFrame, link_from: float = LINK_
         }
     )
     candidates = checkpointed(_candidates(pages, rows))
-    pairs = join_many_to_one(candidates, rows.selectExpr("line_no", "struct(*) AS row"), "line_no", "record_no").join(
-        pages.selectExpr("record_no", "trains", "struct(*) AS page"), "record_no"
-    )
+    pairs = join_many_to_one(candidates, rows.selectExpr("line_no", "struct(*) AS row"), "line_no", "record_no")
+    pairs = pairs.join(pages.selectExpr("record_no", "trains", "struct(*) AS page"), "record_no")
     pairs, seen = checkpointed_with(
         pairs.selectExpr("record_no", "line_no", "trains", "int(page.imdb_id <=> row.imdb_id) AS label", _evidence()),
         true=F.expr("count_if(trains AND label = 1)"),
@@ -82,16 +81,14 @@ def _fit_confidence(examples: DataFrame) -> str:
 
 
 def _page_facts(films: DataFrame) -> DataFrame:
+    """What each page says about its film, in the form that is compared."""
     typed = ["title", "release_date", "running_time", "budget", "box_office", "production_companies", "languages"]
     title = F.trim("title")
     without_subtitle = replace_all(title, r":[^:]*\z")
     page_year = value_text(first_present("year")).try_cast("int")
-    return with_typed_columns(films, typed).withColumns(
-        {
-            "names": F.array_distinct(F.array_compact(F.array(*map(normalised_title, (title, without_subtitle))))),
-            "year": F.coalesce(F.year("release_date"), page_year),
-        }
-    ).selectExpr(
+    facts = {"names": _names(title, without_subtitle), "year": F.coalesce(F.year("release_date"), page_year)}
+    pages = with_typed_columns(films, typed).withColumns(facts)
+    return pages.selectExpr(
         "record_no",
         "imdb_id",
         "names",
@@ -106,13 +103,13 @@ def _page_facts(films: DataFrame) -> DataFrame:
 
 
 def _catalog_facts(catalog: DataFrame) -> DataFrame:
-    return catalog.withColumns(
-        {
-            "names": F.array_distinct(F.array_compact(F.array(*map(normalised_title, ("title", "original_title"))))),
-            "company": F.lower(F.trim(first_entry_name("production_companies"))),
-            "language": F.lower(F.trim(first_entry_name("spoken_languages"))),
-        }
-    ).selectExpr(
+    """The same facts for each catalog row. A figure of 0 is unknown."""
+    facts = {
+        "names": _names("title", "original_title"),
+        "company": F.lower(F.trim(first_entry_name("production_companies"))),
+        "language": F.lower(F.trim(first_entry_name("spoken_languages"))),
+    }
+    return catalog.withColumns(facts).selectExpr(
         "line_no",
         "imdb_id",
         "names",
@@ -124,6 +121,10 @@ def _catalog_facts(catalog: DataFrame) -> DataFrame:
     )
 
 
+def _names(*titles: Column | str) -> Column:
+    return F.array_distinct(F.array_compact(F.array(*map(normalised_title, titles))))
+
+
 def _candidates(pages: DataFrame, rows: DataFrame) -> DataFrame:
     """Pairs of `record_no` and `line_no`, with the fewest `rivals` under any key that they share."""
     page_names = pages.selectExpr("record_no", *_FACTS, "explode(names) AS probe")

@@ -47,6 +47,7 @@ class Skew:
         return bool(self.hot)
 
     def is_hot(self, key: str) -> Column:
+        """Whether a row has one of the hot values, of which null may be one."""
         listed = F.col(key).isin([value for value in self.hot if value is not None])
         return F.when(F.isnull(key), None in self.hot).otherwise(listed)
 
@@ -55,6 +56,7 @@ class Skew:
         return F.when(self.is_hot(key), F.pmod(F.hash(spread_by), F.lit(self.slices))).otherwise(0)
 
     def every_slice(self, key: str) -> Column:
+        """One copy of a row for each slice of its key."""
         return F.explode(F.sequence(F.lit(0), F.when(self.is_hot(key), self.slices - 1).otherwise(0)))
 
 

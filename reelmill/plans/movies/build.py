@@ -93,6 +93,7 @@ def reconciled(pairs: DataFrame, also: Sequence[str] = ()) -> DataFrame:
 
 
 def without_source_order(movies: DataFrame) -> DataFrame:
+    """Drop the numbers of the source rows, which the stored tables do not have."""
     return movies.drop("record_no", "line_no")
 
 
@@ -108,10 +109,12 @@ def distinct_films(movies: DataFrame) -> DataFrame:
 
 
 def read_matches(spark: SparkSession, source: str) -> DataFrame:
+    """The `matched` pairs of the source tables."""
     return matched(clean_films(read_admitted(spark, source)), clean_catalog(spark, source))
 
 
 def read_movies(spark: SparkSession, source: str) -> DataFrame:
+    """The `reconciled` films of the source tables."""
     return reconciled(read_matches(spark, source))
 
 

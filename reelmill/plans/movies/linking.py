@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.titles import normalised_title
 from reelmill.operators.fuzzy import edit_distance_join
 from reelmill.operators.skew import join_many_to_one
-from reelmill.plans.catalog.cleaning import clean_catalog
+from reelmill.plans.catalog.cleaning import cleaned, read_spread_catalog
 from reelmill.plans.wiki.cleaning import with_typed_columns
 from reelmill.plans.wiki.records import read_admitted
 from reelmill.runtime import checkpointed
@@ -15,7 +15,8 @@ from reelmill.runtime import checkpointed
 def link_by_title(spark: SparkSession, source: str) -> DataFrame:
     """For each film record without a title id, the catalog row with the nearest title. See `nearest_titles`."""
     unlinked = read_admitted(spark, source).where("imdb_id IS NULL")
-    return nearest_titles(with_typed_columns(unlinked, ["title", "release_date"]), clean_catalog(spark, source))
+    pages = with_typed_columns(unlinked, ["title", "release_date"])
+    return nearest_titles(pages, cleaned(read_spread_catalog(spark, source)))
 
 
 def nearest_titles(pages: DataFrame, catalog: DataFrame, max_edits: int = 2, max_years: int = 1) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Profiles across the sources, to judge a delivery before it is loaded."""
+"""Profiles across the sources, to assess a delivery before it is loaded."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

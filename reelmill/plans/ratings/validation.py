@@ -44,6 +44,7 @@ def current(ratings: DataFrame) -> DataFrame:
 
 
 def read_current(spark: SparkSession, source: str) -> DataFrame:
+    """The `current` ratings of the source table."""
     return current(read_table(spark, source, "ratings"))
 
 

@@ -49,10 +49,12 @@ def unusable_updates(updates: DataFrame) -> DataFrame:
 
 
 def newest_versions(versions: DataFrame) -> DataFrame:
+    """The latest export of each film; of two at the same time, the one that arrived last."""
     return keep_last(versions, ["id"], ["exported_at", "update_no"])
 
 
 def catalog_table(warehouse: Warehouse) -> MergedTable:
+    """The stored catalog: the newest version of each film id."""
     return MergedTable(warehouse.table("catalog"), ["id"], newest_versions)
 
 

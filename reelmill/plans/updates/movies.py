@@ -66,10 +66,12 @@ class CurrentMovies:
         self.changes = warehouse.table("movie_changes")
 
     def start(self, films: DataFrame) -> None:
+        """Replace both tables; every film counts as inserted by refresh 0."""
         self.movies.start(films.selectExpr("0 AS refresh_no", "'inserted' AS outcome", "*"))
         self.changes.replace(_change_list(self.movies.read()))
 
     def read(self) -> DataFrame:
+        """The films as they are now."""
         return self.movies.read().where("outcome != 'deleted'").drop("refresh_no", "outcome")
 
     def refresh(self, title_ids: DataFrame, films: DataFrame) -> DataFrame:

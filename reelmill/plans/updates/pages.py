@@ -39,6 +39,7 @@ def newest_pages(pages: DataFrame) -> DataFrame:
 
 
 def page_table(warehouse: Warehouse) -> MergedTable:
+    """The stored pages, one per `url`."""
     return MergedTable(warehouse.table("wiki_pages"), ["url"], newest_pages)
 
 

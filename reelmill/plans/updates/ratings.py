@@ -36,6 +36,7 @@ def newest(rows: DataFrame) -> DataFrame:
 
 
 def current_ratings_table(warehouse: Warehouse) -> MergedTable:
+    """The stored current ratings, one per user and film."""
     return MergedTable(warehouse.table("current_ratings"), PAIR, newest)
 
 
@@ -47,6 +48,7 @@ class CurrentHistogram:
         self.counts = summed_table(warehouse.table("current_histogram"), ["movie_id"])
 
     def start(self, latest: DataFrame) -> None:
+        """Replace both tables, from one rating per user and film."""
         self.ratings.start(starting_rows(latest))
         counts = star_histogram(self.ratings.read()).withColumnsRenamed(PLAIN_NAMES)
         self.counts.start(counts.selectExpr("*", "0L AS new_raters"))

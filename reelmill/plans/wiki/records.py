@@ -62,6 +62,7 @@ def rejected(records: DataFrame) -> DataFrame:
 
 
 def with_alternate_titles_folded(films: DataFrame) -> DataFrame:
+    """Move the alternate titles of each record into its field `alt_titles`."""
     return fold_keys_to_map(films, fields.ALTERNATE_TITLE_KEYS, fields.ALTERNATE_TITLES)
 
 

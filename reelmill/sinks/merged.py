@@ -33,6 +33,7 @@ class MergedTable:
         self.table.replace(rows)
 
     def has_merged(self, batch: str) -> bool:
+        """Whether a batch of this name was taken in since `start`, compacted or not."""
         return batch in self.table.parts(with_compacted=True)
 
     def merge(self, batch: str, rows: DataFrame) -> None:
@@ -54,6 +55,7 @@ class MergedTable:
             self.compact()
 
     def read(self) -> DataFrame:
+        """The combined rows. Those that no batch touched are not shuffled while the batches are small."""
         settled, changes = self.table.read_apart()
         if changes is None:
             return self.table.read()

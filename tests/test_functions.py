@@ -185,7 +185,7 @@ def test_a_repeated_key_keeps_its_last_value(spark):
     assert_gives(spark, lambda text: F.to_json(json_values.parse_object_array(text)), arrays)
 
 
-def test_damaged_json_is_judged_as_python_judges_it(spark):
+def test_damaged_json_is_rejected_exactly_when_python_rejects_it(spark):
     rng = random.Random(3)
     whole = '{"a": ["x", "\\u00e9"], "A": null, "b": {"c": 10}}'
     texts = {whole, f"[{whole}, 1]", whole + whole, whole + ',"x":{}', f"[{whole}]]"}
