@@ -22,7 +22,7 @@ from reelmill.runtime import concurrently, staged
 from reelmill.sinks.merged import MergedTable, summed_table
 from reelmill.sinks.warehouse import Warehouse
 from reelmill.sources.tables import read_table
-from reelmill.streaming.runner import await_all, replay, start
+from reelmill.streaming.runner import await_all, replay, start, state_on_disk
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 SESSION_GAP_SECONDS = 1_800
@@ -50,7 +50,7 @@ def keep_histogram(feed: DataFrame, warehouse: Warehouse, every: str | None = No
 def keep_distinct_ratings(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
     """Append each valid rating to table `distinct_ratings` once, and invalid rows to `rejected_live_feed`.
 
-    A repeat may come at any time, so the state keeps every rating; use the RocksDB state store.
+    A repeat may come at any time, so the state keeps every rating, on disk.
     `dropDuplicates` would shuffle every delivery. This aggregate first merges those of a partition,
     and emits a rating only in the batch that it was first seen in, known by the batch's timestamp.
     """
@@ -59,10 +59,9 @@ def keep_distinct_ratings(feed: DataFrame, warehouse: Warehouse, every: str | No
         F.expr("min(batch_time) = max(batch_time) AS is_new")
     )
     new = with_rated_at(seen.where("is_new").drop("is_new"))
-    await_all(
-        start(new, warehouse, "distinct", warehouse.table("distinct_ratings").append, every, "update"),
-        start(invalid(feed), warehouse, "rejected", warehouse.table("rejected_live_feed").append, every),
-    )
+    with state_on_disk(feed.sparkSession):
+        ratings = start(new, warehouse, "distinct", warehouse.table("distinct_ratings").append, every, "update")
+    await_all(ratings, start(invalid(feed), warehouse, "rejected", warehouse.table("rejected_live_feed").append, every))
 
 
 def daily_totals(warehouse: Warehouse) -> MergedTable:

@@ -1,17 +1,25 @@
 """Running a stream batch by batch, and replaying a stored table as a stream."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from reelmill.operators.ordering import split_in_order
-from reelmill.runtime import scratch_folder, shuffles_sized_for
+from reelmill.runtime import scratch_folder, session_settings, shuffles_sized_for
 from reelmill.sinks.warehouse import Warehouse
 
 WAVES = 2
 
+_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_landing_folder(spark: SparkSession, folder: str, schema: StructType | str, **options) -> DataFrame:
     """The Parquet files that arrive anywhere below `folder`, as a stream. `maxFilesPerTrigger` bounds a batch."""
@@ -28,11 +36,14 @@ def start(
 ) -> StreamingQuery:
     """Call `store` with the name and rows of each batch. After a failure a batch comes again, under its name."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(lambda rows, number: store(f"batch-{number}", rows))
-        .trigger(**trigger)
-        .start(outputMode=output_mode, checkpointLocation=f"{warehouse.root}/_progress/{job}")
-    )
+    writer = stream.writeStream.foreachBatch(lambda rows, number: store(f"batch-{number}", rows)).trigger(**trigger)
+    return writer.start(outputMode=output_mode, checkpointLocation=f"{warehouse.root}/_progress/{job}")
+
+
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Queries started in this block keep their state in RocksDB, not on the heap, unless the session says otherwise."""
+    unset = {key: value for key, value in _ROCKSDB.items() if spark.conf.get(key, None) is None}
+    return session_settings(spark, unset)
 
 
 def await_all(*queries: StreamingQuery) -> None:
