@@ -1,16 +1,24 @@
 """Each operator applied, with its production settings, to the whole tables of a source folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.llm.corpus import doc_key, read_corpus
 from reelmill.llm.decontamination import find_contamination
+from reelmill.llm.jaccard_join import jaccard_classes
+from reelmill.llm.licenses import scan_licenses
+from reelmill.llm.maxent import score_texts, train_maxent
 from reelmill.llm.mixing import cyclic_weights, mix_sources, word_count
+from reelmill.llm.neighbours import build_index, search
+from reelmill.llm.pii import find_personal_data, label_by_patterns, train_tagger
+from reelmill.llm.pii_patterns import BASE_KINDS
 from reelmill.llm.quality import classify_quality
 from reelmill.llm.substring_dedup import remove_repeats
+from reelmill.llm.toxicity import score_toxicity, train_toxicity
 from reelmill.runtime import staged
 
 SOURCE_WEIGHTS = (3, 1, 2)
+TOXIC_FROM = 0.7
 
 
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
@@ -21,6 +29,14 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
     return mixed.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source")
 
 
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's toxicity, with lexicon and calibration learned from the labels of two thirds of them."""
+    docs = read_corpus(spark, source, "documents")
+    scored = score_toxicity(docs, train_toxicity(docs, read_corpus(spark, source, "labels").where(~_held_out(3))))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out(3), "score", predicted, "evidence", F.size("clauses").alias("n_clauses"))
+
+
 def deduplicated_texts(spark: SparkSession, source: str) -> DataFrame:
     """Each document without the lines and passages that occurred earlier, and the spans that went."""
     return remove_repeats(read_corpus(spark, source, "documents"))
@@ -32,7 +48,62 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     return classify_quality(read_corpus(spark, source, "documents"), trusted).drop("doc_key")
 
 
+def license_findings(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's license labels, with the places and labels of the pinned phrases as its base findings."""
+    scanned = scan_licenses(read_corpus(spark, source, "documents"))
+    return scanned.withColumn("base", F.expr("filter(detections, found -> found.pinned)")).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.first_word) AS first_word",
+        "array_max(base.first_word) AS last_word",
+        "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's class and number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
+    return jaccard_classes(read_corpus(spark, source, "documents")).drop("doc_key")
+
+
 def benchmark_overlaps(spark: SparkSession, source: str) -> DataFrame:
     """The documents that hold a passage of a benchmark item, with the item and the place."""
     docs, benchmark = read_corpus(spark, source, "documents"), read_corpus(spark, source, "benchmark")
     return find_contamination(docs, benchmark).drop("doc_key")
+
+
+def nearest_neighbours(spark: SparkSession, source: str) -> DataFrame:
+    """The five nearest of all embeddings for every embedding whose id is divisible by 50."""
+    vectors = read_corpus(spark, source, "embeddings")
+    return search(build_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def personal_data(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those that the patterns find."""
+    docs = read_corpus(spark, source, "documents")
+    return find_personal_data(docs, train_tagger(label_by_patterns(docs))).select(
+        "doc_id",
+        *(F.expr(f"bigint(size(filter(base_spans, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in BASE_KINDS),
+        F.sha2(_listed("base_spans"), 256).alias("base_sha256"),
+        _listed("spans").alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
+    )
+
+
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's log10 probability under a maximum-entropy model that learns from four fifths of them."""
+    docs = read_corpus(spark, source, "documents")
+    model = train_maxent(docs.where(~_held_out(5)))
+    total = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select("doc_id", _held_out(5), "n_tokens", "n_known", total, "base_score", "score")
+
+
+def _held_out(folds: int) -> Column:
+    """Whether a row is in the one of `folds` folds that no model learns from. A null id is not."""
+    return F.expr(f"crc32(string(doc_id)) % {folds} <=> 1 AS held_out")
+
+
+def _listed(spans: str) -> Column:
+    return F.expr(f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')")
