@@ -30,6 +30,8 @@ from reelmill.runtime import staged
 WIDTH = 32
 # Each feature is the tokens at these distances before the predicted one: a bigram, a trigram and a skip.
 FEATURES = ((1,), (1, 2), (2,))
+# So many of them also choose the slot. Paired with the class, the others are too sparse to learn.
+SLOT_FEATURES = 1
 SMOOTHING = 0.5
 
 _SLOTS = WIDTH * WIDTH
@@ -70,7 +72,7 @@ class Softmaxes:
         counts = self.slot_counts.reshape(WIDTH, WIDTH)
         class_prior = np.log(counts.sum(axis=1) / counts.sum(), dtype=np.float32)
         slot_prior = np.log(counts / counts.sum(axis=1, keepdims=True), dtype=np.float32).take(classes, axis=0)
-        slot_rows = (contexts + classes + 1) & (self.weights.shape[1] - 1)
+        slot_rows = (contexts[:SLOT_FEATURES] + classes + 1) & (self.weights.shape[1] - 1)
         for rows, scores, chosen in ((contexts, class_prior, classes), (slot_rows, slot_prior, places)):
             for table, used in zip(self.weights, rows):
                 scores = scores + table.take(used, axis=0)
