@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelmill.llm.bloom import build_bloom_filter
 from reelmill.llm.chosen_path import EMBEDDING, candidate_clusters, components, embed
 from reelmill.llm.corpus import annotate, doc_key, keyed_texts
-from reelmill.llm.tokens import Tokens, gram_hashes
+from reelmill.llm.tokens import shingle_sets
 from reelmill.operators.components import connected_components
 from reelmill.runtime import staged
 
@@ -43,7 +43,7 @@ def jaccard_classes(
     texts = keyed_texts(docs)
 
     def summaries(chunk: pa.RecordBatch) -> dict:
-        shingles, bounds = _shingle_sets(chunk["text"], shingle_words)
+        shingles, bounds = shingle_sets(chunk["text"], shingle_words)
         sums = np.diff(np.concatenate([np.zeros(1, np.uint64), np.cumsum(shingles)])[bounds]).view(np.int64)
         set_ids = np.where(np.diff(bounds) > 0, sums, chunk["doc_key"].to_numpy())
         return {"set_id": set_ids, "size": np.diff(bounds), **embed(shingles, bounds)}
@@ -82,20 +82,6 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
     return rows.groupBy("doc_key").agg(F.min("row").alias("row")).join(staged(leaders), "doc_key").select("row.*")
 
 
-def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingle hashes of all texts, one text after the other, and their bounds."""
-    tokens = Tokens.of(pc.utf8_lower(texts))
-    words, sets = tokens.hashes(), [np.zeros(0, np.uint64)]
-    shingles = gram_hashes(words, range(shingle_words))
-    for start, end in zip(tokens.bounds, tokens.bounds[1:]):
-        if end - start < shingle_words:
-            sets.append(gram_hashes(words[start:end], range(shingle_words))[:1])
-        else:
-            ordered = np.sort(shingles[start : end - shingle_words + 1])
-            sets.append(ordered[np.append(True, ordered[1:] != ordered[:-1])])
-    return np.concatenate(sets), np.cumsum(list(map(len, sets)))
-
-
 def _verified_links(
     clusters: DataFrame, sets: DataFrame, texts: DataFrame, threshold: float, shingle_words: int
 ) -> DataFrame:
@@ -116,7 +102,7 @@ def _verified_links(
 
     def shingles_if_wanted(chunk: pa.RecordBatch) -> dict:
         passes = np.isin(np.arange(len(chunk)), wanted.passing(chunk["doc_key"].to_numpy()))
-        shingles, bounds = _shingle_sets(pc.if_else(passes, chunk["text"], ""), shingle_words)
+        shingles, bounds = shingle_sets(pc.if_else(passes, chunk["text"], ""), shingle_words)
         return {"shingles": pa.ListArray.from_arrays(bounds.astype(np.int32), shingles.view(np.int64))}
 
     shingled = annotate(texts, shingles_if_wanted, "shingles array<bigint>", keep=["doc_key"])

@@ -21,7 +21,7 @@ bsd-3-clause   endorse         (?:may|shall) (?:not )?be used to endorse or prom
 bsd-4-clause   advertising     all advertising materials mentioning features or use of this software
 apache-1.1     apache          this product includes software developed by the apache software foundation
 apache-2       reproduction    terms and conditions for use reproduction and distribution
-gpl-2          licenses        the licenses for most software are designed to take away your freedom
+gpl-2          freedom         the licenses for most software are designed to take away your freedom
 gpl-3          copyleft        gnu general public license is a free copyleft license for software
 agpl-3         cooperation     ensure cooperation with the community in the case of network server software
 lgpl-2.1       designated      applies to some specially designated software packages typically libraries

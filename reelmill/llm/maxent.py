@@ -28,10 +28,10 @@ from reelmill.runtime import staged
 
 # The number of classes, and of slots in each.
 WIDTH = 32
-# Each feature is the tokens at these distances before the predicted one: a bigram, a trigram and a skip.
-FEATURES = ((1,), (1, 2), (2,))
-# So many of them also choose the slot. Paired with the class, the others are too sparse to learn.
-SLOT_FEATURES = 1
+# Each feature is the tokens at these distances before the predicted one: a bigram, a skip and a trigram.
+FEATURES = ((1,), (2,), (1, 2))
+# So many of them also choose the slot. Paired with the class, the trigram is too sparse to learn.
+SLOT_FEATURES = 2
 SMOOTHING = 0.5
 
 _SLOTS = WIDTH * WIDTH

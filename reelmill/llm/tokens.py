@@ -90,3 +90,17 @@ def lists_by_owner(values: np.ndarray | pa.Array, owner: np.ndarray, texts: int)
     """For each of `texts` texts, the list of the values that it owns."""
     offsets = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=texts))])
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values.take(np.argsort(owner, kind="stable")))
+
+
+def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingle hashes of all texts, one text after the other, and their bounds."""
+    tokens = Tokens.of(pc.utf8_lower(texts))
+    words, sets = tokens.hashes(), [np.zeros(0, np.uint64)]
+    shingles = gram_hashes(words, range(shingle_words))
+    for start, end in zip(tokens.bounds, tokens.bounds[1:]):
+        if end - start < shingle_words:
+            sets.append(gram_hashes(words[start:end], range(shingle_words))[:1])
+        else:
+            ordered = np.sort(shingles[start : end - shingle_words + 1])
+            sets.append(ordered[np.append(True, ordered[1:] != ordered[:-1])])
+    return np.concatenate(sets), np.cumsum(list(map(len, sets)))

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.llm import clause_grammar as grammar
+from reelmill.llm.chosen_path import EMBEDDING, embed
 from reelmill.llm.corpus import annotate, hash_sample, texts_of
+from reelmill.llm.tokens import shingle_sets
 from reelmill.runtime import staged
 
 # The English words of each class of the grammar.
@@ -36,6 +38,8 @@ STEM_LENGTHS = range(4, 9)
 _CLASS_OF = {word: name for name, words in WORD_CLASSES.items() for word in words.split()}
 _SENTENCE = re.compile(r"[^.!?\n]+[.!?]*[\"”»]?")
 _TOKEN = re.compile(r"\w++(?:'\w++)?|[;\"“”„«»]")
+_BANDS = 8
+_BLAME_DISCOUNT = 0.3
 _MAX_CLAUSE_WEIGHT = 1e6
 _LEAST_EVIDENCE = 0.05
 _CLAUSES = "n_words bigint, clauses array<struct<kind: string, start: int, end: int, weight: double>>"
@@ -65,12 +69,13 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn at most `max_entries` words and stems, and the calibration, from `labels` (`doc_id`, `toxic`).
 
-    At most `max_training_docs` labelled documents are used. Null ids and labels other than 0 and 1
-    are ignored, and a text with both labels is toxic. Unless both labels occur, nothing is learned.
+    At most `max_training_docs` labelled documents are used, and of near copies only one. Null ids and
+    labels other than 0 and 1 are ignored, and a text with both labels is toxic. Unless both labels
+    occur, nothing is learned.
     """
     valid = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     examples = texts_of(docs, "doc_id").join(F.broadcast(hash_sample(valid, max_training_docs, "doc_id")), "doc_id")
-    examples = staged(examples.groupBy("text").agg(F.max("toxic").cast("int").alias("toxic")))
+    examples = _without_near_copies(staged(examples.groupBy("text").agg(F.max("toxic").cast("int").alias("toxic"))))
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     if toxic in (0, total):
         return ToxicityModel()
@@ -135,6 +140,18 @@ def _match(machine: grammar.Transducer, symbols: tuple[str, ...], severities: tu
             path, worst = 1.0, 0.0
 
 
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """The examples that come first in all their min-hash bands.
+
+    Otherwise every rare word of a much-copied toxic document would pass for an insult.
+    """
+    keyed = examples.withColumn("key", F.xxhash64("text"))
+    embedded = annotate(keyed, lambda chunk: embed(*shingle_sets(chunk["text"], 5)), EMBEDDING, keep=["key", "toxic"])
+    bands = F.array(*(F.xxhash64(F.lit(band), "toxic", F.slice("tokens", 2 * band + 1, 2)) for band in range(_BANDS)))
+    firsts = embedded.select("key", F.explode(bands).alias("band")).groupBy("band").agg(F.min("key").alias("key"))
+    return staged(keyed.join(firsts.groupBy("key").count().where(f"count = {_BANDS}"), "key").select("text", "toxic"))
+
+
 def _forms_by_text(chunk: pa.RecordBatch) -> Iterator[set[str]]:
     forms = cache(_forms)
     return (set().union(*map(forms, set(_words(text)))) for text in chunk["text"].to_pylist())
@@ -152,10 +169,7 @@ def _telling_forms(examples: DataFrame, toxic_share: float, limit: int) -> list[
 
 
 def _severities(examples: DataFrame, candidates: list[str], max_rows: int) -> dict[str, float]:
-    """Fit a noisy-or model by EM, so that a word gets no blame for documents which other words explain.
-
-    Without that, every rare word of a much-copied toxic document would pass for an insult.
-    """
+    """Fit a noisy-or model by EM, so that a word gets no blame for documents which other words explain."""
     numbers = {form: number for number, form in enumerate(candidates)}
 
     def present(chunk: pa.RecordBatch) -> dict:
@@ -165,10 +179,11 @@ def _severities(examples: DataFrame, candidates: list[str], max_rows: int) -> di
     form, doc = pc.list_flatten(table["forms"]).to_numpy(), pc.list_parent_indices(table["forms"]).to_numpy()
     docs, is_toxic = np.bincount(form, minlength=len(candidates)), table["toxic"].to_numpy()[doc] == 1
     form, doc = form[is_toxic], doc[is_toxic]
-    toxic, strength = np.bincount(form, minlength=len(candidates)), np.full(len(candidates), 0.1)
+    toxic, strength = np.bincount(form, minlength=len(candidates)), np.full(len(candidates), 0.3)
     for _ in range(30):
         explained = 1 - 0.99 * np.exp(np.bincount(doc, np.log1p(-strength[form])))
-        strength *= np.bincount(form, 1 / explained[doc], len(candidates)) / (docs + 1)
+        blame = strength * np.bincount(form, 1 / explained[doc], len(candidates))
+        strength = np.maximum(blame - _BLAME_DISCOUNT, 0) / (docs + 1)
     severity = (toxic / (docs + 1)) ** 2
     return {candidates[number]: float(severity[number]) for number in np.flatnonzero(strength > 0.05)}
 
