@@ -1,18 +1,19 @@
 """Filling in missing main genres from the plot and tagline, by naive Bayes on their words."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.entries import first_entry_name
 from reelmill.models import held_out_by
+from reelmill.operators.dedup import keep_first
+from reelmill.operators.skew import join_many_to_one
 from reelmill.plans.catalog.cleaning import cleaned, read_spread_catalog
-from reelmill.runtime import checkpointed
+from reelmill.runtime import checkpointed, checkpointed_with
 
-# These bound the model, which every task holds, at 50 MB. Genres beyond the commonest are typing errors.
-VOCABULARY_SIZE = 65_536
-MAX_GENRES = 100
+SMOOTHING = 0.3
+
+# Logarithms are added as whole millionths, so that equal texts score alike in whatever order they are summed.
+_UNIT = 1_000_000
 
 
 def predict_missing_genres(spark: SparkSession, source: str) -> DataFrame:
@@ -21,24 +22,30 @@ def predict_missing_genres(spark: SparkSession, source: str) -> DataFrame:
 
 
 def predicted_genres(catalog: DataFrame) -> DataFrame:
-    """Fit on the typed rows with a main genre. A row without text gets the commonest genre."""
-    # The constant word keeps the vocabulary from ever being empty.
-    text = F.lower(F.upper(F.concat_ws(" ", F.lit("film"), "overview", "tagline")))
-    rows = catalog.withColumn("genre", F.nullif(first_entry_name("genres"), F.lit(""))).select(
-        "line_no",
-        "genre",
-        (F.isnotnull("genre") & ~held_out_by("id")).alias("trains"),
-        F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)).alias("words"),
-    )
-    rows = checkpointed(rows)
+    """Fit on all typed rows with a main genre. A row without a known word gets the commonest genre.
+
+    The model is a table of counts by word and genre, so it holds any number of both.
+    """
+    text = F.lower(F.upper(F.concat_ws(" ", "overview", "tagline")))
+    # Every row also has the empty word, whose counts are the sizes of the genres.
+    words = F.array_append(F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)), "")
+    rows = catalog.withColumn("genre", F.nullif(first_entry_name("genres"), F.lit("")))
+    trains = F.isnotnull("genre") & ~held_out_by("id")
+    rows = checkpointed(rows.select("line_no", "genre", trains.alias("trains"), words.alias("words")))
     training, wanted = rows.where("trains"), rows.where("NOT trains")
-    genres = [row.genre for row in training.groupBy("genre").count().orderBy(F.desc("count"), "genre").take(MAX_GENRES)]
-    if not genres:
-        return wanted.selectExpr("line_no", "genre", "string(NULL) AS predicted_genre")
-
-    known = F.lit(genres)
-    training = training.withColumn("label", F.array_position(known, F.col("genre")) - 1).where("label >= 0")
-    vectors = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE).fit(training)
-    model = NaiveBayes(smoothing=0.3).fit(vectors.transform(training))
-    predicted = model.transform(vectors.transform(wanted))
-    return predicted.select("line_no", "genre", F.get(known, F.col("prediction").cast("int")).alias("predicted_genre"))
+
+    counts = checkpointed(training.select("genre", F.explode("words").alias("word")).groupBy("word", "genre").count())
+    gain = f"bigint({_UNIT} * IF(word = '', ln(count), ln(1 + count / {SMOOTHING}D))) AS gain"
+    evidence = counts.groupBy("word").agg(F.expr(f"collect_list(struct(genre AS predicted_genre, {gain})) AS gains"))
+    evidence, vocabulary = checkpointed_with(evidence, size=F.count_if(F.col("word") != ""))
+    # What any known word costs a genre, before the gain for having been seen in it.
+    cost = f"bigint({_UNIT} * ln(sum(IF(word = '', 0, count)) / {SMOOTHING}D + {max(vocabulary['size'], 1)})) AS cost"
+    costs = counts.groupBy(F.expr("genre AS predicted_genre")).agg(F.expr(cost))
+
+    mentions = join_many_to_one(wanted.select("line_no", F.explode("words").alias("word")), evidence, "word", "line_no")
+    lengths = mentions.groupBy("line_no").agg(F.expr("count(1) - 1 AS known_words"))
+    gains = mentions.select("line_no", F.inline("gains")).groupBy("line_no", "predicted_genre")
+    gains = checkpointed(gains.agg(F.expr("sum(gain) AS gain")).join(lengths, "line_no"))
+    scored = join_many_to_one(gains, costs, "predicted_genre", "line_no")
+    best = keep_first(scored, ["line_no"], [F.expr("known_words * cost - gain"), "predicted_genre"])
+    return wanted.join(best, "line_no", "left").select("line_no", "genre", "predicted_genre")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelmill.models import held_out_by
 from reelmill.operators.dedup import top_per_key
 from reelmill.operators.numbering import with_sorted_index
-from reelmill.operators.overlap import top_overlaps
+from reelmill.operators.sketches import estimated_overlaps
 from reelmill.operators.skew import find_skew, join_counted
 from reelmill.plans.ratings.validation import PAIR, read_current
 from reelmill.runtime import checkpointed_with, concurrently, full_parallelism, staged
@@ -22,27 +22,32 @@ POPULARITY_WEIGHT = 10
 _PLACES_PER_ROW = 10_000
 
 
-def recommend_films(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store table `recommendations`: ten unrated films for every user, learnt without the held-out ratings."""
+def recommend_films(
+    spark: SparkSession, source: str, target: str | None = None, neighbours: int = NEIGHBOURS
+) -> DataFrame:
+    """Store table `recommendations`: ten unrated films for every user, learnt without the held-out ratings.
+
+    A rated film votes for so many `neighbours`. More of them give more varied lists, for more work.
+    """
     training = staged(read_current(spark, source).where(~held_out_by("line_no")).select(*PAIR))
-    return Warehouse(spark, target).store("recommendations", recommend(training))
+    return Warehouse(spark, target).store("recommendations", recommend(training, neighbours=neighbours))
 
 
-def recommend(rated: DataFrame, count: int = 10) -> DataFrame:
+def recommend(rated: DataFrame, count: int = 10, neighbours: int = NEIGHBOURS) -> DataFrame:
     """The `count` best films for each user of the stored, distinct (`user_id`, `movie_id`) pairs.
 
-    Each rated film votes for its nearest neighbours with the share of its audience that also
+    Each rated film votes for its nearest `neighbours` with the estimated share of its audience that
     rated them, and popular films get a vote from everyone. Users and films are never crossed:
     the work is a fixed multiple of the number of ratings.
     """
     spark = rated.sparkSession
-    neighbours, chart, hot_users = concurrently(
-        spark, lambda: _neighbours(rated), lambda: _chart(rated), lambda: find_skew(rated, "user_id")
+    votes, chart, hot_users = concurrently(
+        spark, lambda: _neighbours(rated, neighbours), lambda: _chart(rated), lambda: find_skew(rated, "user_id")
     )
     if not hot_users:
         # Votes outnumber ratings severalfold. Cast in their user's partition, they need no shuffle.
         rated = rated.repartition(full_parallelism(spark), "user_id")
-    related = join_counted(rated, *neighbours, "movie_id", "user_id").select("user_id", "other", "score")
+    related = join_counted(rated, *votes, "movie_id", "user_id").select("user_id", "other", "score")
     popular = join_counted(_chart_places(rated, count), *chart, "place", "user_id").select(*PAIR, "score")
     vetoes = rated.selectExpr(*PAIR, "double('-infinity') AS score")
     scored = vetoes.union(related).union(popular).groupBy(*PAIR).agg(F.expr("sum(score) AS score"))
@@ -50,9 +55,9 @@ def recommend(rated: DataFrame, count: int = 10) -> DataFrame:
     return best.select("user_id", "rank_no", "movie_id", "score")
 
 
-def _neighbours(rated: DataFrame) -> tuple[DataFrame, int]:
+def _neighbours(rated: DataFrame, count: int) -> tuple[DataFrame, int]:
     """The `score` that each film gives each `other` film near it, and the number of such rows."""
-    overlaps = top_overlaps(rated.selectExpr("movie_id AS item", "user_id AS member"), NEIGHBOURS, MIN_SHARED_RATERS)
+    overlaps = estimated_overlaps(rated.selectExpr("movie_id AS item", "user_id AS member"), count, MIN_SHARED_RATERS)
     scores = overlaps.selectExpr("item AS movie_id", "other", f"shared / (size + {AUDIENCE_PRIOR}) AS score")
     scores, size = checkpointed_with(scores, rows=F.count("*"))
     return scores, size["rows"]

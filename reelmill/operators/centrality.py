@@ -5,8 +5,10 @@ teams' totals, less what that counts too often: the member itself, and neighbour
 shares more than one team. Only those repeats are listed, and huge teams do not add to them:
 
 * Members with exactly the same teams are one weighted node, however often a team is copied.
-* The few giant teams are regrouped into pools, one for each combination of them. A member belongs
-  to one pool and draws on every pool that has a giant in common with it, so none is met twice.
+* Giant teams are regrouped into pools, one for each combination of them that occurs. A member
+  belongs to one pool, whose total includes every pool that has a giant in common with it.
+
+So two things are still paired: the nodes of a team that is no giant, and the pools of a giant.
 """
 
 from pyspark.sql import DataFrame
@@ -17,10 +19,9 @@ from reelmill.runtime import checkpointed, checkpointed_with, shuffles_sized_for
 
 ITERATIONS_PER_CHECKPOINT = 4
 GIANT_SIZE = 1_000
-MAX_GIANTS = 6
 
-# Nodes are numbered from 0 up. A pool is minus the bits of its giants, and teams lie below the pools.
-_POOLS = 2**MAX_GIANTS - 1
+# Nodes are numbered from 0 up, teams from -1 down, and pools from here down.
+_FIRST_POOL = -(2**62)
 
 
 def comembership_rank(
@@ -30,14 +31,14 @@ def comembership_rank(
     spark = memberships.sparkSession
     memberships, size = checkpointed_with(memberships, rows=F.count("*"))
     skew = Skew() if size["rows"] <= hot_key_rows(spark) else None
-    memberships = checkpointed(_in_teams_and_pools(memberships, giant_size, skew))
+    memberships, overlaps = _in_teams_and_pools(memberships, giant_size, skew)
     members, totals = checkpointed_with(_members(memberships), members=F.count("*"))
     nodes = checkpointed(_nodes(members))
     links = checkpointed(join_many_to_one(memberships, nodes.drop("teams"), "member", "team", skew=skew).drop("member"))
-    to_hubs, from_hubs = _hub_links(links, _repeated_neighbours(links))
+    to_hubs, from_hubs = _hub_links(links, _repeated_neighbours(links, overlaps))
     from_hubs = checkpointed(from_hubs)
 
-    hub_sizes = to_hubs.groupBy("hub").agg(F.expr("sum(weight) AS value"))
+    hub_sizes = _with_overlapping(to_hubs.groupBy("hub").agg(F.expr("sum(weight) AS value")), overlaps)
     degrees = _weighted_sums(join_many_to_one(from_hubs, hub_sizes, "hub", "node", skew=skew), "node")
     degrees = checkpointed(degrees.toDF("node", "neighbours"))
     shares = join_many_to_one(to_hubs, degrees, "node", "hub", skew=skew)
@@ -51,7 +52,7 @@ def comembership_rank(
         clustered(from_hubs, "hub", "node", skew) as incoming,
     ):
         for iteration in range(1, iterations + 1):
-            hub_totals = _weighted_sums(outgoing.join(scores), "hub")
+            hub_totals = _with_overlapping(_weighted_sums(outgoing.join(scores), "hub"), overlaps)
             received = _weighted_sums(incoming.join(hub_totals), "node")
             scores = received.selectExpr("node", f"{(1 - damping) * start!r}D + {damping!r}D * value AS value")
             if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
@@ -63,19 +64,32 @@ def comembership_rank(
     )
 
 
-def _in_teams_and_pools(memberships: DataFrame, giant_size: int, skew: Skew | None) -> DataFrame:
-    """The memberships of teams of two or more, by team number and with `team_size`. A pool counts as largest."""
+def _in_teams_and_pools(
+    memberships: DataFrame, giant_size: int, skew: Skew | None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The memberships of teams of two or more, by team number and with `team_size`; a pool counts as largest.
+
+    If there are pools, also every two that overlap, as `hub` and `pool`. Each overlaps itself.
+    """
     teams = memberships.groupBy("team").agg(F.expr("count(1) AS team_size")).where("team_size > 1")
-    teams = checkpointed(teams.selectExpr("*", f"{-_POOLS - 1} - monotonically_increasing_id() AS number"))
+    teams, size = checkpointed_with(
+        teams.selectExpr("*", "-1 - monotonically_increasing_id() AS number"), largest=F.max("team_size")
+    )
     numbered = join_many_to_one(memberships, teams, "team", "member", skew=skew)
-    numbered = numbered.selectExpr("member", "number AS team", "team_size")
+    numbered = checkpointed(numbered.selectExpr("member", "number AS team", "team_size"))
+    if (size["largest"] or 0) <= giant_size:
+        return numbered, None
+
+    in_giants = numbered.where(f"team_size > {giant_size}")
+    pooled = checkpointed(_members(in_giants))
+    pools = checkpointed(_nodes(pooled).selectExpr("teams", "member", f"{_FIRST_POOL} - node AS pool"))
+    in_pools = join_many_to_one(pooled, pools.drop("member"), "teams", "member", skew=skew)
+    regrouped = numbered.where(f"team_size <= {giant_size}").union(in_pools.select("member", "pool", F.lit(2**63 - 1)))
 
-    giants = [row.number for row in teams.where(f"team_size > {giant_size}").sort(F.desc("team_size")).take(MAX_GIANTS)]
-    if not giants:
-        return numbered
-    bit = " + ".join(f"IF(team = {giant}, {1 << place}, 0)" for place, giant in enumerate(giants))
-    pools = numbered.where(f"{bit} > 0").groupBy("member").agg(F.expr(f"-bit_or({bit})"), F.lit(2**63 - 1))
-    return numbered.where(f"{bit} = 0").union(pools)
+    giants = checkpointed(pools.join(in_giants, "member").select("team", "pool"))
+    busy = skew_from_counts(giants.groupBy("team").agg(F.expr("pow(count(1), 2) AS pairs")), "team", "pairs")
+    met = join_many_to_one(giants, giants.toDF("team", "hub").hint("merge"), "team", "pool", skew=busy)
+    return checkpointed(regrouped), checkpointed(met.select("hub", "pool").distinct())
 
 
 def _members(memberships: DataFrame) -> DataFrame:
@@ -95,13 +109,15 @@ def _nodes(members: DataFrame) -> DataFrame:
     return nodes.withColumn("node", F.monotonically_increasing_id())
 
 
-def _drawn_on(links: DataFrame) -> DataFrame:
-    """The teams and pools whose members are a node's neighbours: its own, and the pools that overlap its pool."""
-    overlapping = f"filter(sequence(-{_POOLS}L, -1L), pool -> (-pool & -team) != 0)"
-    return links.selectExpr("node", f"explode(IF(team >= -{_POOLS}, {overlapping}, array(team))) AS team")
+def _with_overlapping(hub_totals: DataFrame, overlaps: DataFrame | None) -> DataFrame:
+    """Make each pool's `value` the sum over all pools that it overlaps."""
+    if overlaps is None:
+        return hub_totals
+    passed_on = hub_totals.join(overlaps, "hub", "left").groupBy(F.coalesce("pool", "hub").alias("hub"))
+    return passed_on.agg(F.expr("sum(value) AS value"))
 
 
-def _repeated_neighbours(links: DataFrame) -> DataFrame:
+def _repeated_neighbours(links: DataFrame, overlaps: DataFrame | None) -> DataFrame:
     """Each pair of nodes that share several teams, once, with the `surplus` beyond the first team.
 
     Of two shared teams, the smaller is the largest team of neither node. So a node's largest
@@ -115,11 +131,16 @@ def _repeated_neighbours(links: DataFrame) -> DataFrame:
     met = join_many_to_one(searched, partners.hint("merge"), "team", "node", skew=busy_teams)
     pairs = (
         met.where("largest < other_largest OR largest = other_largest AND node < other")
-        .groupBy("node", "twins", "other", "other_twins", "largest.team")
+        .groupBy("node", "twins", "other", "other_twins", "largest.team", F.expr("other_largest.team AS other_team"))
         .count()
     )
-    also_there = _drawn_on(links).selectExpr("node AS other", "team", "1 AS in_largest")
-    surplus = pairs.join(also_there, ["other", "team"], "left").selectExpr(
+    pairs = pairs.join(links.selectExpr("node AS other", "team", "1 AS in_largest"), ["other", "team"], "left")
+    if overlaps is not None:
+        pairs = pairs.join(
+            overlaps.selectExpr("hub AS team", "pool AS other_team", "1 AS met"), ["team", "other_team"], "left"
+        )
+        pairs = pairs.withColumn("in_largest", F.coalesce("in_largest", "met"))
+    surplus = pairs.selectExpr(
         "node", "twins", "other", "other_twins", "count + coalesce(in_largest, 0) - 1 AS surplus"
     )
     return surplus.where("surplus > 0")
@@ -133,8 +154,7 @@ def _hub_links(links: DataFrame, repeated: DataFrame) -> tuple[DataFrame, DataFr
     nodes = links.where("team = largest.team")
     to_hubs = links.selectExpr("node", "team AS hub", "twins AS weight").union(nodes.selectExpr("node", "node", "1"))
     from_hubs = (
-        _drawn_on(links)
-        .selectExpr("team AS hub", "node", "1L AS weight")
+        links.selectExpr("team AS hub", "node", "1L AS weight")
         .union(nodes.selectExpr("node", "node", "-(twins * (team_count - 1) + 1)"))
         .union(repeated.selectExpr("stack(2, other, node, -other_twins * surplus, node, other, -twins * surplus)"))
     )

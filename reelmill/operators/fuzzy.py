@@ -5,14 +5,20 @@ text, shifted by at most `k` characters. Each text is therefore keyed by what is
 blanking every choice of `k` segments, and each probe by the same choices under every possible
 shift. The number of keys does not depend on the length of the text, and only texts that agree on
 most of their characters are ever compared. The idea is that of Li et al., "Pass-Join" (2011).
+
+Texts with a long part in common crowd the key that blanks the rest of them. Under one key, two
+texts differ only in what was blanked, so a crowded key's texts are keyed again on just that.
 """
 
+import math
 from collections.abc import Sequence
+from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.runtime import full_parallelism
+from reelmill.runtime import checkpointed, checkpointed_with, full_parallelism
 
 SEGMENTS = 8
 
@@ -23,19 +29,42 @@ def edit_distance_join(probes: DataFrame, texts: DataFrame, max_edits: int, on:
     Adds their Levenshtein `distance`. A probe has several times as many keys as a text, so make
     the smaller table the probes, and remove repeated texts from both sides first.
     """
-    if not 1 <= max_edits < SEGMENTS:
-        raise ValueError(f"max_edits must be from 1 to {SEGMENTS - 1}")
-    keyed_probes = _with_keys(probes, "probe", max_edits, max_edits)
-    keyed_texts = _with_keys(texts, "text", max_edits, 0)
-    # Spark's size estimate ignores how far the keys multiply the rows, so it must not broadcast.
-    candidates = keyed_probes.join(keyed_texts.hint("merge"), ["_key", *on]).drop("_key")
+    candidates = candidate_pairs(probes, texts, max_edits, on)
     measured = candidates.withColumn("distance", F.levenshtein("probe", "text", max_edits))
     return measured.where("distance >= 0").distinct()
 
 
-def _with_keys(df: DataFrame, text: str, blanks: int, max_shift: int) -> DataFrame:
-    """One row per choice of blanked segments and of how much longer each has become."""
-    choices = df.where(f"{text} IS NOT NULL").repartition(full_parallelism(df.sparkSession), text)
+def candidate_pairs(probes: DataFrame, texts: DataFrame, max_edits: int, on: Sequence[str] = ()) -> DataFrame:
+    """The pairs that share a key, once for each such key.
+
+    Under any key a probe meets no more texts than it has keys, unless so little of them is left
+    unmatched that nearly all lie within `max_edits`. Adaptive execution splits such a key.
+    """
+    if not 1 <= max_edits < SEGMENTS:
+        raise ValueError(f"max_edits must be from 1 to {SEGMENTS - 1}")
+    growths = product(range(-max_edits, max_edits + 1), repeat=max_edits)
+    keys_per_probe = math.comb(SEGMENTS, max_edits) * sum(sum(map(abs, growth)) <= max_edits for growth in growths)
+    probes = probes.select("*", F.col("probe").alias("_rest"), F.xxhash64(F.lit(0), *on).alias("_key"))
+    texts = checkpointed(texts.select("*", F.col("text").alias("_rest"), F.xxhash64(F.lit(0), *on).alias("_key")))
+    found = []
+    while True:
+        probes, texts = _with_keys(probes, max_edits, max_edits), _with_keys(texts, max_edits, 0)
+        counts = texts.where(F.length("_rest") > max_edits).groupBy("_key").count()
+        crowded, size = checkpointed_with(counts.where(f"count > {keys_per_probe}").select("_key"), keys=F.count("*"))
+        settled = texts.join(crowded, "_key", "left_anti") if size["keys"] else texts
+        # Spark's size estimate ignores how far the keys multiply the rows, so it must not broadcast.
+        found.append(probes.drop("_rest").join(settled.drop("_rest").hint("merge"), ["_key", *on]).drop("_key"))
+        if not size["keys"]:
+            return reduce(DataFrame.unionByName, found)
+        probes, texts = (checkpointed(side.join(crowded, "_key", "left_semi").distinct()) for side in (probes, texts))
+
+
+def _with_keys(df: DataFrame, blanks: int, max_shift: int) -> DataFrame:
+    """One row per choice of blanked segments of `_rest`, and of how much longer each has become.
+
+    What is left goes into `_key`, and what was blanked is the new `_rest`.
+    """
+    choices = df.where("_rest IS NOT NULL").repartition(full_parallelism(df.sparkSession), "_rest", "_key")
     previous, shift_left = "-1", str(max_shift)
     for blank in range(blanks):
         segments = f"sequence({previous} + 1, {SEGMENTS - blanks + blank})"
@@ -45,12 +74,16 @@ def _with_keys(df: DataFrame, text: str, blanks: int, max_shift: int) -> DataFra
 
     growths = [f"_growth_{blank}" for blank in range(blanks)]
     segments = [f"_segment_{blank}" for blank in range(blanks)]
-    choices = choices.selectExpr("*", f"bigint(length({text})) - {' - '.join(growths)} AS _length")
-
-    pieces = []
-    for number, (after, before) in enumerate(zip(["-1", *segments], [*segments, str(SEGMENTS)])):
-        start, end = f"_length * ({after} + 1) DIV {SEGMENTS}", f"_length * {before} DIV {SEGMENTS}"
-        shifted_start = " + ".join([start, "1", *growths[:number]])
-        pieces.append(f"substring({text}, int({shifted_start}), int({end} - {start}))")
-    key = F.expr(f"xxhash64(_length, {', '.join(segments + pieces)})")
-    return choices.where("_length >= 0").select(*df.columns, key.alias("_key"))
+    choices = choices.selectExpr("*", f"bigint(length(_rest)) - {' - '.join(growths)} AS _length")
+
+    cuts = ["0"]
+    for blank, segment in enumerate(segments):
+        cuts.append(" + ".join([f"_length * {segment} DIV {SEGMENTS}", *growths[:blank]]))
+        cuts.append(" + ".join([f"_length * ({segment} + 1) DIV {SEGMENTS}", *growths[: blank + 1]]))
+    bounds = list(zip(cuts, [*cuts[1:], "length(_rest)"]))
+    pieces = [f"substring(_rest, int({start}) + 1, int({end} - ({start})))" for start, end in bounds]
+    key = F.expr(f"xxhash64(_key, _length, {', '.join(segments + pieces[::2])})")
+    possible = " AND ".join(["_length >= 0", *(f"{start} <= {end}" for start, end in bounds[1::2])])
+    return choices.where(possible).withColumns(
+        {"_key": key, "_rest": F.expr(" || ".join(pieces[1::2]))}
+    ).select(*df.columns)

@@ -85,8 +85,8 @@ def _lists_per_tile(entries: DataFrame, long_lists: Skew) -> DataFrame:
     own_tiles = F.explode(F.array_distinct("owners"))
     if not long_lists:
         return _as_lists(entries).withColumn("tile", own_tiles)
-    is_long = long_lists.is_hot("member")
-    slices = _as_lists(entries.where(is_long), long_lists.slice_of("member", "item"))
+    entries, is_long = long_lists.sized(entries, "member"), F.col("_slices") > 1
+    slices = _as_lists(entries.where(is_long), F.pmod(F.hash("item"), "_slices"))
     wanted = entries.where(is_long).select("member", "tile").distinct()
     sliced = join_many_to_one(wanted, slices, "member", "tile", skew=long_lists)
     return _as_lists(entries.where(~is_long)).withColumn("tile", own_tiles).unionByName(sliced)

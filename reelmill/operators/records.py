@@ -120,7 +120,7 @@ def _collect_fields(fields: DataFrame, max_columns: int) -> list[str]:
     """The sorted values of `field`, to become columns. Fails if no table could be that wide."""
     found = sorted(row.field for row in fields.select("field").take(max_columns + 1))
     if len(found) > max_columns:
-        raise ValueError(f"The records have more than {max_columns} different keys; keep them as one row per cell")
+        raise ValueError(f"The records have more than {max_columns} keys; raise max_columns or keep one row per cell")
     return found
 
 

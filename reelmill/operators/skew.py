@@ -5,24 +5,18 @@ one side is usually an aggregate, so hot keys are looked for and salted explicit
 found, the plan is the plain join.
 """
 
-import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.runtime import estimated_bytes
+from reelmill.runtime import checkpointed_with, estimated_bytes
 
 HOT_KEY_ROWS_SETTING = "spark.reelmill.hotKeyRows"
 BROADCAST_ROWS_SETTING = "spark.reelmill.broadcastRows"
 
-# A key outside the most frequent 1,000 holds under 0.1% of the rows and joins unsalted.
-MAX_HOT_KEYS = 1_000
-MAX_SLICES = 4_096
-
 _BYTES_PER_KEY = 8
 
 
@@ -38,26 +32,25 @@ def fits_broadcast(spark: SparkSession, rows: int) -> bool:
 
 @dataclass(frozen=True)
 class Skew:
-    """The hot values of a key column, most frequent first, and how many slices each is cut into."""
+    """The hot values of a key column as `_hot_key`, each with the `_slices` that its rows need."""
 
-    hot: tuple[Any, ...] = ()
-    slices: int = 1
+    hot: DataFrame | None = None
 
     def __bool__(self) -> bool:
-        return bool(self.hot)
+        return self.hot is not None
 
-    def is_hot(self, key: str) -> Column:
-        """Whether a row has one of the hot values, of which null may be one."""
-        listed = F.col(key).isin([value for value in self.hot if value is not None])
-        return F.when(F.isnull(key), None in self.hot).otherwise(listed)
+    def sized(self, df: DataFrame, key: str) -> DataFrame:
+        """Add the `_slices` of each row's key, 1 unless it is hot. Null may be a hot key."""
+        matched = df.join(self.hot, F.expr(f"{key} <=> _hot_key"), "left").drop("_hot_key")
+        return matched.withColumn("_slices", F.expr("coalesce(_slices, 1)"))
 
-    def slice_of(self, key: str, spread_by: Column | str) -> Column:
-        """A row's slice. It is a hash, not a random number, so a retried task deals the same way."""
-        return F.when(self.is_hot(key), F.pmod(F.hash(spread_by), F.lit(self.slices))).otherwise(0)
+    def dealt(self, df: DataFrame, key: str, spread_by: Column | str) -> DataFrame:
+        """Add each row's `_slice`. It is a hash, not a random number, so a retried task deals the same way."""
+        return self.sized(df, key).withColumn("_slice", F.pmod(F.hash(spread_by), "_slices")).drop("_slices")
 
-    def every_slice(self, key: str) -> Column:
-        """One copy of a row for each slice of its key."""
-        return F.explode(F.sequence(F.lit(0), F.when(self.is_hot(key), self.slices - 1).otherwise(0)))
+    def copied(self, df: DataFrame, key: str, name: str = "_slice") -> DataFrame:
+        """One copy of a row for each slice of its key, numbered in the column `name`."""
+        return self.sized(df, key).withColumn(name, F.expr("explode(sequence(0, _slices - 1))")).drop("_slices")
 
 
 def find_skew(df: DataFrame, key: str) -> Skew:
@@ -70,10 +63,12 @@ def find_skew(df: DataFrame, key: str) -> Skew:
 def skew_from_counts(counts: DataFrame, key: str, rows: str) -> Skew:
     """As `find_skew`, for a table that already holds the number of `rows` per key."""
     limit = hot_key_rows(counts.sparkSession)
-    hot = counts.where(f"{rows} > {limit}").select(key, rows).orderBy(F.desc(rows), key).take(MAX_HOT_KEYS)
-    if not hot:
+    hot = counts.where(f"{rows} > {limit}").selectExpr(f"{key} AS _hot_key", f"int(ceil({rows} / {limit})) AS _slices")
+    hot, size = checkpointed_with(hot, keys=F.count("*"))
+    if not size["keys"]:
         return Skew()
-    return Skew(tuple(row[key] for row in hot), min(math.ceil(hot[0][rows] / limit), MAX_SLICES))
+    # Too many to broadcast, they are at least stored, so adaptive execution can split the join with them.
+    return Skew(F.broadcast(hot) if fits_broadcast(counts.sparkSession, size["keys"]) else hot)
 
 
 def join_many_to_one(
@@ -96,8 +91,7 @@ def join_many_to_one(
     one = one.withColumnRenamed(key, "_one_key")
     condition = f"{key} {'<=>' if match_nulls else '='} _one_key"
     if skew:
-        many = many.withColumn("_slice", skew.slice_of(key, spread_by))
-        one = one.withColumn("_one_slice", skew.every_slice("_one_key"))
+        many, one = skew.dealt(many, key, spread_by), skew.copied(one, "_one_key", "_one_slice")
         condition += " AND _slice = _one_slice"
     return many.join(one, F.expr(condition), how).drop("_one_key", "_slice", "_one_slice")
 
@@ -121,8 +115,7 @@ class Clustered:
         """Inner join with a table of one row per key."""
         if not self.skew:
             return self.rows.join(one.hint("merge"), self.key)
-        copies = one.withColumn("_slice", self.skew.every_slice(self.key))
-        return self.rows.join(copies.hint("merge"), [self.key, "_slice"])
+        return self.rows.join(self.skew.copied(one, self.key).hint("merge"), [self.key, "_slice"])
 
 
 @contextmanager
@@ -131,7 +124,7 @@ def clustered(many: DataFrame, key: str, spread_by: str, skew: Skew | None = Non
     skew = find_skew(many, key) if skew is None else skew
     keys = [key, "_slice"] if skew else [key]
     if skew:
-        many = many.withColumn("_slice", skew.slice_of(key, spread_by))
+        many = skew.dealt(many, key, spread_by)
     rows = many.repartition(*keys).sortWithinPartitions(*keys).persist()
     try:
         yield Clustered(rows, key, skew)

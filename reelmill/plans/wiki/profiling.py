@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.names import column_name_for, quoted, sql_string
 from reelmill.operators.numbering import with_sorted_index
-from reelmill.operators.records import field_density, kept_fields, record_keys, records_to_table, with_fields
+from reelmill.operators.records import (
+    MAX_COLUMNS,
+    field_density,
+    kept_fields,
+    record_keys,
+    records_to_table,
+    with_fields,
+)
 from reelmill.plans.wiki.fields import LINK_KEY
 from reelmill.plans.wiki.records import first_per_film, merge_synonym_fields, normalised, read_admitted
 from reelmill.runtime import checkpointed, checkpointed_with, concurrently
@@ -42,10 +49,15 @@ def prune_sparse_fields(spark: SparkSession, source: str, target: str | None = N
     return density
 
 
-def records_to_wide_table(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the film records as `wiki_wide`, one text column per raw key, and report how full each is."""
+def records_to_wide_table(
+    spark: SparkSession, source: str, target: str | None = None, max_columns: int = MAX_COLUMNS
+) -> DataFrame:
+    """Store the film records as `wiki_wide`, one text column per raw key, and report how full each is.
+
+    More keys than `max_columns` stop the job before it writes; none is ever left out.
+    """
     films = read_admitted(spark, source).select("record_no", "record")
-    keys = record_keys(films)
+    keys = record_keys(films, max_columns)
     warehouse = Warehouse(spark, target)
     wide, names = concurrently(
         spark,

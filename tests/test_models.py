@@ -9,13 +9,13 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from reelmill.models.genres import predict_missing_genres
+from reelmill.models.genres import predict_missing_genres, predicted_genres
 from reelmill.models.links import learn_record_links
 from reelmill.models.offsets import predict_ratings
 from reelmill.models.recommendations import recommend_films
 from reelmill.models.revenue import impute_revenue
 from reelmill.models.segments import rater_segments
-from tests.support import assert_same_rows, run_sql, spec_rows, write_source
+from tests.support import assert_same_rows, frame, run_sql, spec_rows, write_source
 
 MODELS = [predict_ratings, recommend_films, impute_revenue, predict_missing_genres, learn_record_links, rater_segments]
 
@@ -106,6 +106,22 @@ def test_predicted_genres(spark, source, is_sample):
         assert fmean((row.genre == row.predicted_genre) - (row.genre == commonest) for row in rows if row.genre) >= 0.15
 
 
+def test_every_genre_and_the_rarest_word_can_decide(spark):
+    def film(line_no, genre, overview):
+        return line_no, 1, genre and f"[{{'id': 1, 'name': '{genre}'}}]", overview, None
+
+    common_words = " ".join(f"w{number}" for number in range(70_000))
+    training = [film(n, f"Genre {n}", f"only{n}") for n in range(150)] + [
+        film(n, "Wordy", common_words) for n in (-1, -2)
+    ]
+    wanted = [film(1_000 + n, None, f"ONLY{n}") for n in range(150)] + [film(2_000, None, None)]
+    catalog = frame(
+        spark, "line_no bigint, id bigint, genres string, overview string, tagline string", training + wanted
+    )
+    expected = [(1_000 + n, None, f"Genre {n}") for n in range(150)] + [(2_000, None, "Wordy")]
+    assert_same_rows(predicted_genres(catalog), expected)
+
+
 def test_learned_links(spark, source, is_sample):
     catalog = dict(spec_rows(source, "clean_catalog", "line_no, imdb_id"))
     known = set(catalog.values()) - {None}

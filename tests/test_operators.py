@@ -2,15 +2,27 @@
 
 import random
 from collections import Counter, defaultdict
+from string import ascii_lowercase
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from reelmill.operators import numbering, ordering, overlap, pivot, profile, reconcile, records, skew
+from reelmill.operators import (
+    centrality,
+    numbering,
+    ordering,
+    overlap,
+    pivot,
+    profile,
+    reconcile,
+    records,
+    sketches,
+    skew,
+)
 from reelmill.operators.centrality import comembership_rank
 from reelmill.operators.components import connected_components
-from reelmill.operators.fuzzy import edit_distance_join
+from reelmill.operators.fuzzy import candidate_pairs, edit_distance_join
 from reelmill.operators.intervals import merge_intervals
 from reelmill.runtime import session_settings
 from tests.support import arrow_table, assert_same_rows, frame, physical_plan
@@ -31,6 +43,12 @@ def test_salting_spreads_hot_keys_and_changes_no_row(spark, how, match_nulls):
     assert max(tasks.values()) < 120
 
 
+def test_every_hot_key_is_split_by_its_own_size(spark):
+    counts = spark.range(1_500).selectExpr("id AS key", "1000000 + id * 100000 AS rows")
+    sized = skew.skew_from_counts(counts, "key", "rows").sized(counts, "key")
+    assert sized.where("_slices = rows / 20000").count() == 1_500
+
+
 def test_only_a_side_counted_as_small_is_broadcast(spark):
     many, one = spark.range(100), spark.range(5)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", skew.BROADCAST_ROWS_SETTING: "5"}):
@@ -139,6 +157,22 @@ def test_edit_distance_join_misses_no_pair(spark, max_edits):
     assert_same_rows(edit_distance_join(*sides, max_edits), [pair for pair in pairs if pair[2] <= max_edits])
 
 
+def test_a_common_prefix_does_not_square_the_candidates(spark):
+    def titles(count):
+        rng = random.Random(1)
+        return [("theadventuresofthefamoussailor" + "".join(rng.choices(ascii_lowercase, k=4)),) for _ in range(count)]
+
+    def sides(count):
+        return frame(spark, "probe string", titles(count)), frame(spark, "text string", titles(count))
+
+    few, many = (candidate_pairs(*sides(count), max_edits=1).count() for count in (1_000, 4_000))
+    assert many < 5 * few and many < 100_000
+
+    pairs = {(a, b, levenshtein(a[-4:], b[-4:])) for (a,) in titles(400)[:20] for (b,) in titles(400)}
+    found = edit_distance_join(sides(20)[0], sides(400)[1], max_edits=2)
+    assert_same_rows(found, [pair for pair in pairs if pair[2] <= 2])
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     "limits",
@@ -162,7 +196,16 @@ def test_top_overlaps_are_exact(spark, limits):
     assert_same_rows(found.select("item", "rank_no", "other", "shared", "similarity"), expected)
 
 
-@pytest.mark.parametrize("giant_size", [1_000, 10, 1], ids=["no giants", "a few giants", "too many giants"])
+def test_twenty_members_of_everything_do_not_pair_all_items(spark):
+    everywhere = spark.range(20 * 3_000).selectExpr("id DIV 20 AS item", "id % 20 AS member")
+    twins = spark.range(400).selectExpr("id % 2 AS item", "100 + id DIV 2 AS member")
+    memberships = everywhere.union(twins)
+    assert sketches.agreements(memberships, bins=256, leaders=8).count() <= 8 * memberships.count()
+    nearest = sketches.estimated_overlaps(memberships, top=1, min_agreeing=3).where("item < 2")
+    assert_same_rows(nearest, [(0, 220, 1, 1.0, 220.0), (1, 220, 0, 1.0, 220.0)])
+
+
+@pytest.mark.parametrize("giant_size", [1_000, 10, 1], ids=["no giants", "a few giants", "all giants"])
 def test_rank_counts_each_neighbour_once(spark, giant_size):
     rng = random.Random(5)
     crowd = [f"extra {number}" for number in range(60)]
@@ -183,6 +226,23 @@ def test_rank_counts_each_neighbour_once(spark, giant_size):
     assert_same_rows(ranked, [(member, len(neighbours[member]), score) for member, score in scores.items()])
 
 
+def test_sixteen_overlapping_giants_are_never_paired_member_by_member(spark, monkeypatch):
+    rng = random.Random(6)
+    giants = {member: rng.sample(range(16), 2) for member in range(6_000)}
+    rows = [(team, member) for member, own in giants.items() for team in (*own, 100 + member // 2)]
+    repeats, find_repeats = [], centrality._repeated_neighbours
+
+    def counted(*arguments):
+        repeats.append(find_repeats(*arguments))
+        return repeats[0]
+
+    monkeypatch.setattr(centrality, "_repeated_neighbours", counted)
+    ranked = comembership_rank(frame(spark, "team bigint, member bigint", rows), 1, 0.85, giant_size=100)
+    near = {member for member, own in giants.items() if set(own) & set(giants[0])} | {1}
+    assert ranked.where("member = 0").first().neighbours == len(near) - 1
+    assert repeats[0].count() <= 3_000
+
+
 def test_intervals_merge_up_to_the_gap_and_inside_longer_ones(spark):
     rows = [(1, -5, -5, 1), (1, 5, 60, 1), (1, 20, 20, 1), (1, 70, 70, 1), (1, 81, 81, 1), (2, 70, 70, 1)]
     merged = merge_intervals(frame(spark, "k bigint, a bigint, b bigint, n bigint", rows), "k", "a", "b", 10, ["n"])
