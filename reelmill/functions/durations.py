@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelmill.functions.casts import to_number_or
-from reelmill.functions.patterns import match_groups, matches
+from reelmill.functions.patterns import match_groups, matches, replace_all
 
 # Hours with optional minutes, or minutes alone.
 DURATION = r"([0-9]+)\s*ho?u?r?s?\s*([0-9]*)|([0-9]+)\s*m"
@@ -14,8 +14,10 @@ DURATION = r"([0-9]+)\s*ho?u?r?s?\s*([0-9]*)|([0-9]+)\s*m"
 # Ways to write a duration, by precedence, each with a group for the hours and one for the minutes.
 FULL_FORMS = (
     r"^\s*([0-9]+):([0-9]{2}):[0-9]{2}",
-    r"(?i)([0-9]+(?:\.[0-9]+)?)\s*h[a-z]*[,.]?\s*([0-9]*)",
-    r"(?i)()([0-9]+(?:\.[0-9]+)?)\s*(?:m|\z)",
+    r"^\s*([0-9]):([0-5][0-9])\s*(?:h|\z)",
+    r"(?i)([0-9]+(?:\.[0-9]+)?)\s*h[a-z]*[,.]?\s*(?:and\s+)?([0-9]*)",
+    r"(?i)()([0-9]+(?:\.[0-9]+)?)\s*m",
+    r"^\s*()([0-9]{1,3}(?:\.[0-9]+)?)\s*\z",
 )
 
 
@@ -45,8 +47,8 @@ def duration_minutes(text: Column | str) -> Column:
 
 
 def full_minutes(text: Column | str) -> Column:
-    """Minutes by a more tolerant reading, which also takes `1.5 hours`, `1:42:10` and `102`; else null."""
-    readings = []
+    """Minutes by a more tolerant reading, which also takes `1.5 hours`, `1:42`, `1,440 min` and `102`; else null."""
+    text, readings = replace_all(text, r"\b([0-9]),([0-9]{3})\b", "$1$2"), []
     for form in FULL_FORMS:
         hours, minutes = (to_number_or(group, 0.0) for group in match_groups(text, form, 2))
         readings.append(F.when(matches(text, form), hours * 60 + minutes))

@@ -4,6 +4,7 @@ That type keeps what a struct or an inferred schema would lose: the case of keys
 null, and string versus list. A JSON null is a variant value, so SQL null always means absent.
 """
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -14,6 +15,8 @@ from reelmill.functions import chained
 RECORD_TYPE = "map<string,variant>"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Unpredictable, so that no text can close its envelope itself.
+_CLOSING_KEY = secrets.token_hex(8)
 
 
 def parse_object(text: Column | str) -> Column:
@@ -72,11 +75,11 @@ def _as(value: Column | str, data_type: str) -> Column:
 def _parse_whole(text: Column | str, data_type: str, finish: Callable[[Column], Column]) -> Column:
     """Parse strictly. Spark ignores whatever follows the first JSON value, so the text is put in an
     envelope whose closing key is only reached when nothing does."""
-    envelope = F.concat(F.lit('{"text":'), text, F.lit(',"end of text":null}'))
+    envelope = F.concat(F.lit('{"text":'), text, F.lit(f',"{_CLOSING_KEY}":null}}'))
     parsed = F.from_json(envelope, f"map<string,{data_type}>", _STRICT_JSON)
 
     def content(opened: Column) -> Column:
-        intact = F.map_keys(opened) == F.expr("array('text', 'end of text')")
+        intact = F.map_keys(opened) == F.expr(f"array('text', '{_CLOSING_KEY}')")
         return F.when(intact, finish(F.get(F.map_values(opened), 0)))
 
     return chained(parsed, content)

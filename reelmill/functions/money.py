@@ -11,9 +11,13 @@ GROUPED_FORM = r"\$\s*[0-9]{1,3}(?:[,.][0-9]{3})+(?!\s[mb]illion)"
 RANGE_START = r"\$.*[-—–](?![a-z])"
 CITATION = r"\[[0-9]+\]\s*"
 
-# Any dollar amount, or the upper end of a range: its number, and the first letter of its scale.
+# The ways a scale is written after a number, and what it multiplies by.
+SCALES = {"k|thousand": 1e3, "m|mn|mil|milli?ons?": 1e6, "b|bn|billi?ons?": 1e9, "trillions?": 1e12}
+
+# Any dollar amount, or the upper end of a range: the lower end's scale, the number, and the word after it.
 _NUMBER = r"[0-9]+(?:[,.][0-9]+)*"
-FULL_FORM = rf"(?i)\$\s*(?:{_NUMBER}\s*[-—–]\s*\$?\s*)?({_NUMBER})\s*(?:([mb])(?:illi?on|(?![a-z])))?"
+_LOWER_END = rf"{_NUMBER}\s*({'|'.join(SCALES)})?\s*(?:[-—–]|to)\s*(?:US)?\$?\s*"
+FULL_FORM = rf"(?i)\$\s*(?:{_LOWER_END})?({_NUMBER})\s*([a-z]*)"
 
 
 def collapse_money_range(text: Column | str) -> Column:
@@ -37,10 +41,19 @@ def token_dollars(token: Column | str) -> Column:
 
 
 def full_dollars(text: Column | str) -> Column:
-    """The first amount by a more tolerant reading, which also takes `$500`, `$1.5M` and `$1.234.567`."""
-    number, scale = match_groups(strip_citations(text), FULL_FORM, 2)
-    grouped_by_dots = F.when(matches(number, r"\..*\."), replace_all(number, "[,.]"))
-    return F.coalesce(grouped_by_dots, replace_all(number, ",")).try_cast("double") * _scale(scale)
+    """The first amount by a more tolerant reading, which also takes `$500`, `$2 bn`, `$1,5 million` and `$1.234.567`.
+
+    It is null where it would be a guess: for other groupings of digits, and for a range whose scale is
+    only on its lower end.
+    """
+    lower_scale, number, word = match_groups(strip_citations(text), FULL_FORM, 3)
+    digits = F.coalesce(
+        F.when(matches(number, r"^(?:[0-9]+|[0-9]{1,3}(?:,[0-9]{3})+)(?:\.[0-9]+)?$"), replace_all(number, ",")),
+        F.when(matches(number, r"^[0-9]{1,3}(?:\.[0-9]{3})+$"), replace_all(number, r"\.")),
+        F.when(matches(number, r"^[0-9]+,[0-9]{1,2}$"), replace_all(number, ",", ".")),
+    )
+    scales = (F.when(matches(word, f"^(?:{spellings})$"), factor) for spellings, factor in SCALES.items())
+    return digits.try_cast("double") * F.coalesce(*scales, F.when(lower_scale == "", 1.0))
 
 
 def _scale(text: Column | str) -> Column:

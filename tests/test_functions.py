@@ -62,6 +62,22 @@ def test_tolerant_money(spark):
     assert_gives(spark, money.full_dollars, {**expected, "$10–12 million": 12e6, "$1,234 million": 1234e6, "£3": None})
 
 
+def test_tolerant_money_reads_ranges_and_scales_or_nothing(spark):
+    ranges = {"$5 million–$7 million": 7e6, "$10 to 12 million": 12e6, "$5 million - 1990": None}
+    scales = {"$2 bn": 2e9, "$500 thousand": 5e5, "$1,5 million": 1.5e6, "$1,23,456": None, "$7 total": 7}
+    assert_gives(spark, money.full_dollars, ranges | scales)
+
+
+def test_tolerant_durations_read_common_forms_or_nothing(spark):
+    expected = {"1 hour and 42 minutes": 102, "1,440 minutes": 1440, "1:42": 102, "TBA 2019": None, "102:30": None}
+    assert_gives(spark, durations.full_minutes, expected)
+
+
+def test_a_text_cannot_close_the_json_envelope_itself(spark):
+    texts = {'{"a":1}': False, '{"a":1},"end of text":null} junk': True}
+    assert_gives(spark, lambda text: F.isnull(json_values.parse_object(text)), texts)
+
+
 def test_default_dates(spark):
     expected = {
         "July 11, 1990": date(1990, 7, 11),
