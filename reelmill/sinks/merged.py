@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.names import quoted
@@ -11,6 +11,7 @@ from reelmill.sinks.warehouse import Table
 Combine = Callable[[DataFrame], DataFrame]
 
 MAX_PARTS = 100
+_KEY_RANGES = 64
 
 
 class MergedTable:
@@ -20,21 +21,37 @@ class MergedTable:
     keeping the newest row or adding up counts does. A merge then only has to append the batch,
     so its cost does not depend on the size of the table. Reading combines the keys that were
     touched and passes the others through. After `max_parts` batches the result is written back.
+
+    If the table is stored `sorted_by` one of its keys, an integer that is never null, a lookup reads
+    only the stretches of it that hold wanted keys.
     """
 
-    def __init__(self, table: Table, keys: Sequence[str], combine: Combine, max_parts: int = MAX_PARTS):
+    def __init__(
+        self,
+        table: Table,
+        keys: Sequence[str],
+        combine: Combine,
+        max_parts: int = MAX_PARTS,
+        sorted_by: str | None = None,
+    ):
         self.table = table
         self.keys = list(keys)
         self.combine = combine
         self.max_parts = max_parts
+        self.sorted_by = sorted_by
 
     def start(self, rows: DataFrame) -> None:
         """Replace the table with `rows`, which are combined already."""
-        self.table.replace(rows)
+        self.table.replace(self._in_order(rows))
+
+    def start_if_absent(self, rows: Callable[[], DataFrame]) -> None:
+        """As `start`, unless an earlier run has done so."""
+        if not self.table.exists():
+            self.start(rows())
 
     def has_merged(self, batch: str) -> bool:
         """Whether a batch of this name was taken in since `start`, compacted or not."""
-        return batch in self.table.parts(with_compacted=True)
+        return self.table.has_part(batch)
 
     def merge(self, batch: str, rows: DataFrame) -> None:
         """Take in a named batch. A name that was merged before is skipped, so retries count once."""
@@ -48,7 +65,7 @@ class MergedTable:
 
     def compact(self) -> None:
         """Write the combined table back, so that reading it is a plain scan again."""
-        self.table.compact(self.read())
+        self.table.compact(self._in_order(self.read()))
 
     def compact_if_due(self) -> None:
         if len(self.table.parts()) >= self.max_parts:
@@ -66,7 +83,13 @@ class MergedTable:
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys in `wanted`."""
-        return self.combine(self._by_key(self.table.read(), wanted, "left_semi"))
+        rows = self.table.read()
+        if self.sorted_by:
+            rows = rows.where(_within_ranges_of(wanted, self.sorted_by))
+        return self.combine(self._by_key(rows, wanted, "left_semi"))
+
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(self.sorted_by) if self.sorted_by else rows
 
     def _by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         keys = others.selectExpr(*(f"{key} AS _other_{key}" for key in self.keys))
@@ -81,3 +104,13 @@ def summed_table(table: Table, keys: Sequence[str]) -> MergedTable:
         return rows.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in counters))
 
     return MergedTable(table, keys, add_up)
+
+
+def _within_ranges_of(rows: DataFrame, key: str) -> Column:
+    """A few ranges that cover the values of `key`, as a filter that Parquet's statistics can answer."""
+    least, greatest = rows.selectExpr(f"min({key})", f"max({key})").first()
+    if least is None:
+        return F.lit(False)
+    stretch = F.expr(f"{key} DIV {(greatest - least) // _KEY_RANGES + 1}L")
+    ranges = rows.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    return F.expr(" OR ".join(f"{key} >= {low}L AND {key} <= {high}L" for _, low, high in ranges if low is not None))

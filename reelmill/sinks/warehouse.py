@@ -1,33 +1,27 @@
-"""Parquet tables in a folder, replaced and appended to without ever deleting a file.
+"""Parquet tables at fixed paths, which any client can read.
 
-Each write goes to a new subfolder, `<table>/<number>_<label>_<token>`, and counts once Spark has
-left its `_SUCCESS` marker there. A table is its last replacement plus the parts appended since.
-So a failed write leaves the table as it was, a job may read the table that it replaces, and a
-part written twice counts once. A table takes one writer at a time.
+The files of a table's last replacement lie in `<root>/<table>`, and each part appended since in a
+subfolder of it. A write goes to `<root>/_work/<table>` first and is renamed into place once it is
+complete, and what it supersedes is renamed out of the way. So a failed write leaves the table as
+it was, a job may read the table that it replaces, and a part written twice counts once.
+
+A table takes one writer at a time, and a file system that renames folders in one step.
 """
 
 import re
 import uuid
-from collections.abc import Collection
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reelmill.file_system import FileSystem
 from reelmill.runtime import scratch_folder
 
 CHUNK_ROWS = 1_000_000
 
-_REPLACEMENT = "all"
-_COMPACTION = "compacted"
-_WHOLE_TABLE = frozenset({_REPLACEMENT, _COMPACTION})
-_FOLDER_NAME = re.compile(r"([0-9]+)_([a-z0-9-]+)_[0-9a-f]+")
-
-
-class _Write(NamedTuple):
-    number: int
-    label: str
-    folder: str
+_PART_NAME = re.compile("(?!all$)[a-z0-9-]+")
+# Empty files that name the write that made a folder, and the replacement that a table descends from.
+_WRITE_MARK, _ORIGIN_MARK = "_write-", "_origin-"
 
 
 class Table:
@@ -38,83 +32,117 @@ class Table:
         self.name = name
         self.path = f"{root}/{name}"
         self.chunk_rows = chunk_rows
-        self._schemas: dict[str, StructType] = {}
+        self._work = f"{root}/_work/{name}"
+        self._files = FileSystem(spark, root)
+        self._own_writes: dict[str, StructType] = {}
 
     def replace(self, rows: DataFrame) -> "Table":
         """Make `rows` the whole table."""
-        return self._write(_REPLACEMENT, rows)
+        return self._install(self._write(rows), _ORIGIN_MARK + uuid.uuid4().hex)
 
     def compact(self, rows: DataFrame) -> "Table":
         """As `replace`, for rows that stand for all parts so far; their names are remembered."""
-        return self._write(_COMPACTION, rows)
+        written, origin = self._write(rows), self._origin()
+        for part in self.parts():
+            self._files.touch(f"{self._work}/{origin}/{part}")
+        return self._install(written, origin)
 
     def append(self, part: str, rows: DataFrame) -> "Table":
-        """Add `rows` under a name. Appending that name again replaces the part, so retries are safe."""
-        if part in _WHOLE_TABLE or not re.fullmatch("[a-z0-9-]+", part):
+        """Add `rows` under a name. Using the name again replaces the part or, once it is compacted, does nothing."""
+        if not _PART_NAME.fullmatch(part):
             raise ValueError(f"The part name {part!r} is reserved, or has characters other than a-z, 0-9 and -")
-        return self._write(part, rows)
+        if self.has_part(part) and not self._files.exists(f"{self.path}/{part}"):
+            # A stream commits its state by computing the batch, even one that is not stored.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self._swap(self._write(rows), f"{self.path}/{part}")
+        return self
 
     def exists(self) -> bool:
-        return bool(self._writes())
+        return any(self._folders())
 
     def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned rows."""
-        rows = self._read(self._current())
-        if rows is None:
+        """The table as it is now. The returned rows can be used until it is replaced or compacted."""
+        whole, parts = self._folders()
+        if not whole and not parts:
             raise FileNotFoundError(f"No complete write of table {self.name} in {self.path}")
-        return rows
+        return self._read(whole + parts)
 
     def read_apart(self) -> tuple[DataFrame | None, DataFrame | None]:
         """The rows of the last replacement, and those appended since; None where there is no write."""
-        current = self._current()
-        return (
-            self._read([write for write in current if write.label in _WHOLE_TABLE]),
-            self._read([write for write in current if write.label not in _WHOLE_TABLE]),
-        )
+        return tuple(self._read(folders) if folders else None for folders in self._folders())
 
-    def parts(self, with_compacted: bool = False) -> set[str]:
+    def parts(self) -> set[str]:
         """The names of the parts appended since the table was last written whole."""
-        writes = self._current({_REPLACEMENT} if with_compacted else _WHOLE_TABLE)
-        return {write.label for write in writes} - _WHOLE_TABLE
+        return set(filter(_PART_NAME.fullmatch, self._names()))
+
+    def has_part(self, part: str) -> bool:
+        """Whether this name was appended since the last replacement, compacted or not."""
+        self._finish_install()
+        origins = (name for name in self._files.names(self._work) if name.startswith(_ORIGIN_MARK))
+        compacted_under = [origin for origin in origins if self._files.exists(f"{self._work}/{origin}/{part}")]
+        return self._files.exists(f"{self.path}/{part}") or bool(compacted_under) and self._origin() in compacted_under
 
     def superseded_folders(self) -> list[str]:
         """Earlier writes that are no longer part of the table, for a retention policy to expire."""
-        return [write.folder for write in sorted(set(self._writes()) - set(self._current()))]
-
-    def _write(self, label: str, rows: DataFrame) -> "Table":
-        number = max((write.number for write in self._writes()), default=0) + 1
-        folder = f"{self.path}/{number:06d}_{label}_{uuid.uuid4().hex[:8]}"
-        options = {"maxRecordsPerFile": self.chunk_rows, "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
-        rows.write.options(**options).parquet(folder)
-        self._schemas = {folder: rows.schema}
+        return [f"{self._work}/superseded/{name}" for name in self._files.names(f"{self._work}/superseded")]
+
+    def expire(self) -> list[str]:
+        """Delete the superseded folders that this very object wrote, and return them. Those of other runs stay."""
+        expired = list(filter(self._is_own, self.superseded_folders()))
+        for folder in expired:
+            self._files.delete(folder)
+        return expired
+
+    def _write(self, rows: DataFrame) -> str:
+        token = uuid.uuid4().hex
+        folder = f"{self._work}/unfinished/{token}"
+        rows.write.option("maxRecordsPerFile", self.chunk_rows).parquet(folder)
+        self._files.touch(f"{folder}/{_WRITE_MARK}{token}")
+        self._own_writes[_WRITE_MARK + token] = rows.schema
+        return folder
+
+    def _install(self, written: str, origin: str) -> "Table":
+        self._files.touch(f"{written}/{origin}")
+        self._finish_install()
+        self._files.rename(written, f"{self._work}/incoming")
+        self._finish_install()
         return self
 
-    def _read(self, writes: list[_Write]) -> DataFrame | None:
-        if not writes:
-            return None
-        known = next((self._schemas[write.folder] for write in writes if write.folder in self._schemas), None)
-        reader = self.spark.read if known is None else self.spark.read.schema(known)
-        return reader.parquet(*(write.folder for write in writes))
-
-    def _current(self, starts: Collection[str] = _WHOLE_TABLE) -> list[_Write]:
-        by_label: dict[str, _Write] = {}
-        for write in self._writes():
-            if write.label in starts:
-                by_label.clear()
-            by_label[write.label] = write
-        return list(by_label.values())
-
-    def _writes(self) -> list[_Write]:
-        """The complete writes, oldest first. PySpark has no file API, so this asks Hadoop's."""
-        markers = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/*/_SUCCESS")
-        file_system = markers.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        names = (found.getPath().toString().split("/")[-2] for found in file_system.globStatus(markers) or ())
-        matched = filter(None, map(_FOLDER_NAME.fullmatch, names))
-        return sorted(_Write(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in matched)
+    def _finish_install(self) -> None:
+        """Putting a table in place takes two renames. After a stop between them, its next user makes the second."""
+        if self._files.exists(f"{self._work}/incoming"):
+            self._swap(f"{self._work}/incoming", self.path)
+
+    def _swap(self, written: str, place: str) -> None:
+        if self._files.exists(place):
+            self._files.rename(place, f"{self._work}/superseded/{uuid.uuid4().hex}")
+        self._files.rename(written, place)
+
+    def _names(self) -> list[str]:
+        self._finish_install()
+        return self._files.names(self.path)
+
+    def _origin(self) -> str:
+        return next((name for name in self._names() if name.startswith(_ORIGIN_MARK)), _ORIGIN_MARK + "none")
+
+    def _folders(self) -> tuple[list[str], list[str]]:
+        names = self._names()
+        whole = [self.path for name in names if name.startswith(_WRITE_MARK)]
+        return whole, [f"{self.path}/{name}" for name in names if _PART_NAME.fullmatch(name)]
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        known = next(filter(None, map(self._own_writes.get, self._files.names(folders[0]))), None)
+        return (self.spark.read if known is None else self.spark.read.schema(known)).parquet(*folders)
+
+    def _is_own(self, folder: str) -> bool:
+        names = self._files.names(folder)
+        parts = (f"{folder}/{name}" for name in names if _PART_NAME.fullmatch(name))
+        return not self._own_writes.keys().isdisjoint(names) and all(map(self._is_own, parts))
 
 
 class Warehouse:
-    """The tables under `root`, on any file system that Spark can write to.
+    """The tables under `root`.
 
     Without `root` they go to a new place in the cluster's shared folder, which suits trial runs.
     """

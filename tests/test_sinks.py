@@ -1,13 +1,15 @@
 """Stored tables under retries and failures."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from reelmill.file_system import FileSystem
 from reelmill.plans.movies.export import export_movies
 from reelmill.sinks.database import Database
 from reelmill.sinks.merged import MergedTable, summed_table
 from reelmill.sinks.warehouse import Warehouse
-from tests.support import assert_same_rows, frame, spec_rows
+from tests.support import assert_same_rows, frame, physical_plan, spec_rows
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
@@ -22,7 +24,49 @@ def test_a_table_can_be_replaced_from_itself_with_other_columns(spark, warehouse
     table = warehouse.table("numbers").replace(spark.range(2)).append("more", spark.range(5, 6))
     table.replace(table.read().selectExpr("string(id) AS text"))
     assert_same_rows(Warehouse(spark, warehouse.root).table("numbers").read(), [("0",), ("1",), ("5",)])
-    assert len(table.superseded_folders()) == 2
+    assert_same_rows(spark.read.parquet(*table.superseded_folders(), recursiveFileLookup=True), [(0,), (1,), (5,)])
+
+
+def test_any_reader_sees_just_the_last_replacement(spark, warehouse):
+    table = warehouse.table("numbers").replace(spark.range(5)).append("more", spark.range(2)).replace(spark.range(3))
+    assert spark.read.parquet(table.path).count() == len(pq.read_table(table.path)) == 3
+    assert spark.read.parquet(table.path, recursiveFileLookup=True).count() == 3
+    assert not table.parts()
+
+
+def test_a_stop_between_the_two_renames_loses_nothing(spark, warehouse, monkeypatch):
+    table, rename = warehouse.table("numbers").replace(spark.range(5)), FileSystem.rename
+
+    def stop_before_the_last(files, old, new):
+        if new == table.path:
+            raise OSError("made-up failure")
+        rename(files, old, new)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(FileSystem, "rename", stop_before_the_last)
+        table.replace(spark.range(2))
+    assert Warehouse(spark, warehouse.root).table("numbers").read().count() == 2
+
+
+def test_only_what_this_run_wrote_expires(spark, warehouse):
+    Warehouse(spark, warehouse.root).table("numbers").replace(spark.range(1))
+    table = warehouse.table("numbers").replace(spark.range(2)).append("more", spark.range(2)).replace(spark.range(3))
+    assert len(table.expire()) == 1
+    assert [spark.read.parquet(folder).count() for folder in table.superseded_folders()] == [1]
+    assert table.read().count() == 3
+
+
+def test_a_part_that_is_retried_after_compaction_counts_once(spark, warehouse):
+    table = warehouse.table("numbers").append("batch-0", spark.range(5))
+    assert table.compact(table.read()).append("batch-0", spark.range(5)).read().count() == 5
+
+
+def test_a_lookup_in_a_sorted_table_reads_only_the_ranges_of_its_keys(spark, warehouse):
+    table = MergedTable(warehouse.table("numbers"), ["id"], lambda rows: rows.distinct(), sorted_by="id")
+    table.start(spark.range(10_000))
+    found = table.lookup(frame(spark, "id bigint", [(5,), (7,), (20_000,)]))
+    assert "GreaterThanOrEqual(id," in physical_plan(found)
+    assert_same_rows(found, [(5,), (7,)])
 
 
 def test_a_part_written_twice_counts_once(spark, warehouse):
