@@ -1,20 +1,21 @@
-"""What the file readers share: the shape of their result, file names, and unpacking archived files.
-
-Spark's file sources pass over files of zero bytes and files whose name starts with `_` or `.`.
-"""
+"""What the file readers share: the shape of their result, file names, and unpacking archived files."""
 
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.runtime import scratch_folder, session_settings, spread
+from reelmill.file_system import FileSystem
+from reelmill.runtime import concurrently, scratch_folder, session_settings, spread, staged
 from reelmill.sources.tables import read_table
 
 _UNPACKED_PATH = r"/name_3=x(\w*)/name_2=x(\w*)/name_1=x(\w*)/[^/]*$"
+_SUCCESS_MARKERS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _LISTING_LOCK = threading.RLock()
 
 
@@ -31,20 +32,36 @@ def rejections(df: DataFrame, reason: str, text: str = "CAST(NULL AS string)") -
 
 
 def unpack_files(archive: DataFrame, folder: str) -> str:
-    """Write each `body` of an archive table to a file of its own below the new `folder`.
+    """Write each `body` of an archive table, byte for byte, to a file of its own below the new `folder`.
 
     The executors write through Spark's committer, which survives retries on any file system but
     chooses the file names. So each file gets a subfolder that spells its `file_name` in hex, over
-    three levels because the name of one folder is too short for that.
+    three levels because the name of one folder is too short for that. Spark also ends every text
+    with a separator, so bodies are written without their last byte, which is given as that separator.
     """
+    spark = archive.sparkSession
     # The x makes even an empty piece a valid partition value.
-    named = spread(archive, "file_name").selectExpr(
-        "'x' || substr(hex(file_name), 401) AS name_3",
-        "'x' || substr(hex(file_name), 201, 200) AS name_2",
-        "'x' || substr(hex(file_name), 1, 200) AS name_1",
-        "body",
-    )
-    named.write.partitionBy("name_3", "name_2", "name_1").text(folder)
+    levels = {
+        f"name_{level}": F.expr(f"'x' || substr(hex(file_name), {200 * level - 199}, 200)") for level in (3, 2, 1)
+    }
+    named = archive.withColumns({**levels, "ending": F.expr("hex(substr(binary(body), -1))")})
+    files = FileSystem(spark, folder)
+
+    def write(ending: str) -> None:
+        bodies = named.where(F.col("ending") == ending)
+        if ending:
+            options = {"lineSep": chr(int(ending, 16)), "encoding": "ISO-8859-1", _SUCCESS_MARKERS: False}
+            cut = spread(bodies, "file_name").selectExpr(
+                *levels, "string(substr(binary(body), 1, octet_length(body) - 1))"
+            )
+            cut.write.options(**options).partitionBy(*levels).text(f"{folder}/ending-{ending}")
+        else:
+            for name in bodies.select(*levels).toLocalIterator():
+                files.touch("/".join([folder, "empty", *(f"{level}={name[level]}" for level in levels), "body"]))
+
+    files.make_folder(folder)
+    if endings := named.select("ending").distinct().collect():
+        concurrently(spark, *(partial(write, row.ending) for row in endings))
     return folder
 
 
@@ -76,12 +93,54 @@ def open_files(spark: SparkSession, folder: str, file_format: str, streaming: bo
 
 
 def read_lines(spark: SparkSession, folder: str, streaming: bool = False, **options) -> DataFrame:
-    """Each LF- or CRLF-ended `line` below `folder`, with its file's `path` and its `split_start`.
+    """Each LF- or CRLF-ended `line` below `folder`, with its file's `path` and `file_bytes`, and its `split_start`.
 
-    A large file is split among tasks.
+    A large file is split among tasks. `ends_in_cr` says that a carriage return was taken off the line.
     """
     return open_files(spark, folder, "text", streaming, lineSep="\n", **options).selectExpr(
         "_metadata.file_path AS path",
+        "_metadata.file_size AS file_bytes",
         "_metadata.file_block_start AS split_start",
         r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+        r"endswith(value, '\r') AS ends_in_cr",
+    )
+
+
+def passed_over(spark: SparkSession, folder: str, files_read: int | None = None) -> DataFrame:
+    """The files that Spark does not read, with `file_name` and `byte_count`.
+
+    These are the files of zero bytes, and those in whose path a name starts with `_` or `.`. The
+    folder is not walked if it holds no more files than `files_read`.
+    """
+    files, found = FileSystem(spark, folder), []
+    for path, names, size in files.walk(folder) if files.count_files(folder) != files_read else ():
+        hidden = any(name.startswith(".") or name.startswith("_") and "=" not in name for name in names)
+        if hidden or not size:
+            found.append({"path": path, "byte_count": size})
+    layout = pa.schema({"path": pa.string(), "byte_count": pa.int64()})
+    listed = spark.createDataFrame(pa.Table.from_pylist(found, layout))
+    return listed.select(delivered_name("path").alias("file_name"), "byte_count")
+
+
+def with_passed_over(scan: Scan, folder: str, if_empty: str, files_read: int | None = None) -> Scan:
+    """Reject the files that were `passed_over`, so that none goes unnoticed: as `hidden_name`, or as `if_empty`."""
+    unread = passed_over(scan.rows.sparkSession, folder, files_read)
+    reason = f"IF(byte_count = 0, '{if_empty}', 'hidden_name')"
+    return Scan(scan.rows, scan.rejected.union(unread.selectExpr("file_name", reason, "string(NULL)")))
+
+
+def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file's `file_name`, `byte_count` and a `digest` of its bytes, which is null if it is `passed_over`.
+
+    Equal files are split at the same places, so no task has to hold a whole one. All empty files are equal.
+    """
+    lines = read_lines(spark, folder).withColumn("position", F.monotonically_increasing_id())
+    lines = staged(
+        lines.selectExpr("path", "file_bytes", "split_start", "position", "xxhash64(line, ends_in_cr) AS hash")
     )
+    splits = staged(lines.groupBy("path", "split_start").agg(F.expr("min(position) AS first")))
+    digest = "concat(file_bytes, '-', bit_xor(xxhash64(split_start, position - first, hash))) AS digest"
+    read = lines.join(splits, ["path", "split_start"]).groupBy("path", "file_bytes").agg(F.expr(digest))
+    unread = passed_over(spark, folder, splits.select("path").distinct().count())
+    unread = unread.selectExpr("file_name", "byte_count", "IF(byte_count = 0, '0', NULL) AS digest")
+    return unread.union(read.select(delivered_name("path"), "file_bytes", "digest"))

@@ -1,7 +1,7 @@
 """Files of ragged JSON records.
 
 Both readers give `file_name`, `record` and `record_no`, a struct that sorts the records by file
-name and then by position in the file.
+name and then by position in the file. They parse the files once and store the outcome.
 """
 
 from pyspark.sql import SparkSession
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.json_values import parse_object_array
 from reelmill.operators.records import parse_records
-from reelmill.sources.delivery import Scan, delivered_name, open_files, read_lines, rejections
+from reelmill.runtime import checkpointed, checkpointed_with
+from reelmill.sources.delivery import Scan, delivered_name, open_files, read_lines, rejections, with_passed_over
 
 
 def read_json_arrays(spark: SparkSession, folder: str) -> Scan:
@@ -24,13 +25,20 @@ def read_json_arrays(spark: SparkSession, folder: str) -> Scan:
         delivered_name("_metadata.file_path").alias("file_name"),
         "value",
     ).withColumn("records", F.explode(F.array(parse_object_array("value"))))
-    rows = files.selectExpr("path", "file_name", "posexplode(records) AS (element_no, record)").selectExpr(
+    elements, counted = checkpointed_with(
+        files.selectExpr(
+            "path", "file_name", "records IS NULL AS unreadable", "posexplode_outer(records) AS (element_no, record)"
+        ),
+        files=F.expr("count_if(coalesce(element_no, 0) = 0)"),
+    )
+    rows = elements.where("element_no IS NOT NULL").selectExpr(
         "file_name",
         "bigint(element_no) AS element_no",
         "struct(file_name, xxhash64(path) AS file, element_no) AS record_no",
         "record",
     )
-    return Scan(rows, rejections(files.where("records IS NULL"), "not_a_json_array"))
+    scan = Scan(rows, rejections(elements.where("unreadable"), "not_a_json_array"))
+    return with_passed_over(scan, folder, "not_a_json_array", counted["files"])
 
 
 def read_json_lines(spark: SparkSession, folder: str) -> Scan:
@@ -39,7 +47,9 @@ def read_json_lines(spark: SparkSession, folder: str) -> Scan:
         {"position": F.monotonically_increasing_id(), "file_name": delivered_name("path")}
     )
     parsed = parse_records(lines.where("line != ''"), "line")
+    parsed = checkpointed(parsed.withColumn("line", F.expr("IF(record IS NULL, line, NULL)")))
     rows = parsed.where("record IS NOT NULL").selectExpr(
         "file_name", "struct(file_name, xxhash64(path) AS file, split_start, position) AS record_no", "record"
     )
-    return Scan(rows, rejections(parsed.where("record IS NULL"), "not_a_json_object", "line"))
+    scan = Scan(rows, rejections(parsed.where("record IS NULL"), "not_a_json_object", "line"))
+    return with_passed_over(scan, folder, "zero_bytes")

@@ -11,13 +11,18 @@ from reelmill.runtime import concurrently, scratch_folder
 from reelmill.sinks.metrics import measured_load
 from reelmill.sinks.warehouse import Warehouse
 from reelmill.sources.csv_files import HeaderCheck, parse_typed_lines
-from reelmill.sources.delivery import Scan, batched_listing, read_lines, unpack_files
+from reelmill.sources.delivery import Scan, batched_listing, passed_over, read_lines, unpack_files
 from reelmill.sources.tables import read_table
 from reelmill.streaming.runner import WAVES, await_all, start
 
-_FILE_COUNTS = """
-    file_name string, header_ok boolean, rows_loaded bigint, rows_rejected bigint,
-    first_epoch bigint, last_epoch bigint, batch string"""
+_NOTHING_LOADED = (
+    "false AS header_ok",
+    "0L AS rows_loaded",
+    "0L AS rows_rejected",
+    "bigint(NULL) AS first_epoch",
+    "bigint(NULL) AS last_epoch",
+    "string(NULL) AS batch",
+)
 
 
 def keep_ratings_loaded(
@@ -26,13 +31,14 @@ def keep_ratings_loaded(
     """Load each new file below `folder` once, under the rules of the batch reader.
 
     Accepted rows go to table `landed_ratings`, and rejected files and lines to
-    `rejected_landed_ratings`. Table `landed_files` has the counts of each file and its `batch`.
+    `rejected_landed_ratings`. Table `landed_files` has the counts of each file and its `batch`. Files that
+    Spark passes over are noted there at each start, without a batch.
     """
     ratings, files = warehouse.table("landed_ratings"), warehouse.table("landed_files")
 
     def store(batch: str, lines: DataFrame) -> None:
         check = HeaderCheck(lines, F.col("line") == RATING_HEADER)
-        scan = parse_typed_lines(lines, check, RATING_HEADER, RATING_CASTS)
+        scan = parse_typed_lines(lines, check, RATING_CASTS)
         rows = scan.rows.select("file_name", *RATING_CASTS)
         concurrently(
             spark,
@@ -41,13 +47,12 @@ def keep_ratings_loaded(
             lambda: files.append(batch, _file_counts(check, scan, batch)),
         )
 
+    files.append("passed-over", passed_over(spark, folder).selectExpr("file_name", *_NOTHING_LOADED))
     arriving = read_lines(spark, folder, streaming=True, maxFilesPerTrigger=files_per_batch)
     # A query copies the session's settings when it starts.
     with batched_listing(spark):
         query = start(arriving, warehouse, "rating-files", store, every)
     await_all(query)
-    if not files.exists():
-        files.replace(spark.createDataFrame([], _FILE_COUNTS))
 
 
 def stream_load_rating_files(spark: SparkSession, source: str) -> DataFrame:

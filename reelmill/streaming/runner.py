@@ -34,9 +34,17 @@ def start(
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call `store` with the name and rows of each batch. After a failure a batch comes again, under its name."""
+    """Call `store` with the name and rows of each batch. After a failure a batch comes again, under its name.
+
+    The name holds the id that the query keeps in its saved progress, so a query that starts afresh reuses none.
+    """
+
+    def store_named(rows: DataFrame, number: int) -> None:
+        query_id = stream.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        store(f"batch-{number}-{query_id}", rows)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(lambda rows, number: store(f"batch-{number}", rows)).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(store_named).trigger(**trigger)
     return writer.start(outputMode=output_mode, checkpointLocation=f"{warehouse.root}/_progress/{job}")
 
 

@@ -6,13 +6,17 @@ import json
 import math
 import random
 import re
+from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from reelmill.plans import deliveries, etl
+from reelmill.plans.delivery_audit import audit_delivery
 from reelmill.runtime import session_settings
 from reelmill.sinks.warehouse import Warehouse
 from reelmill.sources.csv_files import MISSING_VALUE_TOKENS, read_text_csv
+from reelmill.sources.delivery import unpack_table
 from reelmill.sources.json_files import read_json_lines
 from reelmill.sources.tables import CATALOG_COLUMNS
 from reelmill.streaming.files import keep_ratings_loaded, stream_load_rating_files
@@ -109,6 +113,77 @@ def test_rating_files(spark, source, warehouse):
     assert_same_rows(warehouse.table("rejected_rating_files").read(), rejected)
 
 
+@pytest.fixture(scope="module")
+def edge_source(tmp_path_factory):
+    columns, header = ",".join(CATALOG_COLUMNS), deliveries.RATING_HEADER
+    exports = [
+        f"\r\n{columns}\r\nFalse\r\n",
+        f'{columns}\n{"," * 21}"a\r"\n"b\r"\n"\r"\nc"\r\n',
+        f"﻿{columns}\nFalse\n",
+        columns,
+    ]
+    ratings = [
+        f"﻿{header}\n1,2,3.0,4",
+        f"{header}\n1,2,3.0,4\r",
+        f"{header}\r\n1,2,3.0,4\r\n",
+        f"{header}\n1\n2\n",
+        f"{header}\n2\n1\n",
+    ]
+    pages = ['[{"a": "é"}, null, {}]', "[]", '[{"a": "é', "[{}]", "[{}]\n"]
+    files = {
+        name: [
+            *((f"{number}.txt", body) for number, body in enumerate(bodies)),
+            ("_again", bodies[-2]),
+            (".none", ""),
+            ("none", ""),
+        ]
+        for name, bodies in {"catalog_files": exports, "rating_files": ratings, "wiki_files": pages}.items()
+    }
+    return write_source(tmp_path_factory.mktemp("edges"), **files)
+
+
+def test_bodies_are_unpacked_byte_for_byte(spark, edge_source):
+    files = Path(unpack_table(spark, edge_source, "wiki_files")).rglob("[!.]*")
+    bodies = Counter(body.encode() for _, body in archived(edge_source, "wiki_files"))
+    assert Counter(file.read_bytes() for file in files if file.is_file()) == bodies
+
+
+def test_marks_and_carriage_returns_are_read_as_they_stand(spark, edge_source):
+    assert_same_rows(deliveries.scan_catalog_files(spark, edge_source), expected_catalog(edge_source)[0])
+    assert_same_rows(deliveries.scan_rating_files(spark, edge_source), expected_ratings(edge_source)[0])
+    assert stream_load_rating_files(spark, edge_source).count() == len(archived(edge_source, "rating_files"))
+
+
+def test_files_that_spark_passes_over_are_set_aside(spark, tmp_path):
+    for name, body in {"a.csv": deliveries.RATING_HEADER, "_b.csv": deliveries.RATING_HEADER, "c d.csv": ""}.items():
+        (tmp_path / name).write_text(body)
+    rejected = deliveries.read_rating_files(spark, str(tmp_path)).rejected
+    assert_same_rows(rejected, [("_b.csv", "hidden_name", None), ("c d.csv", "wrong_header", None)])
+
+
+@pytest.mark.parametrize("data", ["sample_source", "edge_source"])
+def test_the_audit_accounts_for_every_file(spark, data, request):
+    source, expected = request.getfixturevalue(data), []
+    readers = {"wiki": expected_pages, "catalog": expected_catalog, "ratings": expected_ratings}
+    for kind, read in readers.items():
+        files, (rows, rejected) = archived(source, f"{kind.removesuffix('s')}_files"), read(source)
+        for name, body in files:
+            reasons = [reason for file, reason, *_ in rejected if file == name]
+            unreadable, good = reasons in (["wrong_header"], ["not_a_json_array"]), sum(row[0] == name for row in rows)
+            bad = 0 if unreadable else len(json.loads(body)) - good if kind == "wiki" else len(reasons)
+            first = next(other for other, same in files if same == body)
+            tests = {
+                "unreadable": unreadable,
+                "empty": not good + bad,
+                "resent": first != name,
+                "damaged": bad,
+                "ok": True,
+            }
+            verdict = next(filter(tests.get, tests))
+            expected.append((kind, name, len(body.encode()), good, bad, first if first != name else None, verdict))
+    assert_same_rows(audit_delivery(spark, source), expected)
+
+
 def test_streamed_rating_files_are_counted_as_the_batch_reader_reads_them(spark, source):
     rows, rejected = expected_ratings(source)
     expected = []
@@ -143,6 +218,7 @@ def test_the_job_on_files_equals_the_job_on_their_records(spark, source, warehou
         deliveries.scan_rating_files,
         stream_load_rating_files,
         etl.run_etl_from_files,
+        audit_delivery,
     ],
 )
 def test_an_empty_delivery_gives_no_rows(spark, empty_source, job):
@@ -197,4 +273,6 @@ def test_each_landed_file_loads_once_across_restarts(spark, tmp_path):
     assert_same_rows(warehouse.table("landed_ratings").read(), [(name, 1, 2, 3.5, 4) for name in names])
     rejected, files = warehouse.table("rejected_landed_ratings").read(), warehouse.table("landed_files").read()
     assert_same_rows(rejected, [(name, "malformed_line", "oops") for name in names])
-    assert_same_rows(files.select("batch", "rows_loaded"), [("batch-0", 1), ("batch-1", 1)])
+    assert_same_rows(
+        files.selectExpr("substring_index(batch, '-', 2)", "rows_loaded"), [("batch-0", 1), ("batch-1", 1)]
+    )
