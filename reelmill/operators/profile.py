@@ -96,3 +96,11 @@ def _per_column(df: DataFrame, measures: Callable[[str, DataType], str]) -> Data
         for field in df.schema
     )
     return df.selectExpr(f"array({', '.join(rows)}) AS columns").selectExpr("inline(columns)")
+
+
+def content_digest(df: DataFrame) -> str:
+    """A short name for exactly these rows, in whatever order and partitions."""
+    # A hash passes over nulls, so each column also says whether it is one.
+    cells = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, df.columns))
+    rows, total = df.selectExpr("count(1)", f"coalesce(sum(CAST(xxhash64({cells}) AS decimal(28, 0))), 0)").first()
+    return f"{rows}-{int(total) % 2**64:016x}"

@@ -8,13 +8,21 @@ import pytest
 from reelmill import cli
 from reelmill.plans import etl
 from reelmill.plans.deliveries import RATING_HEADER
+from reelmill.plans.publication import publish
 from reelmill.plans.ratings.histogram import rating_histogram
-from reelmill.plans.ratings.loading import ResumableLoad, as_stored, load_ratings_resumably
+from reelmill.plans.ratings.loading import (
+    as_stored,
+    load_rating_files,
+    load_ratings_resumably,
+    resumable_file_load,
+    resumable_load,
+)
 from reelmill.plans.ratings.validation import validate_ratings
 from reelmill.sinks.metrics import IncompleteLoadError
 from reelmill.sinks.warehouse import Table, Warehouse
 from reelmill.sources.tables import CATALOG_COLUMNS, SourceError, read_table
-from tests.support import assert_same_rows, catalog_cells, spec_rows, write_source
+from reelmill.specs import spec_sql
+from tests.support import assert_same_rows, catalog_cells, run_sql, spec_rows, write_source
 
 SPEC_OF_TABLE = {"movies": "build_movies", "movies_with_ratings": "movies_with_ratings", "ratings": "load_ratings"}
 
@@ -94,33 +102,79 @@ def test_every_chunk_is_kept_and_none_is_too_large(spark, awkward_source, tmp_pa
 
 
 def test_a_stopped_load_resumes_without_repeating_recorded_chunks(spark, awkward_source, tmp_path):
-    def new_run():
-        warehouse = Warehouse(spark, str(tmp_path), chunk_rows=400)
-        return ResumableLoad(read_table(spark, awkward_source, "ratings"), warehouse)
-
-    stopped = new_run()
-    first, second, third = stopped.pending_steps()
-    stopped.store(first)
-    stopped.record(first)
-    stopped.store(second)
-
-    resumed = new_run()
-    assert resumed.pending_steps() == [second, third]
-    resumed.run()
-    assert new_run().pending_steps() == []
-
     expected = sorted(spec_rows(awkward_source, "load_ratings"))
-    assert_same_rows(resumed.table.read(), expected)
-    chunks = [expected[start : start + 400] for start in range(0, len(expected), 400)]
-    report = [(number, rows[0][1], rows[-1][1], len(rows), rows[-1][0] + 1) for number, rows in enumerate(chunks)]
-    assert_same_rows(resumed.report().where("seconds_elapsed >= 0").drop("seconds_elapsed"), report)
+    size = -(-len(expected) // 15)
 
+    def new_run():
+        return resumable_load(read_table(spark, awkward_source, "ratings"), Warehouse(spark, str(tmp_path), size))
 
-def test_resuming_on_changed_input_fails(spark, awkward_source, warehouse):
+    stopped = new_run()
+    stopped.run(max_chunks=10)
+    stopped.store(next(stopped.pending_chunks()))
+    assert [chunk.chunk_no for chunk in new_run().pending_chunks()] == [10, 11, 12, 13, 14]
+
+    report = load_ratings_resumably(spark, awkward_source, str(tmp_path), size).collect()
+    assert list(stopped.pending_chunks()) == []
+    assert len(stopped.table.superseded_folders()) == 1
+    assert_same_rows(stopped.table.read(), expected)
+    chunks = [expected[start : start + size] for start in range(0, len(expected), size)]
+    measured = [(number, rows[0][1], rows[-1][1], len(rows), rows[-1][0] + 1) for number, rows in enumerate(chunks)]
+    assert_same_rows([row[:-1] for row in report], measured)
+    assert len({row.seconds_elapsed for row in report if row.seconds_elapsed > 0}) == 15
+
+
+@pytest.mark.parametrize("grown", [False, True])
+def test_resuming_on_changed_input_fails(spark, awkward_source, warehouse, grown):
     ratings = read_table(spark, awkward_source, "ratings")
-    ResumableLoad(ratings, warehouse).pending_steps()
+    first, second = (ratings, ratings.where("rating > 1"))[:: -1 if grown else 1]
+    resumable_load(first, warehouse)
     with pytest.raises(IncompleteLoadError):
-        ResumableLoad(ratings.where("rating > 1"), warehouse).run()
+        resumable_load(second, warehouse)
+
+
+def test_files_load_into_a_database_across_a_stop_and_anew_when_they_change(spark, database, tmp_path):
+    def deliver(name, users):
+        (tmp_path / name).write_text("\n".join([RATING_HEADER, "oops", *(f"{user},,2.5,7" for user in users)]))
+
+    for name, users in {"a.csv": range(5), "B.csv": [9, 9], "c.csv": []}.items():
+        deliver(name, users)
+    database.table("ratings").replace(spark.range(3))
+    stopped = resumable_file_load(spark, str(tmp_path), database, chunk_rows=2)
+    stopped.run(max_chunks=2)
+    stopped.store(next(stopped.pending_chunks()))
+    recorded = stopped.progress.read().collect()
+
+    places = [(0, "B.csv", 9), (0, "B.csv", 9), *((1 + user // 2, "a.csv", user) for user in range(5))]
+    expected = [(index, *place, None, 2.5, 7) for index, place in enumerate(places)]
+    assert_same_rows(load_rating_files(spark, str(tmp_path), database, chunk_rows=2), expected)
+    progress = stopped.progress.read().collect()
+    assert sorted(row[:4] for row in progress) == [(0, 0, 1, 2), (1, 2, 3, 2), (2, 4, 5, 2), (3, 6, 6, 1)]
+    assert len(recorded) == 2 and set(recorded) < set(progress)
+    assert database.table("rejected_rating_files").read().count() == 3
+
+    deliver("B.csv", [8, 9])
+    changed = load_rating_files(spark, str(tmp_path), database, chunk_rows=2)
+    assert_same_rows(changed, [(0, 0, "B.csv", 8, None, 2.5, 7), *expected[1:]])
+
+
+@pytest.mark.parametrize("data", ["sample_source", "empty_source"])
+def test_the_manifest_describes_the_last_publication(spark, warehouse, data, request):
+    def control_value(cell):
+        return len(cell) if isinstance(cell, str | list) else abs(getattr(cell, "year", cell))
+
+    source, expected = request.getfixturevalue(data), []
+    for table, spec in SPEC_OF_TABLE.items():
+        warehouse.table(table).replace(spark.range(2))
+        names, rows = run_sql(source, spec_sql(spec))
+        for number, name in enumerate(names):
+            cells = [row[number] for row in rows if row[number] is not None]
+            name = f"{name[:-2]}.{name[-1]}" if name.startswith("rating_") else name
+            expected.append(
+                (table, name, number + 1, len(rows), len(rows) - len(cells), float(sum(map(control_value, cells))))
+            )
+    assert len(expected) == 79
+    assert_same_rows(publish(spark, source, warehouse, expire=True), expected)
+    assert not warehouse.table("ratings").superseded_folders()
 
 
 def test_an_empty_load_has_no_chunks(spark, empty_source):
