@@ -11,9 +11,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.plans import etl
+from reelmill.plans.delivery_audit import audit_folders
+from reelmill.plans.ratings.loading import resumable_file_load
+from reelmill.plans.updates import incremental
 from reelmill.session import build_session
 from reelmill.sinks.database import Database
-from reelmill.sinks.warehouse import Warehouse
+from reelmill.sinks.warehouse import CHUNK_ROWS, Warehouse
 from reelmill.sources.tables import SourceError
 
 
@@ -38,14 +41,33 @@ def _parser() -> argparse.ArgumentParser:
     tables.set_defaults(run=_run_on_tables)
 
     files = commands.add_parser("etl-files", help="run the whole job on folders of JSON and CSV files")
-    for name in ("wiki", "catalog", "ratings"):
-        files.add_argument(f"--{name}", required=True, help=f"folder of the {name} files")
     files.add_argument("--json-lines", action="store_true", help="the wiki files hold one page per line")
     files.set_defaults(run=_run_on_files)
 
-    for command in (tables, files):
+    audit = commands.add_parser("audit", help="report on every file of a delivery, without loading it")
+    audit.set_defaults(run=_audit)
+    for command in (files, audit):
+        for name in ("wiki", "catalog", "ratings"):
+            command.add_argument(f"--{name}", required=True, help=f"folder of the {name} files")
+
+    delivery = commands.add_parser("deliver", help="apply one delivery to the three output tables")
+    delivery.add_argument("--source", required=True, help="folder of the delivery's tables")
+    delivery.add_argument("--name", required=True, help="its name, of a-z, 0-9 and -; a known name is skipped")
+    delivery.add_argument("--snapshot", action="store_true", help="it holds the first tables, not updates")
+    delivery.set_defaults(run=_deliver)
+    for command in (audit, delivery):
+        command.add_argument("--target", required=True, help="warehouse folder")
+
+    ratings = commands.add_parser("load-ratings", help="load ratings CSV files chunk by chunk, or resume that")
+    ratings.add_argument("--ratings", required=True, help="folder of the ratings files")
+    ratings.add_argument("--chunk-rows", type=int, default=CHUNK_ROWS, help="rows in a chunk")
+    ratings.set_defaults(run=_load_ratings)
+
+    for command in (tables, files, ratings):
         command.add_argument("--target", required=True, help="warehouse folder, or a URL that starts with jdbc:")
         command.add_argument("--jdbc-properties", type=Path, help="JSON file with user, password and other options")
+        command.add_argument("--connections", type=int, default=Database.connections, help="writers at a time")
+        command.add_argument("--batch-rows", type=int, default=Database.batch_rows, help="rows in a JDBC batch")
 
     job = commands.add_parser("job", help="run any other job")
     job.add_argument("job", type=_find_job, help="its path in the package, such as plans.movies.audits.blank_titles")
@@ -63,6 +85,20 @@ def _run_on_files(spark: SparkSession, args: argparse.Namespace) -> None:
     etl.run_on_files(spark, args.wiki, args.catalog, args.ratings, _destination(spark, args), args.json_lines)
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    report = audit_folders(args.wiki, args.catalog, args.ratings, Warehouse(spark, args.target))
+    report.groupBy("source", "verdict").count().orderBy("source", "verdict").show()
+
+
+def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
+    read = incremental.read_snapshot if args.snapshot else incremental.read_updates
+    incremental.apply_delivery(read(spark, args.source, args.name), Warehouse(spark, args.target))
+
+
+def _load_ratings(spark: SparkSession, args: argparse.Namespace) -> None:
+    resumable_file_load(spark, args.ratings, _destination(spark, args), args.chunk_rows).run(args.connections)
+
+
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     stores_tables = "target" in inspect.signature(args.job).parameters
     result = args.job(spark, args.source, args.target) if stores_tables else args.job(spark, args.source)
@@ -75,7 +111,8 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
 def _destination(spark: SparkSession, args: argparse.Namespace) -> Warehouse | Database:
     if not args.target.startswith("jdbc:"):
         return Warehouse(spark, args.target)
-    return Database(spark, args.target, json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {})
+    properties = json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {}
+    return Database(spark, args.target, properties, args.connections, args.batch_rows)
 
 
 def _find_job(path: str) -> Callable[..., DataFrame]:

@@ -5,18 +5,25 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 
 from reelmill.operators.ordering import split_in_order
+from reelmill.operators.profile import content_digest
+from reelmill.sinks.warehouse import Table
 
 
 def named_batches(
     updates: DataFrame, arrival: Column, count: int = 2, redeliver: bool = False
 ) -> Iterator[tuple[str, DataFrame]]:
-    """The backlog as `count` named batches in order of arrival.
+    """The backlog as `count` batches in order of arrival, each named for its content.
 
-    With `redeliver`, the first batch follows once more under a new name, as it may from a sender
-    that retries. The tables of this package come out the same.
+    So a table skips a batch that it has seen, and never takes another day's for it. With
+    `redeliver`, the first batch follows once more under a new name, as it may from a sender that
+    retries. The tables of this package come out the same.
     """
-    batches = split_in_order(updates, arrival, count)
-    for number, batch in enumerate(batches):
-        yield f"batch-{number}", batch
+    batches = [(f"batch-{content_digest(batch)}", batch) for batch in split_in_order(updates, arrival, count)]
+    yield from batches
     if redeliver:
-        yield "batch-0-redelivered", batches[0]
+        yield f"{batches[0][0]}-redelivered", batches[0][1]
+
+
+def quarantine(table: Table, rows: DataFrame) -> None:
+    """Add a delivery's rejected rows to those of earlier deliveries. Adding the same rows again changes nothing."""
+    table.append(f"batch-{content_digest(rows)}", rows)

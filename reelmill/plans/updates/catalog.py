@@ -15,7 +15,7 @@ from reelmill.operators.dedup import keep_first, keep_last
 from reelmill.operators.ordering import with_preceding
 from reelmill.operators.skew import find_skew
 from reelmill.plans.catalog.cleaning import ADULT_FLAGS, CASTS, clean_catalog
-from reelmill.plans.updates.batches import named_batches
+from reelmill.plans.updates.batches import named_batches, quarantine
 from reelmill.runtime import checkpointed, concurrently
 from reelmill.sinks.merged import MergedTable
 from reelmill.sinks.warehouse import Warehouse
@@ -53,22 +53,22 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     return keep_last(versions, ["id"], ["exported_at", "update_no"])
 
 
-def catalog_table(warehouse: Warehouse) -> MergedTable:
+def catalog_table(warehouse: Warehouse, name: str = "catalog") -> MergedTable:
     """The stored catalog: the newest version of each film id."""
-    return MergedTable(warehouse.table("catalog"), ["id"], newest_versions)
+    return MergedTable(warehouse.table(name), ["id"], newest_versions)
 
 
 def upsert_catalog(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the clean catalog as table `catalog`, apply the later exports, and return the films that remain.
+    """Apply the later exports to table `catalog`, and return the films that remain.
 
-    Unusable updates go to table `rejected_catalog_updates`.
+    A target without it starts from the clean catalog. Unusable updates go to table `rejected_catalog_updates`.
     """
     warehouse = Warehouse(spark, target)
     table, updates = catalog_table(warehouse), read_table(spark, source, "catalog_updates")
     concurrently(
         spark,
-        lambda: table.start(starting_versions(clean_catalog(spark, source))),
-        lambda: warehouse.table("rejected_catalog_updates").replace(unusable_updates(updates)),
+        lambda: table.start_if_absent(lambda: starting_versions(clean_catalog(spark, source))),
+        lambda: quarantine(warehouse.table("rejected_catalog_updates"), unusable_updates(updates)),
     )
     for name, batch in named_batches(update_versions(updates), F.col("update_no"), redeliver=True):
         table.merge(name, batch)

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.operators.dedup import keep_last
+from reelmill.operators.profile import content_digest
 from reelmill.operators.records import parse_records
 from reelmill.operators.skew import join_many_to_one
 from reelmill.plans.catalog.cleaning import clean_catalog
 from reelmill.plans.movies.build import MOVIE_COLUMNS, matched, reconciled, without_source_order
-from reelmill.plans.updates.catalog import newest_versions, starting_versions, update_versions
-from reelmill.plans.updates.pages import identified, newest_pages, rescraped_pages, starting_pages
+from reelmill.plans.updates.catalog import catalog_table, newest_versions, starting_versions, update_versions
+from reelmill.plans.updates.pages import identified, newest_pages, page_table, rescraped_pages, starting_pages
 from reelmill.plans.wiki.cleaning import clean_films
 from reelmill.plans.wiki.records import admitted, read_records
 from reelmill.runtime import concurrently, spread, staged
@@ -52,60 +53,90 @@ def rebuilt_films(stored: FilmSources, updates: FilmSources) -> tuple[DataFrame,
     mentions = (rows.select("imdb_id") for rows in (rescraped, reexported, *updates))
     title_ids = staged(reduce(DataFrame.union, mentions).dropna().distinct())
 
-    pages = join_many_to_one(stored.pages, title_ids, "imdb_id", "url").union(rescraped).union(updates.pages)
-    catalog = join_many_to_one(stored.catalog, title_ids, "imdb_id", "id").union(updates.catalog)
-    return title_ids, films_of(FilmSources(newest_pages(pages), newest_versions(catalog)))
+    pages = join_many_to_one(stored.pages, title_ids, "imdb_id", "url").unionByName(rescraped)
+    catalog = join_many_to_one(stored.catalog, title_ids, "imdb_id", "id").unionByName(reexported)
+    newest = FilmSources(
+        newest_pages(pages.unionByName(updates.pages)), newest_versions(catalog.unionByName(updates.catalog))
+    )
+    return title_ids, films_of(newest)
 
 
 class CurrentMovies:
-    """Table `current_movies`, and table `movie_changes` with what each refresh did to it."""
+    """Table `current_movies`, and table `movie_changes` with what each refresh did to it.
+
+    Tables `movie_pages` and `movie_catalog` hold the sources that the films were last built from.
+    """
 
     def __init__(self, warehouse: Warehouse):
         newest = partial(keep_last, keys=["kaggle_id"], order=["refresh_no"])
         self.movies = MergedTable(warehouse.table("current_movies"), ["kaggle_id"], newest)
         self.changes = warehouse.table("movie_changes")
+        self.sources = page_table(warehouse, "movie_pages"), catalog_table(warehouse, "movie_catalog")
+
+    def exists(self) -> bool:
+        """Whether a run has completed `start`."""
+        return self.changes.exists()
 
-    def start(self, films: DataFrame) -> None:
-        """Replace both tables; every film counts as inserted by refresh 0."""
-        self.movies.start(films.selectExpr("0 AS refresh_no", "'inserted' AS outcome", "*"))
+    def start(self, first: FilmSources) -> None:
+        """Replace all four tables; every film counts as inserted by refresh 0."""
+        starts = (partial(table.start, table.combine(rows)) for table, rows in zip(self.sources, first))
+        concurrently(self.changes.spark, *starts)
+        self.movies.start(films_of(self._stored()).selectExpr("0 AS refresh_no", "'inserted' AS outcome", "*"))
         self.changes.replace(_change_list(self.movies.read()))
 
     def read(self) -> DataFrame:
         """The films as they are now."""
         return self.movies.read().where("outcome != 'deleted'").drop("refresh_no", "outcome")
 
+    def apply(self, batch: str, updates: FilmSources) -> DataFrame:
+        """Take in a named batch of updates. Returns the old and new films that it reached, with their `outcome`.
+
+        The sources are written after the films. After a stop in between, the same films are built again.
+        """
+        compared = self.refresh(*rebuilt_films(self._stored(), updates))
+        concurrently(
+            self.changes.spark, *(partial(table.merge, batch, rows) for table, rows in zip(self.sources, updates))
+        )
+        return compared
+
     def refresh(self, title_ids: DataFrame, films: DataFrame) -> DataFrame:
-        """Make `films` the only ones with these `title_ids`. Returns every old or new film with its `outcome`."""
+        """Make `films` the only ones with these `title_ids`. Returns their old and new films with each `outcome`."""
         refresh_no = self.movies.table.read().selectExpr("coalesce(max(refresh_no), 0) + 1").first()[0]
-        affected = title_ids.withColumn("affected", F.lit(True))
-        old = join_many_to_one(self.read(), affected, "imdb_id", "kaggle_id", "left")
-        compared = staged(_compare(old.where("affected").drop("affected"), films))
-
+        compared = staged(_compare(join_many_to_one(self.read(), title_ids, "imdb_id", "kaggle_id"), films))
         written = compared.where("differs").selectExpr(f"{refresh_no} AS refresh_no", "outcome", *MOVIE_COLUMNS)
-        self.changes.append(f"refresh-{refresh_no}", _change_list(written))
-        self.movies.put(f"refresh-{refresh_no}", written)
-        unaffected = old.where("affected IS NULL").selectExpr("'unchanged'", *MOVIE_COLUMNS)
-        return compared.drop("differs").union(unaffected)
+        if not written.isEmpty():
+            self.changes.append(f"refresh-{refresh_no}", _change_list(written))
+            self.movies.put(f"refresh-{refresh_no}", written)
+        return compared.drop("differs")
+
+    def _stored(self) -> FilmSources:
+        return FilmSources(*(table.read() for table in self.sources))
 
 
 def refresh_movies(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the films of the first delivery, refresh them with all updates, and report each film's outcome."""
-    stored, updates = read_film_sources(spark, source)
-    table = CurrentMovies(Warehouse(spark, target))
-    _, rebuilt = concurrently(spark, lambda: table.start(films_of(stored)), lambda: rebuilt_films(stored, updates))
-    return table.refresh(*rebuilt).select("kaggle_id", "outcome", *_REPORTED)
-
-
-def read_film_sources(spark: SparkSession, source: str) -> tuple[FilmSources, FilmSources]:
-    """The starting pages and catalog, and all updates to them."""
-    rows = (
-        starting_pages(identified(read_records(spark, source))),
-        starting_versions(clean_catalog(spark, source)),
-        rescraped_pages(identified(read_records(spark, source, "wiki_updates"))),
-        update_versions(read_table(spark, source, "catalog_updates")),
-    )
-    saved = concurrently(spark, *(partial(staged, table) for table in rows))
-    return FilmSources(*saved[:2]), FilmSources(*saved[2:])
+    """Refresh the stored films with the source's updates, and report each film's outcome.
+
+    A target without films first gets those of the source's first scrape and export.
+    """
+    table, updates = CurrentMovies(Warehouse(spark, target)), read_film_updates(spark, source)
+    if not table.exists():
+        table.start(read_first_films(spark, source))
+    reached = table.apply("-".join(map(content_digest, updates)), updates)
+    others = table.read().join(reached, "kaggle_id", "left_anti").withColumn("outcome", F.lit("unchanged"))
+    return reached.unionByName(others).select("kaggle_id", "outcome", *_REPORTED)
+
+
+def read_first_films(spark: SparkSession, source: str) -> FilmSources:
+    """The pages of the first scrape and the catalog of the first export."""
+    pages = starting_pages(identified(read_records(spark, source)))
+    return FilmSources(pages, starting_versions(clean_catalog(spark, source)))
+
+
+def read_film_updates(spark: SparkSession, source: str) -> FilmSources:
+    """The later scrapes and exports, parsed and stored."""
+    pages = rescraped_pages(identified(read_records(spark, source, "wiki_updates")))
+    catalog = update_versions(read_table(spark, source, "catalog_updates"))
+    return FilmSources(*concurrently(spark, partial(staged, pages), partial(staged, catalog)))
 
 
 def _compare(old: DataFrame, new: DataFrame) -> DataFrame:

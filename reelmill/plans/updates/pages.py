@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from reelmill.functions.json_values import value_string
 from reelmill.operators.dedup import keep_first, last_with_totals
 from reelmill.operators.records import first_present
-from reelmill.plans.updates.batches import named_batches
+from reelmill.plans.updates.batches import named_batches, quarantine
 from reelmill.plans.wiki.records import linked_title_id, read_records
 from reelmill.runtime import checkpointed, concurrently
 from reelmill.sinks.merged import MergedTable
 from reelmill.sinks.warehouse import Warehouse
 
 _STORED_COLUMNS = ("url", "record_no", "update_no", "scraped_at", "imdb_id", "record_json")
+_REJECTED = "record_no bigint, update_no bigint, scraped_at timestamp_ntz, imdb_id string, record_json string"
 
 
 def identified(records: DataFrame) -> DataFrame:
@@ -38,28 +39,29 @@ def newest_pages(pages: DataFrame) -> DataFrame:
     return last_with_totals(pages, ["url"], ["scraped_at", "update_no"], record_no=F.min("record_no"))
 
 
-def page_table(warehouse: Warehouse) -> MergedTable:
+def page_table(warehouse: Warehouse, name: str = "wiki_pages") -> MergedTable:
     """The stored pages, one per `url`."""
-    return MergedTable(warehouse.table("wiki_pages"), ["url"], newest_pages)
+    return MergedTable(warehouse.table(name), ["url"], newest_pages)
 
 
 def upsert_wiki_pages(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the first scrape as table `wiki_pages` and merge the later ones into it.
+    """Merge the later scrapes into table `wiki_pages`. A target without it starts from the first scrape.
 
     Records that name no page go to table `rejected_wiki_pages`.
     """
     warehouse = Warehouse(spark, target)
     table = page_table(warehouse)
-    first, updates = concurrently(
-        spark,
-        lambda: checkpointed(identified(read_records(spark, source))),
-        lambda: checkpointed(identified(read_records(spark, source, "wiki_updates"))),
-    )
-    nameless = first.unionByName(updates, allowMissingColumns=True).where("url IS NULL").drop("url")
-    concurrently(
+
+    def read_scrape(name: str) -> DataFrame:
+        records = checkpointed(identified(read_records(spark, source, name)))
+        nameless = spark.createDataFrame([], _REJECTED).unionByName(records.where("url IS NULL").drop("url"), True)
+        quarantine(warehouse.table("rejected_wiki_pages"), nameless)
+        return records
+
+    _, updates = concurrently(
         spark,
-        lambda: table.start(starting_pages(first)),
-        lambda: warehouse.table("rejected_wiki_pages").replace(nameless),
+        lambda: table.start_if_absent(lambda: starting_pages(read_scrape("wiki_records"))),
+        lambda: read_scrape("wiki_updates"),
     )
     for name, batch in named_batches(rescraped_pages(updates), F.col("update_no")):
         table.merge(name, batch)

@@ -7,7 +7,7 @@ from reelmill.functions.times import since_epoch
 from reelmill.operators.dedup import last_with_totals
 from reelmill.plans.ratings.histogram import PLAIN_NAMES, STAR_COLUMNS, star_histogram
 from reelmill.plans.ratings.validation import PAIR, invalid, read_current, valid
-from reelmill.plans.updates.batches import named_batches
+from reelmill.plans.updates.batches import named_batches, quarantine
 from reelmill.runtime import concurrently
 from reelmill.sinks.merged import MergedTable, summed_table
 from reelmill.sinks.warehouse import Warehouse
@@ -35,16 +35,16 @@ def newest(rows: DataFrame) -> DataFrame:
     return last_with_totals(rows, PAIR, _PRECEDENCE, **started_with)
 
 
-def current_ratings_table(warehouse: Warehouse) -> MergedTable:
+def current_ratings_table(warehouse: Warehouse, name: str = "current_ratings") -> MergedTable:
     """The stored current ratings, one per user and film."""
-    return MergedTable(warehouse.table("current_ratings"), PAIR, newest)
+    return MergedTable(warehouse.table(name), PAIR, newest, sorted_by="user_id")
 
 
 class CurrentHistogram:
-    """Table `current_histogram`, kept in step with table `current_ratings` without recounting it."""
+    """Table `current_histogram`, kept in step with the ratings in table `counted_ratings` without recounting them."""
 
     def __init__(self, warehouse: Warehouse):
-        self.ratings = current_ratings_table(warehouse)
+        self.ratings = current_ratings_table(warehouse, "counted_ratings")
         self.counts = summed_table(warehouse.table("current_histogram"), ["movie_id"])
 
     def start(self, latest: DataFrame) -> None:
@@ -68,16 +68,16 @@ class CurrentHistogram:
 
 
 def upsert_ratings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the current ratings, merge the feed into them, and say what became of each pair.
+    """Merge the feed into the stored current ratings, and say what has become of each pair since they were started.
 
-    Invalid feed rows go to table `rejected_feed`.
+    A target without them starts from the source's ratings. Invalid feed rows go to table `rejected_feed`.
     """
     warehouse = Warehouse(spark, target)
     table, feed = current_ratings_table(warehouse), read_table(spark, source, "rating_feed")
     concurrently(
         spark,
-        lambda: table.start(starting_rows(read_current(spark, source))),
-        lambda: warehouse.table("rejected_feed").replace(invalid(feed)),
+        lambda: table.start_if_absent(lambda: starting_rows(read_current(spark, source))),
+        lambda: quarantine(warehouse.table("rejected_feed"), invalid(feed)),
     )
     for name, batch in named_batches(feed, since_epoch("arrived_at", "SECOND"), redeliver=True):
         table.merge(name, feed_rows(batch))
@@ -89,9 +89,10 @@ def upsert_ratings(spark: SparkSession, source: str, target: str | None = None)
 
 
 def refresh_rating_histogram(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the histogram of current ratings and bring it up to date with the feed, batch by batch."""
+    """Bring the stored histogram up to date with the feed, batch by batch. A target without one starts it first."""
     histogram = CurrentHistogram(Warehouse(spark, target))
-    histogram.start(read_current(spark, source))
+    if not histogram.counts.table.exists():
+        histogram.start(read_current(spark, source))
     feed = read_table(spark, source, "rating_feed")
     for name, batch in named_batches(feed, since_epoch("arrived_at", "SECOND"), redeliver=True):
         histogram.merge(name, batch)

@@ -1,9 +1,11 @@
 """Updates and streams: batching, order, redelivery and failures must not change the outcome."""
 
 import json
+from collections import Counter
 from datetime import datetime
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -12,11 +14,11 @@ from reelmill.operators.ordering import split_in_order
 from reelmill.plans.catalog.cleaning import clean_catalog
 from reelmill.plans.movies.build import distinct_films, read_movies
 from reelmill.plans.ratings.validation import latest_ratings
-from reelmill.plans.updates import catalog, movies, pages, ratings
+from reelmill.plans.updates import catalog, incremental, movies, pages, ratings
 from reelmill.plans.wiki.records import read_records
 from reelmill.runtime import staged
 from reelmill.sinks.warehouse import Table
-from reelmill.sources.tables import read_table
+from reelmill.sources.tables import SCHEMAS, read_table
 from reelmill.specs import spec_sql
 from reelmill.streaming import feed, wiki
 from reelmill.streaming.runner import await_all, read_landing_folder, replay, start
@@ -77,7 +79,7 @@ def test_a_refresh_stores_the_new_films_and_a_second_changes_nothing(spark, samp
     changes = report.where("outcome != 'unchanged'").select("kaggle_id", "outcome")
     assert {row.outcome for row in changes.collect()} == {"inserted", "updated", "deleted"}
 
-    again = table.refresh(*movies.rebuilt_films(*movies.read_film_sources(spark, sample_source)))
+    again = movies.refresh_movies(spark, sample_source, warehouse.root)
     assert {row.outcome for row in again.collect()} == {"unchanged"}
     assert_same_rows(table.changes.read().where("refresh_no > 0").drop("refresh_no"), changes)
 
@@ -100,6 +102,79 @@ def test_a_refresh_reaches_films_that_no_update_names(spark, warehouse, tmp_path
     assert_same_rows(stored, [(1, "b", 2000.0), (2, "a", 1000.0), (3, "c", 1.235), (4, "d", 4000.0)])
 
 
+@pytest.fixture(scope="module")
+def two_days(awkward_source, tmp_path_factory):
+    """The awkward source twice, each time with every other row of its updates."""
+    folders = [tmp_path_factory.mktemp("day") for _ in range(2)]
+    for name in SCHEMAS:
+        table = pq.read_table(f"{awkward_source}/{name}.parquet")
+        for day, folder in enumerate(folders):
+            is_update = name in ("wiki_updates", "catalog_updates", "rating_feed")
+            pq.write_table(table[day::2] if is_update else table, folder / f"{name}.parquet")
+    return list(map(str, folders))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [ratings.upsert_ratings, ratings.refresh_rating_histogram, catalog.upsert_catalog, pages.upsert_wiki_pages],
+    ids=lambda job: job.__name__,
+)
+def test_two_deliveries_and_a_replay_equal_one_delivery_of_both(spark, awkward_source, two_days, warehouse, job):
+    for day in (*two_days, two_days[0]):
+        result = job(spark, day, warehouse.root)
+    assert_has_columns_of_spec(result, awkward_source, job.__name__)
+
+
+def new_films(source):
+    return run_sql(source, f"SELECT * EXCLUDE (outcome) FROM ({spec_sql('refresh_movies')}) WHERE outcome != 'deleted'")
+
+
+def test_films_are_refreshed_from_the_stored_sources(spark, awkward_source, two_days, warehouse):
+    for day in (*two_days, two_days[0]):
+        report = movies.refresh_movies(spark, day, warehouse.root)
+    assert_same_rows(report.where("outcome = 'unchanged'").drop("outcome"), new_films(awkward_source)[1])
+
+
+def assert_is_current(rated, source):
+    columns, films = new_films(source)
+    given = "SELECT movie_id, rating FROM (FROM ratings UNION ALL BY NAME FROM rating_feed) WHERE user_id IS NOT NULL"
+    counts = Counter(run_sql(source, given)[1])
+    expected = [(*film, *(counts[film[0], level / 2] for level in range(1, 11))) for film in films]
+    assert len(rated.columns) == 41
+    assert_same_rows(rated.select(*columns, *(f"`{name}`" for name in rated.columns[-10:])), expected)
+
+
+@pytest.mark.parametrize("data", ["sample_source", "empty_source"])
+def test_the_incremental_job_ends_with_all_films_and_ratings(spark, data, request):
+    source = request.getfixturevalue(data)
+    assert_is_current(incremental.run_incremental_etl(spark, source), source)
+
+
+def test_a_delivery_that_stops_between_two_tables_is_run_again(spark, awkward_source, warehouse, monkeypatch):
+    def stop(*_):
+        raise OSError("made-up failure")
+
+    incremental.apply_delivery(incremental.read_snapshot(spark, awkward_source), warehouse)
+    updates = incremental.read_updates(spark, awkward_source, "monday")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(warehouse.table("movie_catalog"), "append", stop)
+        incremental.apply_delivery(updates, warehouse)
+    incremental.apply_delivery(updates, warehouse)
+
+    assert_is_current(warehouse.table("movies_with_ratings").read(), awkward_source)
+    loaded = warehouse.table("delivery_report").read().where("table_name = 'ratings'").select("delivery", "rows_loaded")
+    sizes = {"snapshot": read_table(spark, awkward_source, "ratings").count(), "monday": updates.ratings.count()}
+    assert dict(loaded.collect()) == sizes and warehouse.table("ratings").read().count() == sum(sizes.values())
+
+
+def test_a_stream_that_starts_afresh_reuses_no_batch_name(spark, warehouse, tmp_path):
+    for job in ("first", "afresh"):
+        spark.range(3).write.parquet(f"{tmp_path}/{job}")
+        stream = read_landing_folder(spark, f"{tmp_path}/{job}", "id bigint")
+        await_all(start(stream, warehouse, job, warehouse.table("copy").append))
+    assert warehouse.table("copy").read().count() == 6
+
+
 STREAMS = {
     "stream_clean_wiki": (wiki.keep_films, lambda warehouse: wiki.live_films(warehouse).read()),
     "stream_rating_histogram": (feed.keep_histogram, lambda warehouse: feed.live_histogram(warehouse).read()),
