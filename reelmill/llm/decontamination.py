@@ -78,7 +78,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
 
     def verified(chunk: pa.RecordBatch) -> dict:
         texts = (chunk[name].to_numpy(zero_copy_only=False) for name in ("words", "item"))
-        return {"overlap": [_best_overlap(doc.view(np.uint64), item.view(np.uint64), rule) for doc, item in zip(*texts)]}
+        return {
+            "overlap": [_best_overlap(doc.view(np.uint64), item.view(np.uint64), rule) for doc, item in zip(*texts)]
+        }
 
     overlaps = annotate(pairs, verified, _OVERLAP, keep=["doc_id", "doc_key", "item_id"])
     return overlaps.where("overlap IS NOT NULL").select("doc_id", "doc_key", "item_id", "overlap.*")

@@ -8,7 +8,7 @@ spellings, `<2 1>` for version 2.1, and "license" for both of its spellings.
 
 # Sentences from the body of a license.
 WORDINGS = r"""
-mit            hereby          permission is hereby granted free of charge to any person obtaining a copy of this software
+mit            hereby          permission is hereby granted free of charge to any person obtaining a copy of this
 mit            substantial     this permission notice shall be included in all copies or substantial portions
 x11            consortium      the name of the x consortium shall not be used in advertising
 bsl-1          organization    free of charge to any person or organization obtaining a copy of the software

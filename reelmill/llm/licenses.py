@@ -97,7 +97,9 @@ def _matches(words: list[bytes], gated: Mapping[bytes, list]) -> Iterator[tuple[
 
 def _resolved(matches: Iterable[tuple[int, int, int, Rule]]) -> list[tuple]:
     pinned, standing, reach = [], [], 0
-    for first, end, _, rule in sorted(set(matches), key=lambda match: (match[0], -match[1], -match[3].priority, match[2])):
+    for first, end, _, rule in sorted(
+        set(matches), key=lambda match: (match[0], -match[1], -match[3].priority, match[2])
+    ):
         if rule.pinned:
             pinned.append((first, end, rule))
         elif end > reach:

@@ -127,7 +127,9 @@ def train_maxent(docs: DataFrame, rounds: int = 2, hash_bits: int = 15, rate: fl
     return MaxEnt(softmaxes, counts, sum(row.tokens for row in by_ending), sum(row.distinct for row in by_ending))
 
 
-def score_texts(docs: DataFrame, model: MaxEnt, keep: Sequence[str] = ("doc_id",), head_keys: int = HEAD_KEYS) -> DataFrame:
+def score_texts(
+    docs: DataFrame, model: MaxEnt, keep: Sequence[str] = ("doc_id",), head_keys: int = HEAD_KEYS
+) -> DataFrame:
     """For each row: the columns `keep`, `n_tokens`, the `n_known` from training, `base_score` and `score`.
 
     `score` is the model's log10 probability of the text, and `base_score` that of a unigram model

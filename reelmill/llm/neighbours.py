@@ -84,7 +84,11 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 5, recall: float = 0
     most `k` other rows, it gets them all. Queries are cleaned like the rows of `build_index`. Other
     columns are ignored, and without queries or rows the result is empty.
     """
-    queries, (sizes, router, dimensions) = staged(_fitting(queries, index)), (index.sizes, index.router, index.dimensions)
+    queries, (sizes, router, dimensions) = staged(_fitting(queries, index)), (
+        index.sizes,
+        index.router,
+        index.dimensions,
+    )
     probes = np.searchsorted(recall_by_probes(index, queries, k), recall) + 1
 
     def routed(chunk: pa.RecordBatch) -> dict:
@@ -124,7 +128,9 @@ def _in_tiles(visits: DataFrame, index: VectorIndex) -> tuple:
     most = max(_MATRIX_CELLS // index.dimensions, 1)
     slice_rows = min(max(2 * np.median(index.sizes), 64), most)
     asked = dict(visits.groupBy("partition").count().collect())
-    blocks = F.lit([math.ceil(asked.get(partition, 0) / most) for partition in range(len(index.sizes))])[F.col("partition")]
+    blocks = F.lit(
+        [math.ceil(asked.get(partition, 0) / most) for partition in range(len(index.sizes))]
+    )[F.col("partition")]
     slices = F.lit([math.ceil(size / slice_rows) for size in index.sizes])[F.col("partition")]
     sides = []
     for rows, own, other in ((visits, "block", "slice"), (index.rows, "slice", "block")):

@@ -49,8 +49,10 @@ def neighbour_graph(units: np.ndarray) -> np.ndarray:
     return np.concatenate([np.argpartition(block @ units.T, -count)[:, -count:].copy() for block in blocks])
 
 
-def balanced_partition(units: np.ndarray, graph: np.ndarray, partitions: int, random: np.random.Generator) -> np.ndarray:
-    """A part for each node, by label propagation under a limit on the size of parts. It starts from balanced k-means."""
+def balanced_partition(
+    units: np.ndarray, graph: np.ndarray, partitions: int, random: np.random.Generator
+) -> np.ndarray:
+    """A part for each node, by label propagation under a limit on their sizes, starting from balanced k-means."""
     centres = units[random.choice(len(units), partitions, replace=False)]
     for _ in range(8):
         parts = _assign(units @ centres.T)

@@ -32,7 +32,19 @@ _TRAINING_WINDOW, _TRAINING_BATCH, _DECODING_BATCH = 64, 64, 768
 _OTHER, _PADDING = 128, 129
 _SYMBOLS = np.array([ord("0") if chr(code).isdigit() else code for code in range(_OTHER + 1)], np.uint8)
 # Numbers that are nobody's data, as layouts of digits: counts, prices, versions, dates and times.
-_HARMLESS = ("#", "##", "####", "#.#.", "##.##", "#.##.#", "#,###,###", "####-##-##", "##/##/####", "##:##", "####-####")
+_HARMLESS = (
+    "#",
+    "##",
+    "####",
+    "#.#.",
+    "##.##",
+    "#.##.#",
+    "#,###,###",
+    "####-##-##",
+    "##/##/####",
+    "##:##",
+    "####-####",
+)
 _RESPELLINGS = {
     "card": ("#### #### #### ####", "####-####-####-####", "#### ###### #####", "################"),
     "phone": ("(###) ###-####", "###-###-####", "###.###.####", "+## ## #### ####", "+# ### ### ####", "+###########"),
@@ -61,13 +73,19 @@ def train_tagger(
         return {"excerpts": list(map(_excerpts, chunk["text"].to_pylist(), chunk["spans"].to_pylist()))}
 
     schema = f"excerpts array<struct<kind: string, text: string, spans: {SPANS}>>"
-    excerpts = staged(annotate(texts_of(labelled, "spans"), excerpts_of, schema).select(F.inline("excerpts")).distinct())
-    samples = (hash_sample(excerpts.where(excerpts.kind == kind), max_examples, "text", "spans") for kind in ("", *KINDS))
+    excerpts = staged(
+        annotate(texts_of(labelled, "spans"), excerpts_of, schema).select(F.inline("excerpts")).distinct()
+    )
+    samples = (
+        hash_sample(excerpts.where(excerpts.kind == kind), max_examples, "text", "spans") for kind in ("", *KINDS)
+    )
     plain, *by_kind = [[(row.text, row.spans) for row in sample.collect()] for sample in samples]
     if not any(by_kind):
         return None
     weights = initial_weights(_PADDING + 1, len(KINDS) + 1, hidden, hidden, np.random.default_rng(seed))
-    return fit(weights, _batches([group for group in (plain, plain, *by_kind) if group], Random(seed)), steps, rate=0.03)
+    return fit(
+        weights, _batches([group for group in (plain, plain, *by_kind) if group], Random(seed)), steps, rate=0.03
+    )
 
 
 def find_personal_data(docs: DataFrame, tagger: Weights | None, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -144,7 +162,9 @@ def _reconciled(text: str, base: list[Span], tagged: list[Span]) -> list[Span]:
     added = (
         (kind, start, end)
         for kind, start, end in joined
-        if end - start >= MIN_SPAN and any(mark.start() not in covered for mark in DIGIT_OR_AT.finditer(text, start, end))
+        if end - start >= MIN_SPAN and any(
+            mark.start() not in covered for mark in DIGIT_OR_AT.finditer(text, start, end)
+        )
     )
     return in_order([*base, *added])
 

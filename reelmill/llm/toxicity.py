@@ -83,7 +83,9 @@ def train_toxicity(
     candidates = _telling_forms(examples, toxic / total, max_entries)
     model = ToxicityModel(_severities(examples, candidates, max_training_docs))
     matched = _with_evidence(examples, model, "toxic").select("toxic", "features")
-    rows = np.array([[row.toxic, *row.features] for row in hash_sample(matched, max_training_docs, "features").collect()])
+    rows = np.array(
+        [[row.toxic, *row.features] for row in hash_sample(matched, max_training_docs, "features").collect()]
+    )
     return replace(model, coefficients=_calibrated(rows[:, 1:], rows[:, 0], np.array(model.coefficients)))
 
 
@@ -120,7 +122,9 @@ def _with_evidence(texts: DataFrame, model: ToxicityModel, keep: str) -> DataFra
                 length += len(symbols) - 1
                 # Without an insult or a harm, no path ends in a match.
                 if any(severities):
-                    clauses += [(kind, *sentence.span(), weight) for kind, weight in _match(machine, symbols, severities)]
+                    clauses += [
+                        (kind, *sentence.span(), weight) for kind, weight in _match(machine, symbols, severities)
+                    ]
             lengths.append(length)
             matches.append(clauses)
         return {"n_words": lengths, "clauses": matches}

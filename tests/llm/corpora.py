@@ -43,7 +43,9 @@ def odd_rows():
 def document_table(rows):
     """Rows of id and text, and perhaps language and source."""
     padded = [(*row, "en", "web")[:4] if len(row) == 2 else row for row in rows]
-    return pa.Table.from_pylist([dict(zip(DOCUMENT.names, (*row, row[1] and len(row[1]) or None))) for row in padded], DOCUMENT)
+    return pa.Table.from_pylist(
+        [dict(zip(DOCUMENT.names, (*row, row[1] and len(row[1]) or None))) for row in padded], DOCUMENT
+    )
 
 
 def with_clashing_columns(spark, table):

@@ -14,7 +14,9 @@ def overlaps(doc, item):
     same = np.array(doc.split())[:, None] == np.array(item.split())
     window = min(16, same.shape[1])
     diagonals = (same.diagonal(offset) for offset in range(window - same.shape[0], same.shape[1] - window + 1))
-    matches = (np.convolve(diagonal, np.ones(window), "valid").max() for diagonal in diagonals if len(diagonal) >= window)
+    matches = (
+        np.convolve(diagonal, np.ones(window), "valid").max() for diagonal in diagonals if len(diagonal) >= window
+    )
     return window >= 8 and max(matches, default=0) >= window - 3 * window // 16
 
 
@@ -37,7 +39,9 @@ def test_overlaps_equal_a_comparison_of_all_alignments(spark):
 def test_odd_rows_and_the_place_of_an_overlap(spark):
     item = "What is the capital of the moon, and who was the first to draw a map of it?"
     leak = (1, prose("long", 60_000) + " what is THE capital of the sun and who was the first to draw a map of it")
-    items = frame(spark, ITEM, [(7, item), (7, item), (None, prose("repeated", 30)), (8, None), (9, ""), (10, "la " * 30)])
+    items = frame(
+        spark, ITEM, [(7, item), (7, item), (None, prose("repeated", 30)), (8, None), (9, ""), (10, "la " * 30)]
+    )
     docs = documents(spark, [leak, (2, "la " * 300), *odd_rows()])
     expected = [(1, 7, 60_000, 0, 18, 17, 18), (2, 10, 0, 0, 30, 30, 30), (9005, None, 0, 0, 30, 30, 30)]
     assert_same_rows(find_contamination(docs, items).drop("doc_key"), expected)

@@ -36,7 +36,9 @@ def test_overlaps_go_by_containment_then_priority_then_order(spark):
         Rule("weaker", "d", "c d", 0, 0.5),
         Rule("stronger", "e", "c e", 2, 0.5),
     ]
-    rows = sorted(scan_licenses(documents(spark, list(enumerate(["a b c d", "a b c e", "b c", "c d"]))), rules).collect())
+    rows = sorted(
+        scan_licenses(documents(spark, list(enumerate(["a b c d", "a b c e", "b c", "c d"]))), rules).collect()
+    )
     assert [row.labels for row in rows] == [["outer"], ["stronger"], ["inner"], ["weaker"]]
 
 

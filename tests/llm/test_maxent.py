@@ -54,7 +54,9 @@ def test_the_model_beats_the_unigram_base_on_held_out_texts(spark, sample_source
     rows = read_rows(sample_source, "documents", "doc_id", "text")
     training = [row for row in rows if not is_held_out(row[0], 5)]
     scored = language_model_scores(spark, sample_source).collect()
-    assert_same_rows([(r.doc_id, r.n_tokens, r.n_known, r.base_score) for r in scored], list(unigram_scores(rows, training)))
+    assert_same_rows(
+        [(r.doc_id, r.n_tokens, r.n_known, r.base_score) for r in scored], list(unigram_scores(rows, training))
+    )
     assert {row.train_tokens for row in scored} == {sum(len(tokens_of(text)) for _, text in training)}
     assert all(row.held_out == is_held_out(row.doc_id, 5) and row.score < 0 for row in scored)
     held_out = [row for row in scored if row.held_out]

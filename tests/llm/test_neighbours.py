@@ -21,14 +21,18 @@ def recall_of(found, rows, query_ids):
     for query_id in query_ids:
         cosines = dict(zip(ids[ids != query_id], units[ids != query_id] @ units[ids == query_id][0]))
         own = sorted(row for row in found if row.query_id == query_id)
-        assert [row.rank for row in own] == [1, 2, 3, 4, 5] and own == sorted(own, key=lambda row: (-row.score, row.vec_id))
+        assert [row.rank for row in own] == [1, 2, 3, 4, 5] and own == sorted(
+            own, key=lambda row: (-row.score, row.vec_id)
+        )
         assert [row.score for row in own] == pytest.approx([cosines[row.vec_id] for row in own], abs=1e-14)
         hits += sum(row.score >= sorted(cosines.values())[-5] - 1e-14 for row in own)
     return hits / (5 * len(query_ids))
 
 
 def test_recall_on_the_sample_data(spark, sample_source):
-    rows, result = read_rows(sample_source, "embeddings", "vec_id", "embedding"), nearest_neighbours(spark, sample_source)
+    rows, result = read_rows(
+        sample_source, "embeddings", "vec_id", "embedding"
+    ), nearest_neighbours(spark, sample_source)
     assert result.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
     assert recall_of(result.collect(), rows, [vec_id for vec_id, _ in rows if vec_id % 50 == 0]) >= 0.9
 
@@ -56,7 +60,14 @@ def test_graph_partitions_are_balanced_and_keep_most_edges():
 
 
 def test_unusable_vectors_take_no_part(spark):
-    usable = [(0, [1.0, 0.0]), (1, [1e300, 1e300]), (2, [1e-320, 0.0]), (3, [-2.0, 0.0]), (3, [-2.0, 0.0]), (3, [5.0, 5.0])]
+    usable = [
+        (0, [1.0, 0.0]),
+        (1, [1e300, 1e300]),
+        (2, [1e-320, 0.0]),
+        (3, [-2.0, 0.0]),
+        (3, [-2.0, 0.0]),
+        (3, [5.0, 5.0]),
+    ]
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0, 0.0, 0.0]]
     table = vectors(spark, [*usable, *enumerate(odd, start=10), (None, [1.0, 0.0])])
     found = search(build_index(table, partitions=3), table.where("vec_id = 0 OR vec_id >= 10"))

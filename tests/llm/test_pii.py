@@ -29,14 +29,31 @@ def plain_spans(text):
         for match in re.finditer(pattern, text) if re.search("[0-9@]", text or "") else ():
             digits = [int(digit) for digit in re.findall("[0-9]", match[0])]
             luhn = sum(sum(map(int, str(digit * (1 + place % 2)))) for place, digit in enumerate(reversed(digits)))
-            valid = {"email": True, "card": 14 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 10 <= len(digits) <= 15}
+            valid = {
+                "email": True,
+                "card": 14 <= len(digits) <= 19 and luhn % 10 == 0,
+                "phone": 10 <= len(digits) <= 15,
+            }
             if max(map(int, match[0].split("."))) <= 255 if kind == "ip" else valid[kind]:
                 spans.append((kind, *match.span()))
     return sorted(spans, key=lambda span: span[1])
 
 
 def jumbles(count):
-    pieces = ["a@b.c", "@", ".", "-", " ", "\n", "é😀", "+1 (555) 010-9999", "4111 1111 1111 1111", "10.0.0.0255", "256", "x"]
+    pieces = [
+        "a@b.c",
+        "@",
+        ".",
+        "-",
+        " ",
+        "\n",
+        "é😀",
+        "+1 (555) 010-9999",
+        "4111 1111 1111 1111",
+        "10.0.0.0255",
+        "256",
+        "x",
+    ]
     return ["".join(random.Random(seed).choices(pieces, k=seed % 12)) for seed in range(count)]
 
 
@@ -68,7 +85,9 @@ def test_decoding_finds_the_most_probable_path():
     rng = np.random.default_rng(1)
     weights = {name: rng.normal(size=values.shape) for name, values in tagger.initial_weights(5, 3, 2, 4, rng).items()}
     window = rng.integers(5, size=(4, 1))
-    losses = {path: tagger.loss_and_gradients(weights, window, np.array(path)[:, None])[0] for path in np.ndindex(3, 3, 3, 3)}
+    losses = {
+        path: tagger.loss_and_gradients(weights, window, np.array(path)[:, None])[0] for path in np.ndindex(3, 3, 3, 3)
+    }
     assert np.exp(-np.array(list(losses.values()))).sum() == pytest.approx(1)
     assert tuple(tagger.decode(weights, window)[:, 0]) == min(losses, key=losses.get)
 

@@ -24,11 +24,16 @@ def textbook_model(texts, order):
     preceded = Counter(gram[1:] for gram in times)
     followers = defaultdict(dict)
     for gram in times:
-        followers[gram[:-1]][gram[-1]] = times[gram] if len(gram) == order or gram[0] in ("pad", "begin") else preceded[gram]
+        counted_plainly = len(gram) == order or gram[0] in ("pad", "begin")
+        followers[gram[:-1]][gram[-1]] = times[gram] if counted_plainly else preceded[gram]
     discounts = []
     for length in range(order):
-        n = Counter(count for context, counts in followers.items() if len(context) == length for count in counts.values())
-        estimated = [k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3)] if n[3] and n[4] else [0]
+        n = Counter(
+            count for context, counts in followers.items() if len(context) == length for count in counts.values()
+        )
+        estimated = [
+            k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3)
+        ] if n[3] and n[4] else [0]
         discounts.append([0, *(estimated if min(estimated) > 0 else FALLBACK_DISCOUNTS)])
     totals = {
         context: (sum(counts.values()), sum(discounts[len(context)][min(count, 3)] for count in counts.values()))
@@ -51,10 +56,16 @@ def test_scores_equal_the_textbook_recursion(spark, order, head_keys):
     scored = [*training[::20], (200, prose(200, 80) + " unheard of"), *odd_rows()]
     probability = textbook_model([text for _, text in training], order)
     expected = [
-        (row[0], len(words_of(row[1])) + 1, math.fsum(math.log10(probability(gram)) for gram in grams_of(row[1], order)))
+        (
+            row[0],
+            len(words_of(row[1])) + 1,
+            math.fsum(math.log10(probability(gram)) for gram in grams_of(row[1], order)),
+        )
         for row in scored
     ]
-    result = perplexities(documents(spark, scored), train_kneser_ney(documents(spark, training), order), head_keys=head_keys)
+    result = perplexities(
+        documents(spark, scored), train_kneser_ney(documents(spark, training), order), head_keys=head_keys
+    )
     assert_same_rows(result.select("doc_id", "n_tokens", "log10_probability"), expected)
 
 
@@ -63,7 +74,9 @@ def test_junk_goes_and_each_language_has_its_own_limit(spark):
     unknown_language = [(number, prose(number, 80).upper(), "xx", "web") for number in range(200, 230)]
     junk = [(300, "kaka " * 80), (301, prose(301, 80).replace(" ", "!! ")), (302, prose(302, 80).replace(" ", " | "))]
     trusted = frame(spark, "doc_id bigint", [(number,) for number in (*range(200), 5, None)])
-    rows = classify_quality(documents(spark, good + unknown_language + junk + odd_rows()), trusted, quantile=1).collect()
+    rows = classify_quality(
+        documents(spark, good + unknown_language + junk + odd_rows()), trusted, quantile=1
+    ).collect()
     kept = {row.doc_id for row in rows if row.kept}
     assert len(rows) == 233 + len(odd_rows())
     assert kept >= {*range(230), 9004} and not kept & {300, 301, 302, 9001, 9002, 9003}

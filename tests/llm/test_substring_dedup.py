@@ -27,7 +27,9 @@ def test_only_the_earliest_of_each_line_stays(spark):
     rng = random.Random(2)
     lines = [prose(number, rng.randrange(2, 12)) for number in range(60)]
     spellings = (str, str.upper, lambda line: f"  {line}!\r", lambda line: line.replace(" ", ",\t"), "😀 {}".format)
-    texts = ["\n".join(rng.choice(spellings)(line) for line in [lines[1], *rng.choices(lines, k=4)]) for _ in range(150)]
+    texts = [
+        "\n".join(rng.choice(spellings)(line) for line in [lines[1], *rng.choices(lines, k=4)]) for _ in range(150)
+    ]
     rows = [*enumerate(texts, start=-5), (None, texts[0]), *odd_rows()]
     result = remove_repeats(documents(spark, rows), passage_words=None).collect()
     assert_same_rows([row[:2] for row in result], without_repeated_lines(rows))
@@ -44,7 +46,10 @@ def test_every_long_passage_inside_a_line_is_found(spark):
     passages = [prose(f"passage {number}", 50) for number in range(40)]
     rows = [(n, f"{prose(n, n % 30)} {passages[n % 40]} {prose(-n - 999, 20)}") for n in range(120)]
     short = [(n, f"{prose(n, 40)} a{n} {prose('short', 24)} b{n} {prose(-n - 999, 40)}") for n in (200, 201)]
-    result = {row.doc_id: row for row in remove_repeats(documents(spark, [*rows, *short, (300, "la " * 500), *odd_rows()])).collect()}
+    result = {
+        row.doc_id: row
+        for row in remove_repeats(documents(spark, [*rows, *short, (300, "la " * 500), *odd_rows()])).collect()
+    }
     assert {doc_id for doc_id, row in result.items() if row.removed} == {*range(40, 120), 300}
     assert all(result[n].longest_removed_words >= 25 and passages[n % 40] not in result[n].text for n in range(40, 120))
     assert 25 <= len(result[300].text.split()) <= 50
