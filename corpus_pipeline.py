@@ -20,7 +20,7 @@ from reelmill.runtime import staged
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects, which includes null and empty texts. Repeated rows stay or go together."""
+    """Drop what the quality classifier rejects, such as null and empty texts. Repeated rows stay or go together."""
     verdicts = classify_quality(docs, read_corpus(spark, sf_dir, "labels").where("quality = 1"))
     return without_documents(docs.select(*DOCUMENT_COLUMNS), staged(verdicts.where("NOT kept").select("doc_key")))
 
