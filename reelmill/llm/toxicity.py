@@ -11,7 +11,6 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +38,9 @@ _CLASS_OF = {word: name for name, words in WORD_CLASSES.items() for word in word
 _SENTENCE = re.compile(r"[^.!?\n]+[.!?]*[\"”»]?")
 _TOKEN = re.compile(r"\w++(?:'\w++)?|[;\"“”„«»]")
 _BANDS = 8
-_BLAME_DISCOUNT = 0.3
+_MIN_LOG_RATIO = 6
+# So that "pathetic" does not make an insult of "path".
+_MIN_WORDS_PER_STEM = 3
 _MAX_CLAUSE_WEIGHT = 1e6
 _LEAST_EVIDENCE = 0.05
 _CLAUSES = "n_words bigint, clauses array<struct<kind: string, start: int, end: int, weight: double>>"
@@ -75,17 +76,15 @@ def train_toxicity(
     """
     valid = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     examples = texts_of(docs, "doc_id").join(F.broadcast(hash_sample(valid, max_training_docs, "doc_id")), "doc_id")
-    examples = _without_near_copies(staged(examples.groupBy("text").agg(F.max("toxic").cast("int").alias("toxic"))))
+    examples = staged(examples.groupBy("text").agg(F.max("toxic").cast("int").alias("toxic")))
+    examples = _without_near_copies(examples, max_training_docs)
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     if toxic in (0, total):
         return ToxicityModel()
 
-    candidates = _telling_forms(examples, toxic / total, max_entries)
-    model = ToxicityModel(_severities(examples, candidates, max_training_docs))
+    model = ToxicityModel(_severities(examples, toxic / total, max_entries))
     matched = _with_evidence(examples, model, "toxic").select("toxic", "features")
-    rows = np.array(
-        [[row.toxic, *row.features] for row in hash_sample(matched, max_training_docs, "features").collect()]
-    )
+    rows = np.array(sorted([row.toxic, *row.features] for row in matched.collect()))
     return replace(model, coefficients=_calibrated(rows[:, 1:], rows[:, 0], np.array(model.coefficients)))
 
 
@@ -144,52 +143,37 @@ def _match(machine: grammar.Transducer, symbols: tuple[str, ...], severities: tu
             path, worst = 1.0, 0.0
 
 
-def _without_near_copies(examples: DataFrame) -> DataFrame:
-    """The examples that come first in all their min-hash bands.
+def _without_near_copies(examples: DataFrame, limit: int) -> DataFrame:
+    """The examples that come first in all their min-hash bands; at most `limit`, even if ids were repeated.
 
-    Otherwise every rare word of a much-copied toxic document would pass for an insult.
+    Among near copies of a toxic document, every rare word of it would pass for an insult.
     """
     keyed = examples.withColumn("key", F.xxhash64("text"))
     embedded = annotate(keyed, lambda chunk: embed(*shingle_sets(chunk["text"], 5)), EMBEDDING, keep=["key", "toxic"])
     bands = F.array(*(F.xxhash64(F.lit(band), "toxic", F.slice("tokens", 2 * band + 1, 2)) for band in range(_BANDS)))
     firsts = embedded.select("key", F.explode(bands).alias("band")).groupBy("band").agg(F.min("key").alias("key"))
-    return staged(keyed.join(firsts.groupBy("key").count().where(f"count = {_BANDS}"), "key").select("text", "toxic"))
+    chosen = staged(firsts.groupBy("key").count().where(f"count = {_BANDS}").select("key"))
+    return staged(keyed.join(F.broadcast(hash_sample(chosen, limit, "key")), "key"))
 
 
-def _forms_by_text(chunk: pa.RecordBatch) -> Iterator[set[str]]:
-    forms = cache(_forms)
-    return (set().union(*map(forms, set(_words(text)))) for text in chunk["text"].to_pylist())
+def _severities(examples: DataFrame, toxic_share: float, limit: int) -> dict[str, float]:
+    """The words and stems that lean furthest towards toxic documents, by a likelihood ratio test."""
 
+    def forms_of(chunk: pa.RecordBatch) -> dict:
+        forms = cache(_forms)
+        return {"forms": [set().union(*map(forms, set(_words(text)))) for text in chunk["text"].to_pylist()]}
 
-def _telling_forms(examples: DataFrame, toxic_share: float, limit: int) -> list[str]:
-    """The words and stems that lean furthest towards toxic documents, by a likelihood ratio test."""
-    listed = annotate(examples, lambda chunk: {"forms": list(_forms_by_text(chunk))}, "forms array<string>", ["toxic"])
+    listed = annotate(examples, forms_of, "forms array<string>", keep=["toxic"])
     counts = listed.select(F.explode("forms").alias("form"), "toxic").groupBy("form")
-    counts = counts.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("docs"))
+    counts = staged(counts.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("docs")).where("toxic > 0"))
+    stems = F.array(*(F.when(F.length("form") >= n, F.expr(f"left(form, {n}) || '*'")) for n in STEM_LENGTHS))
+    variety = counts.where("NOT endswith(form, '*')").select(F.explode(stems).alias("form")).groupBy("form").count()
+
     toxic, clean, share = F.col("toxic"), F.expr("docs - toxic"), F.expr("toxic / docs")
     ratio = toxic * F.log(share / toxic_share) + F.coalesce(clean * F.log((1 - share) / (1 - toxic_share)), F.lit(0))
-    leaning = counts.where((toxic > 1) & (share > toxic_share + (1 - toxic_share) / 3))
-    return [row.form for row in leaning.orderBy(ratio.desc(), "form").take(limit)]
-
-
-def _severities(examples: DataFrame, candidates: list[str], max_rows: int) -> dict[str, float]:
-    """Fit a noisy-or model by EM, so that a word gets no blame for documents which other words explain."""
-    numbers = {form: number for number, form in enumerate(candidates)}
-
-    def present(chunk: pa.RecordBatch) -> dict:
-        return {"forms": [sorted(numbers[form] for form in forms & numbers.keys()) for forms in _forms_by_text(chunk)]}
-
-    table = hash_sample(annotate(examples, present, "forms array<int>", ["toxic"]), max_rows, "forms").toArrow()
-    form, doc = pc.list_flatten(table["forms"]).to_numpy(), pc.list_parent_indices(table["forms"]).to_numpy()
-    docs, is_toxic = np.bincount(form, minlength=len(candidates)), table["toxic"].to_numpy()[doc] == 1
-    form, doc = form[is_toxic], doc[is_toxic]
-    toxic, strength = np.bincount(form, minlength=len(candidates)), np.full(len(candidates), 0.3)
-    for _ in range(30):
-        explained = 1 - 0.99 * np.exp(np.bincount(doc, np.log1p(-strength[form])))
-        blame = strength * np.bincount(form, 1 / explained[doc], len(candidates))
-        strength = np.maximum(blame - _BLAME_DISCOUNT, 0) / (docs + 1)
-    severity = (toxic / (docs + 1)) ** 2
-    return {candidates[number]: float(severity[number]) for number in np.flatnonzero(strength > 0.05)}
+    leaning = counts.where((ratio >= _MIN_LOG_RATIO) & (share > toxic_share + (1 - toxic_share) / 3))
+    general = leaning.join(variety, "form", "left").where(f"count IS NULL OR count >= {_MIN_WORDS_PER_STEM}")
+    return {row.form: (row.toxic / (row.docs + 1)) ** 2 for row in general.orderBy(ratio.desc(), "form").take(limit)}
 
 
 def _calibrated(features: np.ndarray, labels: np.ndarray, prior: np.ndarray) -> tuple[float, ...]:

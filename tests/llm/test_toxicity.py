@@ -50,7 +50,10 @@ def test_new_insults_are_learned_but_not_the_words_of_a_copied_text(spark):
     toxic = [(n, f"{prose(n, 40)} grumbleworm. {prose(-n, 9)} snotwaffle") for n in range(1, 30)]
     copies = [(n, f"{prose('copied', 40)} pelican grumbleworm snotwaffle {prose(n, 2)}") for n in range(30, 60)]
     clean = [(n, prose(n, 50)) for n in range(60, 300)]
-    probes = [(1000, f"{prose('long', 30_000)} Snotwaffle! Grumbleworm! " * 3), (1001, f"{prose(0, 40)} pelican")]
+    probes = [
+        (1000, f"{prose('long', 30_000)} Snotwaffle! Grumbleworm! " * 3),
+        (1001, f"{prose(0, 40)} pelican grumbles"),
+    ]
     labels = [(n, int(n < 60)) for n in range(1, 300)] + [(None, 1), (9001, None), (9005, 0), (9005, 0)]
     docs = documents(spark, toxic + copies + clean + probes + odd_rows())
     scored = score_toxicity(docs, train_toxicity(docs, frame(spark, "doc_id bigint, toxic bigint", labels))).collect()
