@@ -1,8 +1,8 @@
 """Finding and masking personal data with a character-level BiLSTM-CRF.
 
 Patterns find what is written by the book. The tagger, trained on labelled spans and on respellings
-of them, adds what they miss: a phone number without its country code, a card number with a typing
-error, a credential. It reads every character of every text, in overlapping windows.
+of them, adds what they miss: a phone number without its country code, a grouped card number with a
+typing error, a credential. It reads every character of every text, in overlapping windows.
 """
 
 import re
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.llm.corpus import annotate, hash_sample, texts_of
-from reelmill.llm.pii_patterns import DIGIT_OR_AT, KINDS, Span, base_spans, in_order, secret_spans
+from reelmill.llm.pii_patterns import DIGIT_OR_AT, KINDS, Span, base_spans, fails_its_check, in_order, secret_spans
 from reelmill.llm.tagger import Weights, decode, fit, initial_weights
 from reelmill.runtime import staged
 
@@ -150,7 +150,10 @@ def _spans(texts: Sequence[str], tagger: Weights | None) -> tuple[list[list[Span
 
 
 def _reconciled(text: str, base: list[Span], tagged: list[Span]) -> list[Span]:
-    """The base spans, and the tagged ones that hold a digit or an at sign outside of them."""
+    """The base spans, and the tagged ones that hold a digit or an at sign outside of them.
+
+    The tagger sees all digits alike, so where only they tell a card from an order number, the check decides.
+    """
     covered = {place for _, start, end in base for place in range(start, end)}
     joined = []
     for kind, start, end in tagged:
@@ -159,13 +162,11 @@ def _reconciled(text: str, base: list[Span], tagged: list[Span]) -> list[Span]:
             earlier_kind, first, _ = joined.pop()
             kind, start = earlier_kind if start - first >= end - start else kind, first
         joined.append((kind, start, end))
-    added = (
-        (kind, start, end)
-        for kind, start, end in joined
-        if end - start >= MIN_SPAN and any(
-            mark.start() not in covered for mark in DIGIT_OR_AT.finditer(text, start, end)
-        )
-    )
+    added = []
+    for kind, start, end in joined:
+        is_new = any(mark.start() not in covered for mark in DIGIT_OR_AT.finditer(text, start, end))
+        if is_new and end - start >= MIN_SPAN and not fails_its_check(text[start:end]):
+            added.append((kind, start, end))
     return in_order([*base, *added])
 
 

@@ -43,6 +43,11 @@ def secret_spans(text: str) -> list[Span]:
     return [("secret", *match.span(match.lastindex)) for match in matches]
 
 
+def fails_its_check(value: str) -> bool:
+    """Whether a value is bare digits but no card number, or four dotted numbers but no IP address."""
+    return bool(re.fullmatch(r"[0-9]+|[0-9]+(\.[0-9]+){3}", value)) and not base_spans(value)
+
+
 def in_order(spans: Iterable[Span]) -> list[Span]:
     """The spans by start, then in the order of `KINDS`."""
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))

@@ -112,7 +112,7 @@ def test_masking_covers_what_the_patterns_miss_and_leaves_the_rest(spark, traine
         "the card 4111 1111 1111 1112 has a typing error": "the card [CARD] has a typing error",
         f"{long} 😀 ada.17@mail.example.com": f"{long} 😀 [EMAIL]",
     }
-    untouched = [(20, "Version 2.0 of 2019 costs 12.50 and has 300 pages."), *(row[:2] for row in odd_rows())]
+    untouched = [(20, "Order 1234567812345678 of version 2.0 costs 12.50."), *(row[:2] for row in odd_rows())]
     result = mask_personal_data(documents(spark, [*enumerate(masked), *untouched]), trained)
     assert_same_rows(result.select("doc_id", "text"), [*enumerate(masked.values()), *untouched])
 
