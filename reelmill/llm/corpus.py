@@ -51,8 +51,12 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def hash_sample(df: DataFrame, rows: int, *keys: str | Column) -> DataFrame:
-    """At most `rows` rows, picked by a hash of `keys`, so that reruns and retried tasks pick the same."""
-    return df.orderBy(F.xxhash64(F.lit("sample"), *keys)).limit(rows)
+    """At most `rows` rows, picked by a hash of `keys`, so that reruns and retried tasks pick the same.
+
+    `df` is counted first, so that all tasks together send little more than the sample.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), *keys), 11) / 2**53
+    return df.where(draw * df.count() < 2 * rows + 20).orderBy(draw).limit(rows)
 
 
 def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
