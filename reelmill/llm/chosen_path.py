@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelmill.llm.corpus import annotate
 from reelmill.llm.tokens import scrambled
+from reelmill.operators.skew import fits_broadcast
 from reelmill.runtime import staged
 
 TOKENS = 128
@@ -93,7 +94,7 @@ def components(linked: np.ndarray) -> list[np.ndarray]:
 def _leaves_by_level(sets: DataFrame, runs: range, threshold: float, bucket_limit: int) -> list[DataFrame]:
     """For each level of these runs, the members of the buckets that are not split further."""
     pending = sets.select("set_id", "sketch", "tokens", F.explode(F.lit(list(runs))).alias("bucket"))
-    leaves = []
+    leaves, tokens = [], sets.select("set_id", "tokens")
     while True:
         children = _split(pending, threshold)
         sizes = staged(children.groupBy("bucket").count().where("count > 1"))
@@ -105,10 +106,15 @@ def _leaves_by_level(sets: DataFrame, runs: range, threshold: float, bucket_limi
         verdicts = staged(crowded.select("bucket", "count", _sketch_start()).groupBy("bucket", "count").agg(alike))
         dense = crowded.join(verdicts.where("alike"), "bucket", "left_semi")
         leaves.append(members.where(members["count"] <= bucket_limit).union(dense))
-        if verdicts.where("NOT alike").isEmpty():
+        unsettled = verdicts.where("NOT alike").agg(F.sum("count")).first()[0]
+        if not unsettled:
             return leaves
+        # Tokens are most of a set's bytes. Each level keeps only those of the sets that go on.
         pending = crowded.join(verdicts.where("NOT alike"), "bucket", "left_semi")
-        pending = staged(pending.join(sets.select("set_id", "tokens"), "set_id"))
+        going_on = pending.select("set_id")
+        going_on = F.broadcast(going_on) if fits_broadcast(sets.sparkSession, unsettled) else going_on
+        tokens = staged(tokens.join(going_on, "set_id", "left_semi"))
+        pending = staged(pending.join(tokens, "set_id"))
 
 
 def _split(members: DataFrame, threshold: float) -> DataFrame:
@@ -132,7 +138,9 @@ def _average_similarity() -> Column:
 def _bounded_buckets(leaves: DataFrame, bucket_limit: int) -> DataFrame:
     """The distinct buckets as arrays. A large one is cut into slices, and every two slices make a bucket."""
     sliced = leaves.withColumn("slices", F.ceil(F.col("count") / bucket_limit))
-    sliced = sliced.selectExpr("*", "pmod(xxhash64(set_id), slices) AS own", "explode(sequence(0, slices - 1)) AS other")
+    sliced = sliced.selectExpr(
+        "*", "pmod(xxhash64(set_id), slices) AS own", "explode(sequence(0, slices - 1)) AS other"
+    )
     tiles = sliced.where("own != other OR slices = 1").groupBy("bucket", F.sort_array(F.array("own", "other")))
     return tiles.agg(F.sort_array(F.collect_list(F.struct("set_id", "sketch"))).alias("sets")).select("sets").distinct()
 
