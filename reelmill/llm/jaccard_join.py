@@ -58,10 +58,16 @@ def jaccard_classes(
     clusters = staged(candidate_clusters(sets.where("size > 0"), threshold, recall, bucket_limit))
     links = _verified_links(clusters, sets, texts, threshold, shingle_words)
 
-    roots = connected_components(links.selectExpr("set_id AS a", "peer AS b")).withColumnRenamed("node", "set_id")
-    linked = links.groupBy("set_id").agg(F.sum("links").alias("links")).join(roots, "set_id", "left")
-    placed = sets.join(linked, "set_id", "left").selectExpr(
-        "set_id", "copies", "first", "coalesce(root, set_id) AS root", "coalesce(links, 0) + copies - 1 AS n_links"
+    linked = links.groupBy("set_id").agg(F.sum("links").alias("links"), F.collect_set("peer").alias("peers"))
+    linked = staged(linked.withColumn("node", F.array_min("peers")))
+    # A tile has already merged its own sets, so the search for components sees only their peers.
+    roots = connected_components(linked.selectExpr("node AS a", "explode(peers) AS b"))
+    placed = sets.join(linked.join(roots, "node", "left"), "set_id", "left").selectExpr(
+        "set_id",
+        "copies",
+        "first",
+        "coalesce(root, node, set_id) AS root",
+        "coalesce(links, 0) + copies - 1 AS n_links",
     )
     placed = staged(placed)
     classes = staged(placed.groupBy("root").agg(F.min("first").alias("leader"), F.sum("copies").alias("class_size")))
@@ -87,14 +93,17 @@ def _verified_links(
 ) -> DataFrame:
     """For each set and each tile in which it has links: the rows that it `links` to, and a `peer` that connects them.
 
-    Every set lies in one block, so every pair lies in one tile and is counted once. A set is sent
-    only to the tiles in which it has a candidate.
+    Sets with the same least candidate, their anchor, form a group, as most of them will meet. A group
+    is cut into blocks, and where two groups share a cluster, every two of their blocks make a tile.
+    Every set lies in one block, so every pair lies in one tile and is counted once.
     """
     members = clusters.selectExpr("xxhash64(members) AS cluster", "members[0] AS anchor", "explode(members) AS set_id")
     blocks = _blocks(members, sets)
-    placed = staged(members.join(blocks, "set_id").select("cluster", "set_id", "block"))
-    partners = staged(placed.selectExpr("cluster", "block AS partner").distinct())
-    tiles = placed.join(partners, "cluster").selectExpr(
+    groups = staged(members.drop("anchor").join(blocks, "set_id").select("cluster", "anchor", "slices").distinct())
+    meetings = groups.drop("slices").join(groups.withColumnRenamed("anchor", "other"), "cluster").drop("cluster")
+    partners = meetings.distinct().selectExpr("anchor", "other", "explode(sequence(0L, slices - 1)) AS slice")
+    partners = staged(partners.selectExpr("anchor", "xxhash64(other, slice) AS partner"))
+    tiles = blocks.join(partners, "anchor").selectExpr(
         "set_id", "least(block, partner) AS low", "greatest(block, partner) AS high"
     )
 
@@ -107,19 +116,23 @@ def _verified_links(
 
     shingled = annotate(texts, shingles_if_wanted, "shingles array<bigint>", keep=["doc_key"])
     contents = shingled.where("size(shingles) > 0").dropDuplicates(["doc_key"]).join(blocks, "doc_key")
-    loaded = tiles.distinct().join(contents, "set_id").groupBy("low", "high")
-    return staged(loaded.applyInArrow(lambda tile: _compare(tile, threshold), "set_id bigint, links bigint, peer bigint"))
+    loaded = tiles.join(contents, "set_id").groupBy("low", "high")
+    return staged(
+        loaded.applyInArrow(lambda tile: _compare(tile, threshold), "set_id bigint, links bigint, peer bigint")
+    )
 
 
 def _blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """A `block` for each candidate set. Sets with the same least candidate go together, as most of them will meet."""
+    """Each candidate set with its `anchor`, the `slices` that its group is cut into, and its `block`."""
     anchored = members.groupBy("set_id").agg(F.min("anchor").alias("anchor"))
     anchored = staged(anchored.join(sets.select("set_id", "size", "copies", "first.doc_key"), "set_id"))
     # Medium groups are cut finer than memory requires, to spread their work.
-    slices = F.greatest(F.least(F.count("*") / 128, F.lit(16)), F.count("*") / _BLOCK_SETS, F.sum("size") / _BLOCK_SHINGLES)
+    slices = F.greatest(
+        F.least(F.count("*") / 128, F.lit(16)), F.count("*") / _BLOCK_SETS, F.sum("size") / _BLOCK_SHINGLES
+    )
     groups = staged(anchored.groupBy("anchor").agg(F.ceil(slices).alias("slices")).where("slices > 1"))
-    block = F.expr("xxhash64(anchor, pmod(xxhash64(set_id), coalesce(slices, 1))) AS block")
-    return staged(anchored.join(groups, "anchor", "left").select("set_id", "doc_key", "copies", block))
+    sliced = anchored.join(groups, "anchor", "left").fillna(1, ["slices"])
+    return staged(sliced.withColumn("block", F.expr("xxhash64(anchor, pmod(xxhash64(set_id), slices))")))
 
 
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
