@@ -105,19 +105,23 @@ class Table:
     def _install(self, written: str, origin: str) -> "Table":
         self._files.touch(f"{written}/{origin}")
         self._finish_install()
-        self._files.rename(written, f"{self._work}/incoming")
+        self._swap(written, f"{self._work}/incoming")
+        self._set_aside(self.path)
         self._finish_install()
         return self
 
     def _finish_install(self) -> None:
         """Putting a table in place takes two renames. After a stop between them, its next user makes the second."""
-        if self._files.exists(f"{self._work}/incoming"):
-            self._swap(f"{self._work}/incoming", self.path)
+        if self._files.exists(f"{self._work}/incoming") and not self._files.exists(self.path):
+            self._files.rename(f"{self._work}/incoming", self.path)
 
     def _swap(self, written: str, place: str) -> None:
+        self._set_aside(place)
+        self._files.rename(written, place)
+
+    def _set_aside(self, place: str) -> None:
         if self._files.exists(place):
             self._files.rename(place, f"{self._work}/superseded/{uuid.uuid4().hex}")
-        self._files.rename(written, place)
 
     def _names(self) -> list[str]:
         self._finish_install()

@@ -51,9 +51,8 @@ def unpack_files(archive: DataFrame, folder: str) -> str:
         bodies = named.where(F.col("ending") == ending)
         if ending:
             options = {"lineSep": chr(int(ending, 16)), "encoding": "ISO-8859-1", _SUCCESS_MARKERS: False}
-            cut = spread(bodies, "file_name").selectExpr(
-                *levels, "string(substr(binary(body), 1, octet_length(body) - 1))"
-            )
+            all_but_the_ending = "string(substr(binary(body), 1, octet_length(body) - 1))"
+            cut = spread(bodies, "file_name").selectExpr(*levels, all_but_the_ending)
             cut.write.options(**options).partitionBy(*levels).text(f"{folder}/ending-{ending}")
         else:
             for name in bodies.select(*levels).toLocalIterator():

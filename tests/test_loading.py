@@ -132,6 +132,13 @@ def test_resuming_on_changed_input_fails(spark, awkward_source, warehouse, grown
         resumable_load(second, warehouse)
 
 
+def test_a_plan_that_was_cut_short_is_made_again(spark, awkward_source, tmp_path):
+    ratings, warehouse = read_table(spark, awkward_source, "ratings"), Warehouse(spark, str(tmp_path), chunk_rows=400)
+    plan = resumable_load(ratings, warehouse).plan
+    plan.replace(plan.read().where("chunk_no != 1"))
+    assert sum(chunk.rows_loaded for chunk in resumable_load(ratings, warehouse).pending_chunks()) == ratings.count()
+
+
 def test_files_load_into_a_database_across_a_stop_and_anew_when_they_change(spark, database, tmp_path):
     def deliver(name, users):
         (tmp_path / name).write_text("\n".join([RATING_HEADER, "oops", *(f"{user},,2.5,7" for user in users)]))
