@@ -100,9 +100,10 @@ class MaxEnt:
     distinct: int
 
 
-def train_maxent(docs: DataFrame, rounds: int = 2, hash_bits: int = 15, rate: float = 0.5) -> MaxEnt:
-    """Learn from all texts of `docs`, each in one of `rounds` rounds, with 2 ** `hash_bits` rows of weights a feature.
+def train_maxent(docs: DataFrame, portions: int = 2, hash_bits: int = 15, rate: float = 0.5) -> MaxEnt:
+    """Learn from all texts of `docs`, with 2 ** `hash_bits` rows of weights for each feature.
 
+    The texts are taken in so many `portions`, and the tasks' weights are averaged after each.
     Tokens are the words between ASCII white space, with A to Z lowered, and one end per text.
     """
     texts = texts_of(docs)
@@ -121,8 +122,8 @@ def train_maxent(docs: DataFrame, rounds: int = 2, hash_bits: int = 15, rate: fl
 
     weights = np.zeros((len(FEATURES), 2**hash_bits, WIDTH), np.float32)
     softmaxes = Softmaxes(pd.Index([word.key for word in frequent], dtype=np.int64), slot_counts, weights)
-    for number in range(rounds):
-        share = texts_of(docs.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number))
+    for number in range(portions):
+        share = texts_of(docs.where(F.pmod(F.xxhash64("text"), F.lit(portions)) == number))
         softmaxes = replace(softmaxes, weights=softmaxes.weights + _mixed_change(share, softmaxes, rate))
     return MaxEnt(softmaxes, counts, sum(row.tokens for row in by_ending), sum(row.distinct for row in by_ending))
 
