@@ -61,7 +61,8 @@ def candidate_clusters(sets: DataFrame, threshold: float, recall: float, bucket_
 
     variance = (threshold + 0.5) * (1 - threshold) / TOKENS
     least_estimate = threshold - _SKETCH_MARGIN * math.sqrt(variance)
-    buckets = _bounded_buckets(reduce(DataFrame.union, leaves), bucket_limit)
+    sketched = reduce(DataFrame.union, leaves).join(sets.select("set_id", "sketch"), "set_id")
+    buckets = _bounded_buckets(sketched, bucket_limit)
     clusters = annotate(buckets, lambda chunk: _brute_force(chunk, least_estimate), "clusters array<array<bigint>>")
     return clusters.select(F.explode("clusters").alias("members")).distinct()
 
@@ -93,7 +94,7 @@ def components(linked: np.ndarray) -> list[np.ndarray]:
 
 def _leaves_by_level(sets: DataFrame, runs: range, threshold: float, bucket_limit: int) -> list[DataFrame]:
     """For each level of these runs, the members of the buckets that are not split further."""
-    pending = sets.select("set_id", "sketch", "tokens", F.explode(F.lit(list(runs))).alias("bucket"))
+    pending = sets.select("set_id", _sketch_start(), "tokens", F.explode(F.lit(list(runs))).alias("bucket"))
     leaves, tokens = [], sets.select("set_id", "tokens")
     while True:
         children = _split(pending, threshold)
@@ -103,7 +104,7 @@ def _leaves_by_level(sets: DataFrame, runs: range, threshold: float, bucket_limi
             return [*leaves, members]
         crowded = members.where(members["count"] > bucket_limit)
         alike = (_average_similarity() >= _ALIKE_SHARE * threshold).alias("alike")
-        verdicts = staged(crowded.select("bucket", "count", _sketch_start()).groupBy("bucket", "count").agg(alike))
+        verdicts = staged(crowded.groupBy("bucket", "count").agg(alike))
         dense = crowded.join(verdicts.where("alike"), "bucket", "left_semi")
         leaves.append(members.where(members["count"] <= bucket_limit).union(dense))
         unsettled = verdicts.where("NOT alike").agg(F.sum("count")).first()[0]
@@ -114,7 +115,7 @@ def _leaves_by_level(sets: DataFrame, runs: range, threshold: float, bucket_limi
         going_on = pending.select("set_id")
         going_on = F.broadcast(going_on) if fits_broadcast(sets.sparkSession, unsettled) else going_on
         tokens = staged(tokens.join(going_on, "set_id", "left_semi"))
-        pending = staged(pending.join(tokens, "set_id"))
+        pending = pending.join(tokens, "set_id")
 
 
 def _split(members: DataFrame, threshold: float) -> DataFrame:
@@ -122,10 +123,11 @@ def _split(members: DataFrame, threshold: float) -> DataFrame:
     luck = F.pmod(F.xxhash64("bucket", F.lit("children")), F.lit(2**20)) / 2**20
     samples = members.withColumn("child", F.explode(F.sequence(F.lit(1), F.floor(luck + 1 / threshold))))
     position = F.pmod(F.xxhash64("bucket", "child"), F.lit(TOKENS)).cast("int")
-    return samples.select(F.xxhash64("bucket", "child", F.col("tokens")[position]).alias("bucket"), "set_id", "sketch")
+    return samples.select(F.xxhash64("bucket", "child", F.col("tokens")[position]).alias("bucket"), "set_id", "bits")
 
 
 def _sketch_start() -> Column:
+    """As much of a sketch as it takes to judge a whole bucket."""
     return F.expr("bigint(conv(hex(substring(sketch, 1, 7)), 16, 10)) AS bits")
 
 

@@ -22,6 +22,7 @@ from reelmill.runtime import staged
 _BLOCK_SETS = 1_024
 _BLOCK_SHINGLES = 1_000_000
 _MATRIX_CELLS = 2**22
+_LINKS = "set_id bigint, links bigint, peer bigint"
 
 
 def jaccard_classes(
@@ -99,12 +100,12 @@ def _verified_links(
     """
     members = clusters.selectExpr("xxhash64(members) AS cluster", "members[0] AS anchor", "explode(members) AS set_id")
     blocks = _blocks(members, sets)
-    groups = staged(members.drop("anchor").join(blocks, "set_id").select("cluster", "anchor", "slices").distinct())
+    groups = members.drop("anchor").join(blocks, "set_id").select("cluster", "anchor", "slices").distinct()
     meetings = groups.drop("slices").join(groups.withColumnRenamed("anchor", "other"), "cluster").drop("cluster")
     partners = meetings.distinct().selectExpr("anchor", "other", "explode(sequence(0L, slices - 1)) AS slice")
     partners = staged(partners.selectExpr("anchor", "xxhash64(other, slice) AS partner"))
     tiles = blocks.join(partners, "anchor").selectExpr(
-        "set_id", "least(block, partner) AS low", "greatest(block, partner) AS high"
+        "doc_key", "set_id", "copies", "block", "least(block, partner) AS low", "greatest(block, partner) AS high"
     )
 
     wanted = build_bloom_filter(blocks, "doc_key")
@@ -115,11 +116,8 @@ def _verified_links(
         return {"shingles": pa.ListArray.from_arrays(bounds.astype(np.int32), shingles.view(np.int64))}
 
     shingled = annotate(texts, shingles_if_wanted, "shingles array<bigint>", keep=["doc_key"])
-    contents = shingled.where("size(shingles) > 0").dropDuplicates(["doc_key"]).join(blocks, "doc_key")
-    loaded = tiles.join(contents, "set_id").groupBy("low", "high")
-    return staged(
-        loaded.applyInArrow(lambda tile: _compare(tile, threshold), "set_id bigint, links bigint, peer bigint")
-    )
+    loaded = shingled.where("size(shingles) > 0").dropDuplicates(["doc_key"]).join(tiles, "doc_key")
+    return loaded.groupBy("low", "high").applyInArrow(lambda tile: _compare(tile, threshold), _LINKS)
 
 
 def _blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
