@@ -29,10 +29,12 @@ class Head:
     weights: np.ndarray
     tail_filter: BloomFilter | None
 
-    def sums(self, keys: np.ndarray, owner: np.ndarray, texts: int) -> dict[str, Any]:
-        """The columns `HEAD_SUMS` for occurrences of `keys`, each in the text numbered by `owner`."""
+    def sums(self, keys: np.ndarray, owner: np.ndarray, texts: int, codes: np.ndarray | None = None) -> dict[str, Any]:
+        """The columns `HEAD_SUMS` for occurrences of `keys`, or of `keys[codes]`, in the texts numbered by `owner`."""
         keys = keys.view(np.int64)
         places = self.keys.get_indexer(keys)
+        if codes is not None:
+            keys, places = keys.take(codes), places.take(codes)
         found, rest = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
         if self.tail_filter:
             rest = rest[self.tail_filter.passing(keys[rest])]

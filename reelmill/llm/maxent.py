@@ -13,6 +13,7 @@ steps over its own documents, and Spark averages the changes.
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -40,11 +41,23 @@ _REACH = max(map(max, FEATURES))
 # No word holds white space, so none can be mistaken for the end of a text.
 _END = "\n"
 _STEP_TOKENS = 1_024
+_PAIR_NUMBERS = np.tile(np.arange(WIDTH // 2), _STEP_TOKENS)
+_MAX_SCORE = 60
 _SHARD_ROWS = 1_024
 _MERGE_FAN_IN = 256
 _UPDATE = "shard int, task int, seen array<float>, change binary"
 
 
+class Factor(NamedTuple):
+    """One softmax for each token of a `step`: the `rows` of weights used, all `odds`, their `totals`, the true one."""
+
+    step: slice
+    rows: np.ndarray
+    odds: np.ndarray
+    totals: np.ndarray
+    true_cells: np.ndarray
+
+
 @dataclass(frozen=True)
 class Softmaxes:
     """The part of the model that tasks carry. Its size does not depend on the corpus."""
@@ -53,41 +66,43 @@ class Softmaxes:
     slot_counts: np.ndarray
     weights: np.ndarray
 
-    def slots_of(self, words: pa.Array) -> np.ndarray:
-        """Each word's slot."""
-        ranks = self.frequent.get_indexer(hash_strings(words).view(np.int64))
-        return np.where(ranks >= 0, ranks, _shared_slots(words))
+    def slots_of(self, tokens: Tokens) -> np.ndarray:
+        """Each token's slot."""
+        ranks = self.frequent.get_indexer(tokens.keys.view(np.int64))
+        return np.where(ranks >= 0, ranks, _shared_slots(tokens.vocabulary)).take(tokens.codes)
 
     def events(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """Each token's slot, and for each feature the row of weights that scores the classes after its context."""
-        slots = self.slots_of(tokens.vocabulary)[tokens.codes]
+        slots = self.slots_of(tokens)
         history, _ = framed(slots.astype(np.uint64), tokens.bounds, [_SLOTS] * _REACH, [])
         starts, rows = np.flatnonzero(history < _SLOTS) - _REACH, self.weights.shape[1]
         contexts = (gram_hashes(history, [_REACH - distance for distance in feature])[starts] for feature in FEATURES)
         return slots, np.array([context.view(np.int64) & (rows - 1) for context in contexts])
 
-    def factors(self, slots: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For the class and then the slot in it: the rows of weights used, all probabilities, and the true choice."""
+    def factors(self, slots: np.ndarray, contexts: np.ndarray) -> Iterator[Factor]:
+        """For each step's tokens, the softmax over the classes and then that over the slots of the true class."""
         classes, places = np.divmod(slots, WIDTH)
-        counts = self.slot_counts.reshape(WIDTH, WIDTH)
-        class_prior = np.log(counts.sum(axis=1) / counts.sum(), dtype=np.float32)
-        slot_prior = np.log(counts / counts.sum(axis=1, keepdims=True), dtype=np.float32).take(classes, axis=0)
         slot_rows = (contexts[:SLOT_FEATURES] + classes + 1) & (self.weights.shape[1] - 1)
-        for rows, scores, chosen in ((contexts, class_prior, classes), (slot_rows, slot_prior, places)):
-            for table, used in zip(self.weights, rows):
-                scores = scores + table.take(used, axis=0)
-            odds = np.exp(scores.clip(-60, 60, out=scores), out=scores)
-            odds /= (odds @ np.ones(WIDTH, np.float32))[:, None]
-            yield rows, odds, chosen
+        counts = self.slot_counts.reshape(WIDTH, WIDTH)
+        class_priors = np.log(np.tile(counts.sum(axis=1) / counts.sum(), (WIDTH, 1)), dtype=np.float32)
+        slot_priors = np.log(counts / counts.sum(axis=1, keepdims=True), dtype=np.float32)
+        ones, row_starts = np.ones(WIDTH, np.float32), np.arange(_STEP_TOKENS) * WIDTH
+        for start in range(0, len(slots), _STEP_TOKENS):
+            step = slice(start, start + _STEP_TOKENS)
+            for rows, priors, chosen in ((contexts, class_priors, classes), (slot_rows, slot_priors, places)):
+                scores = priors.take(classes[step], axis=0)
+                for table, used in zip(self.weights, rows[:, step]):
+                    scores += table.take(used, axis=0)
+                odds = np.exp(np.minimum(scores, _MAX_SCORE, out=scores), out=scores)
+                yield Factor(step, rows[:, step], odds, odds @ ones, row_starts[: len(odds)] + chosen[step])
 
     def gains(self, tokens: Tokens) -> np.ndarray:
         """For each token, log10 of its slot's probability in its context divided by the slot's count."""
         slots, contexts = self.events(tokens)
-        gains = -np.log10(self.slot_counts)[slots]
-        for step in _steps(len(slots)):
-            for _, probabilities, chosen in self.factors(slots[step], contexts[:, step]):
-                gains[step] += np.log10(probabilities[np.arange(len(chosen)), chosen])
-        return gains
+        ratios = 1 / self.slot_counts[slots]
+        for factor in self.factors(slots, contexts):
+            ratios[factor.step] *= factor.odds.take(factor.true_cells) / factor.totals
+        return np.log10(ratios)
 
 
 @dataclass(frozen=True)
@@ -144,7 +159,8 @@ def score_texts(
         tokens = _tokens(chunk["text"])
         owner = owners(tokens.bounds)
         gain = np.bincount(owner, softmaxes.gains(tokens))
-        return {"n_tokens": np.diff(tokens.bounds), "gain": gain, **head.sums(tokens.hashes(), owner, len(chunk))}
+        counted = head.sums(tokens.keys, owner, len(chunk), tokens.codes)
+        return {"n_tokens": np.diff(tokens.bounds), "gain": gain, **counted}
 
     sums = annotate(texts_of(docs, *keep), head_sums, f"n_tokens bigint, gain double, {HEAD_SUMS}", keep)
     sums = add_tail_sums(sums, tail)
@@ -166,14 +182,10 @@ def _shared_slots(words: pa.Array) -> np.ndarray:
     return slots[endings.indices.to_numpy()]
 
 
-def _steps(tokens: int) -> Iterator[slice]:
-    return (slice(start, start + _STEP_TOKENS) for start in range(0, tokens, _STEP_TOKENS))
-
-
 def _chunk_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         tokens = _tokens(chunk["text"])
-        keys, slots = hash_strings(tokens.vocabulary).view(np.int64), _shared_slots(tokens.vocabulary)
+        keys, slots = tokens.keys.view(np.int64), _shared_slots(tokens.vocabulary)
         yield pa.record_batch({"key": keys, "slot": slots, "frequency": np.bincount(tokens.codes)})
 
 
@@ -195,16 +207,14 @@ def _descend(batches: Iterable[pa.RecordBatch], start: Softmaxes, rate: float) -
     """One pass of stochastic gradient descent over a task's texts, given as the change to each shard of the weights."""
     local, seen = replace(start, weights=start.weights.copy()), np.zeros(start.weights.shape[:2], np.int64)
     for chunk in chunks(batches):
-        slots, contexts = local.events(_tokens(chunk["text"]))
-        for step in _steps(len(slots)):
-            for rows, errors, chosen in local.factors(slots[step], contexts[:, step]):
-                errors[np.arange(len(chosen)), chosen] -= 1
-                for table, uses, used in zip(local.weights, seen, rows):
-                    earlier = uses[used]
-                    np.add.at(uses, used, 1)
-                    # A row slows down as it is used, and many uses in one step share a bounded pace.
-                    pace = rate / (np.sqrt(earlier + 1) + (uses[used] - earlier) / 8)
-                    _add_rows(table, used, errors * -pace.astype(np.float32)[:, None])
+        for _, rows, errors, totals, true_cells in local.factors(*local.events(_tokens(chunk["text"]))):
+            errors.ravel()[true_cells] -= totals
+            for table, uses, used in zip(local.weights, seen, rows):
+                earlier = uses.take(used)
+                np.add.at(uses, used, 1)
+                # A row slows down as it is used, and many uses in one step share a bounded pace.
+                pace = -rate / totals / (np.sqrt(earlier + 1) + (uses.take(used) - earlier) / 8)
+                _add_rows(table, used, errors * pace.astype(np.float32)[:, None])
     if seen.any():
         changes = (local.weights - start.weights).astype(np.float16).reshape(-1, _SHARD_ROWS * WIDTH)
         shards, seen = np.arange(len(changes), dtype=np.int32), seen.astype(np.float32).reshape(-1, _SHARD_ROWS)
@@ -213,7 +223,8 @@ def _descend(batches: Iterable[pa.RecordBatch], start: Softmaxes, rate: float) -
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Add to rows that may repeat. Numpy does that fast only in one dimension; as complex numbers, two at a time."""
-    cells = (rows[:, None] * (WIDTH // 2) + np.arange(WIDTH // 2)).ravel()
+    cells = (rows * (WIDTH // 2)).repeat(WIDTH // 2)
+    cells += _PAIR_NUMBERS[: len(cells)]
     np.add.at(table.view(np.complex64).ravel(), cells, values.view(np.complex64).ravel())
 
 

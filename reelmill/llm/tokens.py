@@ -3,6 +3,7 @@
 import string
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +32,14 @@ class Tokens:
         bounds = np.concatenate([[0], np.cumsum(is_word)])[pieces.offsets.to_numpy()]
         return cls(encoded.dictionary, encoded.indices.to_numpy(), bounds)
 
+    @cached_property
+    def keys(self) -> np.ndarray:
+        """One hash for each entry of the vocabulary."""
+        return hash_strings(self.vocabulary)
+
     def hashes(self) -> np.ndarray:
         """One hash for each word."""
-        return hash_strings(self.vocabulary)[self.codes]
+        return self.keys.take(self.codes)
 
     def folded_hashes(self) -> np.ndarray:
         """As `hashes`, but blind to case and to punctuation around a word."""

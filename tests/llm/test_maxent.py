@@ -34,7 +34,7 @@ def test_base_scores_are_exact_and_probabilities_sum_to_one(spark):
 
     counts = Counter(token for row in training for token in tokens_of(row[1]))
     strangers = [f"new{number:04}{chr(0x100 + number % 97)}" for number in range(9_000)]
-    one_per_slot = dict(zip(model.softmaxes.slots_of(pa.array(strangers)), strangers))
+    one_per_slot = dict(zip(model.softmaxes.slots_of(Tokens.of(pa.array(strangers))), strangers))
     words = [*counts, *one_per_slot.values()]
     codes = np.array([(0, 1, number) for number in range(len(words))]).ravel()
     gains = model.softmaxes.gains(Tokens(pa.array(words), codes, np.arange(0, len(codes) + 1, 3)))[2::3]
