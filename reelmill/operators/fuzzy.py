@@ -84,6 +84,5 @@ def _with_keys(df: DataFrame, blanks: int, max_shift: int) -> DataFrame:
     pieces = [f"substring(_rest, int({start}) + 1, int({end} - ({start})))" for start, end in bounds]
     key = F.expr(f"xxhash64(_key, _length, {', '.join(segments + pieces[::2])})")
     possible = " AND ".join(["_length >= 0", *(f"{start} <= {end}" for start, end in bounds[1::2])])
-    return choices.where(possible).withColumns(
-        {"_key": key, "_rest": F.expr(" || ".join(pieces[1::2]))}
-    ).select(*df.columns)
+    blanked = F.expr(" || ".join(pieces[1::2]))
+    return choices.where(possible).withColumns({"_key": key, "_rest": blanked}).select(*df.columns)
