@@ -30,9 +30,8 @@ def recall_of(found, rows, query_ids):
 
 
 def test_recall_on_the_sample_data(spark, sample_source):
-    rows, result = read_rows(
-        sample_source, "embeddings", "vec_id", "embedding"
-    ), nearest_neighbours(spark, sample_source)
+    rows = read_rows(sample_source, "embeddings", "vec_id", "embedding")
+    result = nearest_neighbours(spark, sample_source)
     assert result.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
     assert recall_of(result.collect(), rows, [vec_id for vec_id, _ in rows if vec_id % 50 == 0]) >= 0.9
 

@@ -31,9 +31,9 @@ def textbook_model(texts, order):
         n = Counter(
             count for context, counts in followers.items() if len(context) == length for count in counts.values()
         )
-        estimated = [
-            k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3)
-        ] if n[3] and n[4] else [0]
+        estimated = [0]
+        if n[3] and n[4]:
+            estimated = [k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3)]
         discounts.append([0, *(estimated if min(estimated) > 0 else FALLBACK_DISCOUNTS)])
     totals = {
         context: (sum(counts.values()), sum(discounts[len(context)][min(count, 3)] for count in counts.values()))
