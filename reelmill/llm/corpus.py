@@ -21,7 +21,9 @@ SCHEMAS = {
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 # The text that a task works on at once. Its arrays take a few dozen times as much memory.
-CHUNK_BYTES = 2 * 2**20
+CHUNK_BYTES = 2**20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_corpus(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -65,11 +67,22 @@ def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "text" not in batch.schema.names:
             yield batch
             continue
-        number = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // CHUNK_BYTES
+        sizes = pc.binary_length(batch["text"]).to_numpy()
+        number = (np.cumsum(sizes, dtype=np.int64) - sizes) // CHUNK_BYTES
         for start, end in pairwise([*np.unique(number, return_index=True)[1], len(batch)]):
             yield batch.slice(start, end - start)
 
 
+def map_batches(df: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """`mapInArrow` with batches of two chunks, unless the session has its own limit on their bytes.
+
+    Spark's default is 64 MB, of which every task holds several copies outside the heap.
+    """
+    if df.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        df.sparkSession.conf.set(_BATCH_BYTES_SETTING, 2 * CHUNK_BYTES)
+    return df.mapInArrow(function, schema)
+
+
 def annotate(
     df: DataFrame, function: Callable[[pa.RecordBatch], Mapping[str, Any]], schema: str, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -81,4 +94,4 @@ def annotate(
         for chunk in chunks(batches):
             yield pa.RecordBatch.from_pydict({**{name: chunk[name] for name in keep}, **function(chunk)}, layout)
 
-    return df.mapInArrow(annotated, result)
+    return map_batches(df, annotated, result)

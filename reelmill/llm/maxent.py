@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.llm.corpus import annotate, chunks, texts_of
+from reelmill.llm.corpus import annotate, chunks, map_batches, texts_of
 from reelmill.llm.lookup import HEAD_KEYS, HEAD_SUMS, add_tail_sums, split_table
 from reelmill.llm.tokens import Tokens, framed, gram_hashes, hash_strings, owners
 from reelmill.runtime import staged
@@ -122,7 +122,7 @@ def train_maxent(docs: DataFrame, portions: int = 2, hash_bits: int = 15, rate:
     Tokens are the words between ASCII white space, with A to Z lowered, and one end per text.
     """
     texts = texts_of(docs)
-    counted = texts.mapInArrow(_chunk_counts, "key bigint, slot bigint, frequency bigint")
+    counted = map_batches(texts, _chunk_counts, "key bigint, slot bigint, frequency bigint")
     counts = staged(counted.groupBy("key", "slot").agg(F.sum("frequency").alias("frequency")))
     frequent = counts.orderBy(F.desc("frequency"), "key").take(_OWN_SLOTS)
     by_ending = counts.groupBy("slot").agg(F.sum("frequency").alias("tokens"), F.count("*").alias("distinct")).collect()
@@ -191,7 +191,7 @@ def _chunk_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _mixed_change(texts: DataFrame, start: Softmaxes, rate: float) -> np.ndarray:
     """The changes that the tasks make to each row of weights, averaged by how often they used the row."""
-    updates = texts.mapInArrow(lambda batches: _descend(batches, start, rate), _UPDATE.replace("task int, ", ""))
+    updates = map_batches(texts, lambda batches: _descend(batches, start, rate), _UPDATE.replace("task int, ", ""))
     updates = updates.withColumn("task", F.spark_partition_id())
     # A tree of merges, so that no group grows with the number of tasks.
     for level in range(1, 4):

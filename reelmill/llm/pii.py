@@ -51,31 +51,32 @@ _RESPELLINGS = {
 }
 
 
-def label_by_patterns(docs: DataFrame) -> DataFrame:
-    """`text` and `spans` for training, where nobody has labelled any: what the patterns find."""
-
-    def spans_of(chunk: pa.RecordBatch) -> dict:
-        return {"spans": [base_spans(text) + secret_spans(text) for text in chunk["text"].to_pylist()]}
-
-    return annotate(texts_of(docs), spans_of, f"spans {SPANS}", keep=["text"])
-
-
 def train_tagger(
-    labelled: DataFrame, max_examples: int = 1_500, hidden: int = 8, steps: int = 500, seed: int = 0
+    docs: DataFrame,
+    spans: str | None = None,
+    max_examples: int = 1_500,
+    hidden: int = 8,
+    steps: int = 500,
+    seed: int = 0,
 ) -> Weights | None:
-    """Fit the tagger to `text` and its `spans` (`kind`, `start`, `end`); None if there is no span to learn from.
+    """Fit the tagger to labelled spans (`kind`, `start`, `end`) of `text`; None if there is none to learn from.
 
-    It sees at most `max_examples` excerpts around spans of each of the `KINDS`, and as many others.
-    Null and impossible spans are ignored.
+    The labels are in the column named by `spans`. Where nobody has labelled any, the patterns do.
+    Training sees at most `max_examples` excerpts around spans of each of the `KINDS`, and as many
+    others. Null and impossible spans are ignored.
     """
 
     def excerpts_of(chunk: pa.RecordBatch) -> dict:
-        return {"excerpts": list(map(_excerpts, chunk["text"].to_pylist(), chunk["spans"].to_pylist()))}
-
-    schema = f"excerpts array<struct<kind: string, text: string, spans: {SPANS}>>"
-    excerpts = staged(
-        annotate(texts_of(labelled, "spans"), excerpts_of, schema).select(F.inline("excerpts")).distinct()
-    )
+        texts = chunk["text"].to_pylist()
+        if spans:
+            labels = ([(*span.values(),) for span in row or () if span] for row in chunk["spans"].to_pylist())
+        else:
+            labels = (base_spans(text) + secret_spans(text) for text in texts)
+        return {"excerpts": list(map(_excerpts, texts, labels))}
+
+    texts = texts_of(docs, *([F.col(spans).alias("spans")] if spans else []))
+    listed = annotate(texts, excerpts_of, f"excerpts array<struct<kind: string, text: string, spans: {SPANS}>>")
+    excerpts = staged(listed.select(F.inline("excerpts")).distinct())
     samples = (
         hash_sample(excerpts.where(excerpts.kind == kind), max_examples, "text", "spans") for kind in ("", *KINDS)
     )
@@ -179,9 +180,9 @@ def _mask(text: str, spans: list[Span]) -> str:
     return "".join([*pieces, text[done:]])
 
 
-def _excerpts(text: str, labels: list[dict] | None) -> list[tuple[str, str, list[Span]]]:
+def _excerpts(text: str, labels: list[Span]) -> list[tuple[str, str, list[Span]]]:
     """The surroundings of each span, and of one arbitrary place, each with the spans in it."""
-    spans = (tuple(label.values()) for label in labels or () if label and None not in label.values())
+    spans = (span for span in labels if None not in span)
     spans = in_order(span for span in spans if span[0] in KINDS and 0 <= span[1] < span[2] <= len(text))
     starts, reach = np.array([span[1] for span in spans]), np.maximum.accumulate([span[2] for span in spans])
     anywhere, excerpts = Random(len(text)).randint(0, len(text)), []

@@ -10,7 +10,7 @@ from reelmill.llm.licenses import scan_licenses
 from reelmill.llm.maxent import score_texts, train_maxent
 from reelmill.llm.mixing import cyclic_weights, mix_sources, word_count
 from reelmill.llm.neighbours import build_index, search
-from reelmill.llm.pii import find_personal_data, label_by_patterns, train_tagger
+from reelmill.llm.pii import find_personal_data, train_tagger
 from reelmill.llm.pii_patterns import BASE_KINDS
 from reelmill.llm.quality import classify_quality
 from reelmill.llm.substring_dedup import remove_repeats
@@ -83,7 +83,7 @@ def nearest_neighbours(spark: SparkSession, source: str) -> DataFrame:
 def personal_data(spark: SparkSession, source: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of those that the patterns find."""
     docs = read_corpus(spark, source, "documents")
-    return find_personal_data(docs, train_tagger(label_by_patterns(docs))).select(
+    return find_personal_data(docs, train_tagger(docs)).select(
         "doc_id",
         *(F.expr(f"bigint(size(filter(base_spans, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in BASE_KINDS),
         F.sha2(_listed("base_spans"), 256).alias("base_sha256"),

@@ -9,7 +9,7 @@ import pytest
 
 from reelmill.llm import tagger
 from reelmill.llm.corpus import read_corpus
-from reelmill.llm.pii import WINDOW, find_personal_data, label_by_patterns, mask_personal_data, tag_texts, train_tagger
+from reelmill.llm.pii import WINDOW, find_personal_data, mask_personal_data, tag_texts, train_tagger
 from reelmill.llm.pii_patterns import base_spans, secret_spans
 from reelmill.llm.queries import personal_data
 from tests.llm.corpora import documents, odd_rows, prose, read_rows, write_corpus
@@ -59,7 +59,7 @@ def jumbles(count):
 
 @pytest.fixture(scope="module")
 def trained(spark, sample_source):
-    return train_tagger(label_by_patterns(read_corpus(spark, sample_source, "documents").where("doc_id % 3 > 0")))
+    return train_tagger(read_corpus(spark, sample_source, "documents").where("doc_id % 3 > 0"))
 
 
 def test_base_spans_equal_the_plain_patterns():
@@ -117,6 +117,14 @@ def test_masking_covers_what_the_patterns_miss_and_leaves_the_rest(spark, traine
     assert_same_rows(result.select("doc_id", "text"), [*enumerate(masked.values()), *untouched])
 
 
+def test_hand_labelled_spans_teach_what_no_pattern_knows(spark):
+    docs = documents(spark, [(number, f"{prose(number, 9)} #K{number:03}-77-Z {prose(0, 9)}") for number in range(50)])
+    label = "named_struct('kind', 'secret', 'start', instr(text, '#') - 1, 'end', instr(text, '#') + 9)"
+    odd = "NULL, named_struct('kind', 'secret', 'start', 5, 'end', int(NULL))"
+    taught = train_tagger(docs.selectExpr("text", f"array({label}, {odd}) AS marked"), "marked", steps=150)
+    assert tag_texts(["kaka #K999-77-Z loka"], taught) == [[("secret", 5, 15)]]
+
+
 def test_counts_and_digests_describe_the_base_spans(spark, tmp_path):
     rows, expected = [*enumerate(jumbles(200)), *odd_rows()], []
     for doc_id, text, *_ in rows:
@@ -131,4 +139,4 @@ def test_counts_and_digests_describe_the_base_spans(spark, tmp_path):
 
 def test_an_empty_table_trains_no_tagger(spark):
     docs = documents(spark, [])
-    assert train_tagger(label_by_patterns(docs)) is None and find_personal_data(docs, None).collect() == []
+    assert train_tagger(docs) is None and find_personal_data(docs, None).collect() == []
