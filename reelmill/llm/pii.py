@@ -8,6 +8,8 @@ typing error, a credential. It reads every character of every text, in overlappi
 import re
 import string
 from collections.abc import Iterator, Sequence
+from itertools import islice
+from operator import itemgetter
 from random import Random
 
 import numpy as np
@@ -24,30 +26,20 @@ SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 # Each character takes its tag from the window in which it has at least a margin on both sides.
 WINDOW, MARGIN = 288, 24
-# What the tagger adds has to be this long, and to hold a digit or an at sign.
+# A tagged span has to be this long, and to hold a digit or an at sign.
 MIN_SPAN = 7
 
+_TRAILING = string.punctuation + string.whitespace
 _TRAINING_WINDOW, _TRAINING_BATCH, _DECODING_BATCH = 64, 64, 768
 # Symbols are ASCII codes, with all digits as zero, and these two.
 _OTHER, _PADDING = 128, 129
 _SYMBOLS = np.array([ord("0") if chr(code).isdigit() else code for code in range(_OTHER + 1)], np.uint8)
 # Numbers that are nobody's data, as layouts of digits: counts, prices, versions, dates and times.
-_HARMLESS = (
-    "#",
-    "##",
-    "####",
-    "#.#.",
-    "##.##",
-    "#.##.#",
-    "#,###,###",
-    "####-##-##",
-    "##/##/####",
-    "##:##",
-    "####-####",
-)
+_HARMLESS = "# ## #### #.#. ##.## #.##.# #,###,### ####-##-## ##/##/#### ##:## ####-####".split()
+_SHORT_NUMBER = re.compile(r"[0-9](?<![0-9].)[0-9]{0,5}(?![0-9])")
 _RESPELLINGS = {
     "card": ("#### #### #### ####", "####-####-####-####", "#### ###### #####", "################"),
-    "phone": ("(###) ###-####", "###-###-####", "###.###.####", "+## ## #### ####", "+# ### ### ####", "+###########"),
+    "phone": ("(###) ###-####", "###-###-####", "+## ## #### ####", "+# ### ### ####", "+###########"),
 }
 
 
@@ -62,14 +54,15 @@ def train_tagger(
     """Fit the tagger to labelled spans (`kind`, `start`, `end`) of `text`; None if there is none to learn from.
 
     The labels are in the column named by `spans`. Where nobody has labelled any, the patterns do.
-    Training sees at most `max_examples` excerpts around spans of each of the `KINDS`, and as many
-    others. Null and impossible spans are ignored.
+    Training sees at most `max_examples` excerpts around spans of each of the `KINDS`, and twice as
+    many others. Null and impossible spans are ignored.
     """
 
     def excerpts_of(chunk: pa.RecordBatch) -> dict:
         texts = chunk["text"].to_pylist()
         if spans:
-            labels = ([(*span.values(),) for span in row or () if span] for row in chunk["spans"].to_pylist())
+            as_span = itemgetter("kind", "start", "end")
+            labels = ([as_span(span) for span in row or () if span] for row in chunk["spans"].to_pylist())
         else:
             labels = (base_spans(text) + secret_spans(text) for text in texts)
         return {"excerpts": list(map(_excerpts, texts, labels))}
@@ -77,16 +70,17 @@ def train_tagger(
     texts = texts_of(docs, *([F.col(spans).alias("spans")] if spans else []))
     listed = annotate(texts, excerpts_of, f"excerpts array<struct<kind: string, text: string, spans: {SPANS}>>")
     excerpts = staged(listed.select(F.inline("excerpts")).distinct())
-    samples = (
-        hash_sample(excerpts.where(excerpts.kind == kind), max_examples, "text", "spans") for kind in ("", *KINDS)
-    )
-    plain, *by_kind = [[(row.text, row.spans) for row in sample.collect()] for sample in samples]
+
+    def sample(kind: str) -> list[tuple[str, list[Span]]]:
+        chosen = hash_sample(excerpts.where(excerpts.kind == kind), max_examples, "text", "spans")
+        return [(row.text, row.spans) for row in chosen.collect()]
+
+    plain, numbers, *by_kind = map(sample, ("plain", "number", *KINDS))
     if not any(by_kind):
         return None
+    groups = [group for group in (plain, plain, numbers, *by_kind) if group]
     weights = initial_weights(_PADDING + 1, len(KINDS) + 1, hidden, hidden, np.random.default_rng(seed))
-    return fit(
-        weights, _batches([group for group in (plain, plain, *by_kind) if group], Random(seed)), steps, rate=0.03
-    )
+    return fit(weights, _batches(groups, Random(seed)), steps, rate=0.03)
 
 
 def find_personal_data(docs: DataFrame, tagger: Weights | None, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -138,7 +132,7 @@ def tag_texts(texts: Sequence[str], tagger: Weights) -> list[list[Span]]:
         if tags[start]:
             owner = np.searchsorted(starts, start, side="right") - 1
             spans[owner].append((KINDS[tags[start] - 1], int(start - starts[owner]), int(end - starts[owner])))
-    return spans
+    return list(map(_whole_spans, texts, spans))
 
 
 def _symbols(text: str) -> np.ndarray:
@@ -150,23 +144,28 @@ def _spans(texts: Sequence[str], tagger: Weights | None) -> tuple[list[list[Span
     return base, list(map(_reconciled, texts, base, tag_texts(texts, tagger))) if tagger else base
 
 
-def _reconciled(text: str, base: list[Span], tagged: list[Span]) -> list[Span]:
-    """The base spans, and the tagged ones that hold a digit or an at sign outside of them.
-
-    The tagger sees all digits alike, so where only they tell a card from an order number, the check decides.
-    """
-    covered = {place for _, start, end in base for place in range(start, end)}
+def _whole_spans(text: str, runs: list[Span]) -> list[Span]:
+    """The plausible spans among runs of one tag, without punctuation at their ends."""
     joined = []
-    for kind, start, end in tagged:
+    for kind, start, end in runs:
         # Where the kind changes within an unbroken span, the longer part names it.
         if joined and joined[-1][2] == start:
             earlier_kind, first, _ = joined.pop()
             kind, start = earlier_kind if start - first >= end - start else kind, first
         joined.append((kind, start, end))
-    added = []
-    for kind, start, end in joined:
+    trimmed = ((kind, start, start + len(text[start:end].rstrip(_TRAILING))) for kind, start, end in joined)
+    return [span for span in trimmed if span[2] - span[1] >= MIN_SPAN and DIGIT_OR_AT.search(text, *span[1:])]
+
+
+def _reconciled(text: str, base: list[Span], tagged: list[Span]) -> list[Span]:
+    """The base spans, and the tagged ones that hold a digit or an at sign outside of them.
+
+    The tagger sees all digits alike, so where only they tell a card from an order number, the check decides.
+    """
+    covered, added = {place for _, start, end in base for place in range(start, end)}, []
+    for kind, start, end in tagged:
         is_new = any(mark.start() not in covered for mark in DIGIT_OR_AT.finditer(text, start, end))
-        if is_new and end - start >= MIN_SPAN and not fails_its_check(text[start:end]):
+        if is_new and not fails_its_check(text[start:end]):
             added.append((kind, start, end))
     return in_order([*base, *added])
 
@@ -181,12 +180,14 @@ def _mask(text: str, spans: list[Span]) -> str:
 
 
 def _excerpts(text: str, labels: list[Span]) -> list[tuple[str, str, list[Span]]]:
-    """The surroundings of each span, and of one arbitrary place, each with the spans in it."""
+    """The surroundings of each span, of one arbitrary place and of one harmless number, each with the spans in it."""
     spans = (span for span in labels if None not in span)
     spans = in_order(span for span in spans if span[0] in KINDS and 0 <= span[1] < span[2] <= len(text))
     starts, reach = np.array([span[1] for span in spans]), np.maximum.accumulate([span[2] for span in spans])
     anywhere, excerpts = Random(len(text)).randint(0, len(text)), []
-    for kind, start, end in [("", anywhere, anywhere), *spans]:
+    covered = {place for _, start, end in spans for place in range(start, end)}
+    numbers = (("number", *mark.span()) for mark in _SHORT_NUMBER.finditer(text) if mark.start() not in covered)
+    for kind, start, end in [("plain", anywhere, anywhere), *islice(numbers, 1), *spans]:
         low, high = max(start - _TRAINING_WINDOW, 0), min(end + _TRAINING_WINDOW, len(text))
         near = spans[np.searchsorted(reach, low, side="right") : np.searchsorted(starts, high)]
         inside = [(name, max(first, low) - low, min(last, high) - low) for name, first, last in near if last > low]
@@ -222,7 +223,7 @@ def _training_window(text: str, spans: Sequence[Span], random: Random) -> np.nda
 
 def _respelled(kind: str, value: str, random: Random) -> str:
     if not kind:
-        return random.choice(_HARMLESS).replace("#", "0") + " "
+        return random.choice(_HARMLESS).replace("#", "0") + random.choice(" \n")
     if kind in _RESPELLINGS:
         return random.choice(_RESPELLINGS[kind]).replace("#", "0")
     if kind == "ip":
