@@ -13,7 +13,7 @@ from reelmill.llm.corpus import DOCUMENT_COLUMNS, read_corpus, without_documents
 from reelmill.llm.decontamination import decontaminate
 from reelmill.llm.jaccard_join import drop_near_duplicates
 from reelmill.llm.mixing import cyclic_weights, mix_sources, repeat_copies
-from reelmill.llm.pii import label_by_patterns, mask_personal_data, train_tagger
+from reelmill.llm.pii import mask_personal_data, train_tagger
 from reelmill.llm.quality import classify_quality
 from reelmill.llm.queries import SOURCE_WEIGHTS
 from reelmill.runtime import staged
@@ -38,7 +38,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask personal data, and correct `n_chars` where a text changed. Every row stays, and a null text stays null."""
     others = [name for name in DOCUMENT_COLUMNS if name != "text"]
-    masked = mask_personal_data(docs, train_tagger(label_by_patterns(docs)), keep=others)
+    masked = mask_personal_data(docs, train_tagger(docs), keep=others)
     return masked.withColumn("n_chars", F.expr("IF(n_masked > 0, length(text), n_chars)")).select(*DOCUMENT_COLUMNS)
 
 
