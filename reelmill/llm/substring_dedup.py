@@ -20,18 +20,18 @@ _UNITS = "units array<struct<digest: bigint, start: int, end: int, is_line: bool
 _CUT = "text string, removed array<struct<start: int, end: int>>, removed_chars bigint, longest_removed_words bigint"
 
 
-def repeated_units(docs: DataFrame, min_line_words: int = 6, passage_words: int | None = 50) -> DataFrame:
+def repeated_units(docs: DataFrame, passage_words: int | None = 50) -> DataFrame:
     """Every occurrence of a unit but its earliest: `doc_id`, `doc_key`, `start`, `end`, `is_line`, `first_doc_id`.
 
     Offsets count code points of the original text, the end excluded. Units are compared without
-    regard to case, spacing and punctuation around words. Lines of fewer than `min_line_words` words
-    are no units, as they recur by chance. Any repeated passage of `passage_words` words holds a unit
+    regard to case, spacing and punctuation around words. Every line that holds a word is a unit,
+    however short it is; blank lines stay. Any repeated passage of `passage_words` words holds a unit
     of half that length; None leaves only lines. Occurrences rank by `doc_id` with null last, then by
     a hash of the text, then by offset.
     """
 
     def units_of(chunk: pa.RecordBatch) -> dict:
-        return {"units": _units(chunk["text"], min_line_words, passage_words)}
+        return {"units": _units(chunk["text"], passage_words)}
 
     listed = annotate(keyed_texts(docs), units_of, _UNITS, keep=["doc_id", "doc_key"])
     units = staged(listed.select("doc_id", "doc_key", F.inline("units")))
@@ -46,7 +46,7 @@ def repeated_units(docs: DataFrame, min_line_words: int = 6, passage_words: int
     return later.selectExpr("doc_id", "doc_key", "start", "end", "is_line", "first.doc_id AS first_doc_id")
 
 
-def remove_repeats(docs: DataFrame, min_line_words: int = 6, passage_words: int | None = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, passage_words: int | None = 50) -> DataFrame:
     """For each row: `doc_id`, its `text` without the `repeated_units`, and what went.
 
     `removed` lists the merged spans by their offsets in the original, `removed_chars` is their total
@@ -54,12 +54,12 @@ def remove_repeats(docs: DataFrame, min_line_words: int = 6, passage_words: int
     A null text comes back empty. Rows with the same id and text are one document: they are not
     repeats of each other. Other columns are ignored, and an empty table gives an empty result.
     """
-    repeats = repeated_units(docs, min_line_words, passage_words)
+    repeats = repeated_units(docs, passage_words)
     spans = staged(repeats.groupBy("doc_key").agg(F.collect_set(F.array("start", "end")).alias("spans")))
     return annotate(keyed_texts(docs).join(spans, "doc_key", "left"), _cut_out, _CUT, keep=["doc_id"])
 
 
-def _units(texts: pa.Array, min_line_words: int, passage_words: int | None) -> pa.ListArray:
+def _units(texts: pa.Array, passage_words: int | None) -> pa.ListArray:
     tokens = Tokens.of(texts)
     words, owner = tokens.folded_hashes(), owners(tokens.bounds)
     # All texts in a row, each between two line breaks.
@@ -72,7 +72,7 @@ def _units(texts: pa.Array, min_line_words: int, passage_words: int | None) -> p
     line_bounds = np.searchsorted(word_starts, breaks)
     placed = scrambled(words + words_left(line_bounds).astype(np.uint64))
     sums = np.diff(np.concatenate([np.zeros(1, np.uint64), np.cumsum(placed)])[line_bounds])
-    lines = np.flatnonzero(np.diff(line_bounds) >= max(min_line_words, 1))
+    lines = np.flatnonzero(np.diff(line_bounds))
     found = [(owner[line_bounds[lines]], sums[lines], breaks[lines] + 1, breaks[lines + 1] + 1)]
     if passage_words:
         length = (passage_words + 1) // 2

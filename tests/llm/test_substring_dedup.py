@@ -15,7 +15,7 @@ def without_repeated_lines(rows):
         kept = []
         for line in re.findall(r"[^\n]*\n|[^\n]+", text or ""):
             unit = tuple(word.lower().strip(string.punctuation) or word for word in words_of(line))
-            if len(unit) < 6 or unit not in seen:
+            if not unit or unit not in seen:
                 kept.append(line)
             seen.add(unit)
         results[doc_id, text] = "".join(kept)
@@ -42,6 +42,14 @@ def test_only_the_earliest_of_each_line_stays(spark):
         assert restored == originals[row.doc_id] and len(restored) - len(row.text) == row.removed_chars
 
 
+def test_short_lines_and_copies_made_of_them_go(spark):
+    signed = [(number, f"{prose(number, 12)}\nRead more.\nShare") for number in range(30)]
+    verse = "Rain falls\n\non the roof\nall night"
+    result = remove_repeats(documents(spark, [*signed, (100, verse), (101, verse)])).select("doc_id", "text")
+    unsigned = [(number, f"{prose(number, 12)}\n") for number in range(1, 30)]
+    assert_same_rows(result, [signed[0], *unsigned, (100, verse), (101, "\n")])
+
+
 def test_every_long_passage_inside_a_line_is_found(spark):
     passages = [prose(f"passage {number}", 50) for number in range(40)]
     rows = [(n, f"{prose(n, n % 30)} {passages[n % 40]} {prose(-n - 999, 20)}") for n in range(120)]
