@@ -83,6 +83,28 @@ def test_junk_goes_and_each_language_has_its_own_limit(spark):
     assert {row.bucket for row in rows} == {"head", "middle", "tail"}
 
 
+def test_junk_goes_in_thinly_labelled_languages(spark):
+    def dialect(seed):
+        return f"{prose(seed, 15)} {prose(-seed, 85).upper()}"
+
+    texts = {
+        "en": ([prose(n, 20 + n) for n in range(200)], 200, 3),
+        "distant": ([dialect(n) for n in range(200, 230)], 0, 3),
+        "mostly junk": ([prose(n, 80) for n in range(300, 309)], 9, 30),
+        None: ([prose(n, 80) for n in range(400, 420)], 0, 3),
+        "unknown": ([prose(n, 10 * (n - 499)).upper() for n in range(500, 530)], 0, 0),
+    }
+    rows, clean, trusted = [], set(), []
+    for lang, (good, labelled, junk) in texts.items():
+        first = len(rows)
+        bad = [prose(first + n, 80).replace(" ", "$$$ ") for n in range(junk)]
+        rows += [(number, text, lang, "web") for number, text in enumerate(good + bad, start=first)]
+        clean.update(range(first, first + len(good)))
+        trusted += [(first + n,) for n in range(labelled)]
+    verdicts = classify_quality(documents(spark, rows), frame(spark, "doc_id bigint", trusted)).collect()
+    assert {row.doc_id for row in verdicts if row.kept} == clean
+
+
 def test_verdicts_agree_with_the_labels(spark, sample_source):
     labels = dict(read_rows(sample_source, "labels", "doc_id", "quality"))
     verdicts = Counter((labels.get(row.doc_id), row.kept) for row in quality_verdicts(spark, sample_source).collect())
