@@ -38,7 +38,7 @@ def recommend(rated: DataFrame, count: int = 10, neighbours: int = NEIGHBOURS) -
 
     Each rated film votes for its nearest `neighbours` with the estimated share of its audience that
     rated them, and popular films get a vote from everyone. Users and films are never crossed:
-    the work is a fixed multiple of the number of ratings.
+    the votes are a fixed multiple of the number of ratings.
     """
     spark = rated.sparkSession
     votes, chart, hot_users = concurrently(

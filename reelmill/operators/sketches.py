@@ -2,44 +2,95 @@
 
 Members are hashed into bins, and an item's sketch is the least hash in each (Li, Owen and Zhang,
 "One permutation hashing", 2012). Two items agree in a bin about as often as their audiences overlap.
+
+The items that have the same hash form a bucket. A very active member makes a crowded one, whose items
+are keyed again on a second bin. That only saves work: the result is that of comparing all sketches.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.dedup import top_per_key
 from reelmill.runtime import staged
 
+CROWD = 64
+
 
 def estimated_overlaps(
-    memberships: DataFrame, top: int, min_agreeing: int, bins: int = 256, leaders: int = 8
+    memberships: DataFrame, top: int, min_agreeing: int, bins: int = 256, crowd: int = CROWD
 ) -> DataFrame:
-    """For distinct (`item`, `member`) pairs, each `item` with its `size` and its `top` others.
+    """For distinct (`item`, `member`) pairs, each `item` with its `size` and its `top` others, ties to the lowest.
 
-    Each `other` has an estimated Jaccard `similarity` and number of `shared` members, from at least
-    `min_agreeing` of the `agreements`.
+    Each `other` has an estimated Jaccard `similarity` and number of `shared` members, from whole
+    sketches that agree in at least `min_agreeing` bins. `crowd` affects only the plan.
     """
-    pairs = agreements(memberships, bins, leaders)
-    counted = pairs.groupBy(*pairs.columns).count().where(f"count >= {min_agreeing}")
+    sketches = sketches_of(memberships, bins, crowd)
+    pairs = candidate_pairs(sketches, top, min_agreeing).groupBy("item", "other")
+    pairs = pairs.agg(F.expr("sum(agreed) AS agreed"), F.expr("max(unchecked) AS unchecked"))
+    own = sketches.select("item", "size", "filled", "crowded")
+    others = own.toDF("other", "other_size", "other_filled", "other_crowded")
+    pairs = pairs.where(f"agreed + unchecked >= {min_agreeing}").join(others, "other").join(own, "item")
+    count = F.expr("agreed + size(array_intersect(crowded, other_crowded))")
+    counted = pairs.withColumn("count", count).where(f"count >= {min_agreeing}")
     filled_in_either = f"greatest(filled + other_filled - greatest(count, filled * other_filled / {bins}), count)"
-    scored = counted.withColumn("similarity", F.expr(f"count / {filled_in_either}"))
+    scored = counted.selectExpr("item", "size", "other", "other_size", f"count / {filled_in_either} AS similarity")
     return top_per_key(scored, ["item"], [F.desc("similarity"), "other"], top).selectExpr(
         "item", "size", "other", "similarity", "similarity / (1 + similarity) * (size + other_size) AS shared"
     )
 
 
-def agreements(memberships: DataFrame, bins: int, leaders: int) -> DataFrame:
-    """A row for each bin in which an item agrees with another that is among the `leaders` largest to have that hash.
+def sketches_of(memberships: DataFrame, bins: int, crowd: int = CROWD) -> DataFrame:
+    """Each `item` with its `size`, its number of `filled` bins, and their hashes.
 
-    So an item gives at most `bins` times `leaders` rows, however active its members are.
+    Those that more than `crowd` items have are listed in `crowded`, in order, and the rest in `sparse`.
     """
     hashed = memberships.selectExpr("item", "xxhash64(member) AS hash")
     least = hashed.groupBy("item", F.pmod("hash", F.lit(bins))).agg(
         F.expr("min(hash) AS hash"), F.expr("count(1) AS members")
     )
-    whole = Window.partitionBy("item")
-    totals = F.sum("members").over(whole).alias("size"), F.count("*").over(whole).alias("filled")
-    sketches = staged(least.select("hash", "item", *totals))
-    largest = top_per_key(sketches, ["hash"], [F.desc("size"), "item"], leaders).drop("rank_no")
-    others = staged(largest.toDF("hash", "other", "other_size", "other_filled"))
-    return sketches.join(others, "hash").where("item != other").drop("hash")
+    least = staged(least.select("item", "hash", "members"))
+    crowds = staged(least.groupBy("hash").count().where(f"count > {crowd}"))
+    entries = least.join(crowds, "hash", "left")
+    return staged(
+        entries.groupBy("item").agg(
+            F.expr("sum(members) AS size"),
+            F.expr("count(1) AS filled"),
+            F.expr("collect_list(IF(count IS NULL, hash, NULL)) AS sparse"),
+            F.expr("sort_array(collect_list(IF(count IS NULL, NULL, hash))) AS crowded"),
+        )
+    )
+
+
+def candidate_pairs(sketches: DataFrame, top: int, min_agreeing: int) -> DataFrame:
+    """Pairs of `item` and `other`, with repeats, among which are the `top` others of every item.
+
+    Over a pair's rows, `agreed` adds up to its agreements in sparse buckets, and `unchecked` is at
+    least the number of those in crowded ones.
+    """
+    entries = sketches.selectExpr("item", "size(crowded) AS crowds", "explode(sparse) AS hash")
+    met = entries.join(entries.toDF("other", "other_crowds", "hash"), "hash")
+    sparse = met.selectExpr("item", "other", "1 AS agreed", "least(crowds, other_crowds) AS unchecked")
+    return sparse.union(_crowded_pairs(sketches, top, min_agreeing)).where("item != other")
+
+
+def _crowded_pairs(sketches: DataFrame, top: int, min_agreeing: int) -> DataFrame:
+    """The candidates that qualify through crowded buckets alone.
+
+    Items with the same crowded hashes have one `pattern` and are paired as one. Of others that agree
+    with a pattern equally often and fill equally many bins, a higher one can only outrank a lower one
+    through a sparse bucket, where it is found anyway. So the lowest `top` besides the item itself suffice.
+    """
+    items = sketches.where(f"size(crowded) >= {min_agreeing}").withColumn("pattern", F.xxhash64("crowded"))
+    firsts = items.select("pattern", "crowded").distinct().selectExpr("*", "posexplode(crowded) AS (place, hash)")
+    second = "explode(slice(crowded, place + 2, size(crowded)))" if min_agreeing > 1 else "hash"
+    keys = staged(firsts.selectExpr("pattern", "hash", f"{second} AS second"))
+    met = keys.join(keys.withColumnRenamed("pattern", "other_pattern"), ["hash", "second"])
+    alike = met.groupBy("pattern", "other_pattern").count().where(f"count >= {math.comb(min_agreeing, 2)}")
+
+    others = items.selectExpr("pattern AS other_pattern", "filled", "item AS other")
+    others = top_per_key(others, ["other_pattern", "filled"], ["other"], top + 1)
+    offered = top_per_key(alike.join(others, "other_pattern"), ["pattern", "count", "filled"], ["other"], top + 1)
+    paired = items.join(staged(offered.select("pattern", "other")), "pattern")
+    return paired.selectExpr("item", "other", "0 AS agreed", "size(crowded) AS unchecked")

@@ -200,11 +200,41 @@ def test_twenty_members_of_everything_do_not_pair_all_items(spark):
     everywhere = spark.range(20 * 3_000).selectExpr("id DIV 20 AS item", "id % 20 AS member")
     twins = spark.range(400).selectExpr("id % 2 AS item", "100 + id DIV 2 AS member")
     memberships = everywhere.union(twins)
-    assert sketches.agreements(memberships, bins=256, leaders=8).count() <= 8 * memberships.count()
+    candidates = sketches.candidate_pairs(sketches.sketches_of(memberships, bins=256), top=8, min_agreeing=3)
+    assert candidates.count() <= 8 * memberships.count()
     nearest = sketches.estimated_overlaps(memberships, top=1, min_agreeing=3).where("item < 2")
     assert_same_rows(nearest, [(0, 220, 1, 1.0, 220.0), (1, 220, 0, 1.0, 220.0)])
 
 
+def test_niche_items_with_the_same_active_members_meet(spark):
+    shared = [(item, member) for item in range(100) for member in range(6)]
+    own = [(item, 100 * item + member) for item in range(2, 100) for member in range(10)]
+    nearest = sketches.estimated_overlaps(frame(spark, "item bigint, member bigint", shared + own), 1, 3)
+    assert_same_rows(nearest.where("item < 2"), [(0, 6, 1, 1.0, 6.0), (1, 6, 0, 1.0, 6.0)])
+
+
+@pytest.mark.parametrize(("crowd", "min_agreeing"), [(1_000, 3), (12, 3), (0, 3), (12, 1)])
+def test_estimated_overlaps_equal_those_of_all_sketch_pairs(spark, crowd, min_agreeing):
+    rng, bins = random.Random(6), 32
+    pairs = {(rng.randrange(150), rng.randrange(10, 70)) for _ in range(350)} | {(0, member) for member in range(400)}
+    pairs |= {(item, member) for item in range(200) for member in range(6) if rng.random() < 0.85}
+    memberships = frame(spark, "item bigint, member bigint", list(pairs))
+    least = defaultdict(dict)
+    for item, value in sorted(memberships.select("item", F.xxhash64("member")).collect()):
+        least[item].setdefault(value % bins, value)
+
+    expected = []
+    for item, own in least.items():
+        ranked = sorted(
+            (-both / (len(own) + len(theirs) - max(both, len(own) * len(theirs) / bins)), other)
+            for other, theirs in least.items()
+            if other != item and (both := len(own.items() & theirs.items())) >= min_agreeing
+        )
+        expected += [(item, other, -score) for score, other in ranked[:3]]
+    found = sketches.estimated_overlaps(memberships, 3, min_agreeing, bins, crowd)
+    assert_same_rows(found.select("item", "other", "similarity"), expected)
+
+
 @pytest.mark.parametrize("giant_size", [1_000, 10, 1], ids=["no giants", "a few giants", "all giants"])
 def test_rank_counts_each_neighbour_once(spark, giant_size):
     rng = random.Random(5)
