@@ -4,8 +4,8 @@ After Goodman, "Classes for fast maximum entropy training" (2001), and Mikolov e
 for training large scale neural network language models" (2011). A word's probability has three
 factors: that of its class, of its slot in the class, and of the word in the slot. Frequent words
 have a slot each; the others share slots by their endings and divide them by their exact counts.
-The first two factors are softmaxes over hashed n-gram and skip features. With all weights 0, the
-model is the smoothed unigram model.
+The first two factors are softmaxes over hashed n-gram and skip features of the words before, and
+of their slots, which generalise to rare words. With all weights 0, it is the smoothed unigram model.
 
 Training is iterative parameter mixing (McDonald, Hall and Mann, 2010): every task takes gradient
 steps over its own documents, and Spark averages the changes.
@@ -29,15 +29,15 @@ from reelmill.runtime import staged
 
 # The number of classes, and of slots in each.
 WIDTH = 32
-# Each feature is the tokens at these distances before the predicted one: a bigram, a skip and a trigram.
-FEATURES = ((1,), (2,), (1, 2))
-# So many of them also choose the slot. Paired with the class, the trigram is too sparse to learn.
-SLOT_FEATURES = 2
+# Each feature is the slots or the words at these distances before the predicted one: bigrams, skips and a trigram.
+FEATURES = (("slot", (1,)), ("slot", (2,)), ("word", (1,)), ("word", (2,)), ("word", (1, 2)))
+# So many of them also choose the slot. Paired with the class, the others are too sparse to learn.
+SLOT_FEATURES = 3
 SMOOTHING = 0.5
 
 _SLOTS = WIDTH * WIDTH
 _OWN_SLOTS = _SLOTS // 2
-_REACH = max(map(max, FEATURES))
+_REACH = max(max(distances) for _, distances in FEATURES)
 # No word holds white space, so none can be mistaken for the end of a text.
 _END = "\n"
 _STEP_TOKENS = 1_024
@@ -74,9 +74,12 @@ class Softmaxes:
     def events(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """Each token's slot, and for each feature the row of weights that scores the classes after its context."""
         slots = self.slots_of(tokens)
-        history, _ = framed(slots.astype(np.uint64), tokens.bounds, [_SLOTS] * _REACH, [])
-        starts, rows = np.flatnonzero(history < _SLOTS) - _REACH, self.weights.shape[1]
-        contexts = (gram_hashes(history, [_REACH - distance for distance in feature])[starts] for feature in FEATURES)
+        history = {
+            kind: framed(values, tokens.bounds, [_SLOTS] * _REACH, [])[0]
+            for kind, values in (("slot", slots.astype(np.uint64)), ("word", tokens.hashes()))
+        }
+        starts, rows = np.flatnonzero(history["slot"] < _SLOTS) - _REACH, self.weights.shape[1]
+        contexts = (gram_hashes(history[kind], [_REACH - back for back in backs])[starts] for kind, backs in FEATURES)
         return slots, np.array([context.view(np.int64) & (rows - 1) for context in contexts])
 
     def factors(self, slots: np.ndarray, contexts: np.ndarray) -> Iterator[Factor]:

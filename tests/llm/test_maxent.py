@@ -50,6 +50,16 @@ def test_skip_features_learn_what_bigrams_cannot(spark):
     assert right.score > wrong.score + 0.5
 
 
+def test_rare_words_with_one_ending_are_different_contexts(spark):
+    rng, common = random.Random(1), [f"word{number}" for number in range(600)]
+    texts = [" ".join(rng.sample(common, len(common))) for _ in range(50)]
+    texts += [f"{rng.choice(common)} {pair}" for pair in ("sailing word1", "baking word2") for _ in range(40)]
+    model = train_maxent(documents(spark, list(enumerate(texts))))
+    assert len(set(model.softmaxes.slots_of(Tokens.of(pa.array(["sailing baking"]))))) == 1
+    right, wrong = sorted(score_texts(documents(spark, [(0, "sailing word1"), (1, "baking word1")]), model).collect())
+    assert right.score > wrong.score + 0.5
+
+
 def test_the_model_beats_the_unigram_base_on_held_out_texts(spark, sample_source):
     rows = read_rows(sample_source, "documents", "doc_id", "text")
     training = [row for row in rows if not is_held_out(row[0], 5)]
