@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from reelmill.llm.corpus import annotate, chunks, map_batches, texts_of
 from reelmill.llm.lookup import HEAD_KEYS, HEAD_SUMS, add_tail_sums, split_table
 from reelmill.llm.tokens import Tokens, framed, gram_hashes, hash_strings, owners
-from reelmill.runtime import staged
+from reelmill.runtime import estimated_bytes, staged
 
 # The number of classes, and of slots in each.
 WIDTH = 32
@@ -45,6 +45,8 @@ _PAIR_NUMBERS = np.tile(np.arange(WIDTH // 2), _STEP_TOKENS)
 _MAX_SCORE = 60
 _SHARD_ROWS = 1_024
 _MERGE_FAN_IN = 256
+# Every training task sends a change to all weights, so small partitions are joined up to this much input.
+_TASK_BYTES = 32 * 2**20
 _UPDATE = "shard int, task int, seen array<float>, change binary"
 
 
@@ -140,8 +142,9 @@ def train_maxent(docs: DataFrame, portions: int = 2, hash_bits: int = 15, rate:
 
     weights = np.zeros((len(FEATURES), 2**hash_bits, WIDTH), np.float32)
     softmaxes = Softmaxes(pd.Index([word.key for word in frequent], dtype=np.int64), slot_counts, weights)
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, min(estimated_bytes(docs) // _TASK_BYTES, 2**31 - 1))
     for number in range(portions):
-        share = texts_of(docs.where(F.pmod(F.xxhash64("text"), F.lit(portions)) == number))
+        share = texts_of(docs.where(F.pmod(F.xxhash64("text"), F.lit(portions)) == number)).coalesce(tasks)
         softmaxes = replace(softmaxes, weights=softmaxes.weights + _mixed_change(share, softmaxes, rate))
     return MaxEnt(softmaxes, counts, sum(row.tokens for row in by_ending), sum(row.distinct for row in by_ending))
 
