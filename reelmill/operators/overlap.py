@@ -1,32 +1,22 @@
-"""For each item, the items whose audiences overlap most with its own. Exact, and without a table of pairs.
+"""For each item, the items whose audiences overlap most with its own. Exact, and without a table of all pairs.
 
-This is a sparse matrix product, row by row. Items are dealt to tiles; a tile receives the item
-lists of its items' members, counts each item's overlaps in memory and returns only the best.
-Every member counts, and skew is met in three ways:
-
-* The audience of a very popular item is split over several tiles, whose counts Spark adds up.
-* The most active members, one fewer than a pair must share, cannot make a pair qualify by
-  themselves. Their lists are not sent at all: each item carries one bit for each of them.
-* Other long lists travel in slices.
+Every member counts; see `count_pairs`. The most active members, one fewer than a pair must share,
+cannot make a pair qualify by themselves. Their lists are not paired at all: each item carries one
+bit for each of them.
 """
 
-import math
-from collections.abc import Callable
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.dedup import top_per_key
-from reelmill.operators.skew import Skew, join_counted, join_many_to_one, skew_from_counts
-from reelmill.runtime import checkpointed_with, full_parallelism
+from reelmill.operators.pairs import TILE_ENTRIES, Columns, PairFilter, count_pairs
+from reelmill.operators.skew import skew_from_counts
+from reelmill.runtime import checkpointed
 
-TILE_ENTRIES = 4_000_000
 HEAVY_MEMBER_ITEMS = 1_000
 
 _MAX_BITS = 7
-_COUNTS = "item bigint, other bigint, size bigint, other_size bigint, counted bigint, marked bigint"
 
 
 def top_overlaps(
@@ -42,99 +32,41 @@ def top_overlaps(
     it first. Returns `item`, `other`, `size`, `other_size`, `shared`, `similarity` and `rank_no`
     for pairs that share at least `min_shared` members.
     """
-    activity, totals = checkpointed_with(
-        memberships.groupBy("member").count(),
-        entries=F.expr("coalesce(sum(count), 1)"),
-        work=F.expr("coalesce(sum(pow(count, 2)), 1)"),
-        longest=F.expr("coalesce(max(count), 0)"),
-    )
-    marked, long_lists, work = [], Skew(), totals["work"]
-    if totals["longest"] > heavy_member_items:
-        heaviest = activity.where(f"count > {heavy_member_items}").orderBy(F.desc("count"), "member")
-        counts = dict(heaviest.take(min(min_shared - 1, _MAX_BITS)))
-        marked, long_lists = list(counts), skew_from_counts(activity, "member", "count")
-        work = max(work - sum(count**2 for count in counts.values()), 1)
-
-    tiles = max(memberships.sparkSession.sparkContext.defaultParallelism, math.ceil(work / tile_entries))
-    members_per_tile = math.ceil(tile_entries * totals["entries"] / work)
-    entries = _tiled_entries(memberships, min_shared, marked, tiles, members_per_tile)
-    tasks = min(tiles, full_parallelism(memberships.sparkSession))
-    lists = _lists_per_tile(entries, long_lists).repartitionById(tasks, "tile")
-    counts = lists.groupBy("tile").applyInArrow(_tile_counter(top, min_shared), _COUNTS)
-
-    pairs = counts.groupBy("item", "other", "size", "other_size").agg(F.expr("sum(counted) + max(marked) AS shared"))
-    similarity = F.expr("shared / (size + other_size - shared)")
-    scored = pairs.where(f"shared >= {min_shared}").withColumn("similarity", similarity)
-    return top_per_key(scored, ["item"], [F.desc("similarity"), "other"], top)
-
-
-def _tiled_entries(
-    memberships: DataFrame, min_size: int, marked: list[int], tiles: int, members_per_tile: int
-) -> DataFrame:
-    """The memberships of unmarked members, each with its item's size and bits and the tile that counts it."""
+    heavy = checkpointed(memberships.groupBy("member").count().where(f"count > {heavy_member_items}"))
+    marked = [row.member for row in heavy.orderBy(F.desc("count"), "member").take(min(min_shared - 1, _MAX_BITS))]
     bit = " + ".join([f"IF(member = {member}, {1 << number}, 0)" for number, member in enumerate(marked)] or ["0"])
     items = memberships.groupBy("item").agg(F.expr("count(1) AS size"), F.expr(f"tinyint(bit_or({bit})) AS bits"))
-    items, counted = checkpointed_with(items.where(f"size >= {min_size}"), items=F.count("*"))
-    entries = join_counted(memberships.where(f"{bit} = 0"), items, counted["items"], "item", "member")
-    share = f"pmod(hash(member), ceil(size / {members_per_tile}))"
-    return entries.selectExpr("*", f"int(pmod(hash(item) + {share}, {tiles})) AS tile")
-
-
-def _lists_per_tile(entries: DataFrame, long_lists: Skew) -> DataFrame:
-    """Each member's entries, copied to every tile that counts one of them."""
-    own_tiles = F.explode(F.array_distinct("owners"))
-    if not long_lists:
-        return _as_lists(entries).withColumn("tile", own_tiles)
-    entries, is_long = long_lists.sized(entries, "member"), F.col("_slices") > 1
-    slices = _as_lists(entries.where(is_long), F.pmod(F.hash("item"), "_slices"))
-    wanted = entries.where(is_long).select("member", "tile").distinct()
-    sliced = join_many_to_one(wanted, slices, "member", "tile", skew=long_lists)
-    return _as_lists(entries.where(~is_long)).withColumn("tile", own_tiles).unionByName(sliced)
-
-
-def _as_lists(entries: DataFrame, *slice_by: Column) -> DataFrame:
-    """One row of parallel arrays per member, or per slice of one."""
-    lists = entries.groupBy("member", *slice_by).agg(F.expr("collect_list(struct(item, size, bits, tile)) AS list"))
-    return lists.selectExpr(
-        "member", "list.item AS items", "list.size AS sizes", "list.bits AS bits", "list.tile AS owners"
-    )
-
+    pairs = count_pairs(
+        memberships.where(f"{bit} = 0"),
+        items.where(f"size >= {min_shared}"),
+        _contenders(top, min_shared),
+        skew_from_counts(heavy.where(f"{bit} = 0"), "member", "count"),
+        tile_entries,
+    ).selectExpr("item", "other", "size", "other_size", "counted + bit_count(bits & other_bits) AS shared")
+    scored = pairs.withColumn("similarity", F.expr("shared / (size + other_size - shared)"))
+    return top_per_key(scored, ["item"], [F.desc("similarity"), "other"], top)
 
-def _tile_counter(top: int, min_shared: int) -> Callable[[pa.Table], pa.Table]:
-    """The function that runs on each tile. It is a closure, so executors need not import this package."""
 
-    def count_overlaps(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("member")
-        lists = [tile[name].combine_chunks() for name in ("items", "sizes", "bits", "owners")]
-        items, sizes, bits, owners = (column.flatten().to_numpy() for column in lists)
-        members = np.repeat(tile["member"].to_numpy(), lists[0].value_lengths().to_numpy())
+def _contenders(top: int, min_shared: int) -> PairFilter:
+    """Keeps a qualifying pair unless, for both of its items, `top` others of the tile are sure to rank higher."""
 
-        # From here on, an item is known by the position of one of its entries.
-        codes = pa.array(items).dictionary_encode().indices.to_numpy()
-        position_of_code = np.empty_like(codes)
-        position_of_code[codes] = np.arange(len(codes))
-        item_at = position_of_code[codes]
+    def run_starts(*columns: np.ndarray) -> np.ndarray:
+        changes = np.any([column != np.roll(column, 1) for column in columns], axis=0)
+        return np.maximum.accumulate(np.where(changes, np.arange(len(changes)), 0))
 
-        def overlaps(this: int, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-            """Count the items in the given stretches of entries, which are the lists of `this` item's members."""
-            listed = np.repeat(starts - lengths.cumsum() + lengths, lengths) + np.arange(lengths.sum())
-            others, counted = np.unique(item_at[listed], return_counts=True)
-            marked = np.bitwise_count(bits[others] & bits[this])
-            keep = np.flatnonzero(others != this)
-            has_whole_audience = len(starts) + int(bits[this]).bit_count() == sizes[this]
-            if has_whole_audience:
-                keep = keep[counted[keep] + marked[keep] >= min_shared]
-                shared = counted[keep] + marked[keep]
-                similarity = shared / (sizes[this] + sizes[others[keep]] - shared)
-                keep = keep[np.lexsort((items[others[keep]], -similarity))[:top]]
-            others, these = others[keep], np.full(len(keep), this)
-            return np.array([items[these], items[others], sizes[these], sizes[others], counted[keep], marked[keep]])
+    def leading(item: Columns, other: Columns, similarity: np.ndarray) -> np.ndarray:
+        order = np.lexsort((other["place"], -similarity, item["place"]))
+        own, score = item["place"][order], similarity[order]
+        more_similar = run_starts(own, score) - run_starts(own)
+        # Places tell which item is the lower only among equal traits.
+        tied_and_lower = np.arange(len(order)) - run_starts(own, score, other["size"][order], other["bits"][order])
+        return order[more_similar + tied_and_lower < top]
 
-        own = np.flatnonzero(owners == tile["tile"][0].as_py())
-        starts, ends = (np.searchsorted(members, members[own], side) for side in ("left", "right"))
-        by_item = np.argsort(item_at[own], kind="stable")
-        audiences = np.split(by_item, np.flatnonzero(np.diff(item_at[own][by_item])) + 1)
-        found = [overlaps(item_at[own[rows[0]]], starts[rows], ends[rows] - starts[rows]) for rows in audiences]
-        return pa.table(list(np.hstack(found)), ["item", "other", "size", "other_size", "counted", "marked"])
+    def contenders(first: Columns, second: Columns, counted: np.ndarray) -> np.ndarray:
+        shared = counted + np.bitwise_count(first["bits"] & second["bits"])
+        keep = np.flatnonzero(shared >= min_shared)
+        first, second = ({name: values[keep] for name, values in side.items()} for side in (first, second))
+        similarity = shared[keep] / (first["size"] + second["size"] - shared[keep])
+        return keep[np.union1d(leading(first, second, similarity), leading(second, first, similarity))]
 
-    return count_overlaps
+    return contenders

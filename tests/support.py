@@ -1,6 +1,9 @@
 """Building small inputs and comparing results."""
 
 import math
+import uuid
+from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -67,6 +70,28 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def measured_work(spark):
+    """Yields a counter that, after the block, has its `tasks`, `rows_read`, `shuffled_rows` and `shuffled_bytes`."""
+    context, tag, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    jvm_context, tracker = context._jsc.sc(), context.statusTracker()
+    jvm_context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, jvm_context.statusTracker().getJobIdsForTag(tag))
+    for number in filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}):
+        stage = jvm_context.statusStore().lastStageAttempt(number)
+        work.update(
+            tasks=stage.numCompleteTasks(),
+            rows_read=stage.inputRecords(),
+            shuffled_rows=stage.shuffleWriteRecords(),
+            shuffled_bytes=stage.shuffleWriteBytes(),
+        )
+
+
 def _sorted_rows(rows):
     return sorted(map(tuple, rows if isinstance(rows, list) else rows.collect()), key=_sort_key)
 
