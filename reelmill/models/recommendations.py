@@ -1,5 +1,11 @@
 """Which films a user is likely to rate next: those that go with the ones they rated, and popular ones."""
 
+from collections.abc import Callable
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +15,7 @@ from reelmill.operators.numbering import with_sorted_index
 from reelmill.operators.sketches import estimated_overlaps
 from reelmill.operators.skew import find_skew, join_counted
 from reelmill.plans.ratings.validation import PAIR, read_current
-from reelmill.runtime import checkpointed_with, concurrently, full_parallelism, staged
+from reelmill.runtime import cells_for, checkpointed_with, concurrently, staged
 from reelmill.sinks.warehouse import Warehouse
 
 NEIGHBOURS = 5
@@ -20,6 +26,8 @@ AUDIENCE_PRIOR = 20
 POPULARITY_WEIGHT = 10
 
 _PLACES_PER_ROW = 10_000
+_RATINGS_PER_CELL = 4_000_000
+_RATINGS_AT_ONCE = 20_000
 
 
 def recommend_films(
@@ -39,14 +47,73 @@ def recommend(rated: DataFrame, count: int = 10, neighbours: int = NEIGHBOURS) -
     Each rated film votes for its nearest `neighbours` with the estimated share of its audience that
     rated them, and popular films get a vote from everyone. Users and films are never crossed:
     the votes are a fixed multiple of the number of ratings.
+
+    Users are dealt to cells, and a cell receives the neighbours of each of its films once, so the
+    votes are cast and counted without a shuffle. Only those of very active users are spread over tasks.
     """
     spark = rated.sparkSession
     votes, chart, hot_users = concurrently(
         spark, lambda: _neighbours(rated, neighbours), lambda: _chart(rated), lambda: find_skew(rated, "user_id")
     )
     if not hot_users:
-        # Votes outnumber ratings severalfold. Cast in their user's partition, they need no shuffle.
-        rated = rated.repartition(full_parallelism(spark), "user_id")
+        return _best_in_cells(rated, votes[0], chart[0], count)
+    sized = hot_users.sized(rated, "user_id")
+    ordinary, hot = (sized.where(f"_slices {test} 1").select(*PAIR) for test in "=>")
+    return _best_in_cells(ordinary, votes[0], chart[0], count).union(_best_by_shuffle(hot, votes, chart, count))
+
+
+def _best_in_cells(rated: DataFrame, votes: DataFrame, chart: DataFrame, count: int) -> DataFrame:
+    """The lists of users who are not hot, and who therefore need only a bounded head of the chart."""
+    activity = rated.groupBy("user_id").count()
+    rows, longest = activity.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    head = chart.where(f"place < {longest + count}").toArrow().sort_by("place")
+    cells = cells_for(rated.sparkSession, rows, _RATINGS_PER_CELL)
+    rated = rated.selectExpr(f"pmod(hash(user_id), {cells}) AS cell", *PAIR)
+    ballots = votes.groupBy("movie_id").agg(F.expr("collect_list(struct(other, score)) AS votes"))
+    ballots = ballots.selectExpr("movie_id AS film", "votes.other AS others", "votes.score AS scores")
+    ballots = rated.selectExpr("cell AS to_cell", "movie_id AS film").distinct().join(ballots, "film")
+    grouped = rated.repartitionById(cells, "cell").groupBy("cell")
+    return grouped.cogroup(ballots.repartitionById(cells, "to_cell").groupBy("to_cell")).applyInArrow(
+        _vote_counter(head["movie_id"].to_numpy(), head["score"].to_numpy(), count),
+        "user_id bigint, rank_no int, movie_id bigint, score double",
+    )
+
+
+def _vote_counter(chart: np.ndarray, chart_scores: np.ndarray, count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The function that runs on each cell. It is a closure, so executors need not import this package."""
+
+    def best(users: np.ndarray, films: np.ndarray, ballots: pa.Table) -> pa.Table:
+        raters, seen = np.unique(users, return_counts=True)
+        offered = np.minimum(seen + count, len(chart))
+        places = np.arange(offered.sum()) - np.repeat(offered.cumsum() - offered, offered)
+        others, scores = (ballots[name].combine_chunks() for name in ("others", "scores"))
+        vetoes = users, films, np.full(len(users), -np.inf)
+        related = users[others.value_parent_indices().to_numpy()], others.flatten(), scores.flatten()
+        popular = np.repeat(raters, offered), chart[places], chart_scores[places]
+        votes = pa.table(list(map(np.concatenate, zip(vetoes, related, popular))), ["user", "film", "score"])
+        totals = votes.group_by(["user", "film"], use_threads=False).aggregate([("score", "sum")])
+        user, film, score = (totals[name].to_numpy() for name in ("user", "film", "score_sum"))
+        order = np.lexsort((film, -score, user))
+        rank = np.arange(1, len(order) + 1) - np.searchsorted(user[order], user[order])
+        listed = (rank <= count) & (score[order] > 0)
+        order, rank = order[listed], rank[listed].astype(np.int32)
+        return pa.table([user[order], rank, film[order], score[order]], ["user_id", "rank_no", "movie_id", "score"])
+
+    def count_votes(rated: pa.Table, ballots: pa.Table) -> pa.Table:
+        rated, ballots = rated.sort_by([(name, "ascending") for name in PAIR]), ballots.combine_chunks()
+        users, films = (rated[name].cast(pa.int64()).to_numpy() for name in PAIR)
+        ballot_at = pc.index_in(rated["movie_id"], ballots["film"].combine_chunks())
+        bounds = [*np.unique(np.searchsorted(users, users[::_RATINGS_AT_ONCE])), len(users)]
+        stretches = (slice(start, end) for start, end in pairwise(bounds))
+        return pa.concat_tables(best(users[rows], films[rows], ballots.take(ballot_at[rows])) for rows in stretches)
+
+    return count_votes
+
+
+def _best_by_shuffle(
+    rated: DataFrame, votes: tuple[DataFrame, int], chart: tuple[DataFrame, int], count: int
+) -> DataFrame:
+    """The lists of users with any number of ratings, at the price of a shuffled row for each vote."""
     related = join_counted(rated, *votes, "movie_id", "user_id").select("user_id", "other", "score")
     popular = join_counted(_chart_places(rated, count), *chart, "place", "user_id").select(*PAIR, "score")
     vetoes = rated.selectExpr(*PAIR, "double('-infinity') AS score")
@@ -59,8 +126,8 @@ def _neighbours(rated: DataFrame, count: int) -> tuple[DataFrame, int]:
     """The `score` that each film gives each `other` film near it, and the number of such rows."""
     overlaps = estimated_overlaps(rated.selectExpr("movie_id AS item", "user_id AS member"), count, MIN_SHARED_RATERS)
     scores = overlaps.selectExpr("item AS movie_id", "other", f"shared / (size + {AUDIENCE_PRIOR}) AS score")
-    scores, size = checkpointed_with(scores, rows=F.count("*"))
-    return scores, size["rows"]
+    scores = staged(scores)
+    return scores, scores.count()
 
 
 def _chart(rated: DataFrame) -> tuple[DataFrame, int]:

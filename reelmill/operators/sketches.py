@@ -3,19 +3,23 @@
 Members are hashed into bins, and an item's sketch is the least hash in each (Li, Owen and Zhang,
 "One permutation hashing", 2012). Two items agree in a bin about as often as their audiences overlap.
 
-The items that have the same hash form a bucket. A very active member makes a crowded one, whose items
-are keyed again on a second bin. That only saves work: the result is that of comparing all sketches.
+A hash is stored as the member that has it, which is shorter. The items that have the same one form a
+bucket, and meet in `count_pairs`. A very active member makes a crowded bucket, whose items are keyed
+again on a second bin. That only saves work: the result is that of comparing all sketches.
 """
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.dedup import top_per_key
-from reelmill.runtime import staged
+from reelmill.operators.pairs import Columns, count_pairs
+from reelmill.operators.skew import join_counted
+from reelmill.runtime import checkpointed_with, staged
 
-CROWD = 64
+CROWD = 1_000
 
 
 def estimated_overlaps(
@@ -46,19 +50,19 @@ def sketches_of(memberships: DataFrame, bins: int, crowd: int = CROWD) -> DataFr
 
     Those that more than `crowd` items have are listed in `crowded`, in order, and the rest in `sparse`.
     """
-    hashed = memberships.selectExpr("item", "xxhash64(member) AS hash")
-    least = hashed.groupBy("item", F.pmod("hash", F.lit(bins))).agg(
-        F.expr("min(hash) AS hash"), F.expr("count(1) AS members")
-    )
-    least = staged(least.select("item", "hash", "members"))
-    crowds = staged(least.groupBy("hash").count().where(f"count > {crowd}"))
-    entries = least.join(crowds, "hash", "left")
+    binned = memberships.withColumn("bin", F.expr(f"pmod(xxhash64(member), {bins})"))
+    # Most bins hold one member, so aggregating before the shuffle would only widen the rows.
+    least = binned.repartition("item", "bin").groupBy("item", "bin")
+    least = least.agg(F.expr("min_by(member, xxhash64(member)) AS member"), F.expr("count(1) AS members"))
+    least = staged(least.drop("bin"))
+    crowds, size = checkpointed_with(least.groupBy("member").count().where(f"count > {crowd}"), rows=F.count("*"))
+    entries = join_counted(least, crowds, size["rows"], "member", "item", "left").repartition("item")
     return staged(
         entries.groupBy("item").agg(
             F.expr("sum(members) AS size"),
             F.expr("count(1) AS filled"),
-            F.expr("collect_list(IF(count IS NULL, hash, NULL)) AS sparse"),
-            F.expr("sort_array(collect_list(IF(count IS NULL, NULL, hash))) AS crowded"),
+            F.expr("collect_list(IF(count IS NULL, member, NULL)) AS sparse"),
+            F.expr("sort_array(collect_list(IF(count IS NULL, NULL, member))) AS crowded"),
         )
     )
 
@@ -69,9 +73,13 @@ def candidate_pairs(sketches: DataFrame, top: int, min_agreeing: int) -> DataFra
     Over a pair's rows, `agreed` adds up to its agreements in sparse buckets, and `unchecked` is at
     least the number of those in crowded ones.
     """
-    entries = sketches.selectExpr("item", "size(crowded) AS crowds", "explode(sparse) AS hash")
-    met = entries.join(entries.toDF("other", "other_crowds", "hash"), "hash")
-    sparse = met.selectExpr("item", "other", "1 AS agreed", "least(crowds, other_crowds) AS unchecked")
+
+    def may_qualify(first: Columns, second: Columns, agreed: np.ndarray) -> np.ndarray:
+        return agreed + np.minimum(first["crowds"], second["crowds"]) >= min_agreeing
+
+    entries = sketches.selectExpr("item", "explode(sparse) AS member")
+    met = count_pairs(entries, sketches.selectExpr("item", "filled", "size(crowded) AS crowds"), may_qualify)
+    sparse = met.selectExpr("item", "other", "counted AS agreed", "least(crowds, other_crowds) AS unchecked")
     return sparse.union(_crowded_pairs(sketches, top, min_agreeing)).where("item != other")
 
 
