@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.operators.dedup import keep_last, last_with_totals
+from reelmill.operators.skew import find_skew
 from reelmill.runtime import concurrently
 from reelmill.sinks.metrics import IncompleteLoadError, measured_load
 from reelmill.sinks.warehouse import Warehouse
@@ -39,8 +40,16 @@ def invalid(ratings: DataFrame) -> DataFrame:
 
 
 def current(ratings: DataFrame) -> DataFrame:
-    """Each user's latest valid rating of each film; of two in the same second, the later line."""
-    return keep_last(valid(ratings), PAIR, _RECENCY)
+    """Each user's latest valid rating of each film; of two in the same second, the later line.
+
+    The rows are shuffled once, into ranges of users. They compress better that way, and sorting the
+    result by user needs no second shuffle. Very active users are cut down first, in case they repeat one film.
+    """
+    rows, hot_users = valid(ratings), find_skew(ratings.where(REQUIREMENTS["no_user"]), "user_id")
+    if hot_users:
+        sized = hot_users.sized(rows, "user_id")
+        rows = sized.where("_slices = 1").union(keep_last(sized.where("_slices > 1"), PAIR, _RECENCY)).drop("_slices")
+    return keep_last(rows.repartitionByRange(*PAIR), PAIR, _RECENCY)
 
 
 def read_current(spark: SparkSession, source: str) -> DataFrame:

@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.names import quoted
+from reelmill.operators.key_filter import with_may_match
+from reelmill.runtime import estimated_bytes
 from reelmill.sinks.warehouse import Table
 
 Combine = Callable[[DataFrame], DataFrame]
 
 MAX_PARTS = 100
 _KEY_RANGES = 64
+_FILTER_FROM_BYTES = 2**20
 
 
 class MergedTable:
@@ -72,14 +75,16 @@ class MergedTable:
             self.compact()
 
     def read(self) -> DataFrame:
-        """The combined rows. Those that no batch touched are not shuffled while the batches are small."""
+        """The combined rows. Few of those that no batch touched are shuffled."""
         settled, changes = self.table.read_apart()
         if changes is None:
             return self.table.read()
         if settled is None:
             return self.combine(changes)
-        touched = self.combine(self._by_key(settled, changes, "left_semi").unionByName(changes))
-        return self._by_key(settled, changes, "left_anti").unionByName(touched)
+        marked = self._marked(settled, changes)
+        near, far = (marked.where(test).drop("_near") for test in ("_near", "NOT _near"))
+        touched = self.combine(self._by_key(near, changes, "left_semi").unionByName(changes))
+        return far.unionByName(self._by_key(near, changes, "left_anti")).unionByName(touched)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys in `wanted`."""
@@ -88,6 +93,12 @@ class MergedTable:
             rows = rows.where(_within_ranges_of(wanted, self.sorted_by))
         return self.combine(self._by_key(rows, wanted, "left_semi"))
 
+    def _marked(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        """Add `_near`, which is false only if a row's keys are not among `others`. A small table is not worth it."""
+        if estimated_bytes(rows) < _FILTER_FROM_BYTES:
+            return rows.withColumn("_near", F.lit(True))
+        return with_may_match(rows, others, others.count(), self.keys, "_near")
+
     def _in_order(self, rows: DataFrame) -> DataFrame:
         return rows.orderBy(self.sorted_by) if self.sorted_by else rows
 
