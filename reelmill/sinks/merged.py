@@ -87,11 +87,12 @@ class MergedTable:
         return far.unionByName(self._by_key(near, changes, "left_anti")).unionByName(touched)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys in `wanted`."""
+        """The current rows of the keys in `wanted`. Few other rows are shuffled."""
         rows = self.table.read()
         if self.sorted_by:
             rows = rows.where(_within_ranges_of(wanted, self.sorted_by))
-        return self.combine(self._by_key(rows, wanted, "left_semi"))
+        near = self._marked(rows, wanted).where("_near").drop("_near")
+        return self.combine(self._by_key(near, wanted, "left_semi"))
 
     def _marked(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         """Add `_near`, which is false only if a row's keys are not among `others`. A small table is not worth it."""

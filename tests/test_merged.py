@@ -21,3 +21,10 @@ def test_reading_does_not_shuffle_untouched_rows(spark, counters):
     with measured_work(spark) as work:
         assert_same_rows(counters.read().groupBy("total").count(), [(1, ROWS - 2), (5, 1), (6, 2)])
     assert work["shuffled_rows"] < ROWS / 20
+
+
+def test_a_lookup_does_not_shuffle_unwanted_rows(spark, counters):
+    wanted = frame(spark, "id bigint, code bigint", [(None, None), (4, None), (-1, None), (-2, None)])
+    with measured_work(spark) as work:
+        assert_same_rows(counters.lookup(wanted), [(None, None, 6), (4, None, 1), (-1, None, 5)])
+    assert work["shuffled_rows"] < ROWS / 20
