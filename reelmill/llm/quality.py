@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.llm.corpus import hash_sample
 from reelmill.llm.kneser_ney import perplexities, train_kneser_ney
+from reelmill.operators.skew import fits_broadcast
 from reelmill.runtime import staged
 
 # Quantiles are taken from a histogram of log10 perplexity with this many bins per unit.
@@ -20,13 +20,12 @@ def classify_quality(
     trusted: DataFrame,
     quantile: float = 0.999,
     order: int = 3,
-    max_training_docs: int = 2_000,
     min_held_out_docs: int = 10,
 ) -> DataFrame:
     """For each row: `doc_id`, `doc_key`, `lang`, `n_tokens`, `perplexity`, `max_perplexity`, `bucket` and `kept`.
 
-    `trusted` lists the `doc_id` of documents known to be good. Up to half of them, and at most
-    `max_training_docs`, train a Kneser-Ney model. All the others are held out: a document is
+    `trusted` lists the `doc_id` of documents known to be good. Every one of them is used. Half,
+    chosen by a hash of the id, train a Kneser-Ney model. The other half is held out: a document is
     kept unless its perplexity is above their `quantile` in its language. So the share that goes
     follows the amount of junk. `bucket` is `head`, `middle` or `tail`: the third of its language,
     by perplexity, in which a document lies.
@@ -40,15 +39,16 @@ def classify_quality(
     a null id is never trusted, and repeated rows each get the same result. Without trusted documents
     every perplexity is 1. Other columns are ignored, and an empty table gives an empty result.
     """
-    trusted = trusted.select("doc_id").dropna().distinct()
-    trainers = staged(hash_sample(trusted.where("xxhash64(doc_id) < 0"), max_training_docs, "doc_id"))
-    training = docs.select("doc_id", "text").join(F.broadcast(trainers), "doc_id").select("text").distinct()
+    roles = staged(trusted.select("doc_id").dropna().distinct().selectExpr("*", "xxhash64(doc_id) >= 0 AS held_out"))
+    trainers = roles.where("NOT held_out")
+    if fits_broadcast(docs.sparkSession, trainers.count()):
+        trainers = F.broadcast(trainers)
+    training = docs.select("doc_id", "text").join(trainers, "doc_id").select("text").distinct()
     model = train_kneser_ney(training, order)
     scored = perplexities(docs, model, keep=["lang"])
 
-    roles = trusted.join(F.broadcast(trainers.withColumn("held_out", F.lit(False))), "doc_id", "left")
     level = F.ceil(F.log10("perplexity") * _BINS)
-    scored = staged(scored.join(staged(roles.fillna(True)), "doc_id", "left").withColumn("level", level))
+    scored = staged(scored.join(roles, "doc_id", "left").withColumn("level", level))
     limits = _limits(scored, -model.floor * _BINS, quantile, min_held_out_docs)
     return scored.join(limits, F.expr("lang <=> of_lang")).selectExpr(
         "doc_id",

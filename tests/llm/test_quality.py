@@ -113,3 +113,11 @@ def test_verdicts_agree_with_the_labels(spark, sample_source):
 
 def test_an_empty_table_gets_no_verdicts(spark):
     assert classify_quality(documents(spark, []), frame(spark, "doc_id bigint", [])).collect() == []
+
+
+def test_the_whole_training_half_of_many_trusted_documents_is_learnt(spark):
+    docs = documents(spark, [(number, f"a{number} b{number} c{number}") for number in range(5_000)])
+    verdicts = classify_quality(docs, docs.select("doc_id"))
+    rows = verdicts.selectExpr("xxhash64(doc_id) < 0 AS trains", "perplexity").collect()
+    trained, held_out = ([row.perplexity for row in rows if row.trains == side] for side in (True, False))
+    assert len(trained) > 2_400 and 2 * max(trained) < min(held_out)
