@@ -18,11 +18,12 @@ from reelmill.plans.ratings.loading import (
     resumable_load,
 )
 from reelmill.plans.ratings.validation import validate_ratings
+from reelmill.runtime import session_settings
 from reelmill.sinks.metrics import IncompleteLoadError
 from reelmill.sinks.warehouse import Table, Warehouse
 from reelmill.sources.tables import CATALOG_COLUMNS, SourceError, read_table
 from reelmill.specs import spec_sql
-from tests.support import assert_same_rows, catalog_cells, run_sql, spec_rows, write_source
+from tests.support import assert_same_rows, catalog_cells, measured_work, run_sql, spec_rows, write_source
 
 SPEC_OF_TABLE = {"movies": "build_movies", "movies_with_ratings": "movies_with_ratings", "ratings": "load_ratings"}
 
@@ -199,3 +200,15 @@ def test_the_wide_histogram_tells_no_user_from_no_row(spark, warehouse, tmp_path
     wide = warehouse.table("rating_histogram").read()
     assert wide.columns == ["movie_id", "rating_0.5", "rating_3.25", "rating_10.0"]
     assert_same_rows(wide, [(7, None, 0, 1), (8, 1, None, None)])
+
+
+def test_the_input_is_not_scanned_once_for_each_chunk(spark, tmp_path):
+    files, chunks = 40, 15
+    lines = spark.range(0, 100 * chunks, 1, files).selectExpr("id AS line_no", "id AS epoch_seconds")
+    lines.write.parquet(str(tmp_path / "lines"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        load = resumable_load(spark.read.parquet(str(tmp_path / "lines")), Warehouse(spark, str(tmp_path / "out"), 100))
+        with measured_work(spark) as work:
+            load.run()
+    assert_same_rows(load.table.read().select("row_index", "line_no"), [(n, n) for n in range(100 * chunks)])
+    assert 0 < work["tasks"] < files * chunks / 2
