@@ -1,6 +1,8 @@
 """The few file operations that jobs need besides reading and writing. PySpark has none, so this asks Hadoop."""
 
+import os
 from collections.abc import Iterator
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +17,11 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def mounted_path(self, path: str) -> str | None:
+        """The path as the operating system knows it; None on a file system that is not mounted."""
+        uri = self._system.makeQualified(self._path(path)).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it is missing."""
         entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else ()
@@ -26,6 +33,10 @@ class FileSystem:
 
     def walk(self, folder: str) -> Iterator[tuple[str, tuple[str, ...], int]]:
         """For each file below a folder: its URI, the names that lead from the folder to it, and its size."""
+        mounted = self.mounted_path(folder)
+        if mounted and os.path.isdir(mounted):
+            yield from _walk_mounted(mounted)
+            return
         pending = [(self._path(folder), ())]
         while pending:
             parent, names = pending.pop()
@@ -51,3 +62,15 @@ class FileSystem:
 
     def delete(self, folder: str) -> None:
         self._system.delete(self._path(folder), True)
+
+
+def _walk_mounted(folder: str, names: tuple[str, ...] = ()) -> Iterator[tuple[str, tuple[str, ...], int]]:
+    """As `FileSystem.walk`, without several calls to the JVM for each file. Hadoop's checksum files are left out."""
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            if entry.name.startswith(".") and entry.name.endswith(".crc"):
+                continue
+            if entry.is_dir():
+                yield from _walk_mounted(entry.path, (*names, entry.name))
+            elif entry.is_file():
+                yield f"file:{quote(os.fsencode(entry.path), safe='/=')}", (*names, entry.name), entry.stat().st_size

@@ -10,9 +10,18 @@ from pyspark.sql import functions as F
 from reelmill.functions.json_values import parse_object_array
 from reelmill.operators.records import parse_records
 from reelmill.runtime import checkpointed, checkpointed_with
-from reelmill.sources.delivery import Scan, delivered_name, open_files, read_lines, rejections, with_passed_over
+from reelmill.sources.delivery import (
+    Scan,
+    batched,
+    delivered_name,
+    open_files,
+    read_lines,
+    rejections,
+    with_passed_over,
+)
 
 
+@batched
 def read_json_arrays(spark: SparkSession, folder: str) -> Scan:
     """Read files that each hold one JSON array, rejecting whole any file that does not.
 
@@ -41,6 +50,7 @@ def read_json_arrays(spark: SparkSession, folder: str) -> Scan:
     return with_passed_over(scan, folder, "not_a_json_array", counted["files"])
 
 
+@batched
 def read_json_lines(spark: SparkSession, folder: str) -> Scan:
     """Read files of any size that hold one JSON object per line, rejecting other non-empty lines."""
     lines = read_lines(spark, folder).withColumns(
