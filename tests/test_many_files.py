@@ -45,3 +45,10 @@ def test_bodies_and_names_survive_on_any_file_system(spark, tmp_path, monkeypatc
     assert stored == Counter(body.encode() for _, body in files)
     assert_same_rows(passed_over(spark, folder), [("empty", 0)])
     assert_same_rows(deliveries.scan_wiki_files(spark, source).select("file_name"), [file[:1] for file in files[:2]])
+
+
+def test_catalog_files_share_tasks(spark, delivered):
+    source = delivered(catalog_files=",".join(deliveries.CATALOG_COLUMNS) + "\nFalse\n")
+    with measured_work(spark) as work:
+        assert_same_rows(deliveries.scan_catalog_files(spark, source).select("adult"), [("False",)] * FILES)
+    assert 0 < work["tasks"] < FILES
