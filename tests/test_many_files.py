@@ -52,3 +52,10 @@ def test_catalog_files_share_tasks(spark, delivered):
     with measured_work(spark) as work:
         assert_same_rows(deliveries.scan_catalog_files(spark, source).select("adult"), [("False",)] * FILES)
     assert 0 < work["tasks"] < FILES
+
+
+def test_rating_files_share_tasks(spark, delivered):
+    source = delivered(rating_files=f"{deliveries.RATING_HEADER}\n1,7,5.0,9\n")
+    with measured_work(spark) as work:
+        assert_same_rows(deliveries.scan_rating_files(spark, source).drop("file_name"), [(1, 7, 5.0, 9)] * FILES)
+    assert 0 < work["tasks"] < FILES
