@@ -7,6 +7,7 @@ import pytest
 
 from reelmill.file_system import FileSystem
 from reelmill.plans import deliveries
+from reelmill.plans.etl import run_etl_from_files
 from reelmill.runtime import session_settings
 from reelmill.sources.delivery import passed_over, unpack_table
 from tests.support import assert_same_rows, measured_work, write_source
@@ -59,3 +60,16 @@ def test_rating_files_share_tasks(spark, delivered):
     with measured_work(spark) as work:
         assert_same_rows(deliveries.scan_rating_files(spark, source).drop("file_name"), [(1, 7, 5.0, 9)] * FILES)
     assert 0 < work["tasks"] < FILES
+
+
+def test_readers_side_by_side_share_tasks_and_restore_the_settings(spark, delivered):
+    source = delivered(
+        wiki_files='[{"Director": "Ada", "imdb_link": "tt0000007"}]',
+        catalog_files=",".join(deliveries.CATALOG_COLUMNS) + "\nFalse,,,,7,tt0000007\n",
+        rating_files=f"{deliveries.RATING_HEADER}\n1,7,5.0,9\n",
+    )
+    with measured_work(spark) as work:
+        films = run_etl_from_files(spark, source)
+    assert_same_rows(films.select("kaggle_id", "rating_5_0"), [(7, FILES)] * FILES)
+    assert 0 < work["tasks"] < 3 * FILES
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
