@@ -49,10 +49,9 @@ def keep_ratings_loaded(
 
     files.append("passed-over", passed_over(spark, folder).selectExpr("file_name", *_NOTHING_LOADED))
     arriving = read_lines(spark, folder, streaming=True, maxFilesPerTrigger=files_per_batch)
-    # A query copies the session's settings when it starts.
+    # A query copies the session's settings when it starts, but lists each batch's files under the live ones.
     with batched_listing(spark):
-        query = start(arriving, warehouse, "rating-files", store, every)
-    await_all(query)
+        await_all(start(arriving, warehouse, "rating-files", store, every))
 
 
 def stream_load_rating_files(spark: SparkSession, source: str) -> DataFrame:

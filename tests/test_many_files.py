@@ -10,6 +10,7 @@ from reelmill.plans import deliveries
 from reelmill.plans.etl import run_etl_from_files
 from reelmill.runtime import session_settings
 from reelmill.sources.delivery import passed_over, unpack_table
+from reelmill.streaming.files import stream_load_rating_files
 from tests.support import assert_same_rows, measured_work, write_source
 
 FILES = 200
@@ -73,3 +74,13 @@ def test_readers_side_by_side_share_tasks_and_restore_the_settings(spark, delive
     assert_same_rows(films.select("kaggle_id", "rating_5_0"), [(7, FILES)] * FILES)
     assert 0 < work["tasks"] < 3 * FILES
     assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_a_stream_starts_no_task_for_each_file(spark, delivered):
+    source, tracker = delivered(rating_files=f"{deliveries.RATING_HEADER}\n1,7\n"), spark.sparkContext.statusTracker()
+    spark.range(1).count()
+    earlier = max(tracker.getJobIdsForGroup())
+    assert_same_rows(stream_load_rating_files(spark, source).select("rows_loaded"), [(1,)] * FILES)
+    jobs = filter(None, map(tracker.getJobInfo, range(earlier + 1, max(tracker.getJobIdsForGroup()))))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) < FILES / 4
