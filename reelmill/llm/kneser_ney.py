@@ -1,101 +1,405 @@
 """An interpolated modified Kneser-Ney n-gram model whose counts stay in Spark.
 
 The estimate is that of Chen and Goodman, "An empirical study of smoothing techniques for language
-modeling" (1998). Going up one order multiplies a word's probability by the back-off weight of the
-longer context, if that was seen, and by a gain, if the longer n-gram was seen. Every n-gram of a
-text is also the context of the next word, so both logarithms fold into one weight per n-gram. The
-log probability of a text is then a join of its n-grams with that table, and a sum.
+modeling" (1998). Above single words, all contexts and n-grams that decide a word's probability share
+the word before it, the pivot. So the counts are shuffled to cells by their pivot, and a text is scored
+by sending each of its n-grams to one cell and adding up the answers. Only counts are stored, since
+they take far less room than the probabilities that follow from them.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.llm.corpus import annotate, keyed_texts, texts_of
-from reelmill.llm.lookup import HEAD_KEYS, HEAD_SUMS, add_tail_sums, split_table
+from reelmill.llm.blocks import BLOCKS, Blocks, as_blocks, block_of, blocks_by_cell, map_cells, matrix_of, unpacked
+from reelmill.llm.corpus import chunks, doc_key, keyed_texts, map_batches, texts_of
+from reelmill.llm.gram_counts import GramCounts
+from reelmill.llm.lookup import HEAD_KEYS, Head, split_table
 from reelmill.llm.tokens import Tokens, framed, owners, scrambled
-from reelmill.runtime import staged
+from reelmill.runtime import cells_for, estimated_bytes, shuffles_released, staged
 
 # For counts of 1, 2 and more, where the text is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-
+CELL_TOKENS = 750_000
+WAVE_BYTES = 16 * 2**20
+
+# Every wave reads the texts and shuffles the counts again, so their number must not grow with the input.
+_MAX_WAVES = 6
+_BATCH_TOKENS = 400_000
+_ANSWERED_AT_ONCE = 100_000
+_BUCKET_BITS = 16
 _PAD, _BEGIN, _END = scrambled(np.arange(1, 4, dtype=np.uint64))
 _ROTATION = 7
 
+# The kinds of blocks: three for training, the two of a model, and two for scoring.
+_GRAMS, _SHARED_PAIRS, _STATISTICS, _CELL_COUNTS, _WORD_COUNTS, _QUESTIONS, _HEAD_SUMS = range(7)
+
+
+@dataclass(frozen=True)
+class Layout:
+    """For each bucket of pivots, its `first` cell and the number of cells that it `spans`.
+
+    The n-grams around a frequent word span several cells, by the word before it. That keeps all longer
+    contexts whole; the counts of its pairs are added up across these cells and shared among them.
+    """
+
+    cells: int
+    first: np.ndarray
+    spans: np.ndarray
+
+    def cell_of(self, grams: np.ndarray) -> np.ndarray:
+        bucket = _bucket(grams)
+        spread_by = grams[-3] if len(grams) > 2 else grams[-1]
+        return self.first[bucket] + spread_by.view(np.int64) % self.spans[bucket]
+
+    def is_spread(self, grams: np.ndarray) -> np.ndarray:
+        return self.spans[_bucket(grams)] > 1
+
+    def owns(self, cell: int, pairs: np.ndarray) -> np.ndarray:
+        """Whether each pair counts in this cell. A shared one does in the first of its cells."""
+        return self.first[_bucket(pairs)] == cell
+
+
+@dataclass(frozen=True)
+class Smoothing:
+    """By length, the `discounts` of counts of 0, 1, 2 and more; the `total` of word counts; each word's `floor`."""
+
+    discounts: dict[int, np.ndarray]
+    total: int
+    floor: float
+
 
 @dataclass(frozen=True)
 class KneserNey:
-    """`weights` has a log10 `weight` for each n-gram `key`; every token also scores `floor`."""
+    """`counts` holds, as blocks, all that each cell needs to score the n-grams that `layout` sends there."""
 
     order: int
-    weights: DataFrame
-    floor: float
+    layout: Layout
+    counts: DataFrame
+    smoothing: Smoothing
+
+    @property
+    def floor(self) -> float:
+        """The log10 probability of an unseen word."""
+        return math.log10(self.smoothing.floor)
 
 
-def train_kneser_ney(docs: DataFrame, order: int = 3) -> KneserNey:
+def train_kneser_ney(docs: DataFrame, order: int = 3, cell_tokens: int = CELL_TOKENS) -> KneserNey:
     """Estimate the model from all texts of `docs`. Unseen words share the probability of one extra word.
 
     Tokens are the words between ASCII white space, as written, and one end per text. A word that
     repeats the one before it is a different token for each length of the run; otherwise a text of
-    one frequent word would be more probable than any prose.
+    one frequent word would be more probable than any prose. No n-gram is pruned.
+
+    `cell_tokens` affects only the plan. A task holds the counts of about so many tokens, and the
+    distinct followers of a frequent word or pair besides.
     """
-    counts = _adjusted_counts(docs, order)
-    discounted = counts[1].withColumn("discount", _discount(counts[1]))
-    total, freed, distinct = discounted.agg(F.sum("count"), F.sum("discount"), F.count("*")).first()
-    floor = freed / total / (distinct + 1) if total else 1.0
-
-    # An n-gram's probability is its own discounted share plus what it inherits from the order below.
-    own = (F.col("count") - F.col("discount")) / (total or 1)
-    estimates = discounted.withColumns({"own": own, "inherited": F.lit(floor)})
-    parts = [_gains(estimates, 1)]
-    for length in range(2, order + 1):
-        words = _words(length)
-        discounted = counts[length].withColumn("discount", _discount(counts[length]))
-        contexts = staged(
-            discounted.groupBy(*words[:-1]).agg(F.expr("sum(count) AS total"), F.expr("sum(discount) AS freed"))
-        )
-        shares = discounted.join(contexts, words[:-1]).selectExpr(
-            *words, "times", "(count - discount) / total AS own", "freed / total AS backoff"
-        )
-        shorter = estimates.selectExpr(*words[1:], "own + inherited AS shorter")
-        estimates = shares.join(shorter, words[1:]).selectExpr(*words, "times", "own", "backoff * shorter AS inherited")
-        estimates = staged(estimates) if length < order else estimates
-        backoffs = contexts.select(_key(words[:-1]), F.expr("log10(freed / total)"), F.lit(1))
-        parts += [_gains(estimates, length), backoffs]
-
-    weights = reduce(DataFrame.union, parts).groupBy("key")
-    weights = weights.agg(F.sum("weight").alias("weight"), F.max("frequency").alias("frequency"))
-    return KneserNey(order, staged(weights), math.log10(floor))
-
-
-def perplexities(docs: DataFrame, model: KneserNey, keep: Sequence[str] = (), head_keys: int = HEAD_KEYS) -> DataFrame:
+    texts = texts_of(docs)
+    with shuffles_released(docs.sparkSession):
+        layout = _layout(texts, order, cell_tokens)
+        counts = staged(_cell_counts(texts, order, layout))
+        totals = staged(_totals(_tallies(counts, layout), order, layout))
+    word_counts, statistics = (totals.where(F.col("kind") == kind) for kind in (_WORD_COUNTS, _STATISTICS))
+    return KneserNey(order, layout, counts.union(word_counts), _smoothing(statistics, order))
+
+
+def perplexities(
+    docs: DataFrame,
+    model: KneserNey,
+    keep: Sequence[str] = (),
+    head_keys: int = HEAD_KEYS,
+    wave_bytes: int = WAVE_BYTES,
+) -> DataFrame:
     """For each row: `doc_id`, `doc_key`, the columns `keep`, `n_tokens`, `log10_probability` and `perplexity`.
 
-    A null or empty text has one token, its end. `head_keys` affects only the plan.
+    A null or empty text has one token, its end. `head_keys` and `wave_bytes` affect only the plan: so
+    many of the most frequent n-grams travel with the tasks, and a larger table is scored in a few waves,
+    each of which frees its shuffle files before the next. `docs` should be stored; every wave reads it.
     """
-    order, (head, tail) = model.order, split_table(model.weights, head_keys, filter_tail=True)
-
-    def head_sums(chunk: pa.RecordBatch) -> dict:
-        tokens, bounds = _tokens(chunk["text"], order)
-        keys, owner = [tokens], owners(bounds)
-        for length in range(1, order):
-            keys.append(_rotated(keys[-1][:-1]) ^ tokens[length:])
-        # N-grams that reach across two texts hold an end before their last place, so no model has them.
-        owner = np.concatenate([owner[length:] for length in range(order)])
-        return {"n_tokens": np.diff(bounds) - (order - 1), **head.sums(np.concatenate(keys), owner, len(chunk))}
-
-    carried = ["doc_id", "doc_key", *keep]
-    sums = add_tail_sums(annotate(keyed_texts(docs, *keep), head_sums, f"n_tokens bigint, {HEAD_SUMS}", carried), tail)
-    scored = sums.select(*carried, "n_tokens", (sums.weight + sums.n_tokens * model.floor).alias("log10_probability"))
+    waves = min(estimated_bytes(docs) // wave_bytes + 1, _MAX_WAVES)
+    texts = texts_of(docs, doc_key().alias("doc_key"))
+    with shuffles_released(docs.sparkSession):
+        head = _head(model, head_keys)
+        sums = [staged(_sums(texts.where(F.pmod("doc_key", waves) == wave), model, head)) for wave in range(waves)]
+    scored = keyed_texts(docs, *keep).join(reduce(DataFrame.union, sums), "doc_key")
+    scored = scored.select("doc_id", "doc_key", *keep, "n_tokens", "log10_probability")
     return scored.withColumn("perplexity", F.expr("pow(10, -log10_probability / n_tokens)"))
 
 
+def _layout(texts: DataFrame, order: int, cell_tokens: int) -> Layout:
+    """Count the tokens of each bucket, and fill cells of about equal size with runs of buckets."""
+
+    def bucket_sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = np.zeros(2**_BUCKET_BITS, np.int64)
+        for chunk in chunks(batches):
+            sizes += np.bincount(_bucket(_grams(chunk["text"], order)[0]), minlength=len(sizes))
+        yield pa.record_batch({"bucket": np.flatnonzero(sizes), "tokens": sizes[sizes > 0]})
+
+    found = map_batches(texts, bucket_sizes, "bucket bigint, tokens bigint").groupBy("bucket").sum("tokens").toArrow()
+    tokens = np.zeros(2**_BUCKET_BITS, np.int64)
+    tokens[found[0].to_numpy()] = found[1].to_numpy()
+    cells = cells_for(texts.sparkSession, int(tokens.sum()), cell_tokens)
+    size, narrow = tokens.sum() // cells + 1, np.min_scalar_type(cells)
+    first, spans = (np.cumsum(tokens) - tokens) // size, np.maximum(tokens // size, 1)
+    return Layout(cells, first.astype(narrow), spans.astype(narrow))
+
+
+def _partial_counts(texts: DataFrame, order: int, layout: Layout, only_spread: bool = False) -> DataFrame:
+    """Blocks of n-grams of the full order, with the times that they occur in one batch of texts."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for grams in _joined(_grams(chunk["text"], order)[0] for chunk in chunks(batches)):
+            counted = _counted(grams[:, layout.is_spread(grams)] if only_spread else grams)
+            yield blocks_by_cell(counted, layout.cell_of(counted[:-1]), _GRAMS)
+
+    return map_batches(texts, count, BLOCKS)
+
+
+def _shared_pairs(texts: DataFrame, order: int, layout: Layout) -> DataFrame:
+    """The whole counts of the pairs in buckets that span several cells, as blocks for each of these cells."""
+
+    def count(cell: int, blocks: Blocks) -> Iterator[pa.RecordBatch]:
+        pairs = _adjusted_counts(blocks, order, layout)[0]
+        bucket = _bucket(pairs[:-1])
+        placed = np.vstack([layout.first[bucket], layout.spans[bucket], pairs])
+        yield pa.record_batch(list(placed.view(np.int64)), names)
+
+    names = ["first", "spans", "before", "word", "count"]
+    grams = _partial_counts(texts, order, layout, only_spread=True)
+    parts = map_cells(grams, layout.cells, count, ", ".join(f"{name} bigint" for name in names))
+    whole = parts.groupBy(*names[:-1]).agg(F.expr("sum(count) AS count"))
+    return as_blocks(whole.selectExpr("explode(sequence(first, first + spans - 1)) AS cell", *names[2:]), _SHARED_PAIRS)
+
+
+def _cell_counts(texts: DataFrame, order: int, layout: Layout) -> DataFrame:
+    """One block for each cell: its part of the count of each of its words, and then its `GramCounts`."""
+
+    def index(cell: int, blocks: Blocks) -> Iterator[pa.RecordBatch]:
+        levels = _adjusted_counts(blocks, order, layout)
+        shortest, longest = levels[0], levels[-1]
+        words = np.concatenate([np.array([_BEGIN, _END]), *shortest[:-1], *longest[:-3]])
+        counts = GramCounts.of(words, levels if order > 1 else [])
+        adds = layout.owns(cell, shortest[:-1]) if order > 1 else shortest[-1]
+        parts = np.bincount(counts.numbers(shortest[-2]), adds, len(counts.words)).astype(np.int64)
+        yield block_of([parts, *counts.to_arrays()], cell, _CELL_COUNTS)
+
+    blocks = _partial_counts(texts, order, layout)
+    if order > 1 and layout.spans.max() > 1:
+        blocks = blocks.union(staged(_shared_pairs(texts, order, layout)))
+    return map_cells(blocks, layout.cells, index, BLOCKS)
+
+
+def _adjusted_counts(blocks: Blocks, order: int, layout: Layout) -> list[np.ndarray]:
+    """A cell's n-grams from pairs up to the full order, with their count: below the top, of distinct words before."""
+    levels, shared = [np.zeros((order + 1, 0), np.uint64)], []
+    for kind, own in groupby(blocks, itemgetter(0)):
+        for rows in _joined((matrix_of(arrays) for _, arrays in own), CELL_TOKENS):
+            if kind == _SHARED_PAIRS:
+                shared.append(rows)
+            else:
+                both = np.hstack([levels[0], rows])
+                levels[0] = _counted(both[:-1], both[-1])
+    for _ in range(order - 2):
+        longer = levels[0]
+        opens_text = (longer[1] == _PAD) | (longer[1] == _BEGIN)
+        levels.insert(0, _counted(longer[1:-1], np.where(opens_text, longer[-1], 1)))
+    if shared:
+        levels[0] = np.hstack([levels[0][:, ~layout.is_spread(levels[0][:-1])], *shared])
+    return levels
+
+
+def _tallies(cell_counts: DataFrame, layout: Layout) -> DataFrame:
+    """The `part` that each `cell` adds to the statistics of the whole model.
+
+    At `length` 1 the `key` is one of the cell's words, and the parts add up to its count. At the other
+    lengths it is a count of 1 to 4, and they add up to the number of n-grams that have it.
+    """
+
+    def tally(cell: int, blocks: Blocks) -> Iterator[pa.RecordBatch]:
+        def batch(*columns: int | np.ndarray) -> pa.RecordBatch:
+            return pa.record_batch([column.astype(np.int64) for column in np.broadcast_arrays(cell, *columns)], names)
+
+        parts, *arrays = dict(blocks)[_CELL_COUNTS]
+        counts = GramCounts.from_arrays(arrays)
+        yield batch(1, counts.words, parts)
+        for length, level in enumerate(counts.levels, start=2):
+            own = level.counts[layout.owns(cell, counts.spelled(2, slice(None)))] if length == 2 else level.counts
+            yield batch(length, np.arange(1, 5), np.bincount(np.minimum(own, 5), minlength=5)[1:5])
+
+    names = ["cell", "length", "key", "part"]
+    return map_cells(cell_counts, layout.cells, tally, ", ".join(f"{name} bigint" for name in names))
+
+
+def _totals(tallies: DataFrame, order: int, layout: Layout) -> DataFrame:
+    """Two blocks for each cell: the whole counts of its words, in their order, and its part of the statistics.
+
+    These are the sum of the word counts and, by length, the numbers of n-grams with counts up to 4 and above.
+    """
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            cell, length, key, whole, first = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+            counts = whole[length == 1].take(np.argsort(key[length == 1].view(np.uint64)))
+            yield block_of([counts], int(cell[0]), _WORD_COUNTS)
+            words, longer = whole[(cell == first) & (length == 1) & (whole > 0)], (cell == first) & (length > 1)
+            with_count = np.zeros((order + 1, 6), np.int64)
+            with_count[1] = np.bincount(np.minimum(words, 5), minlength=6)
+            with_count[length[longer], key[longer]] = whole[longer]
+            yield block_of([words.sum(keepdims=True), with_count.ravel()], int(cell[0]), _STATISTICS)
+
+    over = "OVER (PARTITION BY key, length)"
+    sums = tallies.selectExpr("int(cell)", "length", "key", f"sum(part) {over} AS whole", f"min(cell) {over} AS first")
+    return map_batches(sums.repartitionById(layout.cells, "cell"), pack, BLOCKS)
+
+
+def _smoothing(statistics: DataFrame, order: int) -> Smoothing:
+    total, with_count = 0, np.zeros((order + 1, 6), np.uint64)
+    for block in statistics.collect():
+        words, numbers = map(unpacked, block.arrays)
+        total, with_count = total + int(words[0]), with_count + numbers.reshape(with_count.shape)
+    discounts = {length: _discounts(with_count[length, 1:5].tolist()) for length in range(1, order + 1)}
+    freed = with_count[1] @ discounts[1].take(range(6), mode="clip")
+    return Smoothing(discounts, total, float(freed / total / (with_count[1].sum() + 1)) if total else 1.0)
+
+
+def _discounts(with_count: Sequence[int]) -> np.ndarray:
+    """What is taken off a count of 0, 1, 2 or more, from the numbers of n-grams with counts 1 to 4."""
+    discounts = FALLBACK_DISCOUNTS
+    if all(with_count):
+        ratio = with_count[0] / (with_count[0] + 2 * with_count[1])
+        estimated = [count - (count + 1) * ratio * with_count[count] / with_count[count - 1] for count in (1, 2, 3)]
+        discounts = estimated if min(estimated) > 0 else discounts
+    return np.array([0, *discounts])
+
+
+def _head(model: KneserNey, head_keys: int) -> Head:
+    """The answers for the most frequent n-grams, which would otherwise crowd their cells."""
+    order, layout, smoothing = model.order, model.layout, model.smoothing
+
+    def recurring(cell: int, blocks: Blocks) -> Iterator[pa.RecordBatch]:
+        scorer = _Scorer(dict(blocks), smoothing)
+        times = scorer.counts.levels[-1].counts if order > 1 else scorer.word_counts
+        grams = scorer.counts.spelled(order, times > 1) if order > 1 else scorer.counts.words[None, times > 1]
+        columns = {"key": _keys(grams).view(np.int64), "weight": scorer.weights(grams), "frequency": times[times > 1]}
+        yield pa.record_batch(columns).filter(layout.cell_of(grams) == cell)
+
+    table = map_cells(model.counts, layout.cells, recurring, "key bigint, weight double, frequency bigint")
+    return split_table(staged(table), head_keys, filter_tail=False)[0]
+
+
+def _sums(texts: DataFrame, model: KneserNey, head: Head) -> DataFrame:
+    """The `n_tokens` and `log10_probability` of each distinct `doc_key`."""
+    order, layout, smoothing = model.order, model.layout, model.smoothing
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head_sums = []
+
+        def beyond_head(chunk: pa.RecordBatch) -> np.ndarray:
+            (grams, owner), documents = _grams(chunk["text"], order), chunk["doc_key"].to_numpy().view(np.uint64)
+            places = head.keys.get_indexer(_keys(grams).view(np.int64))
+            weight = np.bincount(owner[places >= 0], head.weights[places[places >= 0]], len(chunk)).astype(float)
+            head_sums.append(np.stack([weight.view(np.uint64), np.bincount(owner).view(np.uint64), documents]))
+            return np.vstack([grams, documents[owner]]).compress(places < 0, axis=1)
+
+        for questions in _joined(map(beyond_head, chunks(batches))):
+            sums = np.hstack(head_sums)
+            head_sums.clear()
+            yield blocks_by_cell(questions, layout.cell_of(questions[:-1]), _QUESTIONS)
+            yield blocks_by_cell(sums, scrambled(sums[-1]).view(np.int64) % layout.cells, _HEAD_SUMS)
+
+    def answer(cell: int, blocks: Blocks) -> Iterator[pa.RecordBatch]:
+        stored = {}
+        for kind, own in groupby(blocks, itemgetter(0)):
+            if kind == _QUESTIONS:
+                scorer = _Scorer(stored, smoothing) if stored else None
+                for rows in _joined((matrix_of(arrays) for _, arrays in own if scorer), _ANSWERED_AT_ONCE):
+                    codes, documents = pd.factorize(rows[-1].view(np.int64))
+                    weight = np.bincount(codes, scorer.weights(rows[:-1]))
+                    yield pa.record_batch([weight, np.zeros_like(documents), documents], names)
+            elif kind == _HEAD_SUMS:
+                for rows in _joined(matrix_of(arrays) for _, arrays in own):
+                    yield pa.record_batch([rows[0].view(float), *rows[1:].view(np.int64)], names)
+            else:
+                stored.update(own)
+
+    names = ["weight", "tokens", "doc_key"]
+    blocks = map_batches(texts, ask, BLOCKS).union(model.counts)
+    answers = map_cells(blocks, layout.cells, answer, "weight double, tokens bigint, doc_key bigint")
+    # Repeated rows share their key, and each of them has asked.
+    tokens, copies = F.max("tokens"), F.count_if(F.col("tokens") > 0)
+    total = F.sum("weight") / copies + tokens * model.floor
+    return answers.groupBy("doc_key").agg(tokens.alias("n_tokens"), total.alias("log10_probability"))
+
+
+class _Scorer:
+    """The probabilities that follow from the two `stored` blocks of a cell."""
+
+    def __init__(self, stored: dict[int, list[np.ndarray]], smoothing: Smoothing):
+        self.counts, self.floor = GramCounts.from_arrays(stored[_CELL_COUNTS][1:]), smoothing.floor
+        self.word_counts = stored[_WORD_COUNTS][0].astype(np.int64)
+        discounted = self.word_counts - smoothing.discounts[1].take(self.word_counts, mode="clip")
+        # A last entry serves the -1 of what is not found.
+        self.words = np.append(discounted, 0) / smoothing.total + smoothing.floor
+        begin, end = self.counts.numbers(np.array([_BEGIN, _END]))
+        self.words[begin], self.shares = self.words[end], []
+        for length, level in enumerate(self.counts.levels, start=2):
+            context = level.grams // self.counts.stride
+            discount = smoothing.discounts[length].take(level.counts, mode="clip")
+            freed, total = np.bincount(context, discount), np.bincount(context, level.counts)
+            self.shares.append((np.append(level.counts - discount, 0), freed, total))
+
+    def weights(self, grams: np.ndarray) -> np.ndarray:
+        """What each n-gram adds to its text's log10 probability, beyond the floor.
+
+        A cell need not know the predicted word. It answers with the factor by which the context changes
+        that word's probability, and with the probability of the pivot alone, the begin standing for the end.
+        """
+        counts, numbers = self.counts, self.counts.numbers(grams)
+        # Searches in the order of the keys stay in the processor's cache.
+        order = np.argsort(_pivot(numbers) * counts.stride + numbers[-3:][0])
+        numbers = numbers.take(order, axis=1)
+        probability = self.words[numbers[-1]]
+        scale = self.words[_pivot(numbers)] / probability / self.floor
+        seen, context = np.arange(len(order)), 0
+        for level, (own, freed, total), before in zip(counts.levels, self.shares, numbers[-2::-1]):
+            context = counts.find(level.contexts, context, before[seen])
+            seen, context = seen[context >= 0], context[context >= 0]
+            gram = counts.find(level.grams, context, numbers[-1][seen])
+            # An n-gram's probability is its own discounted share plus what it inherits from the order below.
+            probability[seen] = (own[gram] + freed[context] * probability[seen]) / total[context]
+        weights = np.empty(len(order))
+        weights[order] = np.log10(probability * scale)
+        return weights
+
+
+def _counted(grams: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
+    """The distinct n-grams, followed by the sum of their `counts`, or else by the times that they occur."""
+    codes = pd.factorize(_keys(grams))[0]
+    firsts = np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))
+    return np.vstack([grams.take(firsts, axis=1), np.bincount(codes, counts).astype(np.uint64)])
+
+
+def _joined(matrices: Iterable[np.ndarray], least_rows: int = _BATCH_TOKENS) -> Iterator[np.ndarray]:
+    pending, rows = [], 0
+    for matrix in matrices:
+        pending.append(matrix)
+        rows += matrix.shape[1]
+        if rows >= least_rows:
+            yield np.hstack(pending)
+            pending, rows = [], 0
+    if pending:
+        yield np.hstack(pending)
+
+
 def _tokens(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The token hashes of all texts, each text with a full context in front and its end behind, and their bounds."""
     split = Tokens.of(texts)
@@ -107,56 +411,20 @@ def _tokens(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return tokens, bounds
 
 
-def _words(length: int) -> list[str]:
-    """The columns of an n-gram, each named for its distance from the predicted word."""
-    return [f"word_{distance}" for distance in reversed(range(length))]
+def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram that ends in each token, as one array for each of its places, and the number of its text."""
+    tokens, bounds = _tokens(texts, order)
+    predicted = np.flatnonzero((tokens != _PAD) & (tokens != _BEGIN))
+    return np.stack([tokens[predicted - distance] for distance in reversed(range(order))]), owners(bounds)[predicted]
 
 
-def _rotated(keys: np.ndarray) -> np.ndarray:
-    return (keys << np.uint64(_ROTATION)) | (keys >> np.uint64(64 - _ROTATION))
+def _keys(grams: np.ndarray) -> np.ndarray:
+    return reduce(lambda key, word: ((key << np.uint64(_ROTATION)) | (key >> np.uint64(64 - _ROTATION))) ^ word, grams)
 
 
-def _key(words: Sequence[str]) -> Column:
-    """The key of an n-gram. Rotation and exclusive or give the same result in Spark and in numpy."""
-    key = F.col(words[0])
-    for word in words[1:]:
-        key = F.shiftleft(key, _ROTATION).bitwiseOR(F.shiftrightunsigned(key, 64 - _ROTATION)).bitwiseXOR(F.col(word))
-    return key.alias("key")
-
-
-def _adjusted_counts(docs: DataFrame, order: int) -> dict[int, DataFrame]:
-    """By length, the n-grams with the `times` they occur and their `count`: below the top, of distinct words before."""
-
-    def top_grams(chunk: pa.RecordBatch) -> dict:
-        tokens, bounds = _tokens(chunk["text"], order)
-        predicted = np.flatnonzero((tokens != _PAD) & (tokens != _BEGIN))
-        columns = [tokens[predicted - distance].view(np.int64) for distance in reversed(range(order))]
-        offsets = np.searchsorted(predicted, bounds).astype(np.int32)
-        return {"grams": pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, _words(order)))}
-
-    fields = ", ".join(f"{word}: bigint" for word in _words(order))
-    grams = annotate(texts_of(docs), top_grams, f"grams array<struct<{fields}>>").select(F.inline("grams"))
-    counts = {order: staged(grams.groupBy(*_words(order)).count().withColumn("times", F.col("count")))}
-    for length in reversed(range(1, order)):
-        opens_text = F.col(_words(length)[0]).isin(int(_PAD.view(np.int64)), int(_BEGIN.view(np.int64)))
-        count = F.when(opens_text, F.sum("times")).otherwise(F.count("*"))
-        shorter = counts[length + 1].groupBy(*_words(length))
-        counts[length] = staged(shorter.agg(count.alias("count"), F.sum("times").alias("times")))
-    return counts
-
-
-def _discount(counts: DataFrame) -> Column:
-    """What is taken off a count of 1, 2 or more, from the numbers of n-grams with counts 1 to 4."""
-    with_count = counts.agg(*(F.count_if(F.col("count") == count) for count in (1, 2, 3, 4))).first()
-    discounts = FALLBACK_DISCOUNTS
-    if all(with_count):
-        ratio = with_count[0] / (with_count[0] + 2 * with_count[1])
-        estimated = [count - (count + 1) * ratio * with_count[count] / with_count[count - 1] for count in (1, 2, 3)]
-        discounts = estimated if min(estimated) > 0 else discounts
-    return F.element_at(F.array(*map(F.lit, discounts)), F.least("count", F.lit(3)).cast("int"))
+def _pivot(grams: np.ndarray) -> np.ndarray:
+    return grams[-2] if len(grams) > 1 else grams[-1]
 
 
-def _gains(estimates: DataFrame, length: int) -> DataFrame:
-    """Of n-grams that were seen equally often, the shorter get the higher `frequency`: they recur more."""
-    weight, frequency = F.expr("log10(1 + own / inherited)"), F.col("times") + 1 / length
-    return estimates.select(_key(_words(length)), weight.alias("weight"), frequency.alias("frequency"))
+def _bucket(grams: np.ndarray) -> np.ndarray:
+    return (_pivot(grams) >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)

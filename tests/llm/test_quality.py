@@ -9,8 +9,9 @@ import pytest
 from reelmill.llm.kneser_ney import FALLBACK_DISCOUNTS, perplexities, train_kneser_ney
 from reelmill.llm.quality import classify_quality
 from reelmill.llm.queries import quality_verdicts
+from reelmill.runtime import estimated_bytes
 from tests.llm.corpora import documents, odd_rows, prose, read_rows, words_of
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, measured_work
 
 
 def grams_of(text, order):
@@ -121,3 +122,27 @@ def test_the_whole_training_half_of_many_trusted_documents_is_learnt(spark):
     rows = verdicts.selectExpr("xxhash64(doc_id) < 0 AS trains", "perplexity").collect()
     trained, held_out = ([row.perplexity for row in rows if row.trains == side] for side in (True, False))
     assert len(trained) > 2_400 and 2 * max(trained) < min(held_out)
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_scores_are_exact_in_waves_and_where_a_word_spans_cells(spark, order):
+    training = [(number, prose(number % 50, 30).replace(" ", " the ")) for number in range(60)]
+    scored = [*training[::20], training[0], (200, prose(200, 40).replace(" ", " the ", 20)), (201, None)]
+    probability = textbook_model([text for _, text in training], order)
+    expected = [
+        (number, len(words_of(text)) + 1, math.fsum(math.log10(probability(gram)) for gram in grams_of(text, order)))
+        for number, text in scored
+    ]
+    model = train_kneser_ney(documents(spark, training), order, cell_tokens=500)
+    assert model.layout.spans.max() > 1
+    docs = documents(spark, scored)
+    result = perplexities(docs, model, head_keys=50, wave_bytes=estimated_bytes(docs))
+    assert_same_rows(result.select("doc_id", "n_tokens", "log10_probability"), expected)
+
+
+def test_n_grams_are_not_shuffled_one_by_one(spark):
+    texts = [(number, " ".join(f"w{number * place**2 % 307}" for place in range(400))) for number in range(1, 200)]
+    docs = documents(spark, texts)
+    with measured_work(spark) as work:
+        assert len(perplexities(docs, train_kneser_ney(docs), head_keys=0).collect()) == len(texts)
+    assert work["shuffled_rows"] < 400 * len(texts) / 5
