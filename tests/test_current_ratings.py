@@ -1,5 +1,7 @@
 """What choosing each user's latest rating of a film moves between tasks."""
 
+from collections import Counter
+
 from reelmill.operators.skew import HOT_KEY_ROWS_SETTING
 from reelmill.plans.ratings.validation import current
 from reelmill.runtime import session_settings, staged
@@ -24,3 +26,10 @@ def test_a_rating_that_is_repeated_endlessly_is_cut_down_before_the_shuffle(spar
     with session_settings(spark, {HOT_KEY_ROWS_SETTING: "100"}), measured_work(spark) as work:
         assert_same_rows(current(ratings), [(0, 2, 7, 4.0, 1), (9_999, 1, 7, 4.0, 1)])
     assert work["shuffled_rows"] < 100
+
+
+def test_many_ratings_are_sorted_in_ranges_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr("reelmill.plans.ratings.validation._RATINGS_PER_RANGE", 1_000)
+    rows = current(ratings_of(spark, "id % 100", "id DIV 100")).selectExpr("spark_partition_id() AS part").collect()
+    sizes = Counter(row.part for row in rows)
+    assert sizes.total() == 10_000 and max(sizes.values()) < 1_500
