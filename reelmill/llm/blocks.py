@@ -30,11 +30,16 @@ def block_of(arrays: Iterable[np.ndarray], cell: int, kind: int) -> pa.RecordBat
     return pa.record_batch([[cell], [kind], [list(map(packed, arrays))]], schema=_LAYOUT)
 
 
-def blocks_by_cell(rows: np.ndarray, cells: np.ndarray, kind: int) -> pa.RecordBatch:
-    """One row of `BLOCKS` for each cell that a row of the matrix belongs to."""
+def blocks_by_cell(rows: np.ndarray, cells: np.ndarray, kind: int, numbered: bool = False) -> pa.RecordBatch:
+    """One row of `BLOCKS` for each cell that a row of the matrix belongs to.
+
+    The last column of `numbered` rows mostly rises in small steps, so the steps are stored in its place.
+    """
     order = np.argsort(cells.astype(np.min_scalar_type(cells.max(initial=0))), kind="stable")
     rows, sizes, blocks = rows.take(order, axis=1), np.bincount(cells), []
     for start, end in pairwise([0, *np.cumsum(sizes[sizes > 0])]):
+        if numbered:
+            rows[-1, start + 1 : end] = np.diff(rows[-1, start:end])
         codes, values = pd.factorize(rows[:, start:end].ravel())
         # A reference is the number of a value, or 0 for the next new one.
         references = (codes + 1) * (np.diff(np.maximum.accumulate(codes), prepend=-1) == 0)
@@ -42,12 +47,15 @@ def blocks_by_cell(rows: np.ndarray, cells: np.ndarray, kind: int) -> pa.RecordB
     return pa.record_batch([np.flatnonzero(sizes).tolist(), [kind] * len(blocks), blocks], schema=_LAYOUT)
 
 
-def matrix_of(arrays: Sequence[np.ndarray]) -> np.ndarray:
+def matrix_of(arrays: Sequence[np.ndarray], numbered: bool = False) -> np.ndarray:
     """The matrix that `blocks_by_cell` put into a block."""
     (columns,), values, references = arrays
     codes = references.astype(np.int64) - 1
     codes[np.flatnonzero(references == 0)] = np.arange(len(values))
-    return values.astype(np.uint64).take(codes).reshape(columns, -1)
+    rows = values.astype(np.uint64).take(codes).reshape(columns, -1)
+    if numbered:
+        rows[-1] = np.cumsum(rows[-1])
+    return rows
 
 
 def as_blocks(df: DataFrame, kind: int) -> DataFrame:

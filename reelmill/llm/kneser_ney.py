@@ -37,11 +37,13 @@ _MAX_WAVES = 6
 _BATCH_TOKENS = 400_000
 _ANSWERED_AT_ONCE = 100_000
 _BUCKET_BITS = 16
+# The bits of `monotonically_increasing_id` that count the rows of a partition.
+_ROW_BITS = 33
 _PAD, _BEGIN, _END = scrambled(np.arange(1, 4, dtype=np.uint64))
 _ROTATION = 7
 
-# The kinds of blocks: three for training, the two of a model, and two for scoring.
-_GRAMS, _SHARED_PAIRS, _STATISTICS, _CELL_COUNTS, _WORD_COUNTS, _QUESTIONS, _HEAD_SUMS = range(7)
+# The kinds of blocks: three for training, the two of a model, and three for scoring.
+_GRAMS, _SHARED_PAIRS, _STATISTICS, _CELL_COUNTS, _WORD_COUNTS, _QUESTIONS, _HEAD_SUMS, _ANSWERS = range(8)
 
 
 @dataclass(frozen=True)
@@ -297,47 +299,84 @@ def _head(model: KneserNey, head_keys: int) -> Head:
 
 
 def _sums(texts: DataFrame, model: KneserNey, head: Head) -> DataFrame:
-    """The `n_tokens` and `log10_probability` of each distinct `doc_key`."""
-    order, layout, smoothing = model.order, model.layout, model.smoothing
+    """The `n_tokens` and `log10_probability` of each distinct `doc_key`.
+
+    The larger the model, the more cells answer one text. So the answers return in blocks to the text's
+    home, where they are added to its running sum as they arrive, and only that sum becomes a row.
+    """
+
+    def add_up(home: int, blocks: Blocks) -> Iterator[pa.RecordBatch]:
+        for kind, own in groupby(blocks, itemgetter(0)):
+            if kind == _HEAD_SUMS:
+                weight, tokens, documents, numbers = np.hstack(list(_numbered_rows(own)))
+                total, places = weight.view(float), pd.Index(numbers)
+            else:
+                for weight, numbers in _joined(_numbered_rows(own)):
+                    np.add.at(total, places.get_indexer(numbers), weight.view(float))
+        yield pa.record_batch([documents.view(np.int64), tokens.view(np.int64), total + tokens * floor], names)
+
+    names, floor = ["doc_key", "n_tokens", "log10_probability"], model.floor
+    answers = _answers(_questions(texts, model, head), model)
+    sums = map_cells(answers, model.layout.cells, add_up, "doc_key bigint, n_tokens bigint, log10_probability double")
+    # Repeated rows share their key, and each of them has asked.
+    return sums.groupBy("doc_key").agg(*(F.max(name).alias(name) for name in names[1:]))
+
+
+def _questions(texts: DataFrame, model: KneserNey, head: Head) -> DataFrame:
+    """Blocks of the n-grams that `head` lacks, and of each text's sum over the others, with the text's number."""
+    order, layout = model.order, model.layout
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head_sums = []
 
         def beyond_head(chunk: pa.RecordBatch) -> np.ndarray:
-            (grams, owner), documents = _grams(chunk["text"], order), chunk["doc_key"].to_numpy().view(np.uint64)
+            grams, owner = _grams(chunk["text"], order)
+            documents, numbers = (chunk[name].to_numpy().view(np.uint64) for name in ("doc_key", "number"))
             places = head.keys.get_indexer(_keys(grams).view(np.int64))
             weight = np.bincount(owner[places >= 0], head.weights[places[places >= 0]], len(chunk)).astype(float)
-            head_sums.append(np.stack([weight.view(np.uint64), np.bincount(owner).view(np.uint64), documents]))
-            return np.vstack([grams, documents[owner]]).compress(places < 0, axis=1)
+            head_sums.append(np.stack([weight.view(np.uint64), np.bincount(owner).view(np.uint64), documents, numbers]))
+            return np.vstack([grams, numbers[owner]]).compress(places < 0, axis=1)
 
         for questions in _joined(map(beyond_head, chunks(batches))):
             sums = np.hstack(head_sums)
             head_sums.clear()
-            yield blocks_by_cell(questions, layout.cell_of(questions[:-1]), _QUESTIONS)
-            yield blocks_by_cell(sums, scrambled(sums[-1]).view(np.int64) % layout.cells, _HEAD_SUMS)
+            yield blocks_by_cell(questions, layout.cell_of(questions[:-1]), _QUESTIONS, numbered=True)
+            yield blocks_by_cell(sums, _home(sums[-1]) % layout.cells, _HEAD_SUMS, numbered=True)
+
+    # Sorted first, so that a retried task gives each text the same number.
+    numbered = texts.sortWithinPartitions("doc_key").withColumn("number", F.monotonically_increasing_id())
+    return map_batches(numbered, ask, BLOCKS)
+
+
+def _answers(questions: DataFrame, model: KneserNey) -> DataFrame:
+    """Blocks for each home: the head sums of its texts, and at most one weight for each n-gram that it asked."""
+    smoothing = model.smoothing
 
     def answer(cell: int, blocks: Blocks) -> Iterator[pa.RecordBatch]:
         stored = {}
         for kind, own in groupby(blocks, itemgetter(0)):
             if kind == _QUESTIONS:
                 scorer = _Scorer(stored, smoothing) if stored else None
-                for rows in _joined((matrix_of(arrays) for _, arrays in own if scorer), _ANSWERED_AT_ONCE):
-                    codes, documents = pd.factorize(rows[-1].view(np.int64))
-                    weight = np.bincount(codes, scorer.weights(rows[:-1]))
-                    yield pa.record_batch([weight, np.zeros_like(documents), documents], names)
+                for rows in _joined(_numbered_rows(own) if scorer else (), _ANSWERED_AT_ONCE):
+                    codes, numbers = pd.factorize(rows[-1])
+                    weight = np.bincount(codes, scorer.weights(rows[:-1])).view(np.uint64)
+                    yield blocks_by_cell(np.stack([weight, numbers]), _home(numbers), _ANSWERS, numbered=True)
             elif kind == _HEAD_SUMS:
-                for rows in _joined(matrix_of(arrays) for _, arrays in own):
-                    yield pa.record_batch([rows[0].view(float), *rows[1:].view(np.int64)], names)
+                for rows in _joined(_numbered_rows(own)):
+                    yield blocks_by_cell(rows, _home(rows[-1]), _HEAD_SUMS, numbered=True)
             else:
                 stored.update(own)
 
-    names = ["weight", "tokens", "doc_key"]
-    blocks = map_batches(texts, ask, BLOCKS).union(model.counts)
-    answers = map_cells(blocks, layout.cells, answer, "weight double, tokens bigint, doc_key bigint")
-    # Repeated rows share their key, and each of them has asked.
-    tokens, copies = F.max("tokens"), F.count_if(F.col("tokens") > 0)
-    total = F.sum("weight") / copies + tokens * model.floor
-    return answers.groupBy("doc_key").agg(tokens.alias("n_tokens"), total.alias("log10_probability"))
+    return map_cells(questions.union(model.counts), model.layout.cells, answer, BLOCKS)
+
+
+def _numbered_rows(blocks: Blocks) -> Iterator[np.ndarray]:
+    return (matrix_of(arrays, numbered=True) for _, arrays in blocks)
+
+
+def _home(numbers: np.ndarray) -> np.ndarray:
+    """The partition in which each text got its number."""
+    return (numbers >> np.uint64(_ROW_BITS)).view(np.int64)
 
 
 class _Scorer:

@@ -20,3 +20,13 @@ def test_arrays_of_any_width_and_empty_ones_come_back():
     arrays = [[], [0, 255], [256], [2**32 - 1, 5], [2**64 - 1, 0]]
     (block,) = block_of((np.array(values, np.uint64) for values in arrays), 0, 0).to_pylist()
     assert [values.tolist() for values in arrays_of(block)] == arrays
+
+
+def test_numbers_come_back_in_any_order_and_rising_ones_take_little_room():
+    rising = np.arange(2**40, 2**40 + 5_000, dtype=np.uint64)
+    for numbers in (rising[::-1], rising):
+        rows = np.stack([np.full(5_000, 2**64 - 1, np.uint64), numbers])
+        blocks = blocks_by_cell(rows, np.arange(5_000) % 2, 0, numbered=True)
+        for block in blocks.to_pylist():
+            assert np.array_equal(matrix_of(arrays_of(block), numbered=True), rows[:, block["cell"] :: 2])
+    assert blocks.nbytes < 500

@@ -146,3 +146,15 @@ def test_n_grams_are_not_shuffled_one_by_one(spark):
     with measured_work(spark) as work:
         assert len(perplexities(docs, train_kneser_ney(docs), head_keys=0).collect()) == len(texts)
     assert work["shuffled_rows"] < 400 * len(texts) / 5
+
+
+def test_a_text_does_not_become_a_row_for_each_cell_that_it_asks(spark):
+    texts = [(number, prose(number, 60)) for number in range(1_000)]
+    model = train_kneser_ney(documents(spark, texts[:100]), cell_tokens=400)
+    assert model.layout.cells >= 16
+    with measured_work(spark) as work:
+        scores = perplexities(documents(spark, texts), model, head_keys=0, wave_bytes=2**64).collect()
+    assert 0 < work["shuffled_rows"] < 5 * len(texts)
+    probability = textbook_model([text for _, text in texts[:100]], 3)
+    expected = [(number, sum(math.log10(probability(gram)) for gram in grams_of(text, 3))) for number, text in texts]
+    assert_same_rows([(row.doc_id, row.log10_probability) for row in scores], expected)
