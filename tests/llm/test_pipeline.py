@@ -1,10 +1,13 @@
 """The junk, the personal data and the benchmark item here are made up for the tests."""
 
 from collections import Counter
+from functools import partial
 
 import corpus_pipeline
+from reelmill.llm import quality
 from reelmill.runtime import staged
 from tests.llm.corpora import DOCUMENT, documents, odd_rows, prose, write_corpus
+from tests.support import measured_work
 
 
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
@@ -38,3 +41,14 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     mixed = corpus_pipeline.run(spark, write_corpus(tmp_path, []))
     assert mixed.columns == [*DOCUMENT.names, "size", "copy"] and mixed.collect() == []
+
+
+def test_the_quality_stage_shuffles_few_rows_for_a_document_with_a_model_of_many_cells(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(quality, "train_kneser_ney", partial(quality.train_kneser_ney, cell_tokens=250))
+    source = write_corpus(tmp_path, [], [(number, 1, 0) for number in range(150)])
+    junk = (1_000, prose(1_000, 60).replace(" ", "!! "))
+    docs = staged(documents(spark, [*((number, prose(number, 60)) for number in range(1_000)), junk]))
+    with measured_work(spark) as work:
+        kept = {row.doc_id for row in corpus_pipeline.keep_good_quality(spark, docs, source).collect()}
+    assert len(kept) > 900 and junk[0] not in kept
+    assert 0 < work["shuffled_rows"] < 15 * 1_000
