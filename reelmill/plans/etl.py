@@ -65,15 +65,17 @@ def run_on_files(
         return staged(accepted_rows(read_catalog_files(spark, catalog_folder), destination, "catalog_files"))
 
     def ratings() -> DataFrame:
-        lines = accepted_rows(read_rating_files(spark, ratings_folder), destination, "rating_files")
-        numbered = with_split_index(lines.drop("file_name"), "split", "position")
-        return numbered.selectExpr("row_index", "row_index AS line_no", *RATING_CASTS)
+        return accepted_rows(read_rating_files(spark, ratings_folder), destination, "rating_files")
+
+    def ratings_table(lines: DataFrame) -> DataFrame:
+        numbered = with_split_index(lines.drop("file_name"), "split", "position", stored=True)
+        return with_rated_at(numbered.selectExpr("row_index", "row_index AS line_no", *RATING_CASTS))
 
     inputs = concurrently(spark, records, catalog, ratings)
     for folder, rows in zip((wiki_folder, catalog_folder, ratings_folder), inputs):
         if not allow_empty and rows.isEmpty():
             raise SourceError(f"No readable record in {folder}; see the tables named rejected_*")
-    return _replace_tables(*inputs, with_rated_at, destination)
+    return _replace_tables(*inputs, ratings_table, destination)
 
 
 def run_etl(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from reelmill.sources.delivery import (
     Scan,
     batched,
     delivered_name,
-    open_files,
+    read_bodies,
     read_lines,
     rejections,
     with_passed_over,
@@ -28,12 +28,8 @@ def read_json_arrays(spark: SparkSession, folder: str) -> Scan:
     `element_no` is the position in the array, from 0; an element that is no object has a null
     `record`. A task holds one whole file in memory, so deliver very large scrapes as JSON Lines.
     """
-    bodies = open_files(spark, folder, "text", wholetext=True)
-    files = bodies.select(
-        F.col("_metadata.file_path").alias("path"),
-        delivered_name("_metadata.file_path").alias("file_name"),
-        "value",
-    ).withColumn("records", F.explode(F.array(parse_object_array("value"))))
+    bodies = read_bodies(spark, folder).withColumn("file_name", delivered_name("path"))
+    files = bodies.withColumn("records", F.explode(F.array(parse_object_array("body"))))
     elements, counted = checkpointed_with(
         files.selectExpr(
             "path", "file_name", "records IS NULL AS unreadable", "posexplode_outer(records) AS (element_no, record)"

@@ -1,15 +1,19 @@
 """Deliveries of many small files must not cost a folder or a task for each. The files are made up for the tests."""
 
+import gzip
 from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from reelmill.file_system import FileSystem
+from reelmill.operators import numbering
 from reelmill.plans import deliveries
 from reelmill.plans.etl import run_etl_from_files
 from reelmill.runtime import session_settings
+from reelmill.sources.csv_files import read_text_csv
 from reelmill.sources.delivery import passed_over, unpack_table
+from reelmill.sources.json_files import read_json_arrays
 from reelmill.streaming.files import stream_load_rating_files
 from tests.support import assert_same_rows, measured_work, write_source
 
@@ -63,6 +67,89 @@ def test_rating_files_share_tasks(spark, delivered):
     assert 0 < work["tasks"] < FILES
 
 
+def bytes_read(spark):
+    """All that the session has read from local files so far."""
+    counters = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getGlobalStorageStatistics()
+    return counters.get("file").getLong("bytesRead")
+
+
+@pytest.mark.parametrize(
+    ("read", "header"),
+    [
+        (deliveries.read_catalog_files, ",".join(deliveries.CATALOG_COLUMNS)),
+        (deliveries.read_rating_files, deliveries.RATING_HEADER),
+    ],
+    ids=["catalog", "ratings"],
+)
+def test_small_csv_files_are_read_once(spark, delivered, read, header):
+    body = f"{header}\n{' ' * 50_000}7\n"
+    folder = unpack_table(spark, delivered(rating_files=body), "rating_files")
+    before = bytes_read(spark)
+    scan = read(spark, folder)
+    assert 1 <= (bytes_read(spark) - before) / (FILES * len(body)) < 1.2
+    assert scan.rows.count() == FILES
+
+
+def test_delivered_ratings_are_numbered_without_another_stored_copy(spark, tmp_path, warehouse, monkeypatch):
+    users = {"a": range(3), "b": range(3, 2_000), "c": range(2_000, 2_005)}
+    files = [(name, "\noops\n\n".join([deliveries.RATING_HEADER, *map(str, ids)])) for name, ids in users.items()]
+    monkeypatch.setattr(numbering, "staged", lambda rows: pytest.fail("The ratings were stored again"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4KB"}):
+        run_etl_from_files(spark, write_source(tmp_path / "source", rating_files=files), warehouse.root)
+    stored = warehouse.table("ratings").read().select("row_index", "user_id")
+    assert_same_rows(stored, [(number, number) for number in range(2_005)])
+    assert warehouse.table("rejected_rating_files").read().count() == 2_005
+
+
+@pytest.mark.parametrize("open_cost", ["1", "256k"], ids=["by line", "whole"])
+def test_rating_files_read_the_same_whole_and_by_line(spark, tmp_path, open_cost):
+    header = deliveries.RATING_HEADER.encode()
+    files = {
+        "ends.csv": header + b"\r\n1\r\n\r\n2\r\r\n3\r",
+        "bytes.csv": header + b"\n4\n\xff\n\xc3\xa9\n",
+        "marked.csv": b"\xef\xbb\xbf" + header + b"\n5\n",
+        "late.csv": b"\n" + header + b"\n6\n",
+        "bare.csv": header,
+        "packed.csv.gz": gzip.compress(header + b"\n7\n"),
+    }
+    for name, body in files.items():
+        (tmp_path / name).write_bytes(body)
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": open_cost}):
+        scan = deliveries.read_rating_files(spark, str(tmp_path))
+    rows = scan.rows.select("file_name", "user_id")
+    assert_same_rows(rows, [("ends.csv", 1), ("bytes.csv", 4), ("packed.csv.gz", 7)])
+    malformed = [("ends.csv", "320D"), ("ends.csv", "330D"), ("bytes.csv", "FF"), ("bytes.csv", "C3A9")]
+    rejected = scan.rejected.selectExpr("file_name", "hex(text)")
+    assert_same_rows(rejected, [*malformed, ("marked.csv", None), ("late.csv", None)])
+
+
+def test_quoted_files_are_judged_by_their_first_record(spark, tmp_path):
+    header = 'a,"é"\r\n'.encode()
+    files = {
+        "good.csv": b"\n\r\n" + header + "😀,".encode() + b"\xff\r\n" + header,
+        "blank.csv": b"\n\r\n",
+        "marked.csv": b"\xef\xbb\xbf" + header + b"1,2\n",
+        "wide.csv": "a,é,\n".encode() + header,
+        "packed.csv.gz": gzip.compress(b"\xef\xbb\xbf" + header + "3,NA\nü,ü,ü\n".encode()),
+    }
+    for name, body in files.items():
+        (tmp_path / name).write_bytes(body)
+    scan = read_text_csv(spark, str(tmp_path), ["a", "é"])
+    rows = [("good.csv", "😀", "\ufffd"), ("good.csv", "a", "é"), ("packed.csv.gz", "3", None)]
+    assert_same_rows(scan.rows.drop("line_no"), rows)
+    wrong = [(name, "wrong_header", None) for name in ("blank.csv", "marked.csv", "wide.csv")]
+    assert_same_rows(scan.rejected, [*wrong, ("packed.csv.gz", "too_many_fields", "ü,ü,ü")])
+
+
+def test_small_large_and_compressed_json_files_are_all_read(spark, tmp_path):
+    body = b'[{"title": "A"}]'
+    files = {"small.json": body, "large.json": body + b" " * 300_000, "packed.json.gz": gzip.compress(body)}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    rows = read_json_arrays(spark, str(tmp_path)).rows.selectExpr("file_name", "string(record['title'])")
+    assert_same_rows(rows, [(name, "A") for name in files])
+
+
 def test_readers_side_by_side_share_tasks_and_restore_the_settings(spark, delivered):
     source = delivered(
         wiki_files='[{"Director": "Ada", "imdb_link": "tt0000007"}]',

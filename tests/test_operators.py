@@ -93,6 +93,14 @@ def test_split_index_follows_the_order_of_the_splits(spark, partition_by):
     assert_same_rows(numbering.with_split_index(scattered, "split", "position"), expected)
 
 
+@pytest.mark.parametrize("step", [1, 3])
+def test_stored_rows_are_numbered_with_or_without_gaps_in_their_positions(spark, step):
+    rows = [(split, 5 + step * line) for split in "abc" for line in range(30)]
+    stored = frame(spark, "split string, position bigint", rows)
+    expected = [(index, *row) for index, row in enumerate(rows)]
+    assert_same_rows(numbering.with_split_index(stored, "split", "position", stored=True), expected)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_sorted_index_runs_on_across_partitions(spark):
     words = sorted({f"{letter}{number}" for letter in "aZé😀\uffff" for number in range(40)})
