@@ -17,7 +17,7 @@ from reelmill.operators.reconcile import fill_nulls
 from reelmill.plans.ratings.histogram import PLAIN_NAMES, STAR_COLUMNS, star_histogram
 from reelmill.plans.ratings.loading import with_rated_at
 from reelmill.plans.updates.movies import CurrentMovies, FilmSources, read_film_updates, read_first_films
-from reelmill.runtime import concurrently, staged
+from reelmill.runtime import concurrently
 from reelmill.sinks.merged import summed_table
 from reelmill.sinks.metrics import Load, load_report, measured_load
 from reelmill.sinks.warehouse import Warehouse
@@ -53,15 +53,12 @@ def apply_delivery(delivery: Delivery, warehouse: Warehouse) -> None:
         lambda: counts.merge(delivery.name, star_histogram(ratings)),
         lambda: movies.apply(delivery.name, delivery.films) if movies.exists() else movies.start(delivery.films),
     )
-    films = staged(movies.read())
+    movies_load = replace("movies", movies.read())
+    films = warehouse.table("movies").read()
     rated = films.join(counts.read(), F.expr("kaggle_id = movie_id"), "left").drop("movie_id")
-    film_loads = concurrently(
-        warehouse.spark,
-        lambda: replace("movies", films),
-        lambda: replace("movies_with_ratings", fill_nulls(rated, 0, list(STAR_COLUMNS))),
-    )
+    loads = [movies_load, replace("movies_with_ratings", fill_nulls(rated, 0, list(STAR_COLUMNS))), ratings_load]
     facts = {"delivery": F.lit(delivery.name), "delivery_seconds": F.lit(time.monotonic() - started)}
-    report.append(delivery.name, load_report(warehouse.spark, [*film_loads, ratings_load]).withColumns(facts))
+    report.append(delivery.name, load_report(warehouse.spark, loads).withColumns(facts))
 
 
 def read_snapshot(spark: SparkSession, source: str, name: str = "snapshot") -> Delivery:

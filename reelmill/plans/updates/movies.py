@@ -4,6 +4,7 @@ A film depends only on the pages and catalog rows with its title id. So only the
 update leads to, or away from, are built again, and only the films that differ are written.
 """
 
+from collections.abc import Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -13,14 +14,14 @@ from pyspark.sql import functions as F
 from reelmill.operators.dedup import keep_last
 from reelmill.operators.profile import content_digest
 from reelmill.operators.records import parse_records
-from reelmill.operators.skew import join_many_to_one
+from reelmill.operators.skew import find_skew, join_many_to_one
 from reelmill.plans.catalog.cleaning import clean_catalog
 from reelmill.plans.movies.build import MOVIE_COLUMNS, matched, reconciled, without_source_order
 from reelmill.plans.updates.catalog import catalog_table, newest_versions, starting_versions, update_versions
 from reelmill.plans.updates.pages import identified, newest_pages, page_table, rescraped_pages, starting_pages
 from reelmill.plans.wiki.cleaning import clean_films
 from reelmill.plans.wiki.records import admitted, read_records
-from reelmill.runtime import concurrently, spread, staged
+from reelmill.runtime import concurrently, spread, staged, staged_and_counted
 from reelmill.sinks.merged import MergedTable
 from reelmill.sinks.warehouse import Warehouse
 from reelmill.sources.tables import read_table
@@ -46,19 +47,19 @@ def films_of(sources: FilmSources) -> DataFrame:
     return without_source_order(reconciled(matched(clean_films(admitted(records)), listed)))
 
 
-def rebuilt_films(stored: FilmSources, updates: FilmSources) -> tuple[DataFrame, DataFrame]:
-    """The title ids that `updates` may affect, and the films that these have afterwards."""
-    rescraped = stored.pages.join(updates.pages.select("url").distinct(), "url", "left_semi")
-    reexported = stored.catalog.join(updates.catalog.select("id").distinct(), "id", "left_semi")
-    mentions = (rows.select("imdb_id") for rows in (rescraped, reexported, *updates))
+def rebuilt_films(stored: Sequence[MergedTable], updates: FilmSources) -> tuple[DataFrame, DataFrame]:
+    """The title ids that `updates` to the `stored` pages and catalog may affect, and their films afterwards."""
+    earlier = (
+        table.table.read().join(rows.select(*table.keys).distinct(), table.keys, "left_semi")
+        for table, rows in zip(stored, updates)
+    )
+    mentions = (rows.select("imdb_id") for rows in (*earlier, *updates))
     title_ids = staged(reduce(DataFrame.union, mentions).dropna().distinct())
 
-    pages = join_many_to_one(stored.pages, title_ids, "imdb_id", "url").unionByName(rescraped)
-    catalog = join_many_to_one(stored.catalog, title_ids, "imdb_id", "id").unionByName(reexported)
-    newest = FilmSources(
-        newest_pages(pages.unionByName(updates.pages)), newest_versions(catalog.unionByName(updates.catalog))
-    )
-    return title_ids, films_of(newest)
+    searches = (partial(_with_title_ids, table, title_ids, rows) for table, rows in zip(stored, updates))
+    pages, catalog = concurrently(title_ids.sparkSession, *searches)
+    # Matching reads the catalog rows twice.
+    return title_ids, films_of(FilmSources(pages, staged(catalog)))
 
 
 class CurrentMovies:
@@ -86,14 +87,14 @@ class CurrentMovies:
 
     def read(self) -> DataFrame:
         """The films as they are now."""
-        return self.movies.read().where("outcome != 'deleted'").drop("refresh_no", "outcome")
+        return _remaining(self.movies.read())
 
     def apply(self, batch: str, updates: FilmSources) -> DataFrame:
         """Take in a named batch of updates. Returns the old and new films that it reached, with their `outcome`.
 
         The sources are written after the films. After a stop in between, the same films are built again.
         """
-        compared = self.refresh(*rebuilt_films(self._stored(), updates))
+        compared = self.refresh(*rebuilt_films(self.sources, updates))
         concurrently(
             self.changes.spark, *(partial(table.merge, batch, rows) for table, rows in zip(self.sources, updates))
         )
@@ -101,8 +102,9 @@ class CurrentMovies:
 
     def refresh(self, title_ids: DataFrame, films: DataFrame) -> DataFrame:
         """Make `films` the only ones with these `title_ids`. Returns their old and new films with each `outcome`."""
-        refresh_no = self.movies.table.read().selectExpr("coalesce(max(refresh_no), 0) + 1").first()[0]
-        compared = staged(_compare(join_many_to_one(self.read(), title_ids, "imdb_id", "kaggle_id"), films))
+        settled, later = self.movies.table.read_apart()
+        refresh_no = (settled if later is None else later).selectExpr("coalesce(max(refresh_no), 0) + 1").first()[0]
+        compared = staged(_compare(_remaining(_with_title_ids(self.movies, title_ids)), films))
         written = compared.where("differs").selectExpr(f"{refresh_no} AS refresh_no", "outcome", *MOVIE_COLUMNS)
         if not written.isEmpty():
             self.changes.append(f"refresh-{refresh_no}", _change_list(written))
@@ -139,6 +141,28 @@ def read_film_updates(spark: SparkSession, source: str) -> FilmSources:
     return FilmSources(*concurrently(spark, partial(staged, pages), partial(staged, catalog)))
 
 
+def _with_title_ids(table: MergedTable, title_ids: DataFrame, updates: DataFrame | None = None) -> DataFrame:
+    """The rows of `table` that have one of `title_ids` once `updates` are merged.
+
+    Their keys are first found from two columns of all versions, so whole rows are read once and few are shuffled.
+    """
+    (key,) = table.keys
+    versions = table.table.read().select(key, "imdb_id")
+    if updates is not None:
+        versions = versions.union(updates.select(key, "imdb_id"))
+    skew = find_skew(versions, "imdb_id")
+
+    def titled(rows: DataFrame) -> DataFrame:
+        return join_many_to_one(rows, title_ids, "imdb_id", key, skew=skew)
+
+    keys, count = staged_and_counted(titled(versions).select(key).distinct())
+    return titled(table.lookup(keys, count, pending=updates))
+
+
+def _remaining(movies: DataFrame) -> DataFrame:
+    return movies.where("outcome != 'deleted'").drop("refresh_no", "outcome")
+
+
 def _compare(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each film's `outcome` and its new values, or its last ones if deleted.
 

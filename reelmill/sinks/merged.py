@@ -83,22 +83,26 @@ class MergedTable:
             return self.combine(changes)
         marked = self._marked(settled, changes)
         near, far = (marked.where(test).drop("_near") for test in ("_near", "NOT _near"))
-        touched = self.combine(self._by_key(near, changes, "left_semi").unionByName(changes))
-        return far.unionByName(self._by_key(near, changes, "left_anti")).unionByName(touched)
+        # An untouched row that the filter lets through is combined already, so it comes out as it is.
+        return far.unionByName(self.combine(near.unionByName(changes)))
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys in `wanted`. Few other rows are shuffled."""
+    def lookup(self, wanted: DataFrame, wanted_rows: int | None = None, pending: DataFrame | None = None) -> DataFrame:
+        """The current rows of the keys in `wanted`. Few other rows are shuffled.
+
+        Pass `wanted_rows` if they are counted already. Rows `pending` for these keys count as if they were merged.
+        """
         rows = self.table.read()
         if self.sorted_by:
             rows = rows.where(_within_ranges_of(wanted, self.sorted_by))
-        near = self._marked(rows, wanted).where("_near").drop("_near")
-        return self.combine(self._by_key(near, wanted, "left_semi"))
+        near = self._marked(rows, wanted, wanted_rows).where("_near").drop("_near")
+        found = self._by_key(near, wanted, "left_semi")
+        return self.combine(found if pending is None else found.unionByName(pending))
 
-    def _marked(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+    def _marked(self, rows: DataFrame, others: DataFrame, other_rows: int | None = None) -> DataFrame:
         """Add `_near`, which is false only if a row's keys are not among `others`. A small table is not worth it."""
         if estimated_bytes(rows) < _FILTER_FROM_BYTES:
             return rows.withColumn("_near", F.lit(True))
-        return with_may_match(rows, others, others.count(), self.keys, "_near")
+        return with_may_match(rows, others, others.count() if other_rows is None else other_rows, self.keys, "_near")
 
     def _in_order(self, rows: DataFrame) -> DataFrame:
         return rows.orderBy(self.sorted_by) if self.sorted_by else rows
