refresh_rating_histogram: scan the stored ratings once per backlog

Symptom: every batch, the redelivered one too, scanned all stored ratings and read the feed seven times.
Evidence: a batch's users are spread over the whole table, so key ranges pruned nothing; the three lookups read 30.8M stored rows and each worked out its own ranges and key filter.
Fix: look up the pairs of the whole backlog once, then compare each batch with those rows and the batches before it. Both tables are still written batch by batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1237 -> 946 s, shuffle 3.08 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 8.75 -> 6.03 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 19898 -> 9066 s, shuffle 24.85 -> 24.09 GB, spill 0.00 -> 0.00 GB, read 52.35 -> 36.13 GB, longest task 103 -> 93 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1097 -> 890 s, shuffle 2.69 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 8.97 -> 6.65 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -1,5 +1,7 @@
 """The stored current ratings, and their histogram, under a feed of new and changed ratings."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from reelmill.operators.dedup import last_with_totals
 from reelmill.plans.ratings.histogram import PLAIN_NAMES, STAR_COLUMNS, star_histogram
 from reelmill.plans.ratings.validation import PAIR, invalid, read_current, valid
 from reelmill.plans.updates.batches import named_batches, quarantine
-from reelmill.runtime import concurrently
+from reelmill.runtime import concurrently, staged
 from reelmill.sinks.merged import MergedTable, summed_table
 from reelmill.sinks.warehouse import Warehouse
 from reelmill.sources.tables import read_table
@@ -53,19 +55,32 @@ class CurrentHistogram:
         counts = star_histogram(self.ratings.read()).withColumnsRenamed(PLAIN_NAMES)
         self.counts.start(counts.selectExpr("*", "0L AS new_raters"))
 
-    def merge(self, batch: str, feed: DataFrame) -> None:
+    def merge(self, batch: str, feed: DataFrame, stored: DataFrame | None = None) -> None:
         """Add a count for each new pair in a batch, and move one for each rating that it changes.
 
         The ratings are written last and mark the batch as done. After a stop in between, merging
         the batch again replaces the counts that it left.
+
+        If rows are at hand that include the current rating of each pair, pass them as `stored` to save the lookup.
         """
         if self.ratings.has_merged(batch):
             return
         arrivals = feed_rows(feed)
-        self.counts.table.append(batch, _count_changes(self.ratings.lookup(arrivals), arrivals))
+        stored = self.ratings.lookup(arrivals) if stored is None else stored
+        self.counts.table.append(batch, _count_changes(stored, arrivals))
         self.ratings.merge(batch, arrivals)
         self.counts.compact_if_due()
 
+    def merge_backlog(self, feed: DataFrame, batches: Iterable[tuple[str, DataFrame]]) -> None:
+        """Merge a few named `batches` of `feed` one after another, with one scan of the stored ratings for all."""
+        waiting = [(name, batch) for name, batch in batches if not self.ratings.has_merged(name)]
+        if not waiting:
+            return
+        stored = staged(self.ratings.lookup(feed_rows(feed)))
+        for name, batch in waiting:
+            self.merge(name, batch, stored)
+            stored = stored.unionByName(feed_rows(batch))
+
 
 def upsert_ratings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge the feed into the stored current ratings, and say what has become of each pair since they were started.
@@ -94,15 +109,17 @@ def refresh_rating_histogram(spark: SparkSession, source: str, target: str | Non
     if not histogram.counts.table.exists():
         histogram.start(read_current(spark, source))
     feed = read_table(spark, source, "rating_feed")
-    for name, batch in named_batches(feed, since_epoch("arrived_at", "SECOND"), redeliver=True):
-        histogram.merge(name, batch)
+    histogram.merge_backlog(feed, named_batches(feed, since_epoch("arrived_at", "SECOND"), redeliver=True))
     return histogram.counts.read()
 
 
 def _count_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """How much each film's counts change when `arrivals` meet the `stored` rows of their pairs."""
-    rivals = stored.selectExpr("*", "rating AS old").unionByName(arrivals, allowMissingColumns=True)
-    winners = last_with_totals(rivals.select(*PAIR, *_PRECEDENCE, "old"), PAIR, _PRECEDENCE, old=F.max("old"))
+    """How much each film's counts change when `arrivals` meet the `stored` rows, of which each pair's newest counts."""
+    version = f"struct({', '.join(_PRECEDENCE)})"
+    earlier = stored.selectExpr(*PAIR, f"{version} AS old")
+    rivals = arrivals.select(*PAIR, *_PRECEDENCE).unionByName(earlier, allowMissingColumns=True)
+    finalists = last_with_totals(rivals, PAIR, _PRECEDENCE, old=F.max("old"))
+    winners = finalists.selectExpr("movie_id", f"greatest({version}, old).rating AS rating", "old.rating AS old")
     levels = (
         F.expr(f"count_if(rating = {level}D) - count_if(old = {level}D) AS {PLAIN_NAMES[name]}")
         for name, level in STAR_COLUMNS.items()
