@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.numbering import with_sorted_index
 from reelmill.operators.skew import Skew, fits_broadcast, hot_key_rows, join_many_to_one, skew_from_counts
-from reelmill.runtime import full_parallelism, staged
+from reelmill.runtime import full_parallelism, staged, staged_with
 
 TILE_ENTRIES = 4_000_000
 
@@ -53,25 +53,31 @@ def count_pairs(
     else:
         popular = skew_from_counts(placed, "item", traits[0])
         entries = join_many_to_one(memberships, codes, "item", "member", skew=popular)
-    lists = staged(_lists(entries, long_lists))
+    lists, work = _lists(entries, long_lists)
 
-    work = lists.selectExpr("coalesce(sum(pairs), 0)").first()[0]
     tiles = max(spark.sparkContext.defaultParallelism, math.ceil(work / tile_entries))
     packed = lists.mapInArrow(_packer(places, tiles, tile_entries), "tile int, pairs bigint, packed binary")
     by_tile = packed.repartitionById(min(tiles, full_parallelism(spark)), "tile").groupBy("tile")
     counter = _tile_counter(places, tiles, {name: kinds[name].to_numpy() for name in ("first", *traits)}, wanted)
-    pairs = by_tile.applyInArrow(counter, "place bigint, other_place bigint, counted bigint")
+    pairs = by_tile.applyInArrow(counter, "owner_place bigint, other_place bigint, counted bigint")
 
     own, other = ["item", *traits], ["other", *(f"other_{name}" for name in traits)]
-    named = pairs.join(placed.toDF("other_place", *other), "other_place").join(placed, "place")
-    mirrored = F.struct(*(F.col(source).alias(name) for source, name in zip(other + own, own + other)))
-    return named.select(F.inline(F.array(F.struct(*own, *other), mirrored)), "counted")
+    owner = [f"owner_{name}" for name in own]
+    # With all its columns renamed for both joins, `placed` is read and shuffled only once.
+    named = pairs.join(placed.toDF("other_place", *other), "other_place")
+    named = named.join(placed.toDF("owner_place", *owner), "owner_place")
+    directions = (
+        F.struct(*(F.col(source).alias(name) for source, name in zip(sources, own + other)))
+        for sources in (owner + other, other + owner)
+    )
+    return named.select(F.inline(F.array(*directions)), "counted")
 
 
-def _lists(entries: DataFrame, long_lists: Skew) -> DataFrame:
-    """Rows of sorted `places` that make so many `pairs`: all of them, or with a `cut`, those across it.
+def _lists(entries: DataFrame, long_lists: Skew) -> tuple[DataFrame, int]:
+    """Stored rows of sorted `places` that make so many `pairs`: all of them, or with a `cut`, those across it.
 
     A long list is cut into slices, and each two slices make a row, so that no task does all its work.
+    Also returns the total of `pairs`, which is added up while the rows are written.
     """
     spark = entries.sparkSession
     if long_lists:
@@ -82,15 +88,18 @@ def _lists(entries: DataFrame, long_lists: Skew) -> DataFrame:
     # Lists do not shrink by being begun before the shuffle.
     lists = entries.repartition(*keys).groupBy(*keys).agg(F.expr("sort_array(collect_list(place)) AS places"))
     within = "places", "0 AS cut", "size(places) * (size(places) - 1L) DIV 2 AS pairs"
+    total = F.expr("coalesce(sum(pairs), 0)")
     if not long_lists:
-        return lists.selectExpr(*within).where("pairs > 0")
+        lists, work = staged_with(lists.selectExpr(*within).where("pairs > 0"), pairs=total)
+        return lists, work["pairs"]
 
-    lists = staged(lists)
-    slices = lists.where("slice IS NOT NULL")
+    lists, work = staged_with(lists.selectExpr(*keys, *within), pairs=total)
+    slices = lists.where("slice IS NOT NULL").select(*keys, "places")
     met = join_many_to_one(slices, slices.toDF("member", "later", "later_places"), "member", "slice", skew=long_lists)
     across = met.where("slice < later").repartition(full_parallelism(spark), *keys, "later")
     across = across.selectExpr("places || later_places", "size(places)", "bigint(size(places)) * size(later_places)")
-    return lists.selectExpr(*within).where("pairs > 0").union(across)
+    across, more_work = staged_with(across.toDF("places", "cut", "pairs"), pairs=total)
+    return lists.where("pairs > 0").drop(*keys).union(across), work["pairs"] + more_work["pairs"]
 
 
 def _packer(places: int, tiles: int, portion: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -159,6 +168,6 @@ def _tile_counter(places: int, tiles: int, kinds: Columns, wanted: PairFilter) -
         owners, partners = np.divmod(keys % keys_per_tile, places)
         owners = owners * tiles + tile["tile"][0].as_py()
         keep = wanted(described(owners), described(partners), counts)
-        return pa.table([owners[keep], partners[keep], counts[keep]], ["place", "other_place", "counted"])
+        return pa.table([owners[keep], partners[keep], counts[keep]], ["owner_place", "other_place", "counted"])
 
     return count_tile

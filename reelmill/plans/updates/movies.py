@@ -21,7 +21,7 @@ from reelmill.plans.updates.catalog import catalog_table, newest_versions, start
 from reelmill.plans.updates.pages import identified, newest_pages, page_table, rescraped_pages, starting_pages
 from reelmill.plans.wiki.cleaning import clean_films
 from reelmill.plans.wiki.records import admitted, read_records
-from reelmill.runtime import concurrently, spread, staged, staged_and_counted
+from reelmill.runtime import concurrently, spread, staged, staged_with
 from reelmill.sinks.merged import MergedTable
 from reelmill.sinks.warehouse import Warehouse
 from reelmill.sources.tables import read_table
@@ -155,8 +155,8 @@ def _with_title_ids(table: MergedTable, title_ids: DataFrame, updates: DataFrame
     def titled(rows: DataFrame) -> DataFrame:
         return join_many_to_one(rows, title_ids, "imdb_id", key, skew=skew)
 
-    keys, count = staged_and_counted(titled(versions).select(key).distinct())
-    return titled(table.lookup(keys, count, pending=updates))
+    keys, size = staged_with(titled(versions).select(key).distinct(), rows=F.count("*"))
+    return titled(table.lookup(keys, size["rows"], pending=updates))
 
 
 def _remaining(movies: DataFrame) -> DataFrame:

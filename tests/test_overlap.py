@@ -1,8 +1,11 @@
 """What finding the nearest items moves between tasks, and how it breaks ties."""
 
+import pytest
+
 from reelmill.operators.overlap import top_overlaps
+from reelmill.plans.ratings.reports import similar_films
 from reelmill.runtime import staged
-from tests.support import assert_same_rows, frame, measured_work
+from tests.support import assert_same_rows, frame, measured_work, physical_plan, write_source
 
 
 def test_a_pair_costs_only_a_few_shuffled_bytes(spark):
@@ -18,3 +21,26 @@ def test_ties_between_items_of_different_sizes_go_to_the_lowest(spark):
     rows = [(item, member) for item, members in audiences.items() for member in members]
     found = top_overlaps(frame(spark, "item bigint, member bigint", rows), 2, 2).where("item = 100")
     assert_same_rows(found.select("rank_no", "other", "similarity"), [(1, 0, 0.5), (2, 1, 0.5)])
+
+
+@pytest.mark.parametrize(("long_lists", "list_scans"), [(0, 1), (3, 3)])
+def test_lists_and_items_are_not_read_again_needlessly(spark, as_if_large, long_lists, list_scans):
+    members = 5_000
+    couples = spark.range(2 * members).selectExpr("id % 20 AS item", "id DIV 2 AS member")
+    everywhere = spark.range(20 * long_lists).selectExpr("id % 20 AS item", "-1 - id DIV 20 AS member")
+    memberships = staged(couples.union(everywhere))
+    with measured_work(spark) as work:
+        found = top_overlaps(memberships, 1, 2, heavy_member_items=10)
+        rows = [(row.item, row.other, row.shared) for row in found.collect()]
+    assert_same_rows(rows, [(item, item ^ 1, members // 10 + long_lists) for item in range(20)])
+    # The memberships are counted by member, counted by item, and made into lists.
+    assert work["rows_read"] < 3 * 2 * members + (list_scans + 0.5) * members
+    assert "ReusedExchange [owner_place" in physical_plan(found)
+
+
+@pytest.mark.parametrize(("raters", "expected"), [(0, []), (4, []), (5, [(1, 1, 2, 5, 1.0), (2, 1, 1, 5, 1.0)])])
+def test_repeated_and_invalid_ratings_add_no_shared_rater(spark, tmp_path, raters, expected):
+    given = [(user, film, 4.0, 1) for user in (*range(raters), None) for film in (1, 2, None)] * 2
+    given += [(9, film, *rest) for film in (1, 2) for rest in ((None, 1), (0.7, 1), (4.0, None))]
+    source = write_source(tmp_path, ratings=[(line, *row) for line, row in enumerate(given)])
+    assert_same_rows(similar_films(spark, source), expected)
